@@ -1,0 +1,82 @@
+"""Strong pairs by locality-sensitive hashing, at a cost that does not grow with popularity.
+
+Vectors that agree on all draws of some band land in one bucket, and only those are compared.
+Comparisons are exact, so a pair may be missed but a reported similarity is never wrong.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastekin.operators.joins import attach, expand_measured, measure_load
+from tastekin.operators.pairs import (
+    AXES,
+    Goal,
+    as_other,
+    shared_entries,
+    sum_given_pairs,
+    vector_entries,
+)
+from tastekin.operators.similarity import search
+from tastekin.sources.scratch import stage
+
+DRAWS_PER_BAND = 3
+
+
+def bands_for(agreement: float, recall: float) -> int:
+    """Bands needed to find, with probability ``recall``, a pair whose draws agree that often."""
+    if not (0 < agreement <= 1 and 0 < recall < 1):
+        raise ValueError("the threshold must be above 0 and at most 1, and the recall below 1")
+    band_misses = 1 - agreement**DRAWS_PER_BAND
+    return math.ceil(math.log(1 - recall, band_misses)) if band_misses else 1
+
+
+def buckets(entries: DataFrame, bands: int, weighted: bool) -> DataFrame:
+    """``id, key`` with one bucket key per vector and band.
+
+    A draw picks the vector's key with the smallest hash. If ``weighted``, keys run an exponential
+    race at the speed of their squared value (Moulton and Jiang, 2018), which suits the cosine.
+    """
+    draws = []
+    for draw in range(DRAWS_PER_BAND):
+        ticket = f"xxhash64(key, band * {DRAWS_PER_BAND} + {draw})"
+        arrival = f"-ln((shiftrightunsigned({ticket}, 12) + 0.5D) / pow(2, 52))"
+        race = f"min_by({ticket}, try_divide({arrival}, value * value))"
+        draws.append(race if weighted else f"min({ticket})")
+    banded = entries.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    signatures = banded.groupBy("id", "band").agg(F.expr(f"xxhash64({', '.join(draws)}) AS key"))
+    return signatures.drop("band")
+
+
+def search_by_hashing(
+    ratings: DataFrame, axis: str, goal: Goal, agreement: float, recall: float
+) -> DataFrame:
+    """Nearly all pairs that ``goal`` asks for.
+
+    ``agreement`` is the chance that one draw agrees for the weakest pair of interest: its Jaccard
+    similarity, or about its squared cosine. A bucket with more members than the group limit is
+    not paired up; its members go through the exact search, which copes with such crowds.
+    """
+    entries = vector_entries(ratings, axis)
+    weighted = "norm" in goal.measure.totals
+    placed = stage(buckets(entries, bands_for(agreement, recall), weighted))
+    load = measure_load(placed, placed, row=["id"], via=["key"])
+
+    def verified(together: DataFrame) -> DataFrame:
+        candidates = together.where(goal.pairing).select("id", "other_id").distinct()
+        return sum_given_pairs(candidates, entries, goal.measure)
+
+    if not load.wide_keys:
+        return goal.select(verified(expand_measured(placed, as_other(placed), load)))
+
+    crowded = stage(load.per_key.where(f"left_rows > {load.limit}").select("key"))
+    ordinary = placed.join(crowded, "key", "left_anti")
+    id_column = AXES[axis][0]
+    in_crowds = placed.join(crowded, "key").selectExpr(f"id AS {id_column}").distinct()
+    exact = search(stage(attach(ratings, in_crowds, id_column, "left_semi")), axis, goal)
+    hashed = verified(shared_entries(ordinary, ordinary))
+    found = hashed.union(exact.select(hashed.columns))
+    return goal.select(found.dropDuplicates(["id", "other_id"]))
