@@ -23,21 +23,29 @@ def fit_baselines(ratings: DataFrame, penalty: float = PENALTY, error: float = 4
     """
     if penalty <= 0:
         raise ValueError(f"the penalty must be above 0, got {penalty}")
-    user, item = "struct(true AS is_user, user_id AS id)", "struct(false AS is_user, item_id AS id)"
-    ends = f"array(struct({user} id, {item} other_id), struct({item} id, {user} other_id))"
-    edges = ratings.selectExpr(f"inline({ends})", "rating")
     damped = f"(rated + {float(penalty)!r}D)"
-    totals, overall = stage_measured(
-        edges.groupBy("id").agg(F.count("*").alias("rated"), F.sum("rating").alias("total")),
+    ends = ratings.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)", "rating")
+    totals = ends.groupBy("is_user", "id").agg(F.expr("count(*) rated"), F.expr("sum(rating) total"))
+    nodes, overall = stage_measured(
+        totals.withColumn("node", F.monotonically_increasing_id()),
         mean="coalesce(sum(total) / sum(rated), 0D)",
         contraction=f"coalesce(sum(rated / {damped} * rated) / sum(rated), 0D)",
     )
-    equations = totals.selectExpr(
-        "id",
-        f"(total - rated * {overall['mean']!r}D) / {damped} AS constant",
+    mean = f"{overall['mean']!r}D"
+    equations = nodes.selectExpr(
+        "node AS id",
+        f"(total - rated * {mean}) / {damped} AS constant",
+        "constant AS guess",
         f"greatest({error * penalty!r}D / {damped}, 1e-13) AS tolerance",
     )
-    links = edges.join(totals, "id").selectExpr("id", "other_id", f"-1 / {damped} AS weight")
-    return totals.join(solve_linear(equations, links, overall["contraction"]), "id").selectExpr(
-        "id.is_user", "id.id", "rated", f"{overall['mean']!r}D + value AS baseline"
+    node = f"struct(node, -1 / {damped} AS weight)"
+    links = (
+        ratings.join(nodes.where("is_user").selectExpr("id user_id", f"{node} AS u"), "user_id")
+        .join(nodes.where("NOT is_user").selectExpr("id item_id", f"{node} AS i"), "item_id")
+        .selectExpr("stack(2, u.node, i.node, u.weight, i.node, u.node, i.weight)")
+        .toDF("id", "other_id", "weight")
+    )
+    offsets = solve_linear(equations, links, overall["contraction"]).toDF("node", "offset")
+    return nodes.join(offsets, "node").selectExpr(
+        "is_user", "id", "rated", f"{mean} + offset AS baseline"
     )

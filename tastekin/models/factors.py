@@ -10,9 +10,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import attach, cores, group_limit
+from tastekin.operators.joins import attach
 from tastekin.operators.ranking import running_total
 from tastekin.operators.ratings import RATING_SCALE
+from tastekin.session import cores, group_limit
 from tastekin.sources.scratch import stage
 
 # An offset is damped as if the id had this many more ratings at the mean.

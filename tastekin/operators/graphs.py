@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastekin.operators.joins import attach, broadcast_if_small
 from tastekin.operators.pairs import mirrored
 from tastekin.operators.scoring import neighbour_ratings
+from tastekin.session import broadcast_limit, cores
 from tastekin.sources.scratch import stage, stage_counted, stage_measured
 
 _STEPS_PER_STAGE = 6
@@ -54,53 +55,57 @@ def solve_linear(
 ) -> DataFrame:
     """Solve ``value(id) = constant(id) + sum of weight * value(other_id)`` by iteration.
 
-    ``nodes`` has ``id, constant, tolerance`` and ``links`` has ``id, other_id, weight``. The result
-    ``id, value`` misses no equation by more than its tolerance. ``contraction``, below 1, estimates
-    the factor by which a plain step shrinks the error. It sets the momentum of a second-order
-    Richardson iteration, which needs a third of the plain steps at 0.85. Momentum can fail on
-    graphs with long directed cycles, and is given up as soon as it does.
+    ``nodes`` has ``id, constant, guess, tolerance`` and ``links`` has ``id, other_id, weight``. The
+    result ``id, value`` misses no equation by more than its tolerance. ``contraction``, below 1,
+    estimates the factor by which a plain step shrinks the error. It sets the momentum of a
+    second-order Richardson iteration, which at 0.85 needs less than half the plain steps. Momentum
+    can fail on graphs with long directed cycles, and is given up as soon as it does.
     """
-    start = nodes.selectExpr("id", "constant", "tolerance", "constant AS value", "0D AS earlier")
-    state, size = stage_counted(start)
-    # A link without a weight carries each node's own state on, so a step reads the state once.
-    carriers = state.selectExpr("id", "id AS other_id")
+    spark = nodes.sparkSession
+    nodes, size = stage_counted(nodes)
+    state = nodes.selectExpr("id", "guess AS value", "guess AS earlier")
+    # A link without a weight brings each node its own state, so a step reads the state only once.
+    carriers = nodes.selectExpr("id", "id AS other_id", "constant", "tolerance")
     links = stage(links.select("id", "other_id", "weight").unionByName(carriers, True))
+    if size <= broadcast_limit(spark):
+        # With the state broadcast and each node's few links together, a step needs no shuffle.
+        links = links.repartition(cores(spark), "id").persist()
     momentum, last_miss = 2 / (1 + math.sqrt(1 - contraction**2)), math.inf
-    for _ in range(0, max_steps, _STEPS_PER_STAGE):
-        for _ in range(_STEPS_PER_STAGE):
-            state = _step(links, state, size, momentum)
-        state, progress = stage_measured(
-            state, unsettled="count_if(miss > tolerance)", miss="sum(miss)"
-        )
-        if not progress["unsettled"]:
-            return state.selectExpr("id", "earlier AS value")
-        if progress["miss"] >= last_miss:
-            momentum = 1.0
-        last_miss = progress["miss"]
+    try:
+        for _ in range(0, max_steps, _STEPS_PER_STAGE):
+            for _ in range(_STEPS_PER_STAGE):
+                state = _step(links, broadcast_if_small(state, size), momentum)
+            state, progress = stage_measured(
+                state, unsettled="count_if(miss > tolerance)", miss="sum(miss)"
+            )
+            if not progress["unsettled"]:
+                return state.selectExpr("id", "earlier AS value")
+            if progress["miss"] >= last_miss:
+                momentum = 1.0
+            last_miss = progress["miss"]
+    finally:
+        links.unpersist()
     raise RuntimeError(f"the iteration has not settled after {max_steps} steps")
 
 
-def _step(links: DataFrame, state: DataFrame, size: int, momentum: float) -> DataFrame:
-    def own(column: str) -> str:
-        return f"max(IF(weight IS NULL, {column}, NULL))"
-
-    plain = f"({own('constant')} + coalesce(sum(weight * value), 0D))"
-    sources = broadcast_if_small(state.withColumnRenamed("id", "other_id"), size)
+def _step(links: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+    """The next state, with the ``miss`` of the values that it leaves behind as ``earlier``."""
+    plain = "sum(coalesce(weight * value, constant))"
+    own_value, own_earlier = (f"sum(nvl2(weight, 0D, {name}))" for name in ("value", "earlier"))
     return (
-        links.join(sources, "other_id")
+        links.join(state.selectExpr("id AS other_id", "value", "earlier"), "other_id")
         .groupBy("id")
         .agg(
-            F.expr(f"{own('constant')} AS constant"),
-            F.expr(f"{own('tolerance')} AS tolerance"),
-            F.expr(f"{momentum!r}D * {plain} - {momentum - 1!r}D * {own('earlier')} AS value"),
-            F.expr(f"{own('value')} AS earlier"),
-            F.expr(f"abs({plain} - {own('value')}) AS miss"),
+            F.expr(f"{momentum!r}D * {plain} - {momentum - 1!r}D * {own_earlier} AS value"),
+            F.expr(f"{own_value} AS earlier"),
+            F.expr(f"abs({plain} - {own_value}) AS miss"),
+            F.expr("max(tolerance) AS tolerance"),
         )
     )
 
 
 def centrality(
-    nodes: DataFrame, neighbours: DataFrame, damping: float = 0.85, error: float = 5e-4
+    nodes: DataFrame, neighbours: DataFrame, damping: float = 0.85, error: float = 9e-4
 ) -> DataFrame:
     """PageRank over top-k ``neighbours`` weighted by ``sim``, scaled to average 1.
 
@@ -113,7 +118,10 @@ def centrality(
     links = _shares(neighbours).selectExpr(
         "other_id AS id", "id AS other_id", f"{float(damping)!r}D * share AS weight"
     )
-    equations = nodes.selectExpr("id", "1D AS constant", f"{error / 2!r}D AS tolerance")
+    jump = 1.0 - damping
+    equations = nodes.selectExpr(
+        "id", f"{jump!r}D AS constant", "1D AS guess", f"{jump * error / 2!r}D AS tolerance"
+    )
     visits = solve_linear(equations, links, damping)
     mean = visits.agg(F.avg("value")).scalar()
     return visits.select("id", (F.col("value") / mean).alias("centrality"))

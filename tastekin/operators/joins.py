@@ -9,32 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows of one key that are handled together. Larger groups are split.
-GROUP_LIMIT_SETTING = "spark.tastekin.groupLimit"
-DEFAULT_GROUP_LIMIT = 2048
-
-# The most rows, each a key and a few numbers, that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+from tastekin.session import broadcast_limit, cores, group_limit, shuffle_tasks
+from tastekin.sources.scratch import stage
 
 # Output rows per task of an expansion. Small tasks keep their aggregation in the CPU cache, but
 # are only worth their overhead for a few waves; beyond that tasks grow to the larger size.
-_SMALL_TASK_ROWS = 400_000
+_SMALL_TASK_ROWS = 600_000
 _LARGE_TASK_ROWS = 8_000_000
-_SMALL_TASK_WAVES = 16
+_SMALL_TASK_WAVES = 24
 _MAX_TASKS = 200_000
 
 
-def group_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast, or else for a skew-aware shuffle join."""
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table.hint("rebalance")
+    small = rows <= broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if small else table.hint("rebalance")
 
 
 def attach(
@@ -53,68 +42,100 @@ def attach(
 class Load:
     """How much work a many-to-many join is, and where it piles up."""
 
-    row: list[str]
     via: list[str]
     limit: int
-    #: ``via, left_rows, right_rows`` and ``row, left_rows``.
+    #: ``via, left_rows, right_rows``.
     per_key: DataFrame
-    per_row: DataFrame
+    right_rows: int
     #: Joined rows in all, and those from keys that exceed the limit on both sides.
     output_rows: float
     crowded_rows: float
     #: Keys that exceed the limit on either side, and those that do so on the right.
     wide_keys: int
     wide_right_keys: int
-    #: Values of ``row`` with more left rows than the limit.
-    long_rows: int
 
 
-def measure_load(
-    left: DataFrame, right: DataFrame, row: Sequence[str], via: Sequence[str]
-) -> Load:
-    """Count both sides of :func:`expand` in one pre-aggregated pass."""
+def measure_load(left: DataFrame, right: DataFrame, via: Sequence[str]) -> Load:
+    """Count the keys of both sides of a join in one pre-aggregated pass."""
     limit = group_limit(left.sparkSession)
-    sides = left.selectExpr(*via, "true AS is_left").union(right.selectExpr(*via, "false"))
+    if left is right:
+        sides = left.selectExpr(*via, "1L AS left_rows", "1L AS right_rows")
+    else:
+        sides = left.selectExpr(*via, "1L AS left_rows", "0L AS right_rows")
+        sides = sides.union(right.selectExpr(*via, "0L", "1L"))
     per_key = sides.groupBy(*via).agg(
-        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
-    )
-    per_row = left.groupBy(*row).agg(F.expr("count(*) AS left_rows"))
-    counts = per_key.select("left_rows", "right_rows").union(
-        per_row.where(f"left_rows > {limit}").selectExpr("NULL", "NULL")
+        F.expr("sum(left_rows) AS left_rows"), F.expr("sum(right_rows) AS right_rows")
     )
     joined = "double(left_rows) * right_rows"
-    totals = counts.selectExpr(
+    totals = per_key.selectExpr(
+        "coalesce(sum(right_rows), 0L)",
         f"coalesce(sum({joined}), 0D)",
         f"coalesce(sum(IF(least(left_rows, right_rows) > {limit}, {joined}, 0D)), 0D)",
         f"count_if(greatest(left_rows, right_rows) > {limit})",
         f"count_if(right_rows > {limit})",
-        "count_if(left_rows IS NULL)",
     ).first()
-    return Load(list(row), list(via), limit, per_key, per_row, *totals)
+    return Load(list(via), limit, per_key, *totals)
 
 
 def expand(left: DataFrame, right: DataFrame, row: Sequence[str], via: Sequence[str]) -> DataFrame:
     """The many-to-many inner join on ``via``, laid out for aggregating by the left's ``row``.
 
-    This is the multiplying half of a sparse matrix product. Right rows travel packed into one
-    array per key and are unpacked in the task that owns the left row, so the joined rows, which
-    far outnumber both inputs, are summed and ranked without ever being shuffled one by one.
-
-    No array exceeds about the group limit. A key with more rows on either side is cut into a grid
-    of tiles, and a left row with more keys is spread over several tasks; Spark then adds the
-    shuffle that merges their partial aggregates. Both sides are scanned more than once.
+    This is the multiplying half of a sparse matrix product. The joined rows far outnumber both
+    inputs, so they are made in the task that owns their ``row``, where they can be summed and
+    ranked without a shuffle. A right side that is counted to be small gets there by broadcast,
+    any other packed into arrays. ``left`` is computed once; ``right`` is scanned repeatedly.
     """
-    return expand_measured(left, right, measure_load(left, right, row, via))
+    spark = left.sparkSession
+    if right.count() <= broadcast_limit(spark):
+        return _expand_by_broadcast(left, right, row, via, shuffle_tasks(spark, waves=2))
+    left = stage(left)
+    return _expand_by_packs(left, right, row, measure_load(left, right, via))
+
+
+def expand_measured(left: DataFrame, right: DataFrame, row: Sequence[str], load: Load) -> DataFrame:
+    """:func:`expand` for a caller that has measured the load, and whose sides are cheap to scan."""
+    spark = left.sparkSession
+    if load.right_rows <= broadcast_limit(spark):
+        return _expand_by_broadcast(left, right, row, load.via, _task_count(spark, load))
+    return _expand_by_packs(left, right, row, load)
+
+
+def count_up(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Repeat each row for ``name`` = 1 to ``count``, spreading long runs over several tasks."""
+    limit = group_limit(rows.sparkSession)
+    blocks = rows.where(f"{count} > 0").withColumn(
+        "_first", F.expr(f"explode(sequence(1L, bigint({count}), {limit}L))")
+    )
+    run = F.expr(f"explode(sequence(_first, least(_first + {limit - 1}, {count})))")
+    return blocks.repartition(shuffle_tasks(rows.sparkSession)).withColumn(name, run).drop("_first")
 
 
-def expand_measured(left: DataFrame, right: DataFrame, load: Load) -> DataFrame:
-    """:func:`expand` for a caller that has measured the load already."""
-    tasks = _task_count(left.sparkSession, load.output_rows)
-    join_tasks = max(min(tasks, cores(left.sparkSession)), tasks // 8)
+def _expand_by_broadcast(
+    left: DataFrame, right: DataFrame, row: Sequence[str], via: Sequence[str], tasks: int
+) -> DataFrame:
+    """Needs no splitting: one ``row`` meets at most the whole of the small right side."""
+    return left.repartition(tasks, *row).join(F.broadcast(right), list(via))
+
+
+def _expand_by_packs(left: DataFrame, right: DataFrame, row: Sequence[str], load: Load) -> DataFrame:
+    """Right rows travel as one array per key, and are unpacked in the left row's task.
+
+    No array exceeds about the group limit: a key with more rows on either side is cut into a grid
+    of tiles. A left row with more keys than that is spread over several tasks. In both cases Spark
+    adds the shuffle that merges the partial aggregates.
+    """
+    spark, tasks = left.sparkSession, _task_count(left.sparkSession, load)
     left_columns = left.columns
     payload = ", ".join(column for column in right.columns if column not in load.via)
-    tile, home = load.via, load.row
+    tile, home = load.via, list(row)
 
+    long_rows = left.groupBy(*row).agg(F.expr(f"ceil(count(*) / {load.limit}) AS _slices"))
+    long_rows = long_rows.where("_slices > 1")
+    if long_count := long_rows.count():
+        left = left.join(broadcast_if_small(long_rows, long_count), home, "left").withColumn(
+            "_slice", F.expr(f"pmod(xxhash64({', '.join(load.via)}), coalesce(_slices, 1))")
+        )
+        home = [*home, "_slice"]
     if load.wide_keys:
         grid = load.per_key.where(f"greatest(left_rows, right_rows) > {load.limit}").selectExpr(
             *load.via,
@@ -122,18 +143,13 @@ def expand_measured(left: DataFrame, right: DataFrame, load: Load) -> DataFrame:
             f"ceil(greatest(right_rows, 1) / {load.limit}) AS _right_tiles",
         )
         grid = broadcast_if_small(grid, load.wide_keys)
-        left = _tiled(left.join(grid, load.via, "left"), ", ".join(load.row), "_left", "_right")
+        left = _tiled(left.join(grid, load.via, "left"), ", ".join(row), "_left", "_right")
         right = _tiled(right.join(grid, load.via, "left"), payload, "_right", "_left")
         tile = [*tile, "_left_tile", "_right_tile"]
     if load.wide_right_keys:
         home = [*home, "_right_tile"]
-    if load.long_rows:
-        long_rows = load.per_row.where(f"left_rows > {load.limit}")
-        slices = f"ceil(coalesce(left_rows, 1) / {load.limit})"
-        left = left.join(broadcast_if_small(long_rows, load.long_rows), load.row, "left")
-        left = left.withColumn("_slice", F.expr(f"pmod(xxhash64({', '.join(load.via)}), {slices})"))
-        home = [*home, "_slice"]
 
+    join_tasks = max(min(tasks, cores(spark)), tasks // 4)
     packs = right.repartition(join_tasks, *tile).groupBy(*tile)
     packs = packs.agg(F.expr(f"collect_list(struct({payload})) AS _pack"))
     return (
@@ -144,16 +160,6 @@ def expand_measured(left: DataFrame, right: DataFrame, load: Load) -> DataFrame:
     )
 
 
-def count_up(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """Repeat each row for ``name`` = 1 to ``count``, spreading long runs over several tasks."""
-    limit = group_limit(rows.sparkSession)
-    blocks = rows.where(f"{count} > 0").withColumn(
-        "_first", F.expr(f"explode(sequence(1L, bigint({count}), {limit}L))")
-    )
-    run = F.expr(f"explode(sequence(_first, least(_first + {limit - 1}, {count})))")
-    return blocks.hint("rebalance").withColumn(name, run).drop("_first")
-
-
 def _tiled(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
     """Put each row in one tile along its own side of the grid, and in all along the other."""
     return rows.selectExpr(
@@ -163,9 +169,9 @@ def _tiled(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
     )
 
 
-def _task_count(spark: SparkSession, output_rows: float) -> int:
-    slots = cores(spark)
-    if output_rows < _SMALL_TASK_ROWS:
-        return max(1, math.ceil(slots * output_rows / _SMALL_TASK_ROWS))
-    waves = min(math.ceil(output_rows / _SMALL_TASK_ROWS / slots), _SMALL_TASK_WAVES)
-    return min(max(waves * slots, math.ceil(output_rows / _LARGE_TASK_ROWS)), _MAX_TASKS)
+def _task_count(spark: SparkSession, load: Load) -> int:
+    slots, rows = cores(spark), load.output_rows
+    if rows < _SMALL_TASK_ROWS:
+        return max(1, math.ceil(slots * rows / _SMALL_TASK_ROWS))
+    waves = min(math.ceil(rows / _SMALL_TASK_ROWS / slots), _SMALL_TASK_WAVES)
+    return min(max(waves * slots, math.ceil(rows / _LARGE_TASK_ROWS)), _MAX_TASKS)

@@ -21,6 +21,7 @@ from tastekin.operators.pairs import (
     vector_entries,
 )
 from tastekin.operators.similarity import search
+from tastekin.session import shuffle_tasks
 from tastekin.sources.scratch import stage
 
 DRAWS_PER_BAND = 3
@@ -46,7 +47,10 @@ def buckets(entries: DataFrame, bands: int, weighted: bool) -> DataFrame:
         arrival = f"-ln((shiftrightunsigned({ticket}, 12) + 0.5D) / pow(2, 52))"
         race = f"min_by({ticket}, try_divide({arrival}, value * value))"
         draws.append(race if weighted else f"min({ticket})")
-    banded = entries.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    # Sorted ranges keep a vector's entries together, so its draws are reduced before the shuffle,
+    # and still cut a huge vector into parts.
+    ranges = entries.repartitionByRange(shuffle_tasks(entries.sparkSession), "id", "key")
+    banded = ranges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     signatures = banded.groupBy("id", "band").agg(F.expr(f"xxhash64({', '.join(draws)}) AS key"))
     return signatures.drop("band")
 
@@ -63,14 +67,14 @@ def search_by_hashing(
     entries = vector_entries(ratings, axis)
     weighted = "norm" in goal.measure.totals
     placed = stage(buckets(entries, bands_for(agreement, recall), weighted))
-    load = measure_load(placed, placed, row=["id"], via=["key"])
+    load = measure_load(placed, placed, ["key"])
 
     def verified(together: DataFrame) -> DataFrame:
         candidates = together.where(goal.pairing).select("id", "other_id").distinct()
         return sum_given_pairs(candidates, entries, goal.measure)
 
     if not load.wide_keys:
-        return goal.select(verified(expand_measured(placed, as_other(placed), load)))
+        return goal.select(verified(expand_measured(placed, as_other(placed), ["id"], load)))
 
     crowded = stage(load.per_key.where(f"left_rows > {load.limit}").select("key"))
     ordinary = placed.join(crowded, "key", "left_anti")

@@ -13,8 +13,9 @@ from tastekin.functions.markup import Select, read_fields
 from tastekin.functions.numbers import parse_decimal, parse_digits
 from tastekin.functions.text import is_one_json_value, json_array_field, strip, without_ends
 from tastekin.functions.urls import Site
-from tastekin.operators.joins import attach, cores
+from tastekin.operators.joins import attach
 from tastekin.operators.ranking import first_per
+from tastekin.session import shuffle_tasks
 
 # Profile links taken from the comments of each film page.
 COMMENTERS_PER_FILM = 2
@@ -78,7 +79,7 @@ def newest_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFra
     answered = fetches.where("html IS NOT NULL")
     eligible = answered if wanted is None else attach(answered, wanted, wanted.columns, "left_semi")
     winners = eligible.groupBy("url").agg(F.max("fetch_id").alias("fetch_id")).drop("url")
-    tasks = max(cores(fetches.sparkSession), len(fetches.inputFiles()))
+    tasks = shuffle_tasks(fetches.sparkSession)
     return answered.repartition(tasks, "fetch_id").join(winners, "fetch_id", "left_semi")
 
 

@@ -12,7 +12,6 @@ from tastekin.functions.numbers import PLACES, rounded
 from tastekin.operators.joins import attach, expand
 from tastekin.operators.measures import PAIR_SUMS, TOTALS, Measure
 from tastekin.operators.ranking import top_k
-from tastekin.sources.scratch import stage
 
 # For each axis, the column that names a vector and the column that names its entries.
 AXES = {"user": ("user_id", "item_id"), "item": ("item_id", "user_id")}
@@ -122,12 +121,8 @@ def look_up_shared(pairs: DataFrame, entries: DataFrame, length: str) -> DataFra
     ``length`` and ``other_<length>`` of ``pairs`` count each side's entries.
     """
     flipped = f"{length} > other_{length}"
-    oriented = stage(
-        pairs.selectExpr(
-            "*",
-            f"IF({flipped}, other_id, id) AS short_id",
-            f"IF({flipped}, id, other_id) AS long_id",
-        )
+    oriented = pairs.selectExpr(
+        "*", f"IF({flipped}, other_id, id) AS short_id", f"IF({flipped}, id, other_id) AS long_id"
     )
     short = entries.selectExpr("id AS short_id", "key", "value AS short_value")
     long = entries.selectExpr("id AS long_id", "key", "value AS long_value")

@@ -35,7 +35,7 @@ def similarity_quantiles(
     entries = vector_entries(ratings, axis)
     fractions = f"array({', '.join(f'{percent} / 100' for percent in percents)})"
     needed = (2 / rank_error) ** 2
-    shared = measure_load(entries, entries, row=["id"], via=["key"]).output_rows / 2
+    shared = measure_load(entries, entries, ["key"]).output_rows / 2
     thinning = shared / (3 * needed)
     while thinning > _DRAW_COST:
         drawn, size = stage_measured(

@@ -1,4 +1,4 @@
-"""The recommenders: from ratings and a staged table of neighbours to ranked items."""
+"""The recommenders: from ratings and a table of neighbours to ranked items."""
 
 from __future__ import annotations
 

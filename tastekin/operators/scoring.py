@@ -1,8 +1,8 @@
 """Scores for items from the ratings of neighbours.
 
-``neighbours`` is a stored or staged table of ``id, other_id, sim``. All that a recommender needs
-from it is a tally per user and item: how many neighbours rated the item, and their ratings summed
-by weight. Every scoring rule is an expression over that tally.
+``neighbours`` is a table of ``id, other_id, sim``. All that a recommender needs from it is a tally
+per user and item: how many neighbours rated the item, and their ratings summed by weight. Every
+scoring rule is an expression over that tally.
 """
 
 from __future__ import annotations
@@ -34,9 +34,7 @@ def tally(neighbours: DataFrame, ratings: DataFrame, *more: Column) -> DataFrame
     ``seen`` tells whether the user rated it too. Users count as their own neighbour without a
     weight for this, which spares shuffling all candidates for an anti join.
     """
-    themselves = neighbours.select("id").distinct().selectExpr("id", "id AS other_id")
-    votes = neighbour_ratings(neighbours.unionByName(themselves, True), ratings)
-    return _sum_votes(votes, *more)
+    return _sum_votes(neighbour_ratings(_with_themselves(neighbours), ratings), *more)
 
 
 def tally_similar_items(lists: DataFrame, ratings: DataFrame, *more: Column) -> DataFrame:
@@ -70,6 +68,16 @@ def predict(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> Dat
     )
 
 
+def _with_themselves(neighbours: DataFrame) -> DataFrame:
+    """Add a link without ``sim`` from each id to itself. Ranked neighbours are read only once."""
+    if "rank" not in neighbours.columns:
+        themselves = neighbours.selectExpr("id", "id AS other_id").distinct()
+        return neighbours.unionByName(themselves, allowMissingColumns=True)
+    link, own = "struct(other_id, sim)", "struct(id AS other_id, NULL AS sim)"
+    links = f"inline(IF(rank = 1, array({link}, {own}), array({link})))"
+    return neighbours.selectExpr("id", "rank", links)
+
+
 def _sum_votes(votes: DataFrame, *more: Column) -> DataFrame:
     sums = votes.groupBy(*_PAIR).agg(
         F.expr("count(sim) AS support"),

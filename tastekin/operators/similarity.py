@@ -77,7 +77,7 @@ def nearest_by_each(
 ) -> DataFrame:
     """``id, other_id, measure, sim, rank`` for several measures, pairing only once if possible."""
     entries = vector_entries(ratings, axis)
-    load = measure_load(entries, entries, row=["id"], via=["key"])
+    load = measure_load(entries, entries, ["key"])
     if _is_crowded(load):
         lists = (
             search_crowds(entries, load, Goal(measure, k=k), None, None).selectExpr(
@@ -156,7 +156,7 @@ def search(
     """The pairs that ``goal`` asks for, by plain pairing unless crowded keys would dominate it."""
     entries = vector_entries(ratings, axis)
     left, right = only(entries, targets), only(entries, among)
-    load = measure_load(left, right, row=["id"], via=["key"])
+    load = measure_load(left, right, ["key"])
     if _is_crowded(load) and _can_prune(goal):
         return search_crowds(entries, load, goal, targets, among)
     measure = goal.measure
@@ -171,8 +171,8 @@ def _pair_sums(
     sums: Sequence[str],
     totals: Sequence[str],
 ) -> DataFrame:
-    shared = expand_measured(with_totals(left, totals), as_other(with_totals(right, totals)), load)
-    return sum_pairs(shared.where(pairing), sums, totals)
+    left, right = with_totals(left, totals), as_other(with_totals(right, totals))
+    return sum_pairs(expand_measured(left, right, ["id"], load).where(pairing), sums, totals)
 
 
 def _is_crowded(load: Load) -> bool:

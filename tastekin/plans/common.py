@@ -48,7 +48,7 @@ def neighbour_table(
 
 def as_weights(neighbours: DataFrame, places: int = WEIGHT_PLACES) -> DataFrame:
     """Neighbours with ``sim`` rounded to the weight that their ratings get."""
-    return neighbours.select("id", "other_id", rounded("sim", places).alias("sim"))
+    return neighbours.withColumn("sim", rounded("sim", places))
 
 
 def for_movies(rows: DataFrame, *columns: str) -> DataFrame:

@@ -90,7 +90,7 @@ def recommend_requested_users(
     )
     limits = {"min_sim": THRESHOLD, "targets": targets}
     near, similarities = workspace.side_by_side(
-        lambda: stage(neighbour_table(ratings, "user", NEIGHBOURS, places=2, **limits)),
+        lambda: neighbour_table(ratings, "user", NEIGHBOURS, places=2, **limits),
         lambda: similar_to(ratings, "user", COSINE, min_sim=None, targets=targets),
     )
     weights = as_weights(near, places=2)
@@ -100,7 +100,7 @@ def recommend_requested_users(
         "ratings": for_movies(ratings, "rating"),
         "movies": workspace.read("movies"),
         "similarities": similarities.selectExpr("id AS user_id", "other_id", "sim"),
-        "neighbours": weights.toDF("user_id", "other_id", "weight"),
+        "neighbours": weights.toDF("user_id", "other_id", "weight", "rank"),
         "top_movies": for_movies(top_items(scores, LIST_LENGTH), "rank", "score", "support"),
     }
     for name, rows in stages.items():
@@ -116,9 +116,8 @@ def explain_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """Show the neighbours behind each recommendation of the main job, and what each contributes."""
     workspace = Workspace(spark, data)
     ratings = movie_ratings(workspace)
-    near = _cosine_neighbours(ratings)
-    best = stage(_titled_best(workspace, near, ratings).select("user_id", "item_id"))
-    votes = recommenders.explain(best, as_weights(near), ratings)
+    near = stage(_cosine_neighbours(ratings))
+    votes = recommenders.explain(_titled_best(workspace, near, ratings), as_weights(near), ratings)
     return for_movies(votes, "neighbour_id", "weight", "rating", "contribution", "share")
 
 
@@ -203,7 +202,7 @@ def refresh_recommendations(spark: SparkSession, data: Data, out: str | None = N
 def _cosine_neighbours(
     ratings: DataFrame, k: int = NEIGHBOURS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    return stage(neighbour_table(ratings, "user", k, min_sim=threshold))
+    return neighbour_table(ratings, "user", k, min_sim=threshold)
 
 
 def _catalogue(workspace: Workspace) -> DataFrame:

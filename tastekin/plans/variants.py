@@ -33,7 +33,7 @@ def recommend_directed_cosine(
 ) -> DataFrame:
     """Recommend movies from the neighbours who rated the shared movies higher than the user."""
     ratings = movie_ratings(Workspace(spark, data))
-    near = stage(neighbour_table(ratings, "user", neighbours, DIRECTED_COSINE))
+    near = neighbour_table(ratings, "user", neighbours, DIRECTED_COSINE)
     return for_movies(recommenders.by_weighted_sum(near, ratings, length), "rank", "score")
 
 
@@ -95,7 +95,7 @@ def recommend_nearest_neighbours(
 ) -> DataFrame:
     """Offer all unseen movies of a user's best Pearson neighbours, by the closest one's rating."""
     ratings = movie_ratings(Workspace(spark, data))
-    near = stage(neighbour_table(ratings, "user", neighbours, PEARSON))
+    near = neighbour_table(ratings, "user", neighbours, PEARSON)
     offers = recommenders.by_closest_rater(near, ratings)
     return for_movies(offers, "int(rank) AS rank", "rating", "neighbour_id")
 

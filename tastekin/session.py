@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and the limits read from it."""
 
 from __future__ import annotations
 
@@ -13,10 +13,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job generates more classes than the default cache holds, and iterations would lose them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording Python call sites makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own settings. They choose between plans and never change a result.
+GROUP_LIMIT = "spark.tastekin.groupLimit"
+BROADCAST_LIMIT = "spark.tastekin.broadcastLimit"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,3 +31,26 @@ def build_session(
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tastekin").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one key that are handled together. Larger groups are split."""
+    return int(spark.conf.get(GROUP_LIMIT, "2048"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows, each a few ids and numbers, that are sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT, "1000000"))
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession, waves: int = 1) -> int:
+    """Tasks for a step that does far more work than its input's size suggests.
+
+    Adaptive execution would merge such a step's partitions, so it gets a fixed number: as many as
+    the session asks for, but at least ``waves`` per core.
+    """
+    return max(waves * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

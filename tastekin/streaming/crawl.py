@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastekin.functions.urls import DEFAULT_SITE, Site
 from tastekin.operators import frontier, pages
 from tastekin.operators.documents import FIRST_YEAR
-from tastekin.operators.joins import cores
+from tastekin.session import cores
 from tastekin.sources.workspace import Data, Workspace
 from tastekin.streaming.runner import BATCHES, Batch, arrivals, touched, work_off
 

@@ -12,11 +12,12 @@ from tastekin.operators.actions import (
     identified,
     is_calendar_day,
 )
-from tastekin.operators.joins import attach, group_limit
+from tastekin.operators.joins import attach
 from tastekin.operators.measures import COOCCURRENCE, OVERLAP
 from tastekin.operators.pairs import Goal, as_other, only, shared_entries
 from tastekin.operators.ranking import top_k
 from tastekin.operators.similarity import search
+from tastekin.session import group_limit
 from tastekin.sources.scratch import stage_counted
 from tastekin.sources.workspace import Data, Workspace
 from tastekin.streaming.runner import BATCHES, Batch, arrivals, touched, work_off
