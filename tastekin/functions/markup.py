@@ -58,7 +58,7 @@ class _Page(HTMLParser):
         self._just_closed: _Element | None = None
         self._in_text = False
         # The final comment flushes trailing text and ends a comment left open. Where the
-        # tokenizer gives up on a broken declaration, what came before it still counts.
+        # tokenizer gives up, as on an absurd character reference, what came before still counts.
         with suppress(AssertionError, ValueError):
             self.feed(html + "<!---->")
 
@@ -83,6 +83,10 @@ class _Page(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._just_closed, self._in_text = None, False
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as a comment, as browsers do; the base class raises on unknown ones."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if self._in_text:
             self.texts[-1] += data

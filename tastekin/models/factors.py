@@ -64,10 +64,10 @@ def _with_factors(offsets: DataFrame, residuals: DataFrame, als: ALS) -> DataFra
     sharded = stage(offsets.withColumn("shards", F.ceil(F.col("rated") / shard_size)))
     ids = stage(running_total(sharded, ["kind"], ["id"], "shards", "last"))
     numbered = residuals
-    for kind, other in (("user", "item"), ("item", "user")):
+    for kind in ("user", "item"):
         numbers = ids.where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id", "shards", "last")
         numbered = numbered.join(numbers, f"{kind}_id").selectExpr(
-            *numbered.columns, f"int(last - pmod(xxhash64({other}_id), shards)) AS `{kind}`"
+            *numbered.columns, f"int(last - pmod(xxhash64(user_id, item_id), shards)) AS `{kind}`"
         )
     fitted = als.fit(stage(numbered.select("user", "item", "rating")))
     factors = fitted.userFactors.selectExpr("'user' AS kind", "id AS number", "features").union(

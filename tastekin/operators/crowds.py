@@ -36,10 +36,14 @@ from tastekin.operators.pairs import (
 from tastekin.operators.ranking import numbered, top_k
 from tastekin.sources.scratch import stage, stage_counted, stage_measured
 
+# An asker's best partners depend on the sign of its value, so each such camp has its own seeds.
+_POSITIVE, _NEGATIVE, _ZERO = 0b001, 0b010, 0b100
+
 # What a cell promises: for each trait of its members, the value that favours a partner most.
 _BEST_TRAITS = {
     "other_id": ("min", "id"),
     "other_size": ("min", "size"),
+    "camps_met": ("bit_and", "camps_met"),
     "first_copy": ("min", "copy_no"),
     "low_unit": ("min", "unit"),
     "high_unit": ("max", "unit"),
@@ -54,20 +58,22 @@ def search_crowds(
 ) -> DataFrame:
     """The pairs that ``goal`` asks for, from the ids in ``targets`` to those in ``among``."""
     described, measured = stage_measured(_described(entries, load), lowest="min(value)")
-    signed = measured["lowest"] <= 0
-    crowd = stage(_crowded_entries(described))
+    signed = measured["lowest"] <= 0 and "norm" in goal.measure.totals
+    crowd = stage(_crowded_entries(described, signed))
     askers, members = only(crowd, targets), only(crowd, among)
 
     carried = ["id", "key", *_carried(goal)]
-    ordinary = described.where("NOT crowded").select(*carried, "value")
-    met = shared_entries(only(ordinary, targets), only(ordinary, among))
+    ordinary = described.where("NOT crowded").selectExpr(*carried, "value", "0 AS camp")
+    left, right = only(ordinary, targets), only(ordinary, among)
     if goal.k is None:
-        members = members.selectExpr("*", "1L AS copy_no", "0 AS tier")
+        members = members.selectExpr("*", "0 AS camps_met", "1L AS copy_no", "0 AS tier")
     else:
-        seeds, members = _split_off_seeds(members, goal, signed)
-        introduced = shared_entries(askers.select(*carried), seeds.select(*carried).distinct())
-        met = met.unionByName(introduced, allowMissingColumns=True)
-    found = stage(goal.select(_sum_with_crowded(met.where(goal.pairing), crowd, goal)))
+        # Askers and seeds meet without values, because crowded entries are added up afterwards.
+        seeds, members = _choose_seeds(members, goal, signed)
+        left = left.unionByName(askers.select(*carried, "camp"), allowMissingColumns=True)
+        right = right.unionByName(seeds.select(*carried, "camp"), allowMissingColumns=True)
+    met = shared_entries(left, right).where(f"{goal.pairing} AND camp = other_camp")
+    found = stage(goal.select(_sum_with_crowded(met, crowd, goal)))
 
     candidates = _candidates(_with_bars(askers, found, goal, signed), members, goal)
     if candidates is None:
@@ -97,7 +103,7 @@ def _described(entries: DataFrame, load: Load) -> DataFrame:
     return attach(marked, vectors, "id")
 
 
-def _crowded_entries(described: DataFrame) -> DataFrame:
+def _crowded_entries(described: DataFrame, signed: bool) -> DataFrame:
     """Crowded entries, with what the bound needs to know about the vector from there on.
 
     ``unit`` is the value and ``rest`` the norm of the more frequent keys, both as shares of the
@@ -106,8 +112,10 @@ def _crowded_entries(described: DataFrame) -> DataFrame:
     """
     by_popularity = Window.partitionBy("id").orderBy(F.desc("holders"), "key")
     more_frequent = by_popularity.rowsBetween(Window.unboundedPreceding, -1)
+    camp = f"CASE WHEN value < 0 THEN {_NEGATIVE} WHEN value = 0 THEN {_ZERO} ELSE {_POSITIVE} END"
     return (
         described.where("crowded")
+        .withColumn("camp", F.expr(camp) if signed else F.lit(_POSITIVE))
         .withColumn("unit", F.expr("coalesce(try_divide(value, norm), 0D)"))
         .withColumn("tail", F.row_number().over(by_popularity))
         .withColumn("rest", F.expr("sum(unit * unit)").over(more_frequent))
@@ -115,28 +123,35 @@ def _crowded_entries(described: DataFrame) -> DataFrame:
     )
 
 
-def _split_off_seeds(members: DataFrame, goal: Goal, signed: bool) -> tuple[DataFrame, DataFrame]:
-    """Each key's seeds, and its other holders with a ``copy_no`` and a ``tier``.
+def _choose_seeds(members: DataFrame, goal: Goal, signed: bool) -> tuple[DataFrame, DataFrame]:
+    """Each key's seeds for each ``camp``, and all holders with ``camps_met, copy_no, tier``.
 
     Vectors that agree in their crowded entries and totals are copies to anyone who shares nothing
-    else with them; ``copy_no`` orders them by id. The tier keeps late copies, and holders that tie
-    with the weakest seed, in cells of their own, which their ids alone then rule out.
+    else with them; ``copy_no`` orders them by id. The tier gives cells of their own to seeds, late
+    copies and holders that tie with the weakest seed, none of which a bound alone could rule out.
     """
-    appeals = [*goal.measure.appeals, *(["-unit", "0"] if signed else [])]
-    count = (goal.k + 1) * (1 if _sharing_only_helps(goal.measure, signed) else 3)
-    members = members.selectExpr("*", f"CAST(array({', '.join(appeals)}) AS array<double>) appeals")
-    ways = members.selectExpr("*", "posexplode(appeals) AS (way, appeal)")
-    seeds = stage(top_k(ways, ["key", "way"], [F.desc("appeal"), "id"], count))
-    weakest = ", ".join(f"min(IF(way = {way}, appeal, NULL))" for way in range(len(appeals)))
+    ways = [(_POSITIVE, appeal) for appeal in goal.measure.appeals]
+    ways += [(_NEGATIVE, "-unit"), (_ZERO, "0")] if signed else []
+    appeals = f"array({', '.join(f'double({appeal})' for _, appeal in ways)})"
+    count = (goal.k + 1) * (1 if _sharing_only_helps(goal.measure, signed) else 2)
+    offered = members.selectExpr("*", f"posexplode({appeals}) AS (way, appeal)")
+    offered = offered.withColumn("camp", F.get(F.lit([camp for camp, _ in ways]), "way"))
+    seeds = stage(top_k(offered, ["key", "way"], [F.desc("appeal"), "id"], count))
+
+    weakest = ", ".join(f"min(IF(way = {way}, appeal, NULL))" for way in range(len(ways)))
     cutoffs = seeds.groupBy("key").agg(F.expr(f"array({weakest}) AS cutoffs"))
-
+    camps = seeds.groupBy("id", "key").agg(F.expr("bit_or(camp) AS camps_met"))
     alike = ["fingerprint", *goal.measure.totals]
     copies = numbered(members.where("tail = 1").select("id", *alike), alike, ["id"], "copy_no")
-    others = members.join(seeds, ["id", "key"], "left_anti")
-    others = attach(others, cutoffs, "key").join(copies.select("id", "copy_no"), "id")
-    ties = "zip_with(appeals, cutoffs, (appeal, cutoff) -> appeal = cutoff)"
+    ties = f"zip_with({appeals}, cutoffs, (appeal, cutoff) -> appeal = cutoff)"
     lateness = f"floor(log2(ceil(copy_no / {goal.k + 1})))"
-    return seeds, others.withColumn("tier", F.expr(f"hash({ties}, {lateness})"))
+    return seeds, (
+        attach(members, cutoffs, "key")
+        .join(copies.select("id", "copy_no"), "id")
+        .join(camps, ["id", "key"], "left")
+        .fillna(0, "camps_met")
+        .withColumn("tier", F.expr(f"hash(camps_met, {ties}, {lateness})"))
+    )
 
 
 def _sharing_only_helps(measure: Measure, signed: bool) -> bool:
@@ -181,7 +196,7 @@ def _with_bars(askers: DataFrame, found: DataFrame, goal: Goal, signed: bool) ->
     Of equal partners only the first ``k`` besides the asker can win, unless an ordinary key that
     they share with the asker lowers their similarity; then that many more are needed.
     """
-    columns = ["id", "key", "value", "size", "unit", "rest", "tail"]
+    columns = ["id", "key", "value", "camp", "size", "unit", "rest", "tail"]
     if goal.k is None:
         return askers.select(*columns)
     spare = "0" if _sharing_only_helps(goal.measure, signed) else "ordinary_partners"
@@ -242,6 +257,6 @@ def _promising(offers: DataFrame, goal: Goal) -> DataFrame:
     if goal.k is None:
         return offers
     return offers.withColumn("ceiling", rounded("ceiling", goal.places)).where(
-        "first_copy <= copies"
+        "camp & camps_met = 0 AND first_copy <= copies"
         " AND (bar IS NULL OR ceiling > bar OR (ceiling = bar AND other_id < bar_id))"
     )

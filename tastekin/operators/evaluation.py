@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
+from tastekin.operators.copies import find_copies, without
 from tastekin.operators.measures import COSINE
 from tastekin.operators.pairs import mirrored
 from tastekin.operators.scoring import supporting_ratings
-from tastekin.operators.similarity import collapse_copies, similar_pairs
+from tastekin.operators.similarity import similar_pairs
 
 _PAIR = ["user_id", "item_id"]
 
@@ -82,7 +83,8 @@ def threshold_sweep(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """
     if not percents or not all(0 < percent <= 100 for percent in percents):
         raise ValueError("thresholds must be percentages from 1 to 100")
-    distinct_ratings, members = collapse_copies(ratings, "user")
+    members = find_copies(ratings)
+    distinct_ratings = without(ratings, members.where("id != leader"))
     leaders = members.where("id = leader").select("id", "copies")
     groups = leaders.where("copies > 1").toDF("other_id", "other_copies")
     pairs = similar_pairs(distinct_ratings, "user", COSINE, min(percents) / 100)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, rounded
-from tastekin.operators.joins import attach, expand
+from tastekin.operators.joins import attach, expand_measured, measure_load
 from tastekin.operators.measures import PAIR_SUMS, TOTALS, Measure
 from tastekin.operators.ranking import top_k
+from tastekin.session import broadcast_limit, shuffle_tasks
 
 # For each axis, the column that names a vector and the column that names its entries.
 AXES = {"user": ("user_id", "item_id"), "item": ("item_id", "user_id")}
@@ -104,7 +105,7 @@ def mirrored(pairs: DataFrame, *columns: str) -> DataFrame:
 
 def shared_entries(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per vector of ``left``, vector of ``right`` and key that both have."""
-    return expand(left, as_other(right), row=["id"], via=["key"])
+    return expand_measured(left, as_other(right), ["id"], measure_load(left, right, ["key"]))
 
 
 def sum_pairs(shared: DataFrame, sums: Sequence[str], carried: Sequence[str]) -> DataFrame:
@@ -124,9 +125,10 @@ def look_up_shared(pairs: DataFrame, entries: DataFrame, length: str) -> DataFra
     oriented = pairs.selectExpr(
         "*", f"IF({flipped}, other_id, id) AS short_id", f"IF({flipped}, id, other_id) AS long_id"
     )
-    short = entries.selectExpr("id AS short_id", "key", "value AS short_value")
+    if entries.count() <= broadcast_limit(entries.sparkSession):
+        entries = F.broadcast(entries)
+    walked = oriented.join(entries.selectExpr("id short_id", "key", "value short_value"), "short_id")
     long = entries.selectExpr("id AS long_id", "key", "value AS long_value")
-    walked = expand(oriented, short, row=["id"], via=["short_id"])
     found = "nvl2(long_value, short_value, NULL)"
     return walked.join(long, ["long_id", "key"], "left").selectExpr(
         *pairs.columns,
@@ -139,5 +141,6 @@ def sum_given_pairs(pairs: DataFrame, entries: DataFrame, measure: Measure) -> D
     """The exact sums and totals of distinct ``id, other_id`` pairs that share an entry."""
     totals = vector_totals(entries)
     sized = attach(attach(pairs, totals, "id"), as_other(totals), "other_id")
+    sized = sized.repartition(shuffle_tasks(pairs.sparkSession), "id", "other_id")
     shared = look_up_shared(sized, entries, "size").where("value IS NOT NULL")
     return sum_pairs(shared, measure.sums, measure.totals)

@@ -19,6 +19,7 @@ from tastekin.operators.scoring import (
     tally,
     tally_similar_items,
 )
+from tastekin.operators.shortlists import Shortlist, best_unseen
 from tastekin.sources.scratch import stage
 
 # Predicted ratings are reported to this many places.
@@ -32,18 +33,26 @@ def by_weighted_mean(
     neighbours: DataFrame, ratings: DataFrame, n: int, min_support: int
 ) -> DataFrame:
     """The ``n`` unseen items of highest predicted rating that enough neighbours have rated."""
-    scores = tally(neighbours, ratings).where(f"NOT seen AND support >= {int(min_support)}")
-    return _best(scores, "weighted_mean", n)
+    return best_unseen(neighbours, ratings, Shortlist("weighted_mean", n, max(min_support, 1)))
 
 
 def by_weighted_sum(neighbours: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
     """The ``n`` unseen items of highest summed similarity times rating, which rewards agreement."""
-    return _best(tally(neighbours, ratings).where("NOT seen"), "weighted_sum", n)
+    return best_unseen(neighbours, ratings, Shortlist("weighted_sum", n))
 
 
 def by_similar_items(lists: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
     """The ``n`` unseen items that are most similar, in sum, to what the user liked."""
-    return _best(tally_similar_items(lists, ratings).where("NOT seen"), "weighted_sum", n)
+    return Shortlist("weighted_sum", n).select(tally_similar_items(lists, ratings))
+
+
+def by_rounded_prediction(
+    neighbours: DataFrame, ratings: DataFrame, n: int, popular_above: int = POPULAR_ABOVE
+) -> DataFrame:
+    """The ``n`` popular, unseen items whose predicted rating is highest after rounding."""
+    shortlist = Shortlist("weighted_mean", n, places=SCORE_PLACES)
+    best = best_unseen(neighbours, _of_popular_items(ratings, popular_above), shortlist)
+    return best.withColumn("score", rounded("score", SCORE_PLACES))
 
 
 def by_mean_centring(
@@ -70,7 +79,8 @@ def by_mean_centring(
         score = "mean_rating + try_divide(weighted_sum - usual, weight)"
     else:
         raise ValueError(f"missing must be zero or skip, got {missing!r}")
-    return _best(attach(votes.where("NOT seen"), per_user, "user_id"), score, n)
+    candidates = attach(votes.where("NOT seen"), per_user, "user_id")
+    return top_items(candidates.selectExpr("user_id", "item_id", f"{score} AS score"), n)
 
 
 def by_closest_rater(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -100,11 +110,11 @@ def predict_all(
 ) -> DataFrame:
     """The rounded prediction for every item that a neighbour rated and that passes ``rules``."""
     check_rules(rules)
-    popular = popular_items(ratings, popular_above).selectExpr("item_id", "true AS popular")
     if "unhot" in rules:
-        scores = tally(neighbours, stage(attach(ratings, popular, "item_id", "left_semi")))
+        scores = tally(neighbours, _of_popular_items(ratings, popular_above))
         scores = scores.withColumn("popular", F.lit(True))
     else:
+        popular = popular_items(ratings, popular_above).selectExpr("item_id", "true AS popular")
         scores = attach(tally(neighbours, ratings), popular, "item_id", "left")
     predictions = scores.select(
         "user_id",
@@ -160,5 +170,5 @@ def changed_lists(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _best(scores: DataFrame, score: str, n: int) -> DataFrame:
-    return top_items(scores.selectExpr("user_id", "item_id", f"{score} AS score", "support"), n)
+def _of_popular_items(ratings: DataFrame, more_than: int) -> DataFrame:
+    return stage(attach(ratings, popular_items(ratings, more_than), "item_id", "left_semi"))

@@ -1,8 +1,10 @@
 """Scores for items from the ratings of neighbours.
 
-``neighbours`` is a table of ``id, other_id, sim``. All that a recommender needs from it is a tally
-per user and item: how many neighbours rated the item, and their ratings summed by weight. Every
-scoring rule is an expression over that tally.
+``neighbours`` is a table of ``id, other_id, sim``. It may also have a ``rank``, or else ``voices``
+where one neighbour stands for that many identical ones and ``sim`` is their summed weight.
+
+All that a recommender needs from it is a tally per user and item: how many neighbours rated the
+item, and their ratings summed by weight. Every scoring rule is an expression over that tally.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators.joins import attach, expand
+from tastekin.sources.scratch import stage
 
 _PAIR = ["user_id", "item_id"]
 
@@ -34,7 +37,7 @@ def tally(neighbours: DataFrame, ratings: DataFrame, *more: Column) -> DataFrame
     ``seen`` tells whether the user rated it too. Users count as their own neighbour without a
     weight for this, which spares shuffling all candidates for an anti join.
     """
-    return _sum_votes(neighbour_ratings(_with_themselves(neighbours), ratings), *more)
+    return _sum_votes(neighbour_ratings(with_themselves(neighbours), ratings), *more)
 
 
 def tally_similar_items(lists: DataFrame, ratings: DataFrame, *more: Column) -> DataFrame:
@@ -51,9 +54,26 @@ def tally_similar_items(lists: DataFrame, ratings: DataFrame, *more: Column) ->
 
 
 def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
-    """For distinct ``user_id, item_id`` pairs, each rating of the item by a user's neighbour."""
-    asked = expand(wanted, _links(neighbours), row=_PAIR, via=["user_id"])
-    return asked.join(_as_neighbours(ratings), ["neighbour_id", "item_id"])
+    """For distinct ``user_id, item_id`` pairs, each rating of the item by a user's neighbour.
+
+    Ranked neighbours are few. Others need not be, so there each pair goes through whichever are
+    fewer: its user's neighbours or its item's raters.
+    """
+    links, raters = _links(neighbours), _as_neighbours(ratings)
+
+    def through_neighbours(pairs: DataFrame) -> DataFrame:
+        return expand(pairs, links, _PAIR, ["user_id"]).join(raters, ["neighbour_id", "item_id"])
+
+    def through_raters(pairs: DataFrame) -> DataFrame:
+        return expand(pairs, raters, _PAIR, ["item_id"]).join(links, ["user_id", "neighbour_id"])
+
+    if "rank" in neighbours.columns:
+        return through_neighbours(wanted)
+    sized = attach(wanted, links.groupBy("user_id").agg(F.expr("count(*) AS links")), "user_id")
+    sized = stage(attach(sized, raters.groupBy("item_id").agg(F.expr("count(*) raters")), "item_id"))
+    return through_neighbours(sized.where("links <= raters").select(wanted.columns)).unionByName(
+        through_raters(sized.where("links > raters").select(wanted.columns))
+    )
 
 
 def predict(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -68,7 +88,7 @@ def predict(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> Dat
     )
 
 
-def _with_themselves(neighbours: DataFrame) -> DataFrame:
+def with_themselves(neighbours: DataFrame) -> DataFrame:
     """Add a link without ``sim`` from each id to itself. Ranked neighbours are read only once."""
     if "rank" not in neighbours.columns:
         themselves = neighbours.selectExpr("id", "id AS other_id").distinct()
@@ -80,7 +100,7 @@ def _with_themselves(neighbours: DataFrame) -> DataFrame:
 
 def _sum_votes(votes: DataFrame, *more: Column) -> DataFrame:
     sums = votes.groupBy(*_PAIR).agg(
-        F.expr("count(sim) AS support"),
+        F.expr("sum(voices)" if "voices" in votes.columns else "count(sim)").alias("support"),
         F.expr("sum(sim * rating) AS weighted_sum"),
         F.expr("try_divide(sum(sim * rating), sum(abs(sim))) AS weighted_mean"),
         F.expr("bool_or(sim IS NULL) AS seen"),

@@ -10,18 +10,15 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, SMALLEST_POSITIVE, rounded
 from tastekin.operators.crowds import search_crowds
-from tastekin.operators.joins import Load, attach, expand_measured, measure_load
+from tastekin.operators.joins import Load, expand_measured, measure_load
 from tastekin.operators.measures import Measure
 from tastekin.operators.pairs import (
-    AXES,
     Goal,
     as_other,
     best_partners,
-    fingerprint,
     only,
     sum_pairs,
     vector_entries,
@@ -130,22 +127,6 @@ def refresh_nearest(
     return affected, lists
 
 
-def collapse_copies(ratings: DataFrame, axis: str) -> tuple[DataFrame, DataFrame]:
-    """Let the smallest id stand for each group of identical vectors.
-
-    Returns the ratings of these leaders, and ``id, leader, copies`` for every vector. Jobs that
-    only count or connect pairs can then leave out the pairs within a group.
-    """
-    prints = stage(vector_entries(ratings, axis).groupBy("id").agg(fingerprint()))
-    groups = prints.groupBy("fingerprint").agg(
-        F.expr("min(id) AS leader"), F.expr("count(*) AS copies")
-    )
-    members = stage(attach(prints, groups, "fingerprint").drop("fingerprint"))
-    id_column = AXES[axis][0]
-    followers = members.where("id != leader").selectExpr(f"id AS {id_column}")
-    return ratings.join(followers, id_column, "left_anti"), members
-
-
 def search(
     ratings: DataFrame,
     axis: str,

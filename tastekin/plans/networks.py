@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
 from tastekin.operators import graphs
+from tastekin.operators.copies import find_copies, without
 from tastekin.operators.joins import attach
 from tastekin.operators.measures import COSINE
 from tastekin.operators.popularity import POPULAR_ABOVE
 from tastekin.operators.ranking import top_items
-from tastekin.operators.similarity import collapse_copies, similar_pairs
+from tastekin.operators.similarity import similar_pairs
 from tastekin.plans.common import (
     LIST_LENGTH,
     NEIGHBOURS,
@@ -30,7 +31,9 @@ def taste_communities(spark: SparkSession, data: Data, *, threshold: float = THR
 
     A community is named by its smallest user id. Identical users are linked up only once.
     """
-    distinct_ratings, members = collapse_copies(movie_ratings(Workspace(spark, data)), "user")
+    ratings = movie_ratings(Workspace(spark, data))
+    members = find_copies(ratings)
+    distinct_ratings = without(ratings, members.where("id != leader"))
     links = similar_pairs(distinct_ratings, "user", COSINE, threshold)
     components = graphs.connected_components(links).withColumnRenamed("id", "leader")
     users = members.join(components, "leader", "left").selectExpr(

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.functions.numbers import rounded
 from tastekin.operators import recommenders
+from tastekin.operators.copies import positively_correlated
 from tastekin.operators.measures import DIRECTED_COSINE, PEARSON
 from tastekin.operators.popularity import POPULAR_ABOVE
-from tastekin.operators.ranking import top_items
 from tastekin.operators.ratings import as_ratings, usable_rows
-from tastekin.operators.recommenders import FILTER_RULES, SCORE_PLACES
+from tastekin.operators.recommenders import SCORE_PLACES
 from tastekin.operators.scoring import predict, tally
 from tastekin.operators.serving import requests_for
-from tastekin.operators.similarity import similar_to
 from tastekin.plans.common import (
     LIST_LENGTH,
     NEIGHBOURS,
@@ -116,11 +115,10 @@ def recommend_pearson(
     workspace = Workspace(spark, data, out)
     ratings = _clean_ratings(workspace, refresh)
     correlated = workspace.table("positive_correlations").load_or_build(
-        lambda: _positively_correlated(ratings), refresh
+        lambda: positively_correlated(ratings), refresh
     )
-    predictions = recommenders.predict_all(correlated, ratings, list(FILTER_RULES), popular_above)
-    best = top_items(predictions, length, "predicted")
-    return for_movies(best, "rank", "predicted AS score", "support")
+    best = recommenders.by_rounded_prediction(correlated, ratings, length, popular_above)
+    return for_movies(best, "rank", "score", "support")
 
 
 def predict_requested_pearson(spark: SparkSession, data: Data) -> DataFrame:
@@ -130,7 +128,7 @@ def predict_requested_pearson(spark: SparkSession, data: Data) -> DataFrame:
     ratings, wanted = workspace.side_by_side(
         lambda: movie_ratings(workspace), lambda: stage(asked.toDF("user_id", "item_id"))
     )
-    correlated = stage(_positively_correlated(ratings, wanted.select("user_id").distinct()))
+    correlated = stage(positively_correlated(ratings, wanted.select("user_id").distinct()))
     answers = predict(wanted, correlated, ratings)
     answers = answers.withColumn("predicted", rounded("predicted", SCORE_PLACES))
     return for_movies(answers, "support", "predicted")
@@ -145,7 +143,7 @@ def predict_all_movies(spark: SparkSession, data: Data, *, rules: Sequence[str]
     workspace = Workspace(spark, data)
     asked = requests_for(workspace.read("api_requests"), "recommend", "user_id")
     ratings, targets = workspace.side_by_side(lambda: movie_ratings(workspace), lambda: stage(asked))
-    correlated = stage(_positively_correlated(ratings, targets))
+    correlated = stage(positively_correlated(ratings, targets))
     predictions = recommenders.predict_all(correlated, ratings, rules)
     return for_movies(predictions, "predicted", "popular", "unseen")
 
@@ -154,7 +152,3 @@ def _clean_ratings(workspace: Workspace, refresh: bool) -> DataFrame:
     return workspace.table("clean_ratings").load_or_build(
         lambda: as_ratings(usable_rows(workspace.read("ratings"))), refresh
     )
-
-
-def _positively_correlated(ratings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    return similar_to(ratings, "user", PEARSON, targets=targets).select("id", "other_id", "sim")

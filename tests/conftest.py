@@ -12,8 +12,11 @@ from tastekin.sources.scratch import clear_scratch
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The tables are tiny, so start-up and task overhead are all that there is to save.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -32,3 +35,9 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture
+def out(tmp_path):
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")

@@ -1,5 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
+import importlib.util
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastekin.jobs import JOBS
 from tastekin.sources.schemas import SCHEMAS
+from tastekin.sources.store import StoredTable
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 
@@ -39,6 +42,18 @@ def read_input(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stored(spark, out, name):
+    return StoredTable(spark, f"{out}/{name}")
+
+
+def sql_of(job_name):
+    """The DuckDB query that stands beside a job, or None."""
+    module = f"{JOBS[job_name].__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), job_name.upper(), None)
+    return None
+
+
 def run_sql(folder, query):
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
@@ -48,6 +63,10 @@ def run_sql(folder, query):
         return result.columns, result.fetchall()
 
 
+def executed_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
