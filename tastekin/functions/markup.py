@@ -45,6 +45,9 @@ class _Element:
     tail: int | None = None
     texts: list[int] = field(default_factory=list)
 
+    def starts_with(self, attribute: str, start: str) -> bool:
+        return self.attrs.get(attribute, "").startswith(start)
+
 
 class _Page(HTMLParser):
     """A page's elements and text nodes, each in page order. Elements refer to texts by index."""
@@ -148,7 +151,7 @@ class Select:
             element is not None
             and (not self.attr or element.attrs.get(self.attr[0]) == self.attr[1])
             and (not self.tag or element.tag == self.tag)
-            and (not self.prefix or element.attrs.get(self.prefix[0], "").startswith(self.prefix[1]))
+            and (not self.prefix or element.starts_with(*self.prefix))
             and (not self.reads or any(page.texts[i] == self.reads for i in element.texts))
             and (not self.under or self.under._matches(page, element.parent))
             and (not self.within or self.within._matches_along(page, element, "parent"))

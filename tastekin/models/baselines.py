@@ -25,7 +25,9 @@ def fit_baselines(ratings: DataFrame, penalty: float = PENALTY, error: float = 4
         raise ValueError(f"the penalty must be above 0, got {penalty}")
     damped = f"(rated + {float(penalty)!r}D)"
     ends = ratings.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)", "rating")
-    totals = ends.groupBy("is_user", "id").agg(F.expr("count(*) rated"), F.expr("sum(rating) total"))
+    totals = ends.groupBy("is_user", "id").agg(
+        F.count("*").alias("rated"), F.sum("rating").alias("total")
+    )
     nodes, overall = stage_measured(
         totals.withColumn("node", F.monotonically_increasing_id()),
         mean="coalesce(sum(total) / sum(rated), 0D)",

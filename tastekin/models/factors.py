@@ -40,7 +40,7 @@ def fit_factors(
         residuals = attach(residuals, fitted, f"{kind}_id").selectExpr(
             "user_id", "item_id", "rating - offset AS rating"
         )
-        offsets.append(fitted.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "offset", "rated"))
+        offsets.append(fitted.toDF("id", "offset", "rated").withColumn("kind", F.lit(kind)))
     model = offsets[0].union(offsets[1])
     if count:
         blocks = max(

@@ -42,17 +42,32 @@ def assign_segments(users: DataFrame, segments: int, seed: int = 0) -> DataFrame
     genres = sorted(row.genre for row in vocabulary.take(MAX_GENRES + 1))
     if len(genres) > MAX_GENRES:
         raise ValueError(f"the catalogue names more than {MAX_GENRES} genres")
-    if not genres:
+    point = F.transform(
+        F.lit(genres).cast("array<string>"),
+        lambda genre: F.coalesce(F.col("shares")[genre], F.lit(0.0)),
+    )
+    if len(users.select(point).distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
-    point = F.transform(F.lit(genres), lambda genre: F.coalesce(F.col("shares")[genre], F.lit(0.0)))
     points = users.withColumn("features", array_to_vector(point))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
-    return kmeans.fit(points).transform(points).drop("features")
+    # Starting from random users gives segments of useful size, but may leave one of them empty.
+    # The far-apart start seldom does, at the price of spending segments on outliers.
+    for start in ("random", "k-means||"):
+        kmeans = KMeans(k=segments, initMode=start, maxIter=60, tol=1e-3, seed=seed)
+        model = kmeans.setPredictionCol("segment").fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+            break
+    return model.transform(points).drop("features")
 
 
 def describe_segments(users: DataFrame) -> DataFrame:
     """Per segment, its number of ``users`` and their ``mean_shares``."""
     sizes = users.groupBy("segment").agg(F.count("*").alias("users"))
-    sums = users.select("segment", F.explode("shares")).groupBy("segment", "key").sum("value")
-    means = "map_from_entries(sort_array(collect_list(struct(key, `sum(value)` / users))))"
-    return sums.join(sizes, "segment").groupBy("segment", "users").agg(F.expr(f"{means} mean_shares"))
+    means = "map_from_entries(sort_array(collect_list(struct(genre, total / users))))"
+    return (
+        users.select("segment", F.explode("shares").alias("genre", "share"))
+        .groupBy("segment", "genre")
+        .agg(F.sum("share").alias("total"))
+        .join(sizes, "segment")
+        .groupBy("segment", "users")
+        .agg(F.expr(means).alias("mean_shares"))
+    )

@@ -187,7 +187,8 @@ def _ceiling(rows: DataFrame, measure: Measure, **best_case: str) -> DataFrame:
     hopeful = rows.selectExpr("*", "struct(*) AS actual").withColumns(
         {name: F.expr(best_case[name]) for name in needed}
     )
-    return hopeful.selectExpr("actual.*", f"{measure.ceiling or measure.formula} + 1e-12 AS ceiling")
+    formula = measure.ceiling or measure.formula
+    return hopeful.selectExpr("actual.*", f"{formula} + 1e-12 AS ceiling")
 
 
 def _with_bars(askers: DataFrame, found: DataFrame, goal: Goal, signed: bool) -> DataFrame:
@@ -207,7 +208,7 @@ def _with_bars(askers: DataFrame, found: DataFrame, goal: Goal, signed: bool) ->
 
 
 def _candidates(askers: DataFrame, members: DataFrame, goal: Goal) -> DataFrame | None:
-    """Distinct ``id, other_id`` that the bound cannot rule out; None if no cell is worth opening."""
+    """Distinct ``id, other_id`` that the bound cannot rule out; None if no cell is opened."""
     members = stage(
         members.selectExpr(
             "key",

@@ -70,7 +70,8 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     known = stored.selectExpr("user_id", "movie_id", "timestamp AS stored_at", "true AS known")
     both = delivered.join(known, ["user_id", "movie_id"], "left")
-    return _with_change(both.where("stored_at IS NULL OR timestamp >= stored_at"), delivered.columns)
+    winners = both.where("stored_at IS NULL OR timestamp >= stored_at")
+    return _with_change(winners, delivered.columns)
 
 
 def movie_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def _with_change(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _records(lines: DataFrame, file_prefix: str) -> DataFrame:
     """The non-blank lines after the header, split into ``fields``."""
     of_kind = lines.where(F.col("file_name").startswith(file_prefix))
-    return of_kind.where("line_no != 1 AND trim(line) != ''").withColumn("fields", csv_fields("line"))
+    records = of_kind.where("line_no != 1 AND trim(line) != ''")
+    return records.withColumn("fields", csv_fields("line"))
 
 
 def _trimmed(position: int) -> Column:

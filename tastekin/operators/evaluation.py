@@ -88,7 +88,8 @@ def threshold_sweep(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     leaders = members.where("id = leader").select("id", "copies")
     groups = leaders.where("copies > 1").toDF("other_id", "other_copies")
     pairs = similar_pairs(distinct_ratings, "user", COSINE, min(percents) / 100)
-    links = mirrored(pairs.withColumn("sim", rounded("sim")), "sim").join(groups, "other_id", "left")
+    links = mirrored(pairs.withColumn("sim", rounded("sim")), "sim")
+    links = links.join(groups, "other_id", "left")
     reached = [
         F.expr(f"sum(coalesce(other_copies, 1)) FILTER (WHERE sim >= {p} / 100) AS others_{p}")
         for p in percents

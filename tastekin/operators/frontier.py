@@ -85,8 +85,8 @@ def missing_listings(listings: DataFrame, pages_per_search: int = LISTING_PAGES)
         .groupBy("search")
         .agg(F.expr(f"least({last_planned}, min(IF(size(data) = 0, start, NULL))) AS last"))
     )
-    planned = searches.selectExpr("search", f"explode(sequence(0, last, {LISTING_PAGE_SIZE})) start")
-    planned = planned.selectExpr("concat(search, start) AS url")
+    starts = F.expr(f"explode(sequence(0, last, {LISTING_PAGE_SIZE}))")
+    planned = searches.withColumn("start", starts).selectExpr("concat(search, start) AS url")
     return planned.join(listings.where("data IS NOT NULL").select("url").distinct(), "url", "anti")
 
 

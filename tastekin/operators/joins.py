@@ -117,7 +117,9 @@ def _expand_by_broadcast(
     return left.repartition(tasks, *row).join(F.broadcast(right), list(via))
 
 
-def _expand_by_packs(left: DataFrame, right: DataFrame, row: Sequence[str], load: Load) -> DataFrame:
+def _expand_by_packs(
+    left: DataFrame, right: DataFrame, row: Sequence[str], load: Load
+) -> DataFrame:
     """Right rows travel as one array per key, and are unpacked in the left row's task.
 
     No array exceeds about the group limit: a key with more rows on either side is cut into a grid

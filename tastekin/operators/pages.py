@@ -146,7 +146,8 @@ def profile_pages(fetches: DataFrame, site: Site) -> DataFrame:
 def profiles(pages: DataFrame) -> DataFrame:
     """The name, signature, avatar and residence on profile pages."""
     fields = {name: _first(name) for name in PROFILE_FIELDS}
-    return read_fields(pages, **PROFILE_FIELDS).withColumns(fields | {"name": strip(fields["name"])})
+    fields["name"] = strip(fields["name"])
+    return read_fields(pages, **PROFILE_FIELDS).withColumns(fields)
 
 
 def list_pages(fetches: DataFrame, site: Site) -> DataFrame:

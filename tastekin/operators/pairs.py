@@ -127,10 +127,11 @@ def look_up_shared(pairs: DataFrame, entries: DataFrame, length: str) -> DataFra
     )
     if entries.count() <= broadcast_limit(entries.sparkSession):
         entries = F.broadcast(entries)
-    walked = oriented.join(entries.selectExpr("id short_id", "key", "value short_value"), "short_id")
+    short = entries.selectExpr("id AS short_id", "key", "value AS short_value")
     long = entries.selectExpr("id AS long_id", "key", "value AS long_value")
     found = "nvl2(long_value, short_value, NULL)"
-    return walked.join(long, ["long_id", "key"], "left").selectExpr(
+    walked = oriented.join(short, "short_id").join(long, ["long_id", "key"], "left")
+    return walked.selectExpr(
         *pairs.columns,
         f"IF({flipped}, long_value, {found}) AS value",
         f"IF({flipped}, {found}, long_value) AS other_value",

@@ -66,7 +66,5 @@ def _draw_pairs(entries: DataFrame, measure: Measure, thinning: int) -> DataFram
 
 
 def _by_percent(pairs: DataFrame, quantiles: str, percents: Sequence[int]) -> DataFrame:
-    return (
-        pairs.selectExpr(f"array({', '.join(map(str, percents))}) AS percent", f"{quantiles} AS sim")
-        .selectExpr("inline(arrays_zip(percent, sim))")
-    )
+    lists = pairs.select(F.lit(list(percents)).alias("percent"), F.expr(quantiles).alias("sim"))
+    return lists.select(F.inline(F.arrays_zip("percent", "sim")))

@@ -70,7 +70,8 @@ def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFr
     if "rank" in neighbours.columns:
         return through_neighbours(wanted)
     sized = attach(wanted, links.groupBy("user_id").agg(F.expr("count(*) AS links")), "user_id")
-    sized = stage(attach(sized, raters.groupBy("item_id").agg(F.expr("count(*) raters")), "item_id"))
+    sized = attach(sized, raters.groupBy("item_id").agg(F.expr("count(*) AS raters")), "item_id")
+    sized = stage(sized)
     return through_neighbours(sized.where("links <= raters").select(wanted.columns)).unionByName(
         through_raters(sized.where("links > raters").select(wanted.columns))
     )

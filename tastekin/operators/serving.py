@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators.joins import attach
+from tastekin.operators.ranking import numbered
 
 # Answer codes: found, no id given, and no such document.
 FOUND, NO_ID, NOT_FOUND = 200, 403, 404
@@ -31,6 +32,15 @@ def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:
     return answers.select(*requests.columns, code.alias("code"), "document")
 
 
+def id_pages(ids: DataFrame, page_size: int) -> DataFrame:
+    """Cut the distinct ``route, id`` rows into sorted ``ids`` arrays, with a ``page`` from 1."""
+    if page_size < 1:
+        raise ValueError(f"a page must hold at least one id, got {page_size}")
+    page = F.ceil(F.col("place") / page_size).alias("page")
+    places = numbered(ids, ["route"], ["id"], "place")
+    return places.groupBy("route", page).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+
 def as_json_lines(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object, with nulls written out."""
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))

@@ -37,8 +37,8 @@ class Shortlist:
 
     def select(self, tallied: DataFrame, *more: str) -> DataFrame:
         eligible = tallied.where(f"NOT seen AND support >= {int(self.min_support)}")
-        scores = eligible.selectExpr("user_id", "item_id", f"{self.score} AS score", "support", *more)
-        return top_items(scores, self.n, places=self.places)
+        columns = ["user_id", "item_id", f"{self.score} AS score", "support", *more]
+        return top_items(eligible.selectExpr(*columns), self.n, places=self.places)
 
 
 def best_unseen(neighbours: DataFrame, ratings: DataFrame, shortlist: Shortlist) -> DataFrame:
@@ -116,7 +116,8 @@ def _tally_with_heads(
         F.expr("sum(abs(sim)) FILTER (WHERE NOT head) AS weight"),
         F.expr("bool_or(sim IS NULL) AS seen"),
     )
-    both = without_giant.join(largest, "id", "left").join(of_giants, ["other_id", "item_id"], "left")
+    both = without_giant.join(largest, "id", "left")
+    both = both.join(of_giants, ["other_id", "item_id"], "left")
     return both.selectExpr(
         "id AS user_id",
         "item_id",

@@ -36,7 +36,8 @@ def movie_ratings(workspace: Workspace) -> DataFrame:
 def training_and_held_out(workspace: Workspace, cutoff: int) -> tuple[DataFrame, DataFrame]:
     """The ratings from before ``cutoff``, and the others."""
     ratings = stage(split_by_time(usable_rows(workspace.read("ratings")), cutoff))
-    return ratings.where("NOT held_out").drop("held_out"), ratings.where("held_out").drop("held_out")
+    training, held_out = ratings.where("NOT held_out"), ratings.where("held_out")
+    return training.drop("held_out"), held_out.drop("held_out")
 
 
 def neighbour_table(

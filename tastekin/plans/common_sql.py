@@ -62,7 +62,8 @@ def offers(near: str = "near", ratings: str = "rated", name: str = "offers") ->
         SELECT n.id AS user_id, r.item_id, n.other_id AS neighbour_id, n.sim, n.rank AS closeness,
             r.rating
         FROM {near} n JOIN {ratings} r ON r.user_id = n.other_id
-        WHERE NOT EXISTS (FROM {ratings} own WHERE own.user_id = n.id AND own.item_id = r.item_id))"""
+        WHERE NOT EXISTS (
+            FROM {ratings} own WHERE own.user_id = n.id AND own.item_id = r.item_id))"""
 
 
 def best(n: int, score: str = "score", source: str = "scores", name: str = "best") -> str:

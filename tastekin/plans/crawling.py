@@ -34,7 +34,10 @@ def discover_user_urls(
     per_film: int = COMMENTERS_PER_FILM,
     site: str = DEFAULT_SITE,
 ) -> DataFrame:
-    """Find users to crawl among the first commenters of stored films; writes ``discovered_urls``."""
+    """Find users to crawl among the first commenters on the pages of stored films.
+
+    Writes their links to ``discovered_urls``.
+    """
     workspace = Workspace(spark, data, out)
     wanted = workspace.read("movie_docs").select(Site(site).film_url("id").alias("url")).distinct()
     film_pages = pages.newest_pages(workspace.read("movie_pages", *_PAGE), wanted)
@@ -45,7 +48,10 @@ def discover_user_urls(
 
 
 def dedupe_url_list(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Strip the lines of the to-do list, and replace the stored ``user_urls`` by the distinct ones."""
+    """Strip the lines of the to-do list, and remove the repeated URLs.
+
+    The cleaned list replaces the stored ``user_urls``.
+    """
     workspace = Workspace(spark, data, out)
     urls = stage(frontier.count_urls(_to_do_lines(workspace)))
     workspace.text("user_urls").replace(urls.select("url"))

@@ -95,3 +95,13 @@ served AS (
     FROM user_docs JOIN lists ON user_id = id
     QUALIFY doc_no = min(doc_no) OVER (PARTITION BY id))
 {_answers("user_info", "name, permanent_residence, watched, recommend_movie_id_list")}"""
+
+SERVE_ID_LISTS = """
+WITH ids AS (
+    SELECT 'user_id_list' AS route, id FROM user_docs
+    UNION SELECT 'movie_id_list', id FROM movie_docs),
+paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY route ORDER BY id) + 99) // 100 AS page FROM ids),
+asked AS (SELECT route, count(DISTINCT request_id) AS requests FROM api_requests GROUP BY ALL)
+SELECT route, page, list(id ORDER BY id) AS ids, requests
+FROM paged JOIN asked USING (route) GROUP BY ALL"""

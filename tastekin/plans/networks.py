@@ -22,11 +22,12 @@ from tastekin.plans.common import (
     movie_ratings,
     neighbour_table,
 )
-from tastekin.sources.scratch import stage
 from tastekin.sources.workspace import Data, Workspace
 
 
-def taste_communities(spark: SparkSession, data: Data, *, threshold: float = THRESHOLD) -> DataFrame:
+def taste_communities(
+    spark: SparkSession, data: Data, *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Group the users who are linked through chains of cosines that reach the threshold.
 
     A community is named by its smallest user id. Identical users are linked up only once.

@@ -172,7 +172,8 @@ def refresh_recommendations(spark: SparkSession, data: Data, out: str | None = N
         return listed(neighbours.replace(near), ratings)
 
     def take_in() -> tuple[DataFrame, int, DataFrame]:
-        fresh, count = stage_counted(delivered.join(applied.read(), ["file_name", "line_no"], "anti"))
+        unapplied = delivered.join(applied.read(), ["file_name", "line_no"], "left_anti")
+        fresh, count = stage_counted(unapplied)
         rows = loaded.union(usable_rows(applied.read().unionByName(fresh)))
         return fresh, count, stage(as_ratings(rows))
 

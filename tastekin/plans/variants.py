@@ -142,7 +142,9 @@ def predict_all_movies(spark: SparkSession, data: Data, *, rules: Sequence[str]
     recommenders.check_rules(rules)
     workspace = Workspace(spark, data)
     asked = requests_for(workspace.read("api_requests"), "recommend", "user_id")
-    ratings, targets = workspace.side_by_side(lambda: movie_ratings(workspace), lambda: stage(asked))
+    ratings, targets = workspace.side_by_side(
+        lambda: movie_ratings(workspace), lambda: stage(asked)
+    )
     correlated = stage(positively_correlated(ratings, targets))
     predictions = recommenders.predict_all(correlated, ratings, rules)
     return for_movies(predictions, "predicted", "popular", "unseen")

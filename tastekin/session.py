@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The library's own settings. They choose between plans and never change a result.
 GROUP_LIMIT = "spark.tastekin.groupLimit"
 BROADCAST_LIMIT = "spark.tastekin.broadcastLimit"
@@ -53,4 +55,4 @@ def shuffle_tasks(spark: SparkSession, waves: int = 1) -> int:
     Adaptive execution would merge such a step's partitions, so it gets a fixed number: as many as
     the session asks for, but at least ``waves`` per core.
     """
-    return max(waves * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return max(waves * cores(spark), int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))

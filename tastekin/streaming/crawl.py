@@ -70,7 +70,7 @@ def stream_list_progress(
     site: str = DEFAULT_SITE,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Track in ``list_progress`` which users' lists are completely fetched as their pages arrive."""
+    """Track in ``list_progress`` which users' lists are completely fetched as pages arrive."""
     workspace = Workspace(spark, data, out)
     fetches = arrivals(workspace, "user_pages", batches).where("html IS NOT NULL")
     # Only a list's first page states its length, so the markup of the others is not parsed.

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastekin.operators.ranking import first_per
+from tastekin.session import SHUFFLE_PARTITIONS, cores
 from tastekin.sources.files import Location
 from tastekin.sources.readers import CATALOG_PREFIX, READ_OPTIONS, detect_format
 from tastekin.sources.schemas import SCHEMAS
@@ -19,6 +22,8 @@ from tastekin.sources.workspace import Workspace
 # Micro-batches in which the waiting files are worked off.
 BATCHES = 3
 
+_STARTING = threading.Lock()
+
 
 def arrivals(workspace: Workspace, name: str, batches: int = BATCHES) -> DataFrame:
     """The input ``name`` as a stream with its declared schema.
@@ -74,7 +79,11 @@ class Batch:
         return table.append(rows, self.number)
 
     def upsert(
-        self, table: StoredTable, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        key: Sequence[str],
+        clear: DataFrame | None = None,
     ) -> DataFrame:
         return table.upsert(rows, key, self.number, clear)
 
@@ -85,7 +94,7 @@ class Batch:
     def keep_first(
         self, table: StoredTable, rows: DataFrame, key: Sequence[str], order: Sequence[Column]
     ) -> DataFrame:
-        """Upsert, for each key in ``rows``, whichever new or stored row comes first in ``order``."""
+        """For each key in ``rows``, upsert the new or stored row that is first in ``order``."""
         return self.upsert(table, first_per(self._with_stored(table, rows, key), key, order), key)
 
     def _with_stored(self, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -115,14 +124,29 @@ def work_off(
         rows.write.parquet(path)
         apply(Batch(spark.read.schema(rows.schema).parquet(path), number))
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{workspace.out}/checkpoints/{name}")
         .trigger(availableNow=True)
         .foreachBatch(on_batch)
-        .start()
     )
+    query = _start(spark, writer)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with one state partition per core, unless the session asks for another number.
+
+    A stream keeps the number for good, and Spark's default suits neither a laptop nor a cluster.
+    """
+    with _STARTING:
+        if spark.conf.get(SHUFFLE_PARTITIONS, None):
+            return writer.start()
+        spark.conf.set(SHUFFLE_PARTITIONS, cores(spark))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -34,4 +34,5 @@ def profile_page(fetch_id, user, name):
 def list_page(fetch_id, user, list_type, start, scores, total=None):
     entries = "".join(f"<li id=list{film}><i class=rating{n}-t></i>" for film, n in scores.items())
     pager = f"<b class=thispage data-total-page={total}></b>" if total else ""
-    return fetch_id, f"{person_url(user)}{list_type}?start={start}", None, f"<ul>{entries}</ul>{pager}"
+    url = f"{person_url(user)}{list_type}?start={start}"
+    return fetch_id, url, None, f"<ul>{entries}</ul>{pager}"

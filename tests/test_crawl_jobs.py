@@ -16,11 +16,11 @@ def watched(scores):
 
 
 @pytest.fixture(scope="module")
-def crawl(tmp_path_factory):
+def crawl(spark, tmp_path_factory):
     all_old = dict.fromkeys(OLD_FILMS, 4)
     return write_inputs(
         tmp_path_factory.mktemp("crawl"),
-        movie_docs=[{"doc_no": n, "id": film} for n, film in enumerate([*OLD_FILMS, "old0", "gem"])],
+        movie_docs=list(enumerate([*OLD_FILMS, "old0", "gem"])),
         user_docs=[
             {"doc_no": 1, "id": "vet", "collect_movie": watched(all_old | {"gem": 5})},
             {"doc_no": 2, "id": "idle", "collect_movie": watched({"old0": 4, "new": 1})},
@@ -58,7 +58,8 @@ def test_new_recent_films_are_appended_once(spark, crawl, out):
     store = stored(spark, out, "movie_docs")
     folders = store.folders()
 
-    assert_same_rows(added.select("id", "title", "year", "rate"), [("new", "Renamed new", 2012, 7.5)])
+    expected = [("new", "Renamed new", 2012, 7.5)]
+    assert_same_rows(added.select("id", "title", "year", "rate"), expected)
     assert_same_rows(store.read().where("doc_no > 102").select("id", "year"), [("new", "2012")])
     set_aside = stored(spark, out, "set_aside_films").read().select("fetch_id", "reason")
     assert_same_rows(set_aside, [(2, "invalid_json"), (6, "no_year")])

@@ -54,7 +54,8 @@ def test_only_finite_numbers_are_kept(spark):
 
 def test_numbers_are_parsed_strictly(spark):
     refused = dict.fromkeys(["", "-1", "+1", " 1", "1\n", "1e3", "١٢٣٤", "NaN", "3,5", ".5", "5."])
-    check(spark, parse_whole("v"), {"007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None} | refused)
+    largest = {str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    check(spark, parse_whole("v"), {"007": 7} | largest | refused)
     check(spark, parse_decimal("v"), {"4": 4.0, "03.50": 3.5} | refused)
     check(spark, parse_digits("v", 4, 4), {"2012": 2012, "212": None, "20120": None} | refused)
 
@@ -122,5 +123,6 @@ def test_urls_must_have_the_exact_form(spark):
 
 def test_calendar_days(spark):
     real = dict.fromkeys([20230101, 20240229, 19700101], True)
-    unreal = dict.fromkeys([20230229, 20231301, 20230100, 2023011, 120230101, -20230101, None], False)
+    others = [20230229, 20231301, 20230100, 2023011, 120230101, -20230101, None]
+    unreal = dict.fromkeys(others, False)
     check(spark, is_calendar_day("v"), real | unreal, "int")

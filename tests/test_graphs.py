@@ -21,7 +21,7 @@ def rated(tiny_data):
 
 
 @pytest.fixture(scope="module")
-def data(tmp_path_factory, rated):
+def data(spark, tmp_path_factory, rated):
     odd = [(None, 1, 3.0), (1, None, 3.0), (1, 1, None), (77_777, 1, 45.0)]
     return write_inputs(tmp_path_factory.mktemp("graph"), ratings=[*rated, *rated[:9], *odd])
 
@@ -82,7 +82,8 @@ def test_movie_centrality(spark, data, rated):
 
 def test_centrality_settles_on_a_directed_cycle_where_momentum_would_not(spark):
     links = [(n, (n + 1) % 4, 1.0) for n in range(4)] + [(4, 0, 1.0)]
-    found = graphs.centrality(spark.range(5), frame(spark, links, "id long, other_id long, sim double"))
+    neighbours = frame(spark, links, "id long, other_id long, sim double")
+    found = graphs.centrality(spark.range(5), neighbours)
     assert dict(found.collect()) == pytest.approx(exact_centrality(range(5), links), rel=1e-3)
 
 

@@ -44,7 +44,7 @@ def test_no_task_gets_all_of_a_hot_key_or_row(spark, monkeypatch, hot):
 
     with settings(spark, {BROADCAST_LIMIT: 0, GROUP_LIMIT: 10}):
         joined = expand(left, right, row=["row"], via=["via"])
-        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 40_000
     assert max(per_task) < 5000
 
@@ -74,7 +74,7 @@ def test_top_k_cuts_groups_before_shuffling_them(spark):
 
 def test_running_totals_continue_across_ranges(spark):
     chance = random.Random(2)
-    amounts = {group: [chance.randrange(9) for _ in range(n)] for group, n in [("a", 300), ("b", 2)]}
+    amounts = {"large": chance.choices(range(9), k=300), "small": [4, 0]}
     rows = [(group, n, value) for group in amounts for n, value in enumerate(amounts[group])]
     chance.shuffle(rows)
 

@@ -10,7 +10,16 @@ from tastekin.plans import learning
 from tastekin.plans.common import HOLDOUT_FROM
 from tastekin.plans.common_sql import ACTION_WEIGHT, RATED
 from tastekin.session import GROUP_LIMIT
-from tests.support import RATINGS, frame, read_input, run_sql, settings, sql_of, stored, write_inputs
+from tests.support import (
+    RATINGS,
+    frame,
+    read_input,
+    run_sql,
+    settings,
+    sql_of,
+    stored,
+    write_inputs,
+)
 
 
 def test_the_rating_model_beats_the_training_mean(spark, small_data, out):
@@ -92,7 +101,8 @@ def test_learned_products_are_new_and_beat_popularity(spark, small_data, out):
 def test_the_blend_finds_more_later_favourites_than_single_lists(spark, small_data, tmp_path):
     ratings = read_input(small_data, "ratings")
     earlier = [row for row in ratings if (row["timestamp"] or 0) < HOLDOUT_FROM]
-    seen = {(row["user_id"], row["movie_id"]) for row in earlier if 0.5 <= (row["rating"] or 0) <= 5}
+    usable = [row for row in earlier if 0.5 <= (row["rating"] or 0) <= 5]
+    seen = {(row["user_id"], row["movie_id"]) for row in usable}
     liked = {(row["user_id"], row["movie_id"]) for row in ratings if 4 <= (row["rating"] or 0) <= 5}
     data = write_inputs(tmp_path, ratings=earlier, movies=read_input(small_data, "movies"))
 

@@ -25,7 +25,7 @@ m5,Bad id,Saga
 
 
 @pytest.fixture(scope="module")
-def delivery(tmp_path_factory):
+def delivery(spark, tmp_path_factory):
     files = tmp_path_factory.mktemp("files")
     (files / "ratings_1.csv").write_text(RATING_FILE)
     (files / "movies_1.csv").write_text(MOVIE_FILE)

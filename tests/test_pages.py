@@ -75,7 +75,8 @@ def test_commenters_are_the_first_two_links_with_a_target(spark):
     def comment(link):
         return f"<div class=comment-item><h3><span class=comment-info>{link}</span></h3>"
 
-    links = ["<a>gone</a>", "<b><a href=deep></a></b>", *["<a href='a&amp;b'></a>"] * 2, "<a href=c>"]
+    repeated = "<a href='a&amp;b'></a>"
+    links = ["<a>gone</a>", "<b><a href=deep></a></b>", repeated, repeated, "<a href=c>"]
     markup = "<span class=comment-info><a href=outside></a></span>" + "".join(map(comment, links))
     assert read_one(spark, pages.commenters, markup) == [{"user_url": "a&b"}] * 2
 
@@ -86,7 +87,12 @@ def test_profile_fields(spark):
     <div class=basic-info><img alt=none><IMG SRC='f?a=1&amp;b=2'>
     <div class=user-info><div><a>badge</a></div>in <a>Town </a>"""
     assert read_one(spark, pages.profiles, markup) == [
-        {"name": "Kim <3", "signature": " hi ", "userface": "f?a=1&b=2", "permanent_residence": "Town "}
+        {
+            "name": "Kim <3",
+            "signature": " hi ",
+            "userface": "f?a=1&b=2",
+            "permanent_residence": "Town ",
+        }
     ]
 
 
@@ -100,7 +106,8 @@ def test_an_unclosed_entry_does_not_take_the_next_one_s_score(spark):
 def test_listings_keep_odd_elements_and_name_what_makes_a_body_unusable(spark):
     usable = '{"data": [{"id": 7, "title": " \\u00e9", "url": "a\\/b", "cover": null}, 3, null]}'
     bodies = [usable, None, " ", '{"msg": "slow down"}', usable[:30]]
-    fetches = frame(spark, [(n, "u", b) for n, b in enumerate(bodies)], "fetch_id int, url string, body string")
+    rows = [(n, "u", body) for n, body in enumerate(bodies)]
+    fetches = frame(spark, rows, "fetch_id int, url string, body string")
     listings = pages.parse_listings(fetches)
 
     nothing = (None,) * 4

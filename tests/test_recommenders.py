@@ -72,8 +72,10 @@ def test_scores_are_ranked_as_numbers_and_ties_by_item(spark):
 def test_popular_items_fill_a_list_without_repeats_or_gaps(spark):
     rows = [(user, item, 3.0) for item in range(1, 6) for user in range(10, 17 - item)]
     ratings = frame(spark, [*rows, (1, 1, 3.0)], RATINGS)
-    popular = popular_unseen(frame(spark, [(1,)], "user_id long"), ratings, popular_items(ratings, 2), 5)
-    own = frame(spark, [(1, 9, 4.0, 2), (1, 3, 3.5, 5)], "user_id long, item_id long, score double, rank int")
+    user = frame(spark, [(1,)], "user_id long")
+    popular = popular_unseen(user, ratings, popular_items(ratings, 2), 5)
+    ranked = [(1, 9, 4.0, 2), (1, 3, 3.5, 5)]
+    own = frame(spark, ranked, "user_id long, item_id long, score double, rank int")
 
     filled = fill_with_popular(own, popular, 5).select("item_id", "rank", "filled")
     assert_same_rows(filled, [(9, 1, False), (3, 2, False), (2, 3, True), (4, 4, True)])
@@ -110,7 +112,8 @@ def test_shortlists_with_giant_neighbours_are_exact(spark, shortlist):
         weight = sum(abs(sim) for sim, _ in cast) if shortlist.score == "weighted_mean" else 1
         return sum(sim * rating for sim, rating in cast) / weight
 
-    scores = [(*pair, score(v), len(v)) for pair, v in votes.items() if len(v) >= shortlist.min_support]
+    supported = {pair: cast for pair, cast in votes.items() if len(cast) >= shortlist.min_support}
+    scores = [(*pair, score(cast), len(cast)) for pair, cast in supported.items()]
     with settings(spark, {GROUP_LIMIT: 50}):
         best = best_unseen(frame(spark, links, NEIGHBOURS), frame(spark, rows, RATINGS), shortlist)
     assert_same_rows(best, brute_force.top(scores, shortlist.n, shortlist.places))

@@ -96,7 +96,9 @@ def test_neighbours_in_a_crowd_are_exact(spark, crowd_searches, name, values):
     assert_same_rows(ranked(found), brute_force.top(brute_force.all_pairs(rows, name), 3))
 
 
-@pytest.mark.parametrize(("name", "min_sim"), [("cosine", 0.6), ("jaccard", 0.5), ("pearson", None)])
+@pytest.mark.parametrize(
+    ("name", "min_sim"), [("cosine", 0.6), ("jaccard", 0.5), ("pearson", None)]
+)
 def test_pairs_in_a_crowd_are_exact(spark, crowd_searches, name, min_sim):
     rows = brute_force.crowded_ratings(1, STARS)
     found = similar_pairs(frame(spark, rows, RATINGS), "user", MEASURES[name], min_sim)
@@ -108,7 +110,7 @@ def test_pairs_in_a_crowd_are_exact(spark, crowd_searches, name, min_sim):
 
 def test_all_limits_together_in_a_crowd_without_any_broadcast(spark, crowd_searches):
     rows = brute_force.crowded_ratings(2, STARS)
-    limits = {"min_sim": 0.3, "places": 1, "targets": spark.range(90), "among": spark.range(50, 150)}
+    limits = dict(min_sim=0.3, places=1, targets=spark.range(90), among=spark.range(50, 150))
     with settings(spark, {BROADCAST_LIMIT: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         found = ranked(nearest(frame(spark, rows, RATINGS), "user", COSINE, 4, **limits)).collect()
 

@@ -36,7 +36,9 @@ def landing(tmp_path):
     ("name", "table"),
     [("stream_product_cooccurrence", "pair_counts"), ("stream_rating_predictions", "predictions")],
 )
-def test_a_batch_that_stops_after_a_write_counts_once(spark, tiny_data, out, monkeypatch, name, table):
+def test_a_batch_that_stops_after_a_write_counts_once(
+    spark, tiny_data, out, monkeypatch, name, table
+):
     def save_then_stop(self, rows, kind, version):
         saved = save(self, rows, kind, version)
         if self.path.endswith(table) and version == 1:
@@ -55,7 +57,8 @@ def test_a_late_row_corrects_its_day_and_impossible_dates_are_set_aside(spark, l
     landing.deliver("action_log", ("d1", "a", "like", 20230101), ("d1", "b", "click", 20230102))
     products.stream_daily_top_products(spark, landing, out, length=1)
     late = [("d1", "c", "apply", 20230101)] * 2 + [("d1", "b", None, 20230102)]
-    landing.deliver("action_log", *late, ("d2", "b", "like", 20230230), (None, "b", "like", 20230102))
+    unusable = [("d2", "b", "like", 20230230), (None, "b", "like", 20230102)]
+    landing.deliver("action_log", *late, *unusable)
 
     top = products.stream_daily_top_products(spark, landing, out, length=1)
     assert_same_rows(top, [(20230101, "c", 1, 6, 1), (20230102, "b", 1, 1, 1)])
@@ -68,7 +71,8 @@ def test_a_newer_rating_replaces_the_older_and_a_stale_one_does_not(spark, landi
     movies.stream_movie_rating_stats(spark, landing, out)
     landing.deliver("ratings", (1, 7, 3.0, 11), (2, 7, 5.0, 9), (2, 7, 5.0, None), (2, 7, 0.0, 99))
 
-    assert_same_rows(movies.stream_movie_rating_stats(spark, landing, out), [(7, 2, 3.5, 5.0, False)])
+    stats = movies.stream_movie_rating_stats(spark, landing, out)
+    assert_same_rows(stats, [(7, 2, 3.5, 5.0, False)])
 
 
 def test_a_lapsed_neighbour_is_deleted(spark, landing, out):
