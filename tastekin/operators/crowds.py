@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
-from tastekin.operators.joins import Load, attach, expand
+from tastekin.operators.joins import Load, attach, broadcast_if_small, expand
 from tastekin.operators.measures import PAIR_SUMS, TOTALS, Measure
 from tastekin.operators.pairs import (
     Goal,
     both_sides,
+    by_length,
     fingerprint,
-    look_up_shared,
     only,
     shared_entries,
     sum_given_pairs,
@@ -59,7 +59,7 @@ def search_crowds(
     """The pairs that ``goal`` asks for, from the ids in ``targets`` to those in ``among``."""
     described, measured = stage_measured(_described(entries, load), lowest="min(value)")
     signed = measured["lowest"] <= 0 and "norm" in goal.measure.totals
-    crowd = stage(_crowded_entries(described, signed))
+    crowd, crowd_rows = stage_counted(_crowded_entries(described, signed))
     askers, members = only(crowd, targets), only(crowd, among)
 
     carried = ["id", "key", *_carried(goal)]
@@ -72,8 +72,8 @@ def search_crowds(
         seeds, members = _choose_seeds(members, goal, signed)
         left = left.unionByName(askers.select(*carried, "camp"), allowMissingColumns=True)
         right = right.unionByName(seeds.select(*carried, "camp"), allowMissingColumns=True)
-    met = shared_entries(left, right).where(f"{goal.pairing} AND camp = other_camp")
-    found = stage(goal.select(_sum_with_crowded(met, crowd, goal)))
+    lookup = broadcast_if_small(crowd.select("id", "key", "value"), crowd_rows)
+    found = stage(shared_entries(left, right, then=lambda met: _score_met(met, lookup, goal)))
 
     candidates = _candidates(_with_bars(askers, found, goal, signed), members, goal)
     if candidates is None:
@@ -158,27 +158,35 @@ def _sharing_only_helps(measure: Measure, signed: bool) -> bool:
     return measure.ceiling is None and not signed
 
 
-def _sum_with_crowded(met: DataFrame, crowd: DataFrame, goal: Goal) -> DataFrame:
-    """The whole sums of the pairs that have met: their ordinary entries plus their crowded ones."""
-    sums, carried = goal.measure.sums, _carried(goal)
-    pairs = sum_pairs(met, sums, carried)
+def _score_met(met: DataFrame, crowd: DataFrame, goal: Goal) -> DataFrame:
+    """Apply the goal to the pairs that have met, adding their crowded entries to the others."""
+    measure = goal.measure
+    met = met.where(f"{goal.pairing} AND camp = other_camp")
+    pairs = sum_pairs(met, measure.sums, _carried(goal))
     whole = pairs.where("least(crowd_size, other_crowd_size) = 0")
-    partial = pairs.where("least(crowd_size, other_crowd_size) > 0")
-    at_most = _ceiling(
-        partial,
-        goal.measure,
+    partial = _ceiling(
+        pairs.where("least(crowd_size, other_crowd_size) > 0"),
+        measure,
         shared="shared + least(crowd_size, other_crowd_size)",
         dot="coalesce(dot, 0D) + crowd_norm * other_crowd_norm",
         uphill="coalesce(uphill, 0D) + crowd_norm * other_crowd_norm",
     )
-    partial = at_most.where(goal.admits("ceiling")).drop("ceiling")
-    additions = [(name, f"first({name})", PAIR_SUMS[name]) for name in sums]
-    completed = (
-        look_up_shared(partial, crowd, "crowd_size")
-        .groupBy(*both_sides("id", *carried))
+    completed = _add_crowded_sums(partial.where(goal.admits("ceiling")), crowd, measure)
+    return goal.select(completed.union(whole.select(completed.columns)))
+
+
+def _add_crowded_sums(pairs: DataFrame, crowd: DataFrame, measure: Measure) -> DataFrame:
+    """Walk the crowded entries of whichever vector has fewer, and look them up in the other."""
+    matched = "nvl2(long_value, short_value, NULL)"
+    additions = [(name, f"first({name})", PAIR_SUMS[name]) for name in measure.sums]
+    return (
+        pairs.selectExpr("*", *by_length("crowd_size", "id", "other_id", "short_id", "long_id"))
+        .join(crowd.toDF("short_id", "key", "short_value"), "short_id")
+        .join(crowd.toDF("long_id", "key", "long_value"), ["long_id", "key"], "left")
+        .selectExpr("*", *by_length("crowd_size", matched, "long_value", "value", "other_value"))
+        .groupBy(*both_sides("id", *measure.totals))
         .agg(*[F.expr(f"coalesce({a} + {b}, {a}, {b}) AS {name}") for name, a, b in additions])
     )
-    return whole.unionByName(completed)
 
 
 def _ceiling(rows: DataFrame, measure: Measure, **best_case: str) -> DataFrame:

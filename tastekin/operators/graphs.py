@@ -144,13 +144,14 @@ def propagate(neighbours: DataFrame, ratings: DataFrame, rounds: int, keep: floa
         f"{float(keep)!r}D * coalesce({own}, 0D)"
         f" + {1.0 - keep!r}D * coalesce(sum(share * rating.score), 0D)"
     )
+
+    def blend(votes: DataFrame) -> DataFrame:
+        by_item = votes.groupBy("user_id", "item_id")
+        return by_item.agg(F.expr(f"{own} AS own"), F.expr(f"{score} AS score"))
+
     for done in range(rounds):
-        offered = (stage(values) if done else values).selectExpr("*", "struct(own, score) rating")
-        values = (
-            neighbour_ratings(links, offered)
-            .groupBy("user_id", "item_id")
-            .agg(F.expr(f"{own} AS own"), F.expr(f"{score} AS score"))
-        )
+        offered = (stage(values) if done else values).withColumn("rating", F.struct("own", "score"))
+        values = neighbour_ratings(links, offered, blend)
     return values.where("own IS NULL").drop("own")
 
 

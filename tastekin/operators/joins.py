@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.session import broadcast_limit, cores, group_limit, shuffle_tasks
-from tastekin.sources.scratch import stage
+from tastekin.sources.scratch import stage, stage_measured
 
 # Output rows per task of an expansion. Small tasks keep their aggregation in the CPU cache, but
 # are only worth their overhead for a few waves; beyond that tasks grow to the larger size.
@@ -19,6 +20,8 @@ _LARGE_TASK_ROWS = 8_000_000
 _SMALL_TASK_WAVES = 24
 _MAX_TASKS = 200_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast, or else for a skew-aware shuffle join."""
@@ -50,9 +53,8 @@ class Load:
     #: Joined rows in all, and those from keys that exceed the limit on both sides.
     output_rows: float
     crowded_rows: float
-    #: Keys that exceed the limit on either side, and those that do so on the right.
+    #: Keys that exceed the limit on either side.
     wide_keys: int
-    wide_right_keys: int
 
 
 def measure_load(left: DataFrame, right: DataFrame, via: Sequence[str]) -> Load:
@@ -72,32 +74,35 @@ def measure_load(left: DataFrame, right: DataFrame, via: Sequence[str]) -> Load:
         f"coalesce(sum({joined}), 0D)",
         f"coalesce(sum(IF(least(left_rows, right_rows) > {limit}, {joined}, 0D)), 0D)",
         f"count_if(greatest(left_rows, right_rows) > {limit})",
-        f"count_if(right_rows > {limit})",
     ).first()
     return Load(list(via), limit, per_key, *totals)
 
 
-def expand(left: DataFrame, right: DataFrame, row: Sequence[str], via: Sequence[str]) -> DataFrame:
-    """The many-to-many inner join on ``via``, laid out for aggregating by the left's ``row``.
+def expand(
+    left: DataFrame,
+    right: DataFrame,
+    row: Sequence[str],
+    via: Sequence[str],
+    then: Step | None = None,
+    load: Load | None = None,
+) -> DataFrame:
+    """The many-to-many inner join on ``via``, and ``then`` an aggregation within each ``row``.
 
-    This is the multiplying half of a sparse matrix product. The joined rows far outnumber both
-    inputs, so they are made in the task that owns their ``row``, where they can be summed and
-    ranked without a shuffle. A right side that is counted to be small gets there by broadcast,
-    any other packed into arrays. ``left`` is computed once; ``right`` is scanned repeatedly.
+    This is a sparse matrix product. The joined rows far outnumber both inputs, so they are made in
+    the task that owns their ``row`` of the left side, where they are summed and ranked without a
+    shuffle. A right side that is counted to be small gets there by broadcast, any other packed
+    into arrays. ``right`` is scanned repeatedly; so is ``left`` if its ``load`` is given.
     """
-    spark = left.sparkSession
-    if right.count() <= broadcast_limit(spark):
-        return _expand_by_broadcast(left, right, row, via, shuffle_tasks(spark, waves=2))
-    left = stage(left)
-    return _expand_by_packs(left, right, row, measure_load(left, right, via))
-
-
-def expand_measured(left: DataFrame, right: DataFrame, row: Sequence[str], load: Load) -> DataFrame:
-    """:func:`expand` for a caller that has measured the load, and whose sides are cheap to scan."""
-    spark = left.sparkSession
-    if load.right_rows <= broadcast_limit(spark):
-        return _expand_by_broadcast(left, right, row, load.via, _task_count(spark, load))
-    return _expand_by_packs(left, right, row, load)
+    spark, then = left.sparkSession, then or (lambda joined: joined)
+    if (load.right_rows if load else right.count()) <= broadcast_limit(spark):
+        # Nothing needs splitting here: one row meets at most the whole of the small right side.
+        tasks = _task_count(spark, load.output_rows) if load else shuffle_tasks(spark, waves=2)
+        return then(left.repartition(tasks, *row).join(F.broadcast(right), list(via)))
+    if load is None:
+        left = stage(left)
+        load = measure_load(left, right, via)
+    parts = _join_with_packs(left, right, list(row), load)
+    return reduce(DataFrame.union, map(then, parts))
 
 
 def count_up(rows: DataFrame, count: str, name: str) -> DataFrame:
@@ -110,34 +115,52 @@ def count_up(rows: DataFrame, count: str, name: str) -> DataFrame:
     return blocks.repartition(shuffle_tasks(rows.sparkSession)).withColumn(name, run).drop("_first")
 
 
-def _expand_by_broadcast(
-    left: DataFrame, right: DataFrame, row: Sequence[str], via: Sequence[str], tasks: int
-) -> DataFrame:
-    """Needs no splitting: one ``row`` meets at most the whole of the small right side."""
-    return left.repartition(tasks, *row).join(F.broadcast(right), list(via))
+def _join_with_packs(
+    left: DataFrame, right: DataFrame, row: list[str], load: Load
+) -> list[DataFrame]:
+    """The join in one or two parts, which share no ``row``.
+
+    Right rows travel as one array per key, and are unpacked in the left row's task. The few rows
+    that would be too much for one task make up a second part, in which each is spread over
+    several; only that part pays for a shuffle of partial aggregates.
+    """
+    spark, task_rows = left.sparkSession, load.limit**2
+    fan_out = attach(left, load.per_key, load.via)
+    work = fan_out.groupBy(*row).agg(F.sum("right_rows").alias("_work"))
+    heavy, measured = stage_measured(
+        work.where(F.col("_work") > task_rows), count="count(*)", work="coalesce(sum(_work), 0L)"
+    )
+    join_tasks = max(cores(spark), _task_count(spark, load.output_rows) // 4)
+    tiles, packs, tile = _tiles_and_packs(left, right, row, load, join_tasks)
+
+    def unpacked(part: DataFrame, output_rows: float, *spread: Column) -> DataFrame:
+        return (
+            part.repartition(join_tasks, *tile)
+            .join(packs.hint("merge"), tile)
+            .repartition(_task_count(spark, output_rows), *row, *spread)
+            .selectExpr(*left.columns, "inline(_pack)")
+        )
 
+    if not measured["count"]:
+        return [unpacked(tiles, load.output_rows)]
+    heavy = broadcast_if_small(heavy, measured["count"])
+    piece = F.pmod(F.xxhash64(*tile), F.ceil(F.col("_work") / task_rows))
+    return [
+        unpacked(tiles.join(heavy, row, "left_anti"), load.output_rows - measured["work"]),
+        unpacked(tiles.join(heavy, row), measured["work"], piece),
+    ]
 
-def _expand_by_packs(
-    left: DataFrame, right: DataFrame, row: Sequence[str], load: Load
-) -> DataFrame:
-    """Right rows travel as one array per key, and are unpacked in the left row's task.
+
+def _tiles_and_packs(
+    left: DataFrame, right: DataFrame, row: list[str], load: Load, tasks: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The left rows, the right rows as arrays, and the columns on which they meet.
 
     No array exceeds about the group limit: a key with more rows on either side is cut into a grid
-    of tiles. A left row with more keys than that is spread over several tasks. In both cases Spark
-    adds the shuffle that merges the partial aggregates.
+    of tiles, which are joined like separate keys.
     """
-    spark, tasks = left.sparkSession, _task_count(left.sparkSession, load)
-    left_columns = left.columns
     payload = ", ".join(column for column in right.columns if column not in load.via)
-    tile, home = load.via, list(row)
-
-    long_rows = left.groupBy(*row).agg(F.expr(f"ceil(count(*) / {load.limit}) AS _slices"))
-    long_rows = long_rows.where("_slices > 1")
-    if long_count := long_rows.count():
-        left = left.join(broadcast_if_small(long_rows, long_count), home, "left").withColumn(
-            "_slice", F.expr(f"pmod(xxhash64({', '.join(load.via)}), coalesce(_slices, 1))")
-        )
-        home = [*home, "_slice"]
+    tile = load.via
     if load.wide_keys:
         grid = load.per_key.where(f"greatest(left_rows, right_rows) > {load.limit}").selectExpr(
             *load.via,
@@ -148,18 +171,8 @@ def _expand_by_packs(
         left = _tiled(left.join(grid, load.via, "left"), ", ".join(row), "_left", "_right")
         right = _tiled(right.join(grid, load.via, "left"), payload, "_right", "_left")
         tile = [*tile, "_left_tile", "_right_tile"]
-    if load.wide_right_keys:
-        home = [*home, "_right_tile"]
-
-    join_tasks = max(min(tasks, cores(spark)), tasks // 4)
-    packs = right.repartition(join_tasks, *tile).groupBy(*tile)
-    packs = packs.agg(F.expr(f"collect_list(struct({payload})) AS _pack"))
-    return (
-        left.repartition(join_tasks, *tile)
-        .join(packs.hint("merge"), tile)
-        .repartition(tasks, *home)
-        .selectExpr(*left_columns, "inline(_pack)")
-    )
+    packs = right.repartition(tasks, *tile).groupBy(*tile)
+    return left, packs.agg(F.expr(f"collect_list(struct({payload})) AS _pack")), tile
 
 
 def _tiled(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
@@ -171,8 +184,8 @@ def _tiled(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
     )
 
 
-def _task_count(spark: SparkSession, load: Load) -> int:
-    slots, rows = cores(spark), load.output_rows
+def _task_count(spark: SparkSession, rows: float) -> int:
+    slots = cores(spark)
     if rows < _SMALL_TASK_ROWS:
         return max(1, math.ceil(slots * rows / _SMALL_TASK_ROWS))
     waves = min(math.ceil(rows / _SMALL_TASK_ROWS / slots), _SMALL_TASK_WAVES)

@@ -11,15 +11,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import attach, expand_measured, measure_load
-from tastekin.operators.pairs import (
-    AXES,
-    Goal,
-    as_other,
-    shared_entries,
-    sum_given_pairs,
-    vector_entries,
-)
+from tastekin.operators.joins import attach, measure_load
+from tastekin.operators.pairs import AXES, Goal, shared_entries, sum_given_pairs, vector_entries
 from tastekin.operators.similarity import search
 from tastekin.session import shuffle_tasks
 from tastekin.sources.scratch import stage
@@ -69,18 +62,19 @@ def search_by_hashing(
     placed = stage(buckets(entries, bands_for(agreement, recall), weighted))
     load = measure_load(placed, placed, ["key"])
 
-    def verified(together: DataFrame) -> DataFrame:
-        candidates = together.where(goal.pairing).select("id", "other_id").distinct()
-        return sum_given_pairs(candidates, entries, goal.measure)
+    def distinct_pairs(together: DataFrame) -> DataFrame:
+        return together.where(goal.pairing).select("id", "other_id").distinct()
 
     if not load.wide_keys:
-        return goal.select(verified(expand_measured(placed, as_other(placed), ["id"], load)))
+        candidates = shared_entries(placed, placed, distinct_pairs, load)
+        return goal.select(sum_given_pairs(candidates, entries, goal.measure))
 
     crowded = stage(load.per_key.where(f"left_rows > {load.limit}").select("key"))
     ordinary = placed.join(crowded, "key", "left_anti")
     id_column = AXES[axis][0]
     in_crowds = placed.join(crowded, "key").selectExpr(f"id AS {id_column}").distinct()
     exact = search(stage(attach(ratings, in_crowds, id_column, "left_semi")), axis, goal)
-    hashed = verified(shared_entries(ordinary, ordinary))
+    candidates = shared_entries(ordinary, ordinary, distinct_pairs)
+    hashed = sum_given_pairs(candidates, entries, goal.measure)
     found = hashed.union(exact.select(hashed.columns))
     return goal.select(found.dropDuplicates(["id", "other_id"]))

@@ -9,14 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, rounded
-from tastekin.operators.joins import attach, expand_measured, measure_load
+from tastekin.operators.joins import Load, Step, attach, expand, measure_load
 from tastekin.operators.measures import PAIR_SUMS, TOTALS, Measure
 from tastekin.operators.ranking import top_k
-from tastekin.session import broadcast_limit, shuffle_tasks
+from tastekin.session import shuffle_tasks
+from tastekin.sources.scratch import stage
 
 # For each axis, the column that names a vector and the column that names its entries.
 AXES = {"user": ("user_id", "item_id"), "item": ("item_id", "user_id")}
 
+# Entries per map when given pairs are compared. Spark searches a map from end to end.
+_CHUNK_SIZE = 128
+
 
 @dataclass(frozen=True)
 class Goal:
@@ -67,8 +71,8 @@ def vector_entries(ratings: DataFrame, axis: str) -> DataFrame:
     )
 
 
-def vector_totals(entries: DataFrame, names: Sequence[str] = tuple(TOTALS)) -> DataFrame:
-    """Each vector's ``size`` and ``norm`` over all of its entries."""
+def vector_totals(entries: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each vector's ``size``, ``norm`` or both, over all of its entries."""
     return entries.groupBy("id").agg(*[F.expr(f"{TOTALS[name]} AS {name}") for name in names])
 
 
@@ -103,9 +107,12 @@ def mirrored(pairs: DataFrame, *columns: str) -> DataFrame:
     return pairs.selectExpr(f"inline({directions})", *columns)
 
 
-def shared_entries(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row per vector of ``left``, vector of ``right`` and key that both have."""
-    return expand_measured(left, as_other(right), ["id"], measure_load(left, right, ["key"]))
+def shared_entries(
+    left: DataFrame, right: DataFrame, then: Step, load: Load | None = None
+) -> DataFrame:
+    """Pair each vector of ``left`` with each of ``right`` per common key, and ``then`` reduce."""
+    load = load or measure_load(left, right, ["key"])
+    return expand(left, as_other(right), ["id"], ["key"], then, load)
 
 
 def sum_pairs(shared: DataFrame, sums: Sequence[str], carried: Sequence[str]) -> DataFrame:
@@ -115,33 +122,43 @@ def sum_pairs(shared: DataFrame, sums: Sequence[str], carried: Sequence[str]) ->
     )
 
 
-def look_up_shared(pairs: DataFrame, entries: DataFrame, length: str) -> DataFrame:
-    """For given pairs, walk the shorter vector and look each of its keys up in the longer one.
+def sum_given_pairs(pairs: DataFrame, entries: DataFrame, measure: Measure) -> DataFrame:
+    """The exact sums and totals of distinct ``id, other_id`` pairs that share an entry.
 
-    ``value`` and ``other_value`` are null for keys that the longer vector lacks. The columns
-    ``length`` and ``other_<length>`` of ``pairs`` count each side's entries.
+    Vectors are cut by key into chunks of bounded size, most of them into just one. Each chunk of a
+    pair's shorter vector visits only those chunks of the longer one that can hold its keys.
     """
-    flipped = f"{length} > other_{length}"
-    oriented = pairs.selectExpr(
-        "*", f"IF({flipped}, other_id, id) AS short_id", f"IF({flipped}, id, other_id) AS long_id"
+
+    def chunk_of(key: str, size: str) -> str:
+        return f"pmod(xxhash64({key}), ceil({size} / {_CHUNK_SIZE}))"
+
+    cut = stage(
+        with_totals(entries, list(TOTALS))
+        .groupBy("id", *TOTALS, F.expr(chunk_of("key", "size")).alias("chunk"))
+        .agg(F.expr("map_from_entries(collect_list(struct(key, value))) AS entries"))
+    )
+    totals, chunks = cut.select("id", *TOTALS).distinct(), cut.select("id", "chunk", "entries")
+    long_size = "greatest(size, other_size)"
+    visited = f"array_distinct(transform(map_keys(short), key -> {chunk_of('key', long_size)}))"
+    oriented = (
+        attach(attach(pairs, totals, "id"), as_other(totals), "other_id")
+        .selectExpr("*", *by_length("size", "id", "other_id", "short_id", "long_id"))
+        .repartition(shuffle_tasks(pairs.sparkSession), "id", "other_id")
     )
-    if entries.count() <= broadcast_limit(entries.sparkSession):
-        entries = F.broadcast(entries)
-    short = entries.selectExpr("id AS short_id", "key", "value AS short_value")
-    long = entries.selectExpr("id AS long_id", "key", "value AS long_value")
-    found = "nvl2(long_value, short_value, NULL)"
-    walked = oriented.join(short, "short_id").join(long, ["long_id", "key"], "left")
-    return walked.selectExpr(
-        *pairs.columns,
-        f"IF({flipped}, long_value, {found}) AS value",
-        f"IF({flipped}, {found}, long_value) AS other_value",
+    visits = attach(oriented, chunks.toDF("short_id", "short_chunk", "short"), "short_id")
+    visits = visits.withColumn(
+        "chunk", F.expr(f"explode(IF({long_size} > {_CHUNK_SIZE}, {visited}, array(0L)))")
     )
+    shared = (
+        attach(visits, chunks.toDF("long_id", "chunk", "long"), ["long_id", "chunk"])
+        .withColumn("key", F.expr("explode(array_intersect(map_keys(short), map_keys(long)))"))
+        .selectExpr("*", *by_length("size", "short[key]", "long[key]", "value", "other_value"))
+    )
+    return sum_pairs(shared, measure.sums, measure.totals)
 
 
-def sum_given_pairs(pairs: DataFrame, entries: DataFrame, measure: Measure) -> DataFrame:
-    """The exact sums and totals of distinct ``id, other_id`` pairs that share an entry."""
-    totals = vector_totals(entries)
-    sized = attach(attach(pairs, totals, "id"), as_other(totals), "other_id")
-    sized = sized.repartition(shuffle_tasks(pairs.sparkSession), "id", "other_id")
-    shared = look_up_shared(sized, entries, "size").where("value IS NOT NULL")
-    return sum_pairs(shared, measure.sums, measure.totals)
+def by_length(length: str, first: str, second: str, *names: str) -> list[str]:
+    """Two expressions under two names, swapped in the pairs whose first vector is the longer."""
+    swapped = f"{length} > other_{length}"
+    choices = f"IF({swapped}, {second}, {first})", f"IF({swapped}, {first}, {second})"
+    return [f"{choice} AS {name}" for choice, name in zip(choices, names, strict=True)]

@@ -12,18 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import attach, expand
+from tastekin.operators.joins import Step, attach, expand
 from tastekin.sources.scratch import stage
 
 _PAIR = ["user_id", "item_id"]
 
 
-def neighbour_ratings(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
+def neighbour_ratings(
+    neighbours: DataFrame, ratings: DataFrame, then: Step | None = None
+) -> DataFrame:
     """Every rating by a user's neighbours: ``user_id, neighbour_id, item_id, rating``.
 
-    Further columns of ``neighbours`` are carried along.
+    Further columns of ``neighbours`` are carried along. ``then`` may aggregate within each user.
     """
-    return expand(_links(neighbours), _as_neighbours(ratings), ["user_id"], ["neighbour_id"])
+    return expand(_links(neighbours), _as_neighbours(ratings), ["user_id"], ["neighbour_id"], then)
 
 
 def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -37,20 +39,21 @@ def tally(neighbours: DataFrame, ratings: DataFrame, *more: Column) -> DataFrame
     ``seen`` tells whether the user rated it too. Users count as their own neighbour without a
     weight for this, which spares shuffling all candidates for an anti join.
     """
-    return _sum_votes(neighbour_ratings(with_themselves(neighbours), ratings), *more)
+    links = with_themselves(neighbours)
+    return neighbour_ratings(links, ratings, lambda votes: _sum_votes(votes, *more))
 
 
 def tally_similar_items(lists: DataFrame, ratings: DataFrame, *more: Column) -> DataFrame:
     """The :func:`tally` of item-based scoring: each liked item votes for the items on its list."""
     themselves = lists.select("other_id").distinct().selectExpr("other_id AS id", "other_id")
     offers = lists.select("id", "other_id", "sim").unionByName(themselves, True)
-    votes = expand(
+    return expand(
         ratings.selectExpr("user_id", "item_id AS id", "rating"),
         offers.withColumnRenamed("other_id", "item_id"),
         row=["user_id"],
         via=["id"],
+        then=lambda votes: _sum_votes(votes.where("sim IS NULL OR rating > 0"), *more),
     )
-    return _sum_votes(votes.where("sim IS NULL OR rating > 0"), *more)
 
 
 def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -108,13 +108,17 @@ def _tally_with_heads(
     def marked(whole: DataFrame, head: DataFrame) -> DataFrame:
         return whole.selectExpr("*", "false AS head").unionByName(head.selectExpr("*", "true head"))
 
+    def sum_others(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("id", "item_id").agg(
+            F.expr("sum(voices) FILTER (WHERE NOT head) AS voters"),
+            F.expr("sum(sim * rating) FILTER (WHERE NOT head) AS total"),
+            F.expr("sum(abs(sim)) FILTER (WHERE NOT head) AS weight"),
+            F.expr("bool_or(sim IS NULL) AS seen"),
+        )
+
     others = with_themselves(neighbours).join(largest, ["id", "other_id"], "left_anti")
-    votes = expand(marked(others, largest), marked(histories, heads), ["id"], ["other_id", "head"])
-    without_giant = votes.groupBy("id", "item_id").agg(
-        F.expr("sum(voices) FILTER (WHERE NOT head) AS voters"),
-        F.expr("sum(sim * rating) FILTER (WHERE NOT head) AS total"),
-        F.expr("sum(abs(sim)) FILTER (WHERE NOT head) AS weight"),
-        F.expr("bool_or(sim IS NULL) AS seen"),
+    without_giant = expand(
+        marked(others, largest), marked(histories, heads), ["id"], ["other_id", "head"], sum_others
     )
     both = without_giant.join(largest, "id", "left")
     both = both.join(of_giants, ["other_id", "item_id"], "left")

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from tastekin.functions.numbers import PLACES, SMALLEST_POSITIVE, rounded
 from tastekin.operators.crowds import search_crowds
-from tastekin.operators.joins import Load, expand_measured, measure_load
+from tastekin.operators.joins import Load, measure_load
 from tastekin.operators.measures import Measure
 from tastekin.operators.pairs import (
     Goal,
-    as_other,
     best_partners,
     only,
+    shared_entries,
     sum_pairs,
     vector_entries,
     with_totals,
@@ -86,11 +86,16 @@ def nearest_by_each(
     sums = sorted({name for measure in measures for name in measure.sums})
     totals = sorted({name for measure in measures for name in measure.totals})
     formulas = ", ".join(f"'{measure.name}', {measure.formula}" for measure in measures)
-    sims = _pair_sums(entries, entries, load, "id != other_id", sums, totals).selectExpr(
-        "id", "other_id", f"stack({len(measures)}, {formulas}) AS (measure, sim)"
-    )
-    order = [rounded("sim").desc(), "other_id"]
-    return top_k(sims.where("sim IS NOT NULL"), ["id", "measure"], order, k)
+
+    def rank_by_each(shared: DataFrame) -> DataFrame:
+        sims = sum_pairs(shared.where("id != other_id"), sums, totals).selectExpr(
+            "id", "other_id", f"stack({len(measures)}, {formulas}) AS (measure, sim)"
+        )
+        order = [rounded("sim").desc(), "other_id"]
+        return top_k(sims.where("sim IS NOT NULL"), ["id", "measure"], order, k)
+
+    vectors = with_totals(entries, totals)
+    return shared_entries(vectors, vectors, rank_by_each, load)
 
 
 def refresh_nearest(
@@ -140,20 +145,13 @@ def search(
     load = measure_load(left, right, ["key"])
     if _is_crowded(load) and _can_prune(goal):
         return search_crowds(entries, load, goal, targets, among)
-    measure = goal.measure
-    return goal.select(_pair_sums(left, right, load, goal.pairing, measure.sums, measure.totals))
-
-
-def _pair_sums(
-    left: DataFrame,
-    right: DataFrame,
-    load: Load,
-    pairing: str,
-    sums: Sequence[str],
-    totals: Sequence[str],
-) -> DataFrame:
-    left, right = with_totals(left, totals), as_other(with_totals(right, totals))
-    return sum_pairs(expand_measured(left, right, ["id"], load).where(pairing), sums, totals)
+    sums, totals = goal.measure.sums, goal.measure.totals
+    return shared_entries(
+        with_totals(left, totals),
+        with_totals(right, totals),
+        lambda shared: goal.select(sum_pairs(shared.where(goal.pairing), sums, totals)),
+        load,
+    )
 
 
 def _is_crowded(load: Load) -> bool:

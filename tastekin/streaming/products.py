@@ -135,9 +135,11 @@ def _pair_changes(new: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame
     sizes = owned.groupBy("key").count()
     collectors, count = stage_counted(sizes.where(F.col("count") > group_limit(new.sparkSession)))
     ordinary = new.join(collectors, "key", "left_anti") if count else new
-    together = shared_entries(ordinary, touched(owned, ordinary, ["key"]))
-    gained = together.where("id < other_id OR NOT other_is_new").selectExpr(*_IN_ORDER)
-    gained = gained.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    gained = shared_entries(
+        ordinary,
+        touched(owned, ordinary, ["key"]),
+        lambda met: met.where("id < other_id OR NOT other_is_new").groupBy(*_PAIR).count(),
+    ).selectExpr(*_IN_ORDER, "count AS shared")
     if not count:
         return gained, None
 

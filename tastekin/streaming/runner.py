@@ -88,7 +88,7 @@ class Batch:
         return table.upsert(rows, key, self.number, clear)
 
     def add_counts(self, table: StoredTable, counts: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored count of each key in ``counts`` plus the new one, ready to be upserted."""
+        """Each key of ``counts`` with the sum of its new and stored counts, ready to upsert."""
         return self._with_stored(table, counts, key).groupBy(*key).sum().toDF(*counts.columns)
 
     def keep_first(

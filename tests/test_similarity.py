@@ -1,9 +1,13 @@
 """The similarity measures, and the searches for pairs and neighbours."""
 
+import random
+from itertools import permutations
+
 import pytest
 
 from tastekin.operators import crowds, measures, similarity
 from tastekin.operators.measures import COSINE, regularized_pearson
+from tastekin.operators.pairs import Goal, sum_given_pairs, vector_entries
 from tastekin.operators.similarity import nearest, nearest_by_each, refresh_nearest, similar_pairs
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT
 from tastekin.sources.scratch import stage
@@ -70,6 +74,21 @@ def test_the_item_axis_is_the_user_axis_transposed(spark):
     assert_same_rows(found.select("id", "other_id", "sim"), [p for p in pairs if p[0] < p[1]])
 
 
+def test_given_pairs_of_short_and_long_vectors(spark):
+    chance = random.Random(0)
+    rows = [
+        (user, item, chance.choice(STARS))
+        for user, size in enumerate([700, 1, 128, 129, 400, 3])
+        for item in chance.sample(range(800), size)
+    ]
+    pairs = frame(spark, list(permutations(range(6), 2)), "id long, other_id long")
+    goal = Goal(measures.DIRECTED_COSINE)
+    sums = sum_given_pairs(pairs, vector_entries(frame(spark, rows, RATINGS), "user"), goal.measure)
+
+    expected = brute_force.all_pairs(rows, "directed_cosine")
+    assert_same_rows(goal.select(sums).select("id", "other_id", "sim"), expected)
+
+
 def test_a_constant_side_has_no_correlation_even_with_rounding_noise(spark):
     rows = [(1, item, 10 / 3) for item in range(7)] + [(2, item, item / 2) for item in range(7)]
     rows += [(3, 0, 1.0), (3, 1, 2.0), (4, 6, 5.0)]
