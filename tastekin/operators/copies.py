@@ -1,7 +1,7 @@
-"""Groups of users with identical ratings, such as cloned accounts.
+"""All positive neighbours, in the presence of users with identical ratings such as cloned accounts.
 
-All pairs within such a group are perfectly similar. Jobs that count, connect or sum over every
-similar user let one or two members stand for the group rather than forming those pairs.
+Every pair within such a group is perfectly correlated, so one member speaks for the others rather
+than all those pairs being formed.
 """
 
 from __future__ import annotations
@@ -18,20 +18,6 @@ from tastekin.session import group_limit
 from tastekin.sources.scratch import stage
 
 
-def find_copies(ratings: DataFrame) -> DataFrame:
-    """For every user ``id``, its group's smallest id (``leader``), ``last`` id and ``copies``."""
-    prints = vector_entries(ratings, "user").groupBy("id").agg(fingerprint())
-    groups = prints.groupBy("fingerprint").agg(
-        F.expr("min(id) AS leader"), F.expr("max(id) AS last"), F.expr("count(*) AS copies")
-    )
-    return stage(attach(prints, groups, "fingerprint").drop("fingerprint"))
-
-
-def without(ratings: DataFrame, members: DataFrame) -> DataFrame:
-    """The ratings of all users but the ``id``s in ``members``."""
-    return ratings.join(members.selectExpr("id AS user_id"), "user_id", "left_anti")
-
-
 def positively_correlated(ratings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """``id, other_id, sim, voices`` for all users whose correlation with a target is above 0.
 
@@ -43,12 +29,22 @@ def positively_correlated(ratings: DataFrame, targets: DataFrame | None = None)
         found = similar_to(ratings, "user", PEARSON, targets=targets)
         return found.selectExpr("id", "other_id", "sim", "1L AS voices")
 
-    members = find_copies(ratings)
+    members = _find_copies(ratings)
     asking = only(members, targets).select("id", "leader")
-    speaking = stage(without(ratings, members.where("id != leader AND id != last")))
+    silent = members.where("id != leader AND id != last").selectExpr("id AS user_id")
+    speaking = stage(ratings.join(silent, "user_id", "left_anti"))
     found = similar_to(speaking, "user", PEARSON, targets=asking.select("leader").distinct())
     deputies = members.where("id = last AND copies > 2").selectExpr("id other_id", "copies - 1 n")
     links = found.join(deputies, "other_id", "left").selectExpr(
         "id AS leader", "other_id", "sim * coalesce(n, 1L) AS sim", "coalesce(n, 1L) AS voices"
     )
     return expand(asking, stage(links), row=["id"], via=["leader"]).drop("leader")
+
+
+def _find_copies(ratings: DataFrame) -> DataFrame:
+    """For every user ``id``, its group's smallest id (``leader``), ``last`` id and ``copies``."""
+    prints = vector_entries(ratings, "user").groupBy("id").agg(fingerprint())
+    groups = prints.groupBy("fingerprint").agg(
+        F.expr("min(id) AS leader"), F.expr("max(id) AS last"), F.expr("count(*) AS copies")
+    )
+    return stage(attach(prints, groups, "fingerprint").drop("fingerprint"))

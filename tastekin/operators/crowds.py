@@ -1,28 +1,29 @@
 """Exact similarity search that never pairs up all holders of a crowded key.
 
-A key is crowded when more vectors hold it than the group limit, as with a product on a tenth of
-all devices. Pairing its holders is quadratic, yet almost none of those pairs reach a threshold or
-a top-k list. The search therefore has two passes:
-
-1. Score the pairs that share an ordinary key, and pair each holder of a crowded key with a few
-   *seeds*, the key's most promising holders. An id's k-th best result so far is its *bar*.
-2. Every pair still missing shares crowded keys only. Holders are grouped into *cells* of similar
-   weight, and an id opens a cell only if a partner with the cell's best values could clear its
-   bar. The few candidates that remain are scored in full.
-
-The bound is that of prefix filtering (Bayardo, Ma and Srikant, 2007; Anastasiu and Karypis,
-2014). With keys ordered from rare to frequent, what a pair shares after its first common key is
-at most the product of both vectors' remaining norms. Seeds and cells affect speed, never results.
+A key is *crowded* when more vectors hold it than the group limit, as with a product on a tenth of
+all devices. Pairing its holders is quadratic, yet few of those pairs reach a threshold or a top-k
+list. The search therefore has two passes:
+
+1. Score the pairs that *meet*: those that share an ordinary key, and each holder of a crowded key
+   with a few *seeds*, the key's most promising holders. An id's k-th best so far is its *bar*.
+2. Every other pair shares crowded keys only. Upper bounds (see ``bounds``) rule out those that
+   cannot reach the threshold or clear the bar, and the remaining candidates are scored.
+
+Vectors that agree in their crowded entries and their totals are *copies* to anyone who shares
+nothing else with them, so the second pass needs only the first few of each such group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
-from tastekin.operators.joins import Load, attach, broadcast_if_small, expand
-from tastekin.operators.measures import PAIR_SUMS, TOTALS, Measure
+from tastekin.operators import bounds
+from tastekin.operators.joins import Load, attach, broadcast_if_small
+from tastekin.operators.measures import PAIR_SUMS, TOTALS
 from tastekin.operators.pairs import (
     Goal,
     both_sides,
@@ -39,56 +40,95 @@ from tastekin.sources.scratch import stage, stage_counted, stage_measured
 # An asker's best partners depend on the sign of its value, so each such camp has its own seeds.
 _POSITIVE, _NEGATIVE, _ZERO = 0b001, 0b010, 0b100
 
-# What a cell promises: for each trait of its members, the value that favours a partner most.
-_BEST_TRAITS = {
-    "other_id": ("min", "id"),
-    "other_size": ("min", "size"),
-    "camps_met": ("bit_and", "camps_met"),
-    "first_copy": ("min", "copy_no"),
-    "low_unit": ("min", "unit"),
-    "high_unit": ("max", "unit"),
-    "high_value": ("max", "value"),
-    "high_rest": ("max", "rest"),
-    "high_tail": ("max", "tail"),
-}
+
+@dataclass(frozen=True)
+class _Split:
+    """The staged entries of one search, split by whether their key is crowded."""
+
+    goal: Goal
+    ordinary: DataFrame
+    crowded: DataFrame
+    crowded_rows: int
+    #: Whether the measure weighs values, and some are 0 or negative.
+    signed: bool
+
+    @property
+    def carried(self) -> list[str]:
+        return [*self.goal.measure.totals, "crowd_size", "crowd_norm"]
+
+    @property
+    def alike(self) -> list[str]:
+        """The columns in which copies agree."""
+        return ["fingerprint", *self.goal.measure.totals]
+
+    @property
+    def sharing_only_helps(self) -> bool:
+        return self.goal.measure.ceiling is None and not self.signed
 
 
 def search_crowds(
     entries: DataFrame, load: Load, goal: Goal, targets: DataFrame | None, among: DataFrame | None
 ) -> DataFrame:
     """The pairs that ``goal`` asks for, from the ids in ``targets`` to those in ``among``."""
-    described, measured = stage_measured(_described(entries, load), lowest="min(value)")
-    signed = measured["lowest"] <= 0 and "norm" in goal.measure.totals
-    crowd, crowd_rows = stage_counted(_crowded_entries(described, signed))
-    askers, members = only(crowd, targets), only(crowd, among)
-
-    carried = ["id", "key", *_carried(goal)]
-    ordinary = described.where("NOT crowded").selectExpr(*carried, "value", "0 AS camp")
+    split = _split(entries, load, goal)
+    meeting = ["id", "key", "camp", *split.carried]
+    ordinary = split.ordinary.withColumn("camp", F.lit(0)).select(*meeting, "value")
     left, right = only(ordinary, targets), only(ordinary, among)
-    if goal.k is None:
-        members = members.selectExpr("*", "0 AS camps_met", "1L AS copy_no", "0 AS tier")
-    else:
+    askers, members = only(split.crowded, targets), only(split.crowded, among)
+    if goal.k is not None:
         # Askers and seeds meet without values, because crowded entries are added up afterwards.
-        seeds, members = _choose_seeds(members, goal, signed)
-        left = left.unionByName(askers.select(*carried, "camp"), allowMissingColumns=True)
-        right = right.unionByName(seeds.select(*carried, "camp"), allowMissingColumns=True)
-    lookup = broadcast_if_small(crowd.select("id", "key", "value"), crowd_rows)
-    found = stage(shared_entries(left, right, then=lambda met: _score_met(met, lookup, goal)))
+        seeds, members = _choose_seeds(members, split)
+        left = left.unionByName(askers.select(meeting), allowMissingColumns=True)
+        right = right.unionByName(seeds.select(meeting), allowMissingColumns=True)
+
+    def score(met: DataFrame) -> DataFrame:
+        return goal.select(_sum_met(met.where("camp = other_camp"), split))
 
-    candidates = _candidates(_with_bars(askers, found, goal, signed), members, goal)
+    found = stage(shared_entries(left, right, score))
+    if goal.k is not None:
+        askers = _with_bars(askers, found, split)
+    candidates = bounds.candidates(askers, members, goal, split.carried)
     if candidates is None:
         return found
-    missing = candidates.join(found, ["id", "other_id"], "left_anti")
-    verified = sum_given_pairs(missing, entries, goal.measure)
-    return goal.select(verified.unionByName(found.select(verified.columns)))
-
+    missing = candidates.where(goal.pairing).join(found, ["id", "other_id"], "left_anti")
+    if split.sharing_only_helps:
+        # A candidate that has met and lost comes out too low here, and so loses again.
+        sums = _add_crowded_sums(missing, split)
+    else:
+        sums = sum_given_pairs(missing.select("id", "other_id"), entries, goal.measure)
+    return goal.select(sums.unionByName(found, allowMissingColumns=True))
 
-def _carried(goal: Goal) -> list[str]:
-    return [*goal.measure.totals, "crowd_size", "crowd_norm"]
 
+def count_links_in_crowds(entries: DataFrame, load: Load, goal: Goal) -> DataFrame:
+    """The signed ``id, other_id, sim, partners`` rows of ``similarity.counted_links``.
 
-def _described(entries: DataFrame, load: Load) -> DataFrame:
-    """Entries with their key's popularity and their vector's totals, overall and when crowded."""
+    Each id is linked to whole groups of copies by its similarity through crowded keys alone. A
+    partner that it has also met is taken out of that count and put back at its true similarity.
+    """
+    split, measure = _split(entries, load, goal), goal.measure
+    crowded_only = {name: F.col(f"crowd_{name}") for name in measure.sums}
+
+    def corrections(met: DataFrame) -> DataFrame:
+        sums = _sum_met(met, split).withColumn("whole", F.expr(measure.formula))
+        both = f"stack(2, whole, 1L, {measure.formula}, -1L) AS (sim, partners)"
+        return sums.withColumns(crowded_only).selectExpr("id", "other_id", both)
+
+    ordinary = split.ordinary.select("id", "key", "value", *split.carried)
+    links = shared_entries(ordinary, ordinary, corrections)
+    by_group = split.crowded.where("tail = 1").groupBy(split.alike)
+    groups = by_group.agg(F.min("id").alias("leader"), F.count("*").alias("group_size"))
+    askers = attach(split.crowded, groups, split.alike)
+    carried = [*split.carried, "leader", "group_size"]
+    to_groups = bounds.candidates(askers, askers.where("id = leader"), goal, carried)
+    if to_groups is not None:
+        partners = "other_group_size - IF(leader = other_id, 1, 0)"
+        sums = _add_crowded_sums(to_groups, split)
+        links = links.union(sums.selectExpr("id", "other_id", measure.formula, partners))
+    return links.where(goal.admits("sim"))
+
+
+def _split(entries: DataFrame, load: Load, goal: Goal) -> _Split:
+    """Give entries their key's popularity, and their vector's totals overall and when crowded."""
     keys = load.per_key.selectExpr(
         "key", "right_rows AS holders", f"least(left_rows, right_rows) > {load.limit} AS crowded"
     )
@@ -100,51 +140,36 @@ def _described(entries: DataFrame, load: Load) -> DataFrame:
         F.expr("sum(IF(crowded, 0L, holders)) AS ordinary_partners"),
         fingerprint("crowded"),
     )
-    return attach(marked, vectors, "id")
-
-
-def _crowded_entries(described: DataFrame, signed: bool) -> DataFrame:
-    """Crowded entries, with what the bound needs to know about the vector from there on.
-
-    ``unit`` is the value and ``rest`` the norm of the more frequent keys, both as shares of the
-    vector's norm; ``tail`` counts this key and those. A window holds one row per crowded key, and
-    there are fewer of those than entries divided by the group limit.
-    """
-    by_popularity = Window.partitionBy("id").orderBy(F.desc("holders"), "key")
-    more_frequent = by_popularity.rowsBetween(Window.unboundedPreceding, -1)
+    described, measured = stage_measured(attach(marked, vectors, "id"), lowest="min(value)")
+    signed = measured["lowest"] <= 0 and "norm" in goal.measure.totals
     camp = f"CASE WHEN value < 0 THEN {_NEGATIVE} WHEN value = 0 THEN {_ZERO} ELSE {_POSITIVE} END"
-    return (
-        described.where("crowded")
-        .withColumn("camp", F.expr(camp) if signed else F.lit(_POSITIVE))
-        .withColumn("unit", F.expr("coalesce(try_divide(value, norm), 0D)"))
-        .withColumn("tail", F.row_number().over(by_popularity))
-        .withColumn("rest", F.expr("sum(unit * unit)").over(more_frequent))
-        .withColumn("rest", F.expr("sqrt(coalesce(rest, 0D))"))
-    )
+    crowded = bounds.with_tails(described.where("crowded"))
+    crowded, count = stage_counted(crowded.selectExpr("*", f"{camp if signed else _POSITIVE} camp"))
+    return _Split(goal, described.where("NOT crowded"), crowded, count, signed)
 
 
-def _choose_seeds(members: DataFrame, goal: Goal, signed: bool) -> tuple[DataFrame, DataFrame]:
+def _choose_seeds(members: DataFrame, split: _Split) -> tuple[DataFrame, DataFrame]:
     """Each key's seeds for each ``camp``, and all holders with ``camps_met, copy_no, tier``.
 
-    Vectors that agree in their crowded entries and totals are copies to anyone who shares nothing
-    else with them; ``copy_no`` orders them by id. The tier gives cells of their own to seeds, late
-    copies and holders that tie with the weakest seed, none of which a bound alone could rule out.
+    ``copy_no`` orders copies by id. The tier gives cells of their own to seeds, late copies and
+    holders that tie with the weakest seed, none of which a bound alone could rule out.
     """
-    ways = [(_POSITIVE, appeal) for appeal in goal.measure.appeals]
-    ways += [(_NEGATIVE, "-unit"), (_ZERO, "0")] if signed else []
+    k = split.goal.k
+    ways = [(_POSITIVE, appeal) for appeal in split.goal.measure.appeals]
+    ways += [(_NEGATIVE, "-unit"), (_ZERO, "0")] if split.signed else []
     appeals = f"array({', '.join(f'double({appeal})' for _, appeal in ways)})"
-    count = (goal.k + 1) * (1 if _sharing_only_helps(goal.measure, signed) else 2)
     offered = members.selectExpr("*", f"posexplode({appeals}) AS (way, appeal)")
     offered = offered.withColumn("camp", F.get(F.lit([camp for camp, _ in ways]), "way"))
+    count = (k + 1) * (1 if split.sharing_only_helps else 2)
     seeds = stage(top_k(offered, ["key", "way"], [F.desc("appeal"), "id"], count))
 
     weakest = ", ".join(f"min(IF(way = {way}, appeal, NULL))" for way in range(len(ways)))
     cutoffs = seeds.groupBy("key").agg(F.expr(f"array({weakest}) AS cutoffs"))
     camps = seeds.groupBy("id", "key").agg(F.expr("bit_or(camp) AS camps_met"))
-    alike = ["fingerprint", *goal.measure.totals]
-    copies = numbered(members.where("tail = 1").select("id", *alike), alike, ["id"], "copy_no")
+    vectors = members.where("tail = 1").select("id", *split.alike)
+    copies = numbered(vectors, split.alike, ["id"], "copy_no")
     ties = f"zip_with({appeals}, cutoffs, (appeal, cutoff) -> appeal = cutoff)"
-    lateness = f"floor(log2(ceil(copy_no / {goal.k + 1})))"
+    lateness = f"floor(log2(ceil(copy_no / {k + 1})))"
     return seeds, (
         attach(members, cutoffs, "key")
         .join(copies.select("id", "copy_no"), "id")
@@ -154,118 +179,53 @@ def _choose_seeds(members: DataFrame, goal: Goal, signed: bool) -> tuple[DataFra
     )
 
 
-def _sharing_only_helps(measure: Measure, signed: bool) -> bool:
-    return measure.ceiling is None and not signed
-
-
-def _score_met(met: DataFrame, crowd: DataFrame, goal: Goal) -> DataFrame:
-    """Apply the goal to the pairs that have met, adding their crowded entries to the others."""
-    measure = goal.measure
-    met = met.where(f"{goal.pairing} AND camp = other_camp")
-    pairs = sum_pairs(met, measure.sums, _carried(goal))
+def _sum_met(met: DataFrame, split: _Split) -> DataFrame:
+    """The whole sums of the pairs that have met, but for some that cannot reach the threshold."""
+    goal = split.goal
+    pairs = sum_pairs(met.where(goal.pairing), goal.measure.sums, split.carried)
     whole = pairs.where("least(crowd_size, other_crowd_size) = 0")
-    partial = _ceiling(
+    partial = bounds.with_ceiling(
         pairs.where("least(crowd_size, other_crowd_size) > 0"),
-        measure,
+        goal.measure,
         shared="shared + least(crowd_size, other_crowd_size)",
         dot="coalesce(dot, 0D) + crowd_norm * other_crowd_norm",
         uphill="coalesce(uphill, 0D) + crowd_norm * other_crowd_norm",
     )
-    completed = _add_crowded_sums(partial.where(goal.admits("ceiling")), crowd, measure)
-    return goal.select(completed.union(whole.select(completed.columns)))
+    completed = _add_crowded_sums(partial.where(goal.admits("ceiling")).drop("ceiling"), split)
+    return completed.unionByName(whole, allowMissingColumns=True)
+
 
+def _add_crowded_sums(pairs: DataFrame, split: _Split) -> DataFrame:
+    """Sum the crowded entries that pairs share, as ``crowd_<sum>``, and add them to their sums.
 
-def _add_crowded_sums(pairs: DataFrame, crowd: DataFrame, measure: Measure) -> DataFrame:
-    """Walk the crowded entries of whichever vector has fewer, and look them up in the other."""
+    This walks the entries of whichever vector has fewer, and looks them up in the other.
+    """
+    sums = split.goal.measure.sums
+    entries = broadcast_if_small(split.crowded.select("id", "key", "value"), split.crowded_rows)
     matched = "nvl2(long_value, short_value, NULL)"
-    additions = [(name, f"first({name})", PAIR_SUMS[name]) for name in measure.sums]
+    aggregates = []
+    for name in sums:
+        old, new = f"first({name})" if name in pairs.columns else "NULL", PAIR_SUMS[name]
+        aggregates += [f"{new} AS crowd_{name}", f"coalesce({old} + {new}, {old}, {new}) AS {name}"]
     return (
         pairs.selectExpr("*", *by_length("crowd_size", "id", "other_id", "short_id", "long_id"))
-        .join(crowd.toDF("short_id", "key", "short_value"), "short_id")
-        .join(crowd.toDF("long_id", "key", "long_value"), ["long_id", "key"], "left")
+        .join(entries.toDF("short_id", "key", "short_value"), "short_id")
+        .join(entries.toDF("long_id", "key", "long_value"), ["long_id", "key"], "left")
         .selectExpr("*", *by_length("crowd_size", matched, "long_value", "value", "other_value"))
-        .groupBy(*both_sides("id", *measure.totals))
-        .agg(*[F.expr(f"coalesce({a} + {b}, {a}, {b}) AS {name}") for name, a, b in additions])
-    )
-
-
-def _ceiling(rows: DataFrame, measure: Measure, **best_case: str) -> DataFrame:
-    """Add ``ceiling``: the measure over best-case sums and totals, padded for rounding error."""
-    needed = [name for name in best_case if name in (*measure.sums, *both_sides(*measure.totals))]
-    hopeful = rows.selectExpr("*", "struct(*) AS actual").withColumns(
-        {name: F.expr(best_case[name]) for name in needed}
+        .groupBy(pairs.drop(*sums, *both_sides("crowd_size", "crowd_norm")).columns)
+        .agg(*map(F.expr, aggregates))
     )
-    formula = measure.ceiling or measure.formula
-    return hopeful.selectExpr("actual.*", f"{formula} + 1e-12 AS ceiling")
 
 
-def _with_bars(askers: DataFrame, found: DataFrame, goal: Goal, signed: bool) -> DataFrame:
-    """Askers with what a new partner must beat, and how many copies of one partner can matter.
+def _with_bars(askers: DataFrame, found: DataFrame, split: _Split) -> DataFrame:
+    """Askers with what a new partner must beat, and how many ``copies`` of one can matter.
 
     Of equal partners only the first ``k`` besides the asker can win, unless an ordinary key that
     they share with the asker lowers their similarity; then that many more are needed.
     """
-    columns = ["id", "key", "value", "camp", "size", "unit", "rest", "tail"]
-    if goal.k is None:
-        return askers.select(*columns)
-    spare = "0" if _sharing_only_helps(goal.measure, signed) else "ordinary_partners"
+    goal = split.goal
+    spare = "0" if split.sharing_only_helps else "ordinary_partners"
     bars = found.where(f"rank = {goal.k}").select(
         "id", rounded("sim", goal.places).alias("bar"), F.col("other_id").alias("bar_id")
     )
-    return askers.selectExpr(*columns, f"{goal.k + 1} + {spare} AS copies").join(bars, "id", "left")
-
-
-def _candidates(askers: DataFrame, members: DataFrame, goal: Goal) -> DataFrame | None:
-    """Distinct ``id, other_id`` that the bound cannot rule out; None if no cell is opened."""
-    members = stage(
-        members.selectExpr(
-            "key",
-            f"hash(tier, {', '.join(_cell_traits(goal.measure))}) AS cell",
-            *[f"{trait} AS {name}" for name, (_, trait) in _BEST_TRAITS.items()],
-        )
-    )
-    cells = members.groupBy("key", "cell").agg(
-        *[F.expr(f"{best}({name}) AS {name}") for name, (best, _) in _BEST_TRAITS.items()]
-    )
-    offers = _promising(expand(askers, cells, row=["id"], via=["key"]), goal)
-    opened, count = stage_counted(offers.select(*askers.columns, "cell"))
-    if not count:
-        return None
-    offers = expand(opened, members, row=["id"], via=["key", "cell"]).where(goal.pairing)
-    return _promising(offers, goal).select("id", "other_id").distinct()
-
-
-def _cell_traits(measure: Measure) -> list[str]:
-    """Coarse steps of everything that the measure's bound depends on."""
-    steps = {
-        "shared": ["floor(2 * log2(tail))"],
-        "size": ["floor(4 * log2(size))"],
-        "norm": ["ceil(16 * unit)", "ceil(16 * rest)"],
-        "uphill": ["ceil(2 * value)"],
-    }
-    return [step for name in (*measure.sums, *measure.totals) for step in steps.get(name, [])]
-
-
-def _promising(offers: DataFrame, goal: Goal) -> DataFrame:
-    """Keep the askers paired with a cell, or a single member, that could be good enough.
-
-    The bound assumes that the offer's key is the rarest that the pair shares. Every pair is
-    offered at that key, so it does not matter that the bound is too low at the others.
-    """
-    here, later = "greatest(unit * low_unit, unit * high_unit)", "rest * high_rest"
-    offers = _ceiling(
-        offers,
-        goal.measure,
-        norm="1D",
-        other_norm="1D",
-        shared="least(tail, high_tail)",
-        dot=f"{here} + {later}",
-        uphill=f"""CASE WHEN high_value > value THEN greatest({here}, 0D) + {later}
-                        WHEN least(tail, high_tail) > 1 THEN {later} END""",
-    ).where(goal.admits("ceiling"))
-    if goal.k is None:
-        return offers
-    return offers.withColumn("ceiling", rounded("ceiling", goal.places)).where(
-        "camp & camps_met = 0 AND first_copy <= copies"
-        " AND (bar IS NULL OR ceiling > bar OR (ceiling = bar AND other_id < bar_id))"
-    )
+    return askers.withColumn("copies", F.expr(f"{goal.k + 1} + {spare}")).join(bars, "id", "left")

@@ -10,11 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
-from tastekin.operators.copies import find_copies, without
-from tastekin.operators.measures import COSINE
-from tastekin.operators.pairs import mirrored
 from tastekin.operators.scoring import supporting_ratings
-from tastekin.operators.similarity import similar_pairs
+from tastekin.operators.similarity import counted_links
 
 _PAIR = ["user_id", "item_id"]
 
@@ -77,38 +74,23 @@ def ranking_quality(lists: Mapping[str, DataFrame], relevant: DataFrame) -> Data
 
 
 def threshold_sweep(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per cosine threshold, the pairs of users that reach it and the users who keep partners.
-
-    Identical users are compared once and counted by their number.
-    """
-    if not percents or not all(0 < percent <= 100 for percent in percents):
-        raise ValueError("thresholds must be percentages from 1 to 100")
-    members = find_copies(ratings)
-    distinct_ratings = without(ratings, members.where("id != leader"))
-    leaders = members.where("id = leader").select("id", "copies")
-    groups = leaders.where("copies > 1").toDF("other_id", "other_copies")
-    pairs = similar_pairs(distinct_ratings, "user", COSINE, min(percents) / 100)
-    links = mirrored(pairs.withColumn("sim", rounded("sim")), "sim")
-    links = links.join(groups, "other_id", "left")
-    reached = [
-        F.expr(f"sum(coalesce(other_copies, 1)) FILTER (WHERE sim >= {p} / 100) AS others_{p}")
-        for p in percents
-    ]
-    users = leaders.join(links.groupBy("id").agg(*reached), "id", "left")
-
-    def line(percent: int) -> dict[str, str]:
-        partners = f"(coalesce(others_{percent}, 0) + copies - 1)"
-        counts = {
-            "pairs": f"sum(copies * {partners}) div 2",
-            "users": "sum(copies)",
-            "with_one": f"sum(copies) FILTER (WHERE {partners} >= 1)",
-            "with_two": f"sum(copies) FILTER (WHERE {partners} >= 2)",
-            "with_ten": f"sum(copies) FILTER (WHERE {partners} >= 10)",
+    """Per cosine threshold, the pairs of users that reach it and the users who keep partners."""
+    links = counted_links(ratings, "user", min(percents) / 100).withColumn("sim", rounded("sim"))
+    reached = [F.expr(f"sum(partners) FILTER (WHERE sim >= {p} / 100) AS at_{p}") for p in percents]
+    everyone = ratings.select("user_id").distinct()
+    rows = links.groupBy("id").agg(*reached).unionByName(everyone, allowMissingColumns=True)
+    lines = [
+        {
+            "threshold_percent": str(percent),
+            "pairs": f"coalesce(sum(at_{percent}) div 2, 0L)",
+            "users": "count(user_id)",
+            "with_one": f"count_if(at_{percent} >= 1)",
+            "with_two": f"count_if(at_{percent} >= 2)",
+            "with_ten": f"count_if(at_{percent} >= 10)",
         }
-        filled = {name: f"coalesce({count}, 0L)" for name, count in counts.items()}
-        return {"threshold_percent": str(percent), **filled}
-
-    return report(users, [line(percent) for percent in percents])
+        for percent in percents
+    ]
+    return report(rows, lines)
 
 
 def link_agreement(links: DataFrame, measures: Sequence[str]) -> DataFrame:

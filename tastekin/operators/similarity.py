@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tastekin.functions.numbers import PLACES, SMALLEST_POSITIVE, rounded
-from tastekin.operators.crowds import search_crowds
+from tastekin.operators.crowds import count_links_in_crowds, search_crowds
 from tastekin.operators.joins import Load, measure_load
-from tastekin.operators.measures import Measure
+from tastekin.operators.measures import COSINE, Measure
 from tastekin.operators.pairs import (
     Goal,
     best_partners,
+    mirrored,
     only,
     shared_entries,
     sum_pairs,
@@ -98,6 +99,24 @@ def nearest_by_each(
     return shared_entries(vectors, vectors, rank_by_each, load)
 
 
+def counted_links(ratings: DataFrame, axis: str, min_sim: float) -> DataFrame:
+    """The cosines of positive ratings from ``min_sim`` up, for counting or connecting partners.
+
+    Rows are ``id, other_id, sim, partners``. Summed over an id's rows from any cosine up,
+    ``partners`` gives its exact number of such partners, and the rows with positive ``partners``
+    connect the same ids as the pairs themselves would. One row may stand for a whole group, which
+    keeps the table linear where a crowd of near-identical vectors has quadratically many pairs.
+    """
+    if not 0 < min_sim <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, got {min_sim}")
+    entries = vector_entries(ratings, axis)
+    load = measure_load(entries, entries, ["key"])
+    if _is_crowded(load):
+        return count_links_in_crowds(entries, load, Goal(COSINE, min_sim))
+    pairs = _pair_up(entries, entries, load, Goal(COSINE, min_sim, once=True))
+    return mirrored(pairs, "sim", "1L AS partners")
+
+
 def refresh_nearest(
     ratings: DataFrame,
     axis: str,
@@ -145,6 +164,10 @@ def search(
     load = measure_load(left, right, ["key"])
     if _is_crowded(load) and _can_prune(goal):
         return search_crowds(entries, load, goal, targets, among)
+    return _pair_up(left, right, load, goal)
+
+
+def _pair_up(left: DataFrame, right: DataFrame, load: Load, goal: Goal) -> DataFrame:
     sums, totals = goal.measure.sums, goal.measure.totals
     return shared_entries(
         with_totals(left, totals),

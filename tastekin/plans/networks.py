@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
 from tastekin.operators import graphs
-from tastekin.operators.copies import find_copies, without
 from tastekin.operators.joins import attach
-from tastekin.operators.measures import COSINE
 from tastekin.operators.popularity import POPULAR_ABOVE
 from tastekin.operators.ranking import top_items
-from tastekin.operators.similarity import similar_pairs
+from tastekin.operators.similarity import counted_links
 from tastekin.plans.common import (
     LIST_LENGTH,
     NEIGHBOURS,
@@ -30,15 +28,13 @@ def taste_communities(
 ) -> DataFrame:
     """Group the users who are linked through chains of cosines that reach the threshold.
 
-    A community is named by its smallest user id. Identical users are linked up only once.
+    A community is named by its smallest user id, and a user without links is one alone.
     """
     ratings = movie_ratings(Workspace(spark, data))
-    members = find_copies(ratings)
-    distinct_ratings = without(ratings, members.where("id != leader"))
-    links = similar_pairs(distinct_ratings, "user", COSINE, threshold)
-    components = graphs.connected_components(links).withColumnRenamed("id", "leader")
-    users = members.join(components, "leader", "left").selectExpr(
-        "id AS user_id", "coalesce(component, leader) AS community_id"
+    links = counted_links(ratings, "user", threshold).where("partners > 0")
+    everyone = ratings.selectExpr("user_id AS id").distinct()
+    users = everyone.join(graphs.connected_components(links), "id", "left").selectExpr(
+        "id AS user_id", "coalesce(component, id) AS community_id"
     )
     sizes = users.groupBy("community_id").agg(F.count("*").alias("members"))
     return attach(users, sizes, "community_id").select("user_id", "community_id", "members")

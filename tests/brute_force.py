@@ -55,6 +55,16 @@ def top(rows, k, places=9):
     return [(*row, rank) for group in ranked for rank, row in group]
 
 
+def components(nodes, links):
+    """Each node's set of connected nodes."""
+    groups = {node: {node} for node in nodes}
+    for node, other, *_ in links:
+        if other not in groups[node]:
+            merged = groups[node] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
 def crowded_ratings(seed, values, users=150):
     """Ratings with a few items that most users have, lone raters of those, and cloned users."""
     chance, vectors = random.Random(seed), []

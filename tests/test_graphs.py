@@ -36,10 +36,8 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
 
 
 def test_taste_communities(spark, data, rated):
-    groups = {user: {user} for user, _, _ in rated}
-    for user, other, _ in brute_force.all_pairs(rated, "cosine", 0.6):
-        merged = groups[user] | groups[other]
-        groups.update(dict.fromkeys(merged, merged))
+    links = brute_force.all_pairs(rated, "cosine", 0.6)
+    groups = brute_force.components({user for user, _, _ in rated}, links)
 
     expected = [(user, min(group), len(group)) for user, group in groups.items()]
     assert_same_rows(networks.taste_communities(spark, data), expected)

@@ -1,14 +1,21 @@
 """The similarity measures, and the searches for pairs and neighbours."""
 
 import random
+from collections import Counter
 from itertools import permutations
 
 import pytest
 
-from tastekin.operators import crowds, measures, similarity
+from tastekin.operators import bounds, crowds, joins, measures, pairs, similarity
 from tastekin.operators.measures import COSINE, regularized_pearson
 from tastekin.operators.pairs import Goal, sum_given_pairs, vector_entries
-from tastekin.operators.similarity import nearest, nearest_by_each, refresh_nearest, similar_pairs
+from tastekin.operators.similarity import (
+    counted_links,
+    nearest,
+    nearest_by_each,
+    refresh_nearest,
+    similar_pairs,
+)
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT
 from tastekin.sources.scratch import stage
 from tests import brute_force
@@ -70,8 +77,8 @@ def test_measures_between_critics(spark):
 def test_the_item_axis_is_the_user_axis_transposed(spark):
     rows = brute_force.crowded_ratings(0, STARS, users=40)
     found = similar_pairs(frame(spark, rows, RATINGS), "item", COSINE)
-    pairs = brute_force.all_pairs([(item, user, r) for user, item, r in rows], "cosine")
-    assert_same_rows(found.select("id", "other_id", "sim"), [p for p in pairs if p[0] < p[1]])
+    truth = brute_force.all_pairs([(item, user, r) for user, item, r in rows], "cosine")
+    assert_same_rows(found.select("id", "other_id", "sim"), [p for p in truth if p[0] < p[1]])
 
 
 def test_given_pairs_of_short_and_long_vectors(spark):
@@ -81,9 +88,9 @@ def test_given_pairs_of_short_and_long_vectors(spark):
         for user, size in enumerate([700, 1, 128, 129, 400, 3])
         for item in chance.sample(range(800), size)
     ]
-    pairs = frame(spark, list(permutations(range(6), 2)), "id long, other_id long")
+    given = frame(spark, list(permutations(range(6), 2)), "id long, other_id long")
     goal = Goal(measures.DIRECTED_COSINE)
-    sums = sum_given_pairs(pairs, vector_entries(frame(spark, rows, RATINGS), "user"), goal.measure)
+    sums = sum_given_pairs(given, vector_entries(frame(spark, rows, RATINGS), "user"), goal.measure)
 
     expected = brute_force.all_pairs(rows, "directed_cosine")
     assert_same_rows(goal.select(sums).select("id", "other_id", "sim"), expected)
@@ -123,8 +130,24 @@ def test_pairs_in_a_crowd_are_exact(spark, crowd_searches, name, min_sim):
     found = similar_pairs(frame(spark, rows, RATINGS), "user", MEASURES[name], min_sim)
 
     assert crowd_searches
-    pairs = brute_force.all_pairs(rows, name, min_sim or -1)
-    assert_same_rows(found.select("id", "other_id", "sim"), [p for p in pairs if p[0] < p[1]])
+    truth = brute_force.all_pairs(rows, name, min_sim or -1)
+    assert_same_rows(found.select("id", "other_id", "sim"), [p for p in truth if p[0] < p[1]])
+
+
+def test_counted_links_count_and_connect_like_all_pairs_in_fewer_rows(spark):
+    rows = brute_force.crowded_ratings(8, [1.0, 5.0], users=300)
+    with settings(spark, {GROUP_LIMIT: 20}):
+        links = counted_links(frame(spark, rows, RATINGS), "user", 0.7).collect()
+    truth = brute_force.all_pairs(rows, "cosine", 0.7)
+
+    counts = Counter()
+    for link in links:
+        counts[link.id, round(link.sim, 9)] += link.partners
+    assert counts == Counter((user, round(sim, 9)) for user, _, sim in truth)
+    connecting = [link for link in links if link.partners > 0]
+    users = range(300)
+    assert brute_force.components(users, connecting) == brute_force.components(users, truth)
+    assert len(links) < len(truth) / 2
 
 
 def test_all_limits_together_in_a_crowd_without_any_broadcast(spark, crowd_searches):
@@ -134,22 +157,19 @@ def test_all_limits_together_in_a_crowd_without_any_broadcast(spark, crowd_searc
         found = ranked(nearest(frame(spark, rows, RATINGS), "user", COSINE, 4, **limits)).collect()
 
     assert crowd_searches
-    pairs = [p for p in brute_force.all_pairs(rows, "cosine", 0.3) if p[0] < 90 and p[1] >= 50]
-    assert_same_rows(found, brute_force.top(pairs, 4, places=1))
+    truth = [p for p in brute_force.all_pairs(rows, "cosine", 0.3) if p[0] < 90 and p[1] >= 50]
+    assert_same_rows(found, brute_force.top(truth, 4, places=1))
 
 
 def test_an_item_that_everyone_has_is_not_expanded_into_pairs(spark, monkeypatch):
     users, pair_counts = 20_000, []
 
-    def counting(step):
-        def counted(*arguments, **named):
-            pair_counts.append((result := step(*arguments, **named)).count())
-            return result
-
-        return counted
+    def counting_expand(left, right, row, via, *more, **named):
+        pair_counts.append(joins.measure_load(left, right, via).output_rows)
+        return joins.expand(left, right, row, via, *more, **named)
 
-    for step in ("shared_entries", "expand"):
-        monkeypatch.setattr(crowds, step, counting(getattr(crowds, step)))
+    for module in (pairs, bounds):
+        monkeypatch.setattr(module, "expand", counting_expand)
     everyone = spark.range(users).selectExpr("id AS user_id", "-1L AS item_id", "id % 7 - 2 rating")
     some = spark.range(0, users, 2).selectExpr("id", "id div 10", "id % 101 + 1")
 
