@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.jobs import JOBS
@@ -27,6 +28,9 @@ _OPTION_KINDS = {
     "int | DataFrame | None": {"type": int},
 }
 
+# A scheduled run must never fall back on a default date range.
+_DATES = ("start", "end")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own, show its first rows, and clear the scratch folder."""
@@ -35,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master, dict(arguments.conf))
     try:
         run_job(spark, arguments).show(arguments.show, truncate=40)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog} {arguments.job}: error: {error}\n")
     finally:
         clear_scratch(spark)
@@ -86,13 +90,12 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_OPTION_KINDS[parameter.annotation],
-            )
+        flag = f"--{parameter.name.replace('_', '-')}"
+        if parameter.name in _DATES:
+            command.add_argument(flag, type=int, required=True, metavar="yyyyMMdd")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            kind = _OPTION_KINDS[parameter.annotation]
+            command.add_argument(flag, default=parameter.default, help="(%(default)s)", **kind)
 
 
 def _name_and_value(text: str) -> tuple[str, str]:

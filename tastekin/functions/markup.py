@@ -55,7 +55,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__()
         self.elements: list[_Element] = []
-        self.texts: list[str] = []
+        self._pieces: list[list[str]] = []
         self._current = _Element("", {}, None, None, -1)
         self._open: Counter[str] = Counter()
         self._just_closed: _Element | None = None
@@ -65,6 +65,9 @@ class _Page(HTMLParser):
         with suppress(AssertionError, ValueError):
             self.feed(html + "<!---->")
 
+    def text(self, index: int) -> str:
+        return "".join(self._pieces[index])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _ENDS_PARAGRAPH:
             self._close("p")
@@ -92,12 +95,12 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._in_text:
-            self.texts[-1] += data
+            self._pieces[-1].append(data)
             return
         if self._just_closed:
-            self._just_closed.tail = len(self.texts)
-        self._current.texts.append(len(self.texts))
-        self.texts.append(data)
+            self._just_closed.tail = len(self._pieces)
+        self._current.texts.append(len(self._pieces))
+        self._pieces.append([data])
         self._in_text = True
 
     def _close(self, tag: str, containers: tuple[str, ...] = ()) -> None:
@@ -140,9 +143,9 @@ class Select:
             insides = (page.elements[element.index + 1 : element.end] for element in found)
             return [next(iter(self.take.values(page, inside)), None) for inside in insides]
         if self.take == "text":
-            return [page.texts[i] for i in sorted(i for element in found for i in element.texts)]
+            return [page.text(i) for i in sorted(i for element in found for i in element.texts)]
         if self.take == "tail":
-            return [None if e.tail is None else page.texts[e.tail] for e in found]
+            return [None if e.tail is None else page.text(e.tail) for e in found]
         name = self.take.removeprefix("@")
         return [element.attrs[name] for element in found if name in element.attrs]
 
@@ -152,7 +155,7 @@ class Select:
             and (not self.attr or element.attrs.get(self.attr[0]) == self.attr[1])
             and (not self.tag or element.tag == self.tag)
             and (not self.prefix or element.starts_with(*self.prefix))
-            and (not self.reads or any(page.texts[i] == self.reads for i in element.texts))
+            and (not self.reads or any(page.text(i) == self.reads for i in element.texts))
             and (not self.under or self.under._matches(page, element.parent))
             and (not self.within or self.within._matches_along(page, element, "parent"))
             and (not self.after or self.after._matches_along(page, element, "before"))

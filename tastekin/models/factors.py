@@ -29,8 +29,8 @@ def fit_factors(
     ratings: DataFrame, rank: int = 8, sweeps: int = 5, penalty: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Fit damped offsets, then factorise what they leave over by alternating least squares."""
-    overall = ratings.agg(F.expr(f"coalesce(avg(rating), {sum(RATING_SCALE) / 2}D) AS offset"))
-    count, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
+    spark, mid_scale = ratings.sparkSession, F.lit(sum(RATING_SCALE) / 2)
+    count, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), mid_scale)).first()
     residuals, offsets = ratings.withColumn("rating", F.col("rating") - mean), []
     for kind in ("item", "user"):
         fitted = residuals.groupBy(f"{kind}_id").agg(
@@ -44,14 +44,15 @@ def fit_factors(
     model = offsets[0].union(offsets[1])
     if count:
         blocks = max(
-            min(cores(ratings.sparkSession), 1 + count // _RATINGS_WORTH_A_TASK),
+            min(cores(spark), 1 + count // _RATINGS_WORTH_A_TASK),
             count // _RATINGS_PER_BLOCK,
         )
         als = ALS(rank=rank, maxIter=sweeps, regParam=penalty, seed=seed).setNumBlocks(blocks)
         model = _with_factors(model, residuals, als)
     else:
         model = model.withColumn("factors", F.lit(None).cast("array<double>"))
-    return model.drop("rated").unionByName(overall.withColumn("kind", F.lit("mean")), True)
+    overall = spark.sql("SELECT 'mean' AS kind, :mean AS offset", args={"mean": mean})
+    return model.drop("rated").unionByName(overall, allowMissingColumns=True)
 
 
 def _with_factors(offsets: DataFrame, residuals: DataFrame, als: ALS) -> DataFrame:

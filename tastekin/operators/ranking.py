@@ -43,7 +43,9 @@ def in_rank_order(value: str) -> Column:
 def running_total(
     rows: DataFrame, group: Sequence[str], order: Order, amount: str, name: str
 ) -> DataFrame:
-    """Add the sum of ``amount`` over each group's rows so far. ``order`` must have no ties.
+    """Add the sum of ``amount`` over each group's rows so far.
+
+    ``group`` must have no nulls, and ``order`` no ties.
 
     Rows are cut into sorted ranges. Each range is summed up on its own and shifted by the totals
     of the ranges before it, so a group's totals, one row per task, are all that ever meet.

@@ -72,9 +72,9 @@ def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFr
 
     if "rank" in neighbours.columns:
         return through_neighbours(wanted)
-    sized = attach(wanted, links.groupBy("user_id").agg(F.expr("count(*) AS links")), "user_id")
-    sized = attach(sized, raters.groupBy("item_id").agg(F.expr("count(*) AS raters")), "item_id")
-    sized = stage(sized)
+    link_counts = links.groupBy("user_id").agg(F.count("*").alias("links"))
+    rater_counts = raters.groupBy("item_id").agg(F.count("*").alias("raters"))
+    sized = stage(attach(attach(wanted, link_counts, "user_id"), rater_counts, "item_id"))
     return through_neighbours(sized.where("links <= raters").select(wanted.columns)).unionByName(
         through_raters(sized.where("links > raters").select(wanted.columns))
     )

@@ -50,7 +50,7 @@ def discover_user_urls(
 def dedupe_url_list(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Strip the lines of the to-do list, and remove the repeated URLs.
 
-    The cleaned list replaces the stored ``user_urls``.
+    Reads the stored text list ``user_urls``, or the input if there is none yet, and replaces it.
     """
     workspace = Workspace(spark, data, out)
     urls = stage(frontier.count_urls(_to_do_lines(workspace)))
@@ -61,7 +61,10 @@ def dedupe_url_list(spark: SparkSession, data: Data, out: str | None = None) ->
 def resume_user_crawl(
     spark: SparkSession, data: Data, out: str | None = None, *, site: str = DEFAULT_SITE
 ) -> DataFrame:
-    """Strike one line per stored user from the to-do list, and replace the stored ``user_urls``."""
+    """Strike one line per stored user document from the to-do list.
+
+    Reads the stored text list ``user_urls``, or the input if there is none yet, and replaces it.
+    """
     workspace = Workspace(spark, data, out)
     urls = frontier.count_urls(_to_do_lines(workspace))
     pending = stage(frontier.strike_stored_users(urls, workspace.read("user_docs"), Site(site)))

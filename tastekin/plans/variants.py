@@ -41,14 +41,14 @@ def score_weighted_sum(
 ) -> DataFrame:
     """Score every unseen movie of each user's neighbours by summed cosine times rating.
 
-    Writes ``clean_ratings`` and ``user_neighbours``, and scores from the views of the same names.
+    Writes ``user_ratings`` and ``user_neighbours``, and scores from the views of the same names.
     """
     workspace = Workspace(spark, data, out)
-    ratings = _clean_ratings(workspace, refresh=True)
+    ratings = _stored_ratings(workspace, "user_ratings", refresh=True)
     near = workspace.table("user_neighbours").replace(neighbour_table(ratings, "user", neighbours))
-    ratings.createOrReplaceTempView("clean_ratings")
+    ratings.createOrReplaceTempView("user_ratings")
     near.createOrReplaceTempView("user_neighbours")
-    return weighted_sums_of_tables(spark, "user_neighbours", "clean_ratings")
+    return weighted_sums_of_tables(spark, "user_neighbours", "user_ratings")
 
 
 def weighted_sums_of_tables(spark: SparkSession, neighbours: str, ratings: str) -> DataFrame:
@@ -67,11 +67,12 @@ def neighbour_favourites(
 ) -> DataFrame:
     """List the highest ratings that each user's ten neighbours gave to movies new to the user.
 
-    Keeps ``clean_ratings`` and ``nearest_users``; a restart continues from them unless ``refresh``.
+    Keeps ``cosine_ratings`` and ``cosine_neighbours``. A restart continues from them unless
+    ``refresh``.
     """
     workspace = Workspace(spark, data, out)
-    ratings = _clean_ratings(workspace, refresh)
-    near = workspace.table("nearest_users").load_or_build(
+    ratings = _stored_ratings(workspace, "cosine_ratings", refresh)
+    near = workspace.table("cosine_neighbours").load_or_build(
         lambda: neighbour_table(ratings, "user", NEIGHBOURS), refresh
     )
     return recommenders.favourites(near, ratings, length).selectExpr(
@@ -110,10 +111,10 @@ def recommend_pearson(
 ) -> DataFrame:
     """Recommend popular, unseen movies by the ratings of all positively correlated users.
 
-    Keeps ``clean_ratings`` and ``positive_correlations``, and reuses them unless ``refresh``.
+    Keeps ``pearson_ratings`` and ``positive_correlations``, and reuses them unless ``refresh``.
     """
     workspace = Workspace(spark, data, out)
-    ratings = _clean_ratings(workspace, refresh)
+    ratings = _stored_ratings(workspace, "pearson_ratings", refresh)
     correlated = workspace.table("positive_correlations").load_or_build(
         lambda: positively_correlated(ratings), refresh
     )
@@ -150,7 +151,8 @@ def predict_all_movies(spark: SparkSession, data: Data, *, rules: Sequence[str]
     return for_movies(predictions, "predicted", "popular", "unseen")
 
 
-def _clean_ratings(workspace: Workspace, refresh: bool) -> DataFrame:
-    return workspace.table("clean_ratings").load_or_build(
+def _stored_ratings(workspace: Workspace, name: str, refresh: bool) -> DataFrame:
+    """The cleaned ratings. Each job keeps its own, so that they match its stored similarities."""
+    return workspace.table(name).load_or_build(
         lambda: as_ratings(usable_rows(workspace.read("ratings"))), refresh
     )

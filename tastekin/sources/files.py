@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,21 +11,28 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
     def holds(self, name: str) -> bool:
-        return self._system.exists(self._path.suffix(f"/{name}"))
+        return self._system.exists(self._as_path(self._path, name))
 
-    def names(self) -> list[str]:
-        """The folder's visible entries in sorted order; none if it is no folder."""
+    def names(self) -> Iterator[str]:
+        """The folder's visible entries, fetched as they are needed; none if it is no folder."""
         if not self.is_folder():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+    def entry_count(self) -> int:
+        return len(self._system.listStatus(self._path))
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

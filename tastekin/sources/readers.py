@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from tastekin.sources.files import Location
 from tastekin.sources.schemas import SCHEMAS
 from tastekin.sources.scratch import stage
-from tastekin.sources.store import StoredTable
+from tastekin.sources.store import StoredTable, is_stored_table
 
 CATALOG_PREFIX = "table:"
 
@@ -44,8 +44,9 @@ def read_table(
     schema = StructType([StructField(renamed.get(f.name, f.name), f.dataType) for f in declared])
     if location.startswith(CATALOG_PREFIX):
         rows = _conform(spark.table(location.removeprefix(CATALOG_PREFIX)), schema)
-    elif (stored := StoredTable(spark, location)).exists():
-        rows = _conform(stored.read().withColumnRenamed("value", "line"), schema)
+    elif is_stored_table(spark, location):
+        stored = StoredTable(spark, location).read()
+        rows = _conform(stored.withColumnRenamed("value", "line"), schema)
     elif (file_format := detect_format(spark, location)) == "csv" and name == "csv_lines":
         rows = read_numbered_lines(spark, location)
     else:
@@ -55,7 +56,8 @@ def read_table(
 
 def detect_format(spark: SparkSession, location: str) -> str:
     """The format that the first file's suffix, or else the location's own, stands for."""
-    for name in [*Location(spark, location).names()[:1], location.rstrip("/").rpartition("/")[2]]:
+    first_file = next(Location(spark, location).names(), "")
+    for name in (first_file, location.rstrip("/").rpartition("/")[2]):
         for suffix in reversed(name.lower().split(".")[1:]):
             if suffix in _FORMAT_OF_SUFFIX:
                 return _FORMAT_OF_SUFFIX[suffix]

@@ -31,6 +31,11 @@ class _Write(NamedTuple):
     path: str
 
 
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    """Tell a table's folder from a folder of plain files, without listing all of those."""
+    return _FOLDER_NAME.fullmatch(next(Location(spark, path).names(), "")) is not None
+
+
 class StoredTable:
     """A table that is replaced whole, and between replacements appended to or upserted.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,10 +15,10 @@ from tastekin.sources.files import Location
 from tastekin.sources.readers import CATALOG_PREFIX, READ_OPTIONS, detect_format
 from tastekin.sources.schemas import SCHEMAS
 from tastekin.sources.scratch import scratch_path
-from tastekin.sources.store import StoredTable
+from tastekin.sources.store import StoredTable, is_stored_table
 from tastekin.sources.workspace import Workspace
 
-# Micro-batches in which the waiting files are worked off.
+# The waiting files are worked off in about this many micro-batches.
 BATCHES = 3
 
 _STARTING = threading.Lock()
@@ -39,7 +38,7 @@ def arrivals(workspace: Workspace, name: str, batches: int = BATCHES) -> DataFra
         replay.load_or_build(lambda: _dealt(workspace.read(name), batches))
         [folder] = replay.folders()
     file_format = detect_format(spark, folder)
-    files_per_batch = max(1, math.ceil(len(Location(spark, folder).names()) / batches))
+    files_per_batch = max(1, Location(spark, folder).entry_count() // batches)
     return spark.readStream.load(
         folder,
         file_format,
@@ -53,7 +52,7 @@ def _is_landing_folder(workspace: Workspace, location: str) -> bool:
     return (
         not location.startswith(CATALOG_PREFIX)
         and Location(workspace.spark, location).is_folder()
-        and not StoredTable(workspace.spark, location).exists()
+        and not is_stored_table(workspace.spark, location)
     )
 
 

@@ -28,16 +28,16 @@ def test_the_main_job_from_csv_files(spark, tmp_path, out):
 
 
 def test_a_result_that_the_job_does_not_store_is_stored_under_its_name(spark, tiny_data, out):
-    weights = '--weights={"view": 1}'
-    result = run(spark, "implicit_scores", f"--data={tiny_data}", weights, f"--out={out}")
+    options = ['--weights={"view": 1}', "--start=20230101", "--end=20230131"]
+    result = run(spark, "implicit_scores", f"--data={tiny_data}", *options, f"--out={out}")
     assert_same_rows(stored(spark, out, "implicit_scores").read(), result)
 
 
 @pytest.mark.parametrize(
     "arguments",
     [
-        ["build_product_similarity", "--start=20230230"],
-        ["build_product_similarity", "--start=202311"],
+        ["build_product_similarity", "--start=20230230", "--end=20230331"],
+        ["build_product_similarity", "--start=202311", "--end=20230331"],
         ["build_product_similarity", "--start=20230201", "--end=20230101"],
         ["jaccard_neighbours", "--axis=genre"],
         ["predict_all_movies", "--rules", "rated", "hot"],
@@ -52,11 +52,15 @@ def test_impossible_values_are_refused_before_anything_is_written(spark, tiny_da
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["build_product_similarity"], ["build_product_similarity", "--out=x", "--end=March"]],
+    [
+        ["--start=20230101", "--end=20230331"],
+        ["--out=x", "--start=20230101"],
+        ["--out=x", "--start=20230101", "--end=March"],
+    ],
 )
 def test_missing_and_malformed_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(arguments)
+        build_parser().parse_args(["build_product_similarity", *arguments])
 
 
 def test_the_readme_lists_every_job():

@@ -7,7 +7,7 @@ import pytest
 from tastekin.jobs import JOBS
 from tastekin.plans.products import export_similar_products
 from tastekin.plans.products_sql import SIMILAR_PRODUCT_ENTRIES
-from tests.support import assert_same_rows, executed_plan, run_sql, sql_of
+from tests.support import assert_same_rows, executed_plan, run_sql, settings, sql_of
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
@@ -23,6 +23,15 @@ def test_job_matches_its_sql(spark, small_data, name):
         assert unwanted not in plan
 
 
+def test_filters_and_column_choices_reach_the_scan(spark, small_data):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        by_date = executed_plan(JOBS["implicit_scores"](spark, small_data))
+        few_fields = executed_plan(JOBS["crawl_start_films"](spark, small_data))
+
+    assert "GreaterThanOrEqual(date,20230101), LessThanOrEqual(date,20230331)" in by_date
+    assert "ReadSchema: struct<doc_no:bigint,id:string,title:string>" in few_fields
+
+
 def test_exported_json_holds_the_similar_products_in_order(spark, small_data):
     exported = []
     for row in export_similar_products(spark, small_data).collect():

@@ -80,6 +80,15 @@ def test_segments_are_tight_and_described(spark, small_data, out):
         assert shares == pytest.approx(means[segment.segment])
 
 
+def test_users_with_one_and_the_same_taste_form_one_segment(spark, tmp_path):
+    movies = [(1, "A", "Saga||Saga|Mime"), (2, "B", "(none)"), (3, "C", None)]
+    ratings = [(1, 1, 3.0), (2, 1, 5.0), (2, 2, 5.0), (3, 3, 5.0), (4, 9, 5.0), (None, 1, 5.0)]
+    data = write_inputs(tmp_path, ratings=ratings, movies=movies)
+
+    segments = learning.learned_taste_segments(spark, data).collect()
+    assert sorted(segments) == [(1, "Mime", 0), (2, "Mime", 0)]
+
+
 def test_learned_products_are_new_and_beat_popularity(spark, small_data, out):
     def scores(start, end):
         query = f"""SELECT (imei, product_id), sum({ACTION_WEIGHT}) FROM action_log
