@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, SMALLEST_POSITIVE, rounded
 from tastekin.operators.crowds import count_links_in_crowds, search_crowds
@@ -26,11 +27,14 @@ from tastekin.operators.pairs import (
     with_totals,
 )
 from tastekin.operators.ranking import top_k
-from tastekin.sources.scratch import stage, stage_counted
+from tastekin.sources.scratch import stage, stage_measured
 
 # Crowded keys that fill no more than this many tiles are cheaper to pair than to search.
 _CHEAP_TILES = 8
 
+# The share of outdated lists above which a refresh is a full search.
+_MOSTLY_STALE = 0.75
+
 
 def similar_pairs(
     ratings: DataFrame, axis: str, measure: Measure, min_sim: float | None = None
@@ -131,24 +135,30 @@ def refresh_nearest(
 
     Returns the ids whose list may differ now, and their whole new lists as ``id, other_id, sim,
     rank``. A list is searched anew only if its owner or one of its members changed. Any other list
-    keeps its similarities and merely faces the changed vectors as challengers.
+    keeps its similarities and merely faces the changed vectors as challengers. Once most lists
+    need a search, all get one, which is cheaper than telling the two kinds apart.
     """
     columns = ["id", "other_id", "sim"]
     changed = changed.toDF("id")
     with_changed_member = previous.join(changed.toDF("other_id"), "other_id", "left_semi")
-    affected = stage(changed.union(with_changed_member.select("id")).distinct())
-    lists = nearest(ratings, axis, measure, k, min_sim=min_sim, targets=affected)
-    lists = lists.select(*columns, "rank")
-
-    everyone = vector_entries(ratings, axis).select("id").distinct()
-    settled, count = stage_counted(everyone.join(affected, "id", "left_anti"))
-    if count:
-        found = nearest(ratings, axis, measure, k, min_sim=min_sim, targets=settled, among=changed)
-        challengers = stage(found.select(*columns))
-        challenged = challengers.select("id").distinct()
-        merged = challengers.union(only(previous, challenged).select(*columns))
-        affected, lists = affected.union(challenged), lists.union(best_partners(merged, k))
-    return affected, lists
+    stale = changed.union(with_changed_member.select("id")).withColumn("stale", F.lit(True))
+    everyone = vector_entries(ratings, axis).selectExpr("id", "false AS stale")
+    ids, measured = stage_measured(
+        everyone.union(stale).groupBy("id").agg(F.bool_or("stale").alias("stale")),
+        share="coalesce(avg(int(stale)), 1D)",
+    )
+
+    def searched(**limits: DataFrame) -> DataFrame:
+        found = nearest(ratings, axis, measure, k, min_sim=min_sim, **limits)
+        return found.select(*columns, "rank")
+
+    if measured["share"] > _MOSTLY_STALE:
+        return ids.select("id"), searched()
+    stale, settled = ids.where("stale").select("id"), ids.where("NOT stale").select("id")
+    challengers = stage(searched(targets=settled, among=changed).select(columns))
+    challenged = challengers.select("id").distinct()
+    merged = best_partners(challengers.union(only(previous, challenged).select(columns)), k)
+    return stale.union(challenged), searched(targets=stale).union(merged)
 
 
 def search(
