@@ -1,6 +1,7 @@
 """A shared local session, and the folders of sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -41,3 +42,27 @@ def small_data():
 def out(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def computed_cases():
+    return {}
+
+
+@pytest.fixture
+def concurrently(request, computed_cases):
+    """Give a parametrised test ``compute(**its parameters)``.
+
+    A small Spark job mostly waits for its own scheduling, so the first case computes all selected
+    cases side by side. Each case still gets its own result or its own error.
+    """
+
+    def result(compute):
+        if request.node not in computed_cases:
+            with ThreadPoolExecutor(5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        computed_cases[case] = pool.submit(compute, **case.callspec.params)
+        return computed_cases.pop(request.node).result()
+
+    return result

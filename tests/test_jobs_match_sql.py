@@ -11,13 +11,17 @@ from tests.support import assert_same_rows, executed_plan, run_sql, settings, sq
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, small_data, name):
+def test_job_matches_its_sql(spark, small_data, concurrently, name):
+    def run(name):
+        result = JOBS[name](spark, small_data)
+        return result, result.collect()
+
+    result, rows = concurrently(run)
     columns, expected = run_sql(small_data, sql_of(name))
-    result = JOBS[name](spark, small_data)
 
     assert expected
     assert result.columns == list(columns)
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     plan = executed_plan(result)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow"):
         assert unwanted not in plan

@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from tastekin.operators import bounds, crowds, joins, measures, pairs, similarity
+from tastekin.operators import bounds, joins, measures, pairs, similarity
 from tastekin.operators.measures import COSINE, regularized_pearson
 from tastekin.operators.pairs import Goal, sum_given_pairs, vector_entries
 from tastekin.operators.similarity import (
@@ -40,17 +40,11 @@ MEASURES = {
 
 
 @pytest.fixture
-def crowd_searches(spark, monkeypatch):
-    """Make a dozen raters a crowd, and record the searches that take the crowded path."""
-    searches = []
-
-    def recording(*arguments):
-        searches.append(arguments)
-        return crowds.search_crowds(*arguments)
-
-    monkeypatch.setattr(similarity, "search_crowds", recording)
+def crowded_path_only(spark, monkeypatch):
+    """Make a dozen raters a crowd, and fail any search that pairs them all up regardless."""
+    monkeypatch.setattr(similarity, "_pair_up", lambda *_: pytest.fail("paired up a crowd"))
     with settings(spark, {GROUP_LIMIT: 12}):
-        yield searches
+        yield
 
 
 def ranked(found):
@@ -114,24 +108,28 @@ def test_unknown_axes_and_impossible_priors_are_refused(spark):
     ("name", "values"),
     [*[(name, STARS) for name in MEASURES], *[(n, SIGNED) for n in MEASURES if "cosine" in n]],
 )
-def test_neighbours_in_a_crowd_are_exact(spark, crowd_searches, name, values):
-    rows = brute_force.crowded_ratings(len(name), values)
-    found = nearest(frame(spark, rows, RATINGS), "user", MEASURES[name], 3)
+def test_neighbours_in_a_crowd_are_exact(spark, crowded_path_only, concurrently, name, values):
+    def run(name, values):
+        rows = brute_force.crowded_ratings(len(name), values)
+        found = nearest(frame(spark, rows, RATINGS), "user", MEASURES[name], 3)
+        return rows, ranked(found).collect()
 
-    assert crowd_searches
-    assert_same_rows(ranked(found), brute_force.top(brute_force.all_pairs(rows, name), 3))
+    rows, found = concurrently(run)
+    assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, name), 3))
 
 
 @pytest.mark.parametrize(
     ("name", "min_sim"), [("cosine", 0.6), ("jaccard", 0.5), ("pearson", None)]
 )
-def test_pairs_in_a_crowd_are_exact(spark, crowd_searches, name, min_sim):
+def test_pairs_in_a_crowd_are_exact(spark, crowded_path_only, concurrently, name, min_sim):
     rows = brute_force.crowded_ratings(1, STARS)
-    found = similar_pairs(frame(spark, rows, RATINGS), "user", MEASURES[name], min_sim)
 
-    assert crowd_searches
+    def run(name, min_sim):
+        found = similar_pairs(frame(spark, rows, RATINGS), "user", MEASURES[name], min_sim)
+        return found.select("id", "other_id", "sim").collect()
+
     truth = brute_force.all_pairs(rows, name, min_sim or -1)
-    assert_same_rows(found.select("id", "other_id", "sim"), [p for p in truth if p[0] < p[1]])
+    assert_same_rows(concurrently(run), [p for p in truth if p[0] < p[1]])
 
 
 def test_counted_links_count_and_connect_like_all_pairs_in_fewer_rows(spark):
@@ -150,13 +148,12 @@ def test_counted_links_count_and_connect_like_all_pairs_in_fewer_rows(spark):
     assert len(links) < len(truth) / 2
 
 
-def test_all_limits_together_in_a_crowd_without_any_broadcast(spark, crowd_searches):
+def test_all_limits_together_in_a_crowd_without_any_broadcast(spark, crowded_path_only):
     rows = brute_force.crowded_ratings(2, STARS)
     limits = dict(min_sim=0.3, places=1, targets=spark.range(90), among=spark.range(50, 150))
     with settings(spark, {BROADCAST_LIMIT: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         found = ranked(nearest(frame(spark, rows, RATINGS), "user", COSINE, 4, **limits)).collect()
 
-    assert crowd_searches
     truth = [p for p in brute_force.all_pairs(rows, "cosine", 0.3) if p[0] < 90 and p[1] >= 50]
     assert_same_rows(found, brute_force.top(truth, 4, places=1))
 
