@@ -2,6 +2,6 @@
 
 Every job is called as ``job(spark, data, out=None, **options)`` and returns its result. ``data``
 and ``out`` are described at :class:`tastekin.sources.workspace.Workspace`; jobs that store nothing
-take no ``out``. Each ``*_sql`` module restates the jobs beside it as plain DuckDB queries, which
-the tests compare them with.
+take no ``out``. Where SQL can state a job's result, the ``*_sql`` module beside it does so as a
+plain DuckDB query, which the tests compare it with.
 """
