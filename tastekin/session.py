@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 GROUP_LIMIT = "spark.tastekin.groupLimit"
 BROADCAST_LIMIT = "spark.tastekin.broadcastLimit"
 
+_DEFAULTS_IN_USE: Counter[tuple[SparkSession, str]] = Counter()
+_DEFAULTS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +46,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, until the last user leaves."""
+    with _DEFAULTS_LOCK:
+        keys = [k for k in settings if _DEFAULTS_IN_USE[spark, k] or not spark.conf.get(k, None)]
+        for key in keys:
+            _DEFAULTS_IN_USE[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _DEFAULTS_LOCK:
+            for key in keys:
+                _DEFAULTS_IN_USE[spark, key] -= 1
+                if not _DEFAULTS_IN_USE[spark, key]:
+                    del _DEFAULTS_IN_USE[spark, key]
+                    spark.conf.unset(key)
+
+
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one key that are handled together. Larger groups are split."""
     return int(spark.conf.get(GROUP_LIMIT, "2048"))

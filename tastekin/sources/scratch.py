@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tastekin.sources.files import Location
 
 _RUN_FOLDER = f"tastekin-{uuid.uuid4().hex}"
+_STAGED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -28,7 +30,9 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _STAGED_AT[staged] = path
+    return staged
 
 
 def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -44,6 +48,13 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, measured["rows_written"]
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`stage` returned. Any other table is left alone."""
+    for table in tables:
+        if path := _STAGED_AT.pop(table, None):
+            Location(table.sparkSession, path).remove()
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Unsaved results become unreadable."""
     Location(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}").remove()
