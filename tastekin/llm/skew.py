@@ -1,0 +1,37 @@
+"""A join for keys of which one may hold a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastekin.session import shuffle_tasks
+
+_ROWS_PER_SALT = 256
+# Bounds the broadcast. A key that is not among so many holds less than that part of the rows.
+_HOT_KEYS = 20_000
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``lookup``, which has few rows per key, onto ``rows``, which may have very many.
+
+    The most frequent keys are counted first, so ``rows`` is scanned twice. Their rows are dealt
+    out by the ``spread`` columns, and their lookup rows are repeated for each part.
+    """
+    on, most = list(on), 4 * shuffle_tasks(rows.sparkSession)
+    frequent = rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(f"_rows > {_ROWS_PER_SALT}")
+    hot = F.broadcast(
+        frequent.orderBy(F.desc("_rows"), *on)
+        .limit(_HOT_KEYS)
+        .selectExpr(*on, f"least(ceil(_rows / {_ROWS_PER_SALT}), {most}) AS _salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts))
+    repeated = lookup.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
