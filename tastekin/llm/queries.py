@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastekin.llm.decontamination import find_contamination
+from tastekin.llm.jaccard_join import JaccardJoin
 from tastekin.llm.language_id import identify_languages, train_language_model
+from tastekin.llm.lm_scoring import score_documents
 from tastekin.llm.mixing import plan_mix
+from tastekin.llm.pii import IDENTIFIERS, KINDS, sanitise
 from tastekin.llm.sharding import assign_shards, stored_size
+from tastekin.llm.substring_dedup import find_repeated_passages
 from tastekin.llm.token_counts import count_tokens
 from tastekin.llm.vector_search import top_inner_products, usable_vectors
 
@@ -33,6 +40,21 @@ def source_mix(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def lm_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's probability under a trigram model. A tenth is held out from learning."""
+    return score_documents(read(spark, data), held_out=_in_fold(0, of=10))
+
+
+def jaccard_components(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's group when four-word shingles link at a similarity of 0.85 or more."""
+    return JaccardJoin(read(spark, data), shingle_words=4, threshold=0.85).components()
+
+
+def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
+    """The documents that hold a benchmark item, with a row for each such item."""
+    return find_contamination(read(spark, data), read(spark, data, "benchmark"))
+
+
 def hilbert_shards(spark: SparkSession, data: str) -> DataFrame:
     """Every document's place in 16 shards of equal row counts, with its size and checksum."""
     law = "rows"
@@ -48,6 +70,17 @@ def hilbert_shards(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's identifiers by kind, a digest of their spans, and all spans as text."""
+    return sanitise(read(spark, data)).selectExpr(
+        "doc_id",
+        *(f"bigint(size({_spans_of(kind)})) AS n_{kind}" for kind in IDENTIFIERS),
+        f"sha2({_span_list(IDENTIFIERS)}, 256) AS base_sha256",
+        f"{_span_list(KINDS)} AS spans",
+        f"bigint(size({_spans_of('term')})) AS n_term",
+    )
+
+
 def language_id(spark: SparkSession, data: str) -> DataFrame:
     """Every document's predicted language. A third is held out from learning, to judge it by."""
     docs = read(spark, data).withColumn("held_out", _in_fold(1, of=3))
@@ -63,6 +96,21 @@ def exact_top_k(spark: SparkSession, data: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
+    """Every range of 50 words or more that repeats an earlier document, exactly or nearly."""
+    return find_repeated_passages(read(spark, data))
+
+
+def _spans_of(kind: str) -> str:
+    return f"filter(spans, span -> span.kind = '{kind}')"
+
+
+def _span_list(kinds: Iterable[str]) -> str:
+    """``kind:start:end`` of the spans, kind by kind, joined by commas."""
+    spans = f"concat({', '.join(map(_spans_of, kinds))})"
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id puts a document into that fold; never without an id."""
     return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
