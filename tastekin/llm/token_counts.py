@@ -12,6 +12,7 @@ import math
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,9 +31,13 @@ _COUNTS = pa.schema(
 )
 _PORTION_BYTES = 4 << 20
 # A trie that has grown beyond this is dropped between two portions, which only repeats work.
-_TRIE_NODES = 1_000_000
+_TRIE_NODES = 750_000
 # SentencePiece scores a character outside the vocabulary this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
+_SPACE_MARK = "▁"
+
+#: A piece, where it starts counted from the end, its score, and the tokens that it stands for.
+Match = tuple[str, int, float, int]
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -75,49 +80,57 @@ def _count_portion(texts: pa.Array, trie: PrefixTrie) -> pa.StructArray:
 
 
 class Vocabulary:
-    """The pieces of a SentencePiece model, arranged for matching backwards from a position."""
+    """The pieces of a SentencePiece model, as an automaton that is built as far as it is used."""
 
     def __init__(self, model: bytes) -> None:
         self._model = reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(reader.get_piece_size())
         special = (reader.is_control, reader.is_unknown, reader.is_byte, reader.is_unused)
         ordinary = [i for i in ids if not any(test(i) for test in special)]
-        self._priority = dict(zip(reader.id_to_piece(ordinary), reader.get_score(ordinary)))
-        self.byte_fallback = any(map(reader.is_byte, ids))
-        self.has_merges = all(score.is_integer() for score in self._priority.values())
+        pieces = [piece.replace(_SPACE_MARK, " ") for piece in reader.id_to_piece(ordinary)]
+        self._scores = self._priorities = dict(zip(pieces, reader.get_score(ordinary)))
+        self._byte_fallback = any(map(reader.is_byte, ids))
+        self._beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
 
-        scores = self._priority
+        self.has_merges = all(score.is_integer() for score in self._scores.values())
         if self.has_merges:
-            harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-            scores = {piece: -math.log(rank * harmonic) for rank, piece in enumerate(scores, 1)}
-        self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        #: The score of each piece, and minus infinity for what is only the end of one.
-        self.endings = {p[cut:]: -math.inf for p in scores for cut in range(1, len(p))} | scores
+            harmonic = sum(1 / rank for rank in range(1, len(pieces) + 1))
+            self._scores = {p: -math.log(rank * harmonic) for rank, p in enumerate(pieces, 1)}
+        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
 
         self._joined_bytes = np.zeros((256, 256), bool)
         self._joined_bytes[:, 0x80:0xC0] = True
-        for pair in {pair for piece in scores for pair in pairwise(piece.encode())}:
+        for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
             self._joined_bytes[pair] = True
 
     def pre_tokenise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut normalised texts between characters whose bytes are neighbours in no piece."""
-        normalised = pa.array([self._model.normalize(text or "") for text in texts.to_pylist()])
-        data, offsets = from_binary(normalised, np.uint8)
+        normalised = (self._model.normalize(text or "") for text in texts.to_pylist())
+        spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normalised])
+        data, offsets = from_binary(spaced, np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joined_bytes[data[:-1], data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return to_binary(data, cuts).cast(pa.string()), np.searchsorted(cuts, offsets)
 
-    def tokens_in(self, piece: str) -> int:
-        """One, unless it is an unknown character that the model spells out in bytes."""
-        return len(piece.encode()) if self.byte_fallback and piece not in self._priority else 1
+    def advance(self, state: str, character: str) -> tuple[str, list[Match]]:
+        """The longest end of the text that may begin a piece, and its pieces, longest first."""
+        state += character
+        while state not in self._beginnings:
+            state = state[1:]
+        ends = (state[start:] for start in range(len(state)))
+        matches = [(end, -len(end), self._scores[end], 1) for end in ends if end in self._scores]
+        if character not in self._scores:
+            tokens = len(character.encode()) if self._byte_fallback else 1
+            matches.append((character, -1, self._unknown_score, tokens))
+        return state, matches
 
     def merges_into(self, left: str, right: str) -> bool:
         """Whether the merges turn the characters of both pieces into just these pieces."""
         parts = list(left + right)
         while len(parts) > 1:
-            priorities = [self._priority.get(a + b, -math.inf) for a, b in pairwise(parts)]
+            priorities = [self._priorities.get(a + b, -math.inf) for a, b in pairwise(parts)]
             if (best := max(priorities)) == -math.inf:
                 break
             at = priorities.index(best)
@@ -133,54 +146,37 @@ class PrefixTrie:
         self.scores = array("d", [0])
         self.unigram_counts = array("q", [0])
         self.model_counts = array("q", [0]) if vocabulary.has_merges else self.unigram_counts
-        self._children: dict[int, int] = {}
-        self._last_pieces = [""]
-        self._successors: dict[tuple[str, str], str] = {}
+        self._children: list[dict[str, int]] = [{}]
+        self._states, self._last_pieces = [""], [""]
+        self._advance, self._merges_into = cache(vocabulary.advance), cache(vocabulary.merges_into)
 
     def __len__(self) -> int:
         return len(self.scores)
 
     def insert(self, pre_token: str) -> int:
         """The pre-token's terminal node. Only the nodes that are new cost any matching."""
-        path = [0]
+        node, path, children = 0, [], self._children
         for character in pre_token:
-            edge = path[-1] << 21 | ord(character)
-            node = self._children.get(edge)
-            if node is None:
-                node = self._children[edge] = len(self.scores)
-                self._add_node(pre_token, path)
             path.append(node)
-        return path[-1]
+            node = children[node].get(character) or self._add_node(path, character)
+        return node
 
-    def _add_node(self, pre_token: str, ancestors: list[int]) -> None:
+    def _add_node(self, path: list[int], character: str) -> int:
         """Extend the best segmentation of some ancestor by a piece that ends here."""
-        vocabulary, end = self.vocabulary, len(ancestors)
-        best, best_piece = self.scores[ancestors[-1]] + vocabulary.unknown_score, pre_token[end - 1]
-        pieces = [best_piece]
-        for start in range(end - 1, -1, -1):
-            piece = pre_token[start:end]
-            score = vocabulary.endings.get(piece)
-            if score is None:
-                break
-            if score > -math.inf:
-                pieces.append(piece)
-                if (score := score + self.scores[ancestors[start]]) >= best:
-                    best, best_piece = score, piece
+        state, matches = self._advance(self._states[path[-1]], character)
+        best = -math.inf
+        for _, back, score, tokens in matches:
+            if (score := score + self.scores[path[back]]) > best:
+                best, count = score, self.unigram_counts[path[back]] + tokens
+        node = self._children[path[-1]][character] = len(self.scores)
+        self._children.append({})
+        self._states.append(state)
         self.scores.append(best)
-        before = self.unigram_counts[ancestors[-len(best_piece)]]
-        self.unigram_counts.append(before + vocabulary.tokens_in(best_piece))
-        if vocabulary.has_merges:
-            self._follow_merges(pieces, ancestors)
-
-    def _follow_merges(self, pieces: list[str], ancestors: list[int]) -> None:
-        """BPE gives the one segmentation in which every two neighbours merge into themselves."""
-        for piece in reversed(pieces):
-            before = ancestors[-len(piece)]
-            pair = self._last_pieces[before], piece
-            last = self._successors.get(pair)
-            if last is None:
-                last = self._successors[pair] = piece if self.vocabulary.merges_into(*pair) else ""
-            if last:
+        self.unigram_counts.append(count)
+        # BPE gives the one segmentation in which every two neighbours merge into themselves.
+        for piece, back, _, tokens in matches if self.vocabulary.has_merges else ():
+            if back == -1 or self._merges_into(self._last_pieces[path[back]], piece):
+                self._last_pieces.append(piece)
+                self.model_counts.append(self.model_counts[path[back]] + tokens)
                 break
-        self._last_pieces.append(last)
-        self.model_counts.append(self.model_counts[before] + self.vocabulary.tokens_in(last))
+        return node
