@@ -27,6 +27,7 @@ from tastekin.sources.scratch import discard
 
 BLOCK_BYTES = 8 << 20
 _WORDS_PER_BUCKET = 1_000_000
+_BUCKETS_PER_CORE = 8
 
 #: Gives the totals of the very keys that the block has tallied.
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -41,6 +42,9 @@ class Block:
     offsets: np.ndarray
 
 
+Tally = Callable[[Block], Sequence[np.ndarray]]
+
+
 @dataclass(frozen=True)
 class Totals:
     #: ``block_id, bucket, totals``.
@@ -69,41 +73,25 @@ class BlockedCorpus:
         self._blocks, measured = stage_measured(
             blocks.withColumn("block_id", F.monotonically_increasing_id()), words="sum(words)"
         )
-        self._buckets = max((measured["words"] or 0) // _WORDS_PER_BUCKET, 8 * cores(docs.sparkSession))
+        needed = (measured["words"] or 0) // _WORDS_PER_BUCKET
+        self._buckets = max(needed, _BUCKETS_PER_CORE * cores(docs.sparkSession))
         self._staged = [self._blocks]
 
-    def count(self, tally: Callable[[Block], Sequence[np.ndarray]], *names: str) -> list[Totals]:
-        """Sum up weights by key. ``tally`` gives a block's keys, then their weights for each name."""
-        buckets = self._buckets
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-                keys, *weights = tally(_block(row))
-                places, distinct, bucket_of = _dealt(keys, buckets)
-                used, sizes = np.unique(bucket_of, return_counts=True)
-                sums = (np.bincount(places, w, len(distinct)).astype(np.int32) for w in weights)
-                address = [np.full(len(used), row["block_id"][0].as_py()), used.astype(np.int64)]
-                arrays = [to_binary(values, offsets_of(sizes)) for values in (distinct, *sums)]
-                yield pa.record_batch(address + arrays, ["block_id", "bucket", "keys", *names])
-
-        def add_up(requests: pa.Table) -> pa.Table:
-            keys, offsets = from_binary(requests["keys"], np.uint64)
-            codes, once = pd.factorize(keys)[0], np.arange(len(requests)) == 0
-            replies = {"block_id": requests["block_id"], "bucket": requests["bucket"]}
-            for name in names:
-                totals = np.bincount(codes, from_binary(requests[name], np.int32)[0]).astype(np.int64)
-                replies[name] = to_binary(totals[codes], offsets)
-                replies[f"{name}_overall"] = once * totals.sum()
-                replies[f"{name}_distinct"] = once * np.count_nonzero(totals)
-            return pa.table(replies)
-
-        columns = ", ".join(["block_id long, bucket long", *(f"{name} binary" for name in names)])
+    @classmethod
+    def of_identified(cls, docs: DataFrame) -> BlockedCorpus:
+        """The texts of the rows that have a ``doc_id``, with just that id."""
+        return cls(docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text"))
+
+    def count(self, tally: Tally, *names: str) -> list[Totals]:
+        """Sum weights by key. ``tally`` gives a block's keys, then their weights for each name."""
+        shared = ", ".join(["block_id long, bucket long", *(f"{name} binary" for name in names)])
         sums = [f"{name}_{kind}" for name in names for kind in ("overall", "distinct")]
-        requests = self._blocks.mapInArrow(send, columns.replace("bucket long", "bucket long, keys binary"))
-        replies, measured = stage_measured(
-            requests.groupBy("bucket").applyInArrow(add_up, columns + "".join(f", {c} long" for c in sums)),
-            **{column: f"coalesce(sum({column}), 0L)" for column in sums},
+        requests = self._blocks.mapInArrow(
+            partial(_requests, tally, names, self._buckets), f"{shared}, keys binary"
         )
+        schema = ", ".join([shared, *(f"{column} long" for column in sums)])
+        replies = requests.groupBy("bucket").applyInArrow(lambda r: _replies(names, r), schema)
+        replies, measured = stage_measured(replies, **{c: f"coalesce(sum({c}), 0L)" for c in sums})
         self._staged.append(replies)
         return [
             Totals(
@@ -150,6 +138,32 @@ def _block(row: pa.Table | pa.RecordBatch) -> Block:
     return Block(row["documents"][0].values, vocabulary[word_ids], offsets_of(lengths))
 
 
+def _requests(
+    tally: Tally, names: Sequence[str], buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+        keys, *weights = tally(_block(row))
+        places, distinct, bucket_of = _dealt(keys, buckets)
+        sizes = np.bincount(bucket_of)
+        used = np.flatnonzero(sizes)
+        sums = (np.bincount(places, own, len(distinct)).astype(np.int32) for own in weights)
+        arrays = (to_binary(values, offsets_of(sizes[used])) for values in (*sums, distinct))
+        columns = [pa.repeat(row["block_id"][0], len(used)), used, *arrays]
+        yield pa.record_batch(columns, ["block_id", "bucket", *names, "keys"])
+
+
+def _replies(names: Sequence[str], requests: pa.Table) -> pa.Table:
+    keys, offsets = from_binary(requests["keys"], np.uint64)
+    codes, once = pd.factorize(keys)[0], np.arange(len(requests)) == 0
+    replies = {"block_id": requests["block_id"], "bucket": requests["bucket"]}
+    for name in names:
+        totals = np.bincount(codes, from_binary(requests[name], np.int32)[0]).astype(np.int64)
+        replies[name] = to_binary(totals[codes], offsets)
+        replies[f"{name}_overall"] = once * totals.sum()
+        replies[f"{name}_distinct"] = once * np.count_nonzero(totals)
+    return pa.table(replies)
+
+
 def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each key's place among the distinct keys, those in the order sent, and their buckets."""
     codes, distinct = pd.factorize(keys)

@@ -63,12 +63,13 @@ def near_copies(
 ) -> Iterator[tuple[int, int, int]]:
     """Verify the passages at ``starts`` against those of the ``source``.
 
-    Passages that share ``least_overlap`` tokens with one of them are merged, trimmed to begin and
-    end with a shared token, and kept if a whole passage remains. Yields the token range and its
-    lowest overlap.
+    Passages that share ``least_overlap`` tokens with one of them are trimmed to begin and end with
+    a shared token, merged, and kept if a whole passage results. Yields the token range, and the
+    lowest overlap of the accepted passages within it.
     """
     overlap = np.zeros(len(tokens), int)
-    whole = starts[_positions(passage_hashes(tokens, span)[starts], passage_hashes(source, span)) >= 0]
+    hashes = passage_hashes(tokens, span)[starts]
+    whole = starts[_positions(hashes, passage_hashes(source, span)) >= 0]
     overlap[whole] = span
     shared = depth(whole, whole + span - 1, len(tokens)) > 0
     if len(edited := starts[overlap[starts] == 0]):
@@ -77,11 +78,14 @@ def near_copies(
         passages = sliding_window_view(partners, span)
         for part in np.array_split(edited, len(edited) // _PASSAGES_AT_ONCE + 1):
             overlap[part] = _best_overlaps(np.sort(passages[part]), least_overlap)
-    accepted = np.flatnonzero(overlap >= least_overlap)
-    for run in runs(accepted, np.diff(accepted) > span):
-        inside = run[0] + np.flatnonzero(shared[run[0] : run[-1] + span])
-        if inside[-1] + 1 - inside[0] >= span:
-            yield int(inside[0]), int(inside[-1] + 1), int(overlap[run].min())
+    accepted, held = np.flatnonzero(overlap >= least_overlap), np.flatnonzero(shared)
+    begins = held[np.searchsorted(held, accepted)]
+    ends = held[np.searchsorted(held, accepted + span) - 1] + 1
+    for run in runs(np.arange(len(accepted)), begins[1:] > ends[:-1]):
+        begin, end = int(begins[run[0]]), int(ends[run[-1]])
+        if end - begin >= span:
+            inner = overlap[begin : end - span + 1]
+            yield begin, end, min(inner[inner >= least_overlap].tolist(), default=least_overlap)
 
 
 def _best_overlaps(partners: np.ndarray, least_overlap: int) -> np.ndarray:

@@ -24,13 +24,14 @@ NUMBER_WORDS = """
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion
 """.split()
-# Units of length, mass, volume, time and money, each also taken in the plural, and their symbols.
+# Units of length, mass, volume, time and money, each also taken with an s, and their symbols.
 UNIT_WORDS = """
-    millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
+    millimeter centimeter meter kilometer millimetre centimetre metre kilometre
+    inch inches foot feet yard mile
     milligram gram kilogram ton ounce pound milliliter liter millilitre litre cup pint gallon
-    second minute hour day week month year cent dollar euro rupee degree
+    second minute hour day week month year cent dollar euro rupee degree percent
 """.split()
-UNIT_SYMBOLS = "inch inches foot feet percent mm cm m km ft mg g kg oz lb ml l mph $ € £ ¥ % °".split()
+UNIT_SYMBOLS = "mm cm m km ft mg g kg oz lb ml l mph $ € £ ¥ % °".split()
 
 _TOKEN = r"\p{IsIdeographic}|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[$€£¥%°]"
 _NAME = r"^\p{Lu}\p{Ll}"
@@ -120,9 +121,9 @@ def _templated(texts: DataFrame) -> DataFrame:
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The hashed windows of each item, with a hash of the value in each of their ``slots``."""
     # In a copy without capitals no name can be told from a word, so neither can it in this variant.
-    variants = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
+    variants = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text")
     windows = (
-        _templated(variants.withColumn("variant", F.xxhash64("text")))
+        _templated(variants.distinct().withColumn("variant", F.xxhash64("text")))
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
         .selectExpr("*", "posexplode_outer(template) AS (item_at, token)")
         .where("item_at + width <= size(words)")

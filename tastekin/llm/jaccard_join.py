@@ -129,7 +129,7 @@ class JaccardJoin:
             "explode(sequence(0L, opened + IF(open, closed, 0) - 1)) AS other",
         )
         tiles = places.join(self._sets.drop("fingerprint", "prefix", "rarest"), "set_id")
-        tiles = tiles.selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
+        tiles = tiles.selectExpr("*", "least(chunk, other) low", "greatest(chunk, other) high")
         threshold = self._threshold
 
         def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -160,7 +160,7 @@ def drop_near_duplicates(
 
 def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each row's set: its ``size``, and if its prefix has shared shingles, all that it shares."""
-    corpus = BlockedCorpus(docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id"))
+    corpus = BlockedCorpus.of_identified(docs)
 
     def tally(block: Block) -> tuple[np.ndarray, np.ndarray]:
         hashes, _ = shingle_sets(block.words, block.offsets, shingle_words)
@@ -218,7 +218,9 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     share, whole = threshold.numerator, threshold.denominator
     least_overlap = f"(size * {share} + {whole - 1}) DIV {whole}"
-    postings = groups.selectExpr("*", "posexplode(reverse(prefix)) AS (spare, shingle)")
+    postings = groups.selectExpr(
+        "group_id", "size", "members", "best", "posexplode(reverse(prefix)) AS (spare, shingle)"
+    )
     lists = postings.groupBy("shingle").agg(
         F.sum("members").alias("holders"),
         F.min("size").alias("smallest"),
@@ -227,7 +229,7 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Were this the first shingle in common, could the rest link the set to the smallest partner?
     partner = f"greatest(smallest, {least_overlap})"
     hopeful = f"({least_overlap} + spare) * {share + whole} >= (size + {partner}) * {share}"
-    entries = salted_join(postings.drop("prefix"), lists.where("holders > 1"), ["shingle"], ["group_id"])
+    entries = salted_join(postings, lists.where("holders > 1"), ["shingle"], ["group_id"])
     hubs = entries.where(f"{hopeful} OR best.set_id = hub").select("group_id", "hub").distinct()
     members = sets.select("group_id", "set_id", "doc_id", "size")
     buckets = stage(salted_join(members, hubs, ["group_id"], ["set_id"]).drop("group_id"))

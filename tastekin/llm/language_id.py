@@ -73,7 +73,7 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, features: Features = Features(), smoothing: float = 0.1
 ) -> LanguageModel:
-    """Count the n-grams of every whole ``text`` under its ``lang``; rows lacking either are skipped.
+    """Count the n-grams of every whole ``text`` under its ``lang``, where a row has both.
 
     Each task sends one count per language and bucket. The matrix may have 2^25 cells, which is 256
     languages by default; with more it raises ``ValueError``.

@@ -71,9 +71,9 @@ def plan_mix(
         return pa.table(repeated | {"size": sizes, "extra": extra})
 
     histogram = cells.groupBy(*length).agg(F.sum("documents").alias("documents"))
-    targets = _targets(cells, weights, share, max_epochs)
+    targets = _targets(cells, weights, share, max_epochs).groupBy("source")
     schema = "source string, source_size long, target double, epochs long, size long, extra long"
-    quotas = histogram.groupBy("source").cogroup(targets.groupBy("source")).applyInArrow(fit, schema)
+    quotas = histogram.groupBy("source").cogroup(targets).applyInArrow(fit, schema)
 
     so_far = F.sum("documents").over(Window.partitionBy(*length).orderBy("slice"))
     room = (F.col("extra") - so_far + F.col("documents")).alias("room")
@@ -135,8 +135,8 @@ def fit_budget(
     for index in np.flatnonzero(sizes)[::-1]:
         size, available = int(sizes[index]), int(documents[index])
         owed += rate * size * available
-        taken[index] = count = max(0, min(int(owed / size + random.random()), available, bulk // size))
-        owed, bulk = owed - count * size, bulk - count * size
+        count = max(0, min(int(owed / size + random.random()), available, bulk // size))
+        taken[index], owed, bulk = count, owed - count * size, bulk - count * size
     return taken + nearest_subset_sum(sizes, documents - taken, budget - int(sizes @ taken), random)
 
 

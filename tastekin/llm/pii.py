@@ -145,8 +145,8 @@ def _located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     )
     so_far = Window.partitionBy("text_key", "kind").orderBy("number")
     end = F.sum(F.expr("piece.gap + length(piece.value)")).over(so_far)
-    located = matches.where("piece.value IS NOT NULL").select(*others, "kind", "piece.value", end.alias("end"))
-    return located.withColumn("start", F.col("end") - F.length("value"))
+    ends = {"end": end, "start": end - F.length("piece.value"), "value": F.col("piece.value")}
+    return matches.where("piece.value IS NOT NULL").withColumns(ends).drop("number", "piece")
 
 
 def _identifier_spans(holders: DataFrame) -> DataFrame:
@@ -175,13 +175,14 @@ def _clues(texts: DataFrame, policy: Policy) -> DataFrame:
         F.transform("terms", lambda term: F.xxhash64(term)),
         F.transform("terms", lambda term: F.xxhash64(_general(term, policy))),
     )
-    return texts.withColumn("terms", terms).withColumn("clue", F.explode(clues)).drop("text", "terms")
+    listed = texts.withColumn("terms", terms).drop("text")
+    return listed.withColumn("clue", F.explode(clues)).drop("terms")
 
 
 def _revealing(
     texts: DataFrame, holders: DataFrame, identifiers: DataFrame, policy: Policy
 ) -> DataFrame:
-    """``text_key, clue``: the clues in each text that disclose too much about one of its entities."""
+    """``text_key, clue``: the clues in each text that disclose too much about an entity in it."""
     mentions = identifiers.select("entity", "text_key", "copies").distinct()
     # Entities that occur in the same texts, like those of one directory, share all statistics.
     entities = mentions.groupBy("entity").agg(

@@ -22,6 +22,8 @@ from tastekin.sources.scratch import discard
 DIMENSIONS = ("lang", "source", "n_chars")
 LAWS = ("bytes", "rows")
 
+_ENDS = ("min", "max")
+
 
 def stored_size(text: Column | str) -> Column:
     """The bytes that a text takes in a shard: UTF-8 and one separator."""
@@ -78,7 +80,7 @@ def write_shards(
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     written = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
-    ends = [end(name).alias(f"{end.__name__}_{name}") for name in dimensions for end in (F.min, F.max)]
+    ends = [F.expr(f"{end}(`{name}`) `{end}_{name}`") for name in dimensions for end in _ENDS]
     by_file = written.groupBy(F.col("_metadata.file_path").alias("file"), "shard")
     return by_file.agg(F.count("*").alias("rows"), *ends)
 
@@ -133,7 +135,7 @@ def _cell_starts(docs: DataFrame, values: list[Column], bits: int) -> list[list]
     cells = docs.select(F.posexplode(F.array(*values)).alias("axis", "value"))
     counts, measured = stage_measured(cells.groupBy("axis", "value").count(), cells="sum(count)")
     rows = (measured["cells"] or 1) / len(values)
-    ranked = running_total(counts, ["axis"], ["value"], "count", "so_far").where("value IS NOT NULL")
+    ranked = running_total(counts, ["axis"], ["value"], "count", "so_far").dropna()
     cell = F.expr(f"floor((so_far - count / 2) / {rows!r}D * {1 << bits}) AS cell")
     starts = sorted(ranked.groupBy("axis", cell).agg(F.min("value").alias("value")).collect())
     discard(counts)

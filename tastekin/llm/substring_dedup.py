@@ -116,7 +116,7 @@ def remove_passages(docs: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     """The parts of texts that may be repeated, with their shingles and a hash of those."""
-    corpus = BlockedCorpus(docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id"))
+    corpus = BlockedCorpus.of_identified(docs)
     stretches = corpus.map(
         partial(_block_stretches, passages),
         "doc_id long, start long, end long, tokens binary",
@@ -157,11 +157,8 @@ def _block_stretches(passages: Passages, block: Block, holders_of: Lookup) -> pa
 
 def _verified(stretches: DataFrame, passages: Passages) -> DataFrame:
     """Ranges that match an earlier stretch, and with a ``passage`` hash those still unexplained."""
-    windows = stage(
-        stretches.select("doc_id", "id", "tokens").mapInArrow(
-            partial(_windows, passages), "min_hash long, doc_id long, id long, first long, last long"
-        )
-    )
+    schema = "min_hash long, doc_id long, id long, first long, last long"
+    windows = stage(stretches.mapInArrow(partial(_windows, passages), schema))
     holders = windows.groupBy("min_hash").agg(
         F.expr("min(struct(doc_id, id, first)) AS holder"),
         F.expr("-min(struct(doc_id, id, -last AS last)).last AS holder_last"),
@@ -193,7 +190,7 @@ def _verified(stretches: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in portions(batch["tokens"], BLOCK_BYTES)):
+    for rows in (b[part] for b in batches for part in portions(b["tokens"], BLOCK_BYTES)):
         tokens, offsets = from_binary(rows["tokens"], np.uint64)
         centre, first, last = compact_windows(tokens, offsets, passages.span, passages.hashes)
         row = np.searchsorted(offsets, centre, "right") - 1
@@ -233,7 +230,8 @@ def _verify(passages: Passages, stretch: dict, sources: Iterator[dict]) -> Itera
         if source["doc_id"] == doc_id or not len(starts):
             continue
         earlier = np.frombuffer(source["tokens"], np.uint64)
-        for begin, end, overlap in near_copies(tokens, earlier, starts, span, passages.least_overlap):
+        matches = near_copies(tokens, earlier, starts, span, passages.least_overlap)
+        for begin, end, overlap in matches:
             is_open[begin : end - span + 1] = False
             words = offset + begin, offset + end + passages.shingle_words - 1
             yield doc_id, *words, source["doc_id"], overlap / (2 * span - overlap), None

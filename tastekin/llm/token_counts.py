@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -90,6 +91,8 @@ class Vocabulary:
         pieces = [piece.replace(_SPACE_MARK, " ") for piece in reader.id_to_piece(ordinary)]
         self._scores = self._priorities = dict(zip(pieces, reader.get_score(ordinary)))
         self._byte_fallback = any(map(reader.is_byte, ids))
+        unknown = f"[^{re.escape(''.join(set().union(*pieces)))}]"
+        self._unknown_run = re.compile(f"({unknown}){unknown}+")
         self._beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
 
         self.has_merges = all(score.is_integer() for score in self._scores.values())
@@ -105,15 +108,19 @@ class Vocabulary:
 
     def pre_tokenise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut normalised texts between characters whose bytes are neighbours in no piece."""
-        normalised = (self._model.normalize(text or "") for text in texts.to_pylist())
-        spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normalised])
-        data, offsets = from_binary(spaced, np.uint8)
+        normalised = pa.array([self._normalise(text or "") for text in texts.to_pylist()])
+        data, offsets = from_binary(normalised, np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joined_bytes[data[:-1], data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return to_binary(data, cuts).cast(pa.string()), np.searchsorted(cuts, offsets)
 
+    def _normalise(self, text: str) -> str:
+        """A model that cannot spell out bytes has one token for a run of unknown characters."""
+        text = self._model.normalize(text).replace(_SPACE_MARK, " ")
+        return text if self._byte_fallback else self._unknown_run.sub(r"\1", text)
+
     def advance(self, state: str, character: str) -> tuple[str, list[Match]]:
         """The longest end of the text that may begin a piece, and its pieces, longest first."""
         state += character

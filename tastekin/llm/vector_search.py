@@ -60,7 +60,8 @@ def top_inner_products(
     tile = ["query_block", "data_block"]
     asked = _dealt(queries, "query_block", query_blocks, "data_block", data_blocks).groupBy(*tile)
     offered = _dealt(vectors, "data_block", data_blocks, "query_block", query_blocks).groupBy(*tile)
-    found = asked.cogroup(offered).applyInArrow(search, f"query_id long, vec_id long, score {number}")
+    schema = f"query_id long, vec_id long, score {number}"
+    found = asked.cogroup(offered).applyInArrow(search, schema)
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
