@@ -3,7 +3,8 @@
 A row per n-gram occurrence would be many times larger than the corpus. So texts are kept in
 blocks of a few megabytes. A block sends each of its distinct keys once, in one array per bucket of
 keys, and gets the totals back in the same order. However frequent a key is, its bucket receives
-it once per block, and neither keys nor document ids make the return trip.
+it once per block, and neither keys nor document ids make the return trip. Each bucket and each
+block gets a task of its own, so tasks stay the same size however large the corpus is.
 """
 
 from __future__ import annotations
@@ -16,18 +17,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastekin.llm.arrays import from_binary, offsets_of, portions, to_binary
 from tastekin.llm.staging import stage_measured
 from tastekin.llm.words import split_words
-from tastekin.session import cores
 from tastekin.sources.scratch import discard
 
 BLOCK_BYTES = 8 << 20
 _WORDS_PER_BUCKET = 1_000_000
-_BUCKETS_PER_CORE = 8
 
 #: Gives the totals of the very keys that the block has tallied.
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -61,21 +60,25 @@ class BlockedCorpus:
         rows = docs.select(F.struct(*docs.drop("text").columns), F.col("text").cast("string"))
 
         def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for documents, texts in (batch.columns for batch in batches):
-                for part in portions(texts, block_bytes):
-                    yield _block_row(documents[part], texts[part])
+            parts = (batch[part] for batch in batches for part in portions(batch[1], block_bytes))
+            for number, part in enumerate(parts):
+                yield _block_row(*part.columns).append_column("number", [number])
 
         schema = (
             f"documents array<{rows.dtypes[0][1]}>, "
-            "vocabulary binary, word_ids binary, lengths binary, words long"
+            "vocabulary binary, word_ids binary, lengths binary, words long, number long"
         )
-        blocks = rows.mapInArrow(tokenise, schema)
-        self._blocks, measured = stage_measured(
-            blocks.withColumn("block_id", F.monotonically_increasing_id()), words="sum(words)"
+        numbered = rows.mapInArrow(tokenise, schema).withColumn("task", F.spark_partition_id())
+        blocks, found = stage_measured(
+            numbered,
+            words="nvl(sum(words), 0)",
+            tasks="nvl(max(task), 0) + 1",
+            per_task="nvl(max(number), 0) + 1",
         )
-        needed = (measured["words"] or 0) // _WORDS_PER_BUCKET
-        self._buckets = max(needed, _BUCKETS_PER_CORE * cores(docs.sparkSession))
-        self._staged = [self._blocks]
+        self._blocks = blocks.selectExpr("*", f"int(number * {found['tasks']} + task) AS block_id")
+        self._block_ids = found["tasks"] * found["per_task"]
+        self._buckets = found["words"] // _WORDS_PER_BUCKET + 1
+        self._staged = [blocks]
 
     @classmethod
     def of_identified(cls, docs: DataFrame) -> BlockedCorpus:
@@ -84,13 +87,14 @@ class BlockedCorpus:
 
     def count(self, tally: Tally, *names: str) -> list[Totals]:
         """Sum weights by key. ``tally`` gives a block's keys, then their weights for each name."""
-        shared = ", ".join(["block_id long, bucket long", *(f"{name} binary" for name in names)])
+        shared = ", ".join(["block_id int, bucket int", *(f"{name} binary" for name in names)])
         sums = [f"{name}_{kind}" for name in names for kind in ("overall", "distinct")]
         requests = self._blocks.mapInArrow(
             partial(_requests, tally, names, self._buckets), f"{shared}, keys binary"
         )
         schema = ", ".join([shared, *(f"{column} long" for column in sums)])
-        replies = requests.groupBy("bucket").applyInArrow(lambda r: _replies(names, r), schema)
+        by_bucket = _one_per_task(requests, "bucket", self._buckets)
+        replies = by_bucket.applyInArrow(lambda own: _replies(names, own), schema)
         replies, measured = stage_measured(replies, **{c: f"coalesce(sum({c}), 0L)" for c in sums})
         self._staged.append(replies)
         return [
@@ -111,14 +115,19 @@ class BlockedCorpus:
             return function(_block(row), *(partial(_look_up, part, buckets) for part in own))
 
         labelled = (t.replies.withColumn("table", F.lit(number)) for number, t in enumerate(totals))
-        replies = reduce(DataFrame.union, labelled).groupBy("block_id")
-        return self._blocks.groupBy("block_id").cogroup(replies).applyInArrow(apply, schema)
+        sides = self._blocks, reduce(DataFrame.union, labelled)
+        blocks, replies = (_one_per_task(side, "block_id", self._block_ids) for side in sides)
+        return blocks.cogroup(replies).applyInArrow(apply, schema)
 
     def discard(self) -> None:
         """Free the blocks and totals. Results of :meth:`map` must have been staged before."""
         discard(*self._staged)
 
 
+def _one_per_task(rows: DataFrame, number: str, numbers: int) -> GroupedData:
+    return rows.repartitionById(numbers, number).groupBy(number)
+
+
 def _block_row(documents: pa.StructArray, texts: pa.Array) -> pa.RecordBatch:
     vocabulary, word_ids, lengths = split_words(texts)
     return pa.record_batch(
@@ -145,7 +154,7 @@ def _requests(
         keys, *weights = tally(_block(row))
         places, distinct, bucket_of = _dealt(keys, buckets)
         sizes = np.bincount(bucket_of)
-        used = np.flatnonzero(sizes)
+        used = np.flatnonzero(sizes).astype(np.int32)
         sums = (np.bincount(places, own, len(distinct)).astype(np.int32) for own in weights)
         arrays = (to_binary(values, offsets_of(sizes[used])) for values in (*sums, distinct))
         columns = [pa.repeat(row["block_id"][0], len(used)), used, *arrays]
