@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.llm.skew import salted_join
-from tastekin.llm.staging import stage_counted, stage_measured
+from tastekin.llm.staging import stage, stage_counted, stage_measured
 from tastekin.operators.joins import broadcast_if_small
 from tastekin.operators.ranking import first_per
-from tastekin.session import broadcast_limit
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -35,6 +34,8 @@ UNIT_SYMBOLS = "mm cm m km ft mg g kg oz lb ml l mph $ € £ ¥ % °".split()
 
 _TOKEN = r"\p{IsIdeographic}|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[$€£¥%°]"
 _NAME = r"^\p{Lu}\p{Ll}"
+# A window that the benchmark holds more often than this is boilerplate, such as an instruction.
+_COMMON_ABOVE = 16
 _PAIR = ["row_key", "doc_id", "item_id", "variant", "item_words"]
 
 
@@ -79,13 +80,19 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items, measured = stage_measured(
-        _item_windows(benchmark, matching), windows="count(*)", widths="collect_set(width)"
+        _item_windows(benchmark, matching),
+        windows="count(*)",
+        widths="collect_set(width)",
+        boilerplate="count_if(NOT leads)",
     )
-    hits = _doc_windows(docs, sorted(measured["widths"]) or [matching.window])
-    if measured["windows"] <= broadcast_limit(docs.sparkSession):
-        hits = hits.join(F.broadcast(items), "window")
-    else:
-        hits = salted_join(hits, items, ["window"], ["row_key"])
+    known = broadcast_if_small(items.select("window"), measured["windows"])
+    windows = _doc_windows(docs, sorted(measured["widths"]) or [matching.window])
+    windows = stage(windows.join(known, "window", "left_semi"))
+    hits = salted_join(windows, items.where("leads"), ["window"], ["row_key"])
+    if measured["boilerplate"]:
+        suspects = hits.select("row_key", "variant").distinct()
+        wanted = salted_join(suspects, items.where("NOT leads"), ["variant"], ["row_key"])
+        hits = hits.unionByName(windows.join(wanted, ["row_key", "window"]))
     matches = _matches(hits, matching.window).where(
         (F.col("coverage") >= matching.min_coverage)
         & (F.col("consistency") >= matching.min_consistency)
@@ -119,7 +126,11 @@ def _templated(texts: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The hashed windows of each item, with a hash of the value in each of their ``slots``."""
+    """The hashed windows of each item, with a hash of the value in each of their ``slots``.
+
+    A hit on a window that ``leads`` makes its item a suspect. Boilerplate leads only in the items
+    that it could cover by itself, so a common phrase does not pair each document with all items.
+    """
     # In a copy without capitals no name can be told from a word, so neither can it in this variant.
     variants = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text")
     windows = (
@@ -135,10 +146,21 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         )
         .where(f"width - size(array_compact(slots)) >= {matching.min_literals}")
     )
-    variant = Window.partitionBy("item_id", "variant")
-    gained = F.least("width", F.col("item_at") - F.lag("item_at").over(variant.orderBy("item_at")))
-    counted = windows.withColumn("gained", gained)
-    return counted.withColumn("item_words", F.sum("gained").over(variant)).drop("gained")
+    variant = ["item_id", "variant"]
+
+    def new_tokens(*among: str) -> Column:
+        previous = F.lag("item_at").over(Window.partitionBy(*variant, *among).orderBy("item_at"))
+        return F.least("width", F.col("item_at") - previous)
+
+    whole, uses = Window.partitionBy(*variant), F.count("*").over(Window.partitionBy("window"))
+    return (
+        windows.withColumn("common", uses > _COMMON_ABOVE)
+        .withColumns({"gain": new_tokens(), "common_gain": new_tokens("common")})
+        .withColumn("item_words", F.sum("gain").over(whole))
+        .withColumn("covered", F.expr("sum(IF(common, common_gain, 0))").over(whole))
+        .selectExpr("*", f"NOT common OR covered / item_words >= {matching.min_coverage}D AS leads")
+        .select(*windows.columns, "item_words", "leads")
+    )
 
 
 def _doc_windows(docs: DataFrame, widths: list[int]) -> DataFrame:

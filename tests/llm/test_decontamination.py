@@ -1,9 +1,10 @@
 import pytest
 
+from tastekin.llm import decontamination
 from tastekin.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tastekin.session import BROADCAST_LIMIT
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ngrams, prose, with_clashing_columns
-from tests.support import assert_same_rows, executed_plan, frame, settings
+from tests.support import assert_same_rows, frame, settings
 
 # Benchmark questions that are made up for these tests.
 QUESTION = (
@@ -35,7 +36,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_items_are_found_in_every_disguise_and_only_those(spark, limit):
+def test_items_are_found_in_every_disguise_and_only_those(spark, jvm_only, limit):
     docs = documents(spark, [text for text, _ in CASES.values()] + ODD_TEXTS)
     benchmark = frame(spark, [*ITEMS, ITEMS[0], (4, None), (5, "")], BENCHMARK)
     with settings(spark, {BROADCAST_LIMIT: limit}):
@@ -43,7 +44,6 @@ def test_items_are_found_in_every_disguise_and_only_those(spark, limit):
     names, rows = list(CASES), found.collect()
     outcomes = [(names[r.doc_id], (r.item_id, r.coverage, r.changed_slots)) for r in rows]
     assert sorted(outcomes) == sorted((name, hit) for name, (_, hit) in CASES.items() if hit)
-    assert "Python" not in executed_plan(found)
 
 
 def test_coverage_equals_a_plain_comparison_of_windows(spark):
@@ -67,6 +67,22 @@ def test_coverage_equals_a_plain_comparison_of_windows(spark):
     assert_same_rows(found.select("doc_id", "item_id", "coverage"), expected)
 
 
+def test_an_instruction_of_all_items_counts_for_coverage_but_makes_no_suspects(spark, monkeypatch):
+    def recorded(hits, max_drift):
+        suspects.update(hits.select("doc_id", "item_id").collect())
+        return matches(hits, max_drift)
+
+    matches, suspects, instruction = decontamination._matches, set(), prose(12, "instruction")
+    monkeypatch.setattr(decontamination, "_matches", recorded)
+    items = [" ".join(instruction + prose(20 if number else 4, number)) for number in range(30)]
+    docs = documents(spark, [" ".join(instruction), items[7]])
+    found = find_contamination(docs, frame(spark, list(enumerate(items)), BENCHMARK))
+
+    expected = [(0, 0, 0.75), (1, 0, 0.75), (1, 7, 1.0)]
+    assert_same_rows(found.select("doc_id", "item_id", "coverage"), expected)
+    assert suspects == {row[:2] for row in expected}
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(None, ORIGINAL), (None, "clean"), (1, CATS), (1, "clean"), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows), "row_key", "item_id", "window")
