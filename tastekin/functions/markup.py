@@ -6,10 +6,10 @@ back raw strings; choosing, typing and validating them is left to Spark expressi
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import suppress
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -31,6 +31,8 @@ _ENDS_AT_NEXT = {
     "tr": ("table",),
 }
 _ENDS_PARAGRAPH = frozenset("div dl form h1 h2 h3 h4 h5 h6 hr li ol p pre table ul".split())
+# Python refuses to read a number of thousands of digits. Eight already exceed every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, repr=False)
@@ -60,10 +62,10 @@ class _Page(HTMLParser):
         self._open: Counter[str] = Counter()
         self._just_closed: _Element | None = None
         self._in_text = False
-        # The final comment flushes trailing text and ends a comment left open. Where the
-        # tokenizer gives up, as on an absurd character reference, what came before still counts.
-        with suppress(AssertionError, ValueError):
-            self.feed(html + "<!---->")
+        #: Per selection and link, the elements known to lead, or not to lead, to a match.
+        self.trails: dict[tuple[Select, str], dict[_Element, bool]] = {}
+        # The final comment flushes trailing text and ends a comment left open.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "<!---->")
 
     def text(self, index: int) -> str:
         return "".join(self._pieces[index])
@@ -162,10 +164,16 @@ class Select:
         )
 
     def _matches_along(self, page: _Page, element: _Element, link: str) -> bool:
-        while element := getattr(element, link):
-            if self._matches(page, element):
-                return True
-        return False
+        """Whether some ancestor or earlier sibling matches. Each is tested once per page."""
+        known, trail, found = page.trails.setdefault((self, link), {}), [], False
+        while not found and (element := getattr(element, link)):
+            if element in known:
+                found = known[element]
+                break
+            trail.append(element)
+            found = self._matches(page, element)
+        known.update(dict.fromkeys(trail, found))
+        return found
 
 
 def read_fields(pages: DataFrame, **fields: Select) -> DataFrame:
@@ -188,5 +196,5 @@ def read_fields(pages: DataFrame, **fields: Select) -> DataFrame:
     return pages.mapInArrow(read, schema)
 
 
-# This is the only module that tasks run. Sending it along spares installing the package on workers.
+# Tasks run this module. Sending it along spares installing the package on workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
 import html
 import re
 
+from tastekin.functions import markup
 from tastekin.operators import pages
 from tastekin.plans import crawling, extraction
 from tests.support import assert_same_rows, frame, read_input
@@ -62,15 +63,31 @@ def test_broken_pages_give_what_can_be_read(spark):
         f"<![if x]><![odd]><![ {'>'} {year}": 2020,
         f'{year}<a href="cut off': 2020,
         f"{year}&#{'9' * 5000};": 2020,
+        f"&#{'9' * 5000};<a title='&#{'0' * 5000}65;'>{year}": 2020,
+        f"<i class=year>(&#{'0' * 5000}50;020)</i>": 2020,
         "<div>" * 5000 + year: 2020,
     }
-    rows = frame(spark, [(markup, markup) for markup in years], "markup string, html string")
+    rows = frame(spark, [(html, html) for html in years], "markup string, html string")
     details = pages.film_details(rows).collect()
 
     assert {row.markup: row.year for row in details} == years
     assert all(row.rate is None and row.casts == [] and row.synopsis == [] for row in details)
 
 
+def test_parsing_takes_steps_in_proportion_to_a_page_s_siblings(monkeypatch):
+    def counted(self, *arguments):
+        steps.append(self)
+        return matches(self, *arguments)
+
+    matches, steps = markup.Select._matches, []
+    monkeypatch.setattr(markup.Select, "_matches", counted)
+    page = markup._Page(f"<div id=info><b>主演</b>{'<span><a>x</a></span>' * 20_000}</div>")
+
+    assert len(pages.FILM_FIELDS["casts"].values(page, page.elements)) == 20_000
+    assert pages.FILM_FIELDS["screenwriters"].values(page, page.elements) == []
+    assert len(steps) < 5 * len(page.elements)
+
+
 def test_commenters_are_the_first_two_links_with_a_target(spark):
     def comment(link):
         return f"<div class=comment-item><h3><span class=comment-info>{link}</span></h3>"
