@@ -9,18 +9,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams keep state for every key they have seen, which would not fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Split a hot join key even where that costs the next step a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep state for every key they have seen, which would not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **SPLIT_HOT_KEYS,
     # A job generates more classes than the default cache holds, and iterations would lose them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -33,6 +37,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The library's own settings. They choose between plans and never change a result.
 GROUP_LIMIT = "spark.tastekin.groupLimit"
 BROADCAST_LIMIT = "spark.tastekin.broadcastLimit"
+LOOKUP_COST = "spark.tastekin.lookupCost"
 
 _DEFAULTS_IN_USE: Counter[tuple[SparkSession, str]] = Counter()
 _DEFAULTS_LOCK = threading.Lock()
@@ -75,6 +80,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, "1000000"))
 
 
+def lookup_cost(spark: SparkSession) -> float:
+    """How many rows of plain pairing cost as much as looking up one entry of a candidate pair."""
+    return float(spark.conf.get(LOOKUP_COST, "8"))
+
+
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

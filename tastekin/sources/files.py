@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,8 +32,27 @@ class Location:
             if not name.startswith(("_", ".")):
                 yield name
 
-    def entry_count(self) -> int:
-        return len(self._system.listStatus(self._path))
+    def size(self) -> int:
+        """The bytes of all files below, added up by the file system."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create the file, which must not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, path: str) -> None:
+        target = self._as_path(path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"cannot move {self._path} to {path}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

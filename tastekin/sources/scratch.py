@@ -8,28 +8,46 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastekin.session import SPLIT_HOT_KEYS, defaults
 from tastekin.sources.files import Location
 
 _RUN_FOLDER = f"tastekin-{uuid.uuid4().hex}"
+_SCOPE = ContextVar("scratch_scope", default=_RUN_FOLDER)
 _STAGED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession) -> str:
     """A path that nothing uses yet, inside this process's own scratch folder."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_SCOPE.get()}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all that is staged within the block when it ends, so that a loop does not pile it up."""
+    scope = f"{_SCOPE.get()}/{uuid.uuid4().hex}"
+    outer = _SCOPE.set(scope)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        Location(spark, f"{_shared_folder(spark)}/{scope}").remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of the written copy."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    with defaults(spark, SPLIT_HOT_KEYS):
+        rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
     _STAGED_AT[staged] = path
     return staged

@@ -1,8 +1,7 @@
-"""Result tables that survive a stop at any moment.
+"""Tables that grow by appends and upserts, and survive a stop at any moment.
 
 Each write goes to a new numbered folder under the table's path and counts once Spark has marked
-it complete. Nothing is overwritten or deleted, so readers keep the earlier table until the new one
-is whole, and a job may replace the very table it is reading.
+it complete. Nothing is overwritten, so readers keep the earlier table until the new one is whole.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastekin.session import SPLIT_HOT_KEYS, defaults
 from tastekin.sources.files import Location
 
 # Upserts are merged when the table is read; after this many, a write folds them into a full copy.
@@ -106,16 +106,25 @@ class StoredTable:
         if clear is not None:
             changes = changes.unionByName(clear.select(*key), allowMissingColumns=True)
         stamp = F.lit(version).cast("bigint").alias("_version", metadata={"key": list(key)})
-        written = self._write(changes.select("*", stamp), "upsert", version)
+        # Sorted, so that a reader who asks for a few keys can skip the other pages.
+        changes = changes.select("*", stamp).sortWithinPartitions(*key)
+        written = self._write(changes, "upsert", version)
         pending = self._live_writes()
         if len(pending) > MAX_PENDING_UPSERTS:
-            self._save(self.read(), "full", pending[-1].version)
+            self._save(self.read().orderBy(*key), "full", pending[-1].version)
+            self._free_own_writes(before=pending[0].version)
         return written.where("_live").drop("_live", "_version")
 
     def load_or_build(self, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
         """The stored rows, after building and storing them if absent or if told to refresh."""
         return self.read() if self.exists() and not refresh else self.replace(build())
 
+    def _free_own_writes(self, before: int) -> None:
+        """Remove what this very object wrote before the full copy that has just been superseded."""
+        for write in self._started_writes():
+            if write.version < before and self._written_schemas.pop(write.path, None):
+                Location(self.spark, write.path).remove()
+
     def _next_version(self) -> int:
         version = self.version()
         return 0 if version is None else version + 1
@@ -131,7 +140,8 @@ class StoredTable:
     def _save(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         path = f"{self.path}/v{version:06d}-{kind}-{uuid.uuid4().hex[:12]}.{self._file_format}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.format(self._file_format).save(path)
+        with defaults(self.spark, SPLIT_HOT_KEYS):
+            writer.format(self._file_format).save(path)
         self._written_schemas[path] = rows.schema
         return self._scan([_Write(version, kind, self._file_format, path)])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastekin.sources.files import Location
-from tastekin.sources.readers import read_table
+from tastekin.sources.published import PublishedTable
+from tastekin.sources.readers import CATALOG_PREFIX, read_table
 from tastekin.sources.scratch import scratch_path
 from tastekin.sources.store import StoredTable
 
@@ -22,9 +24,8 @@ class Workspace:
     """The inputs and the output folder of one job.
 
     ``data`` is a folder that holds ``<table>.parquet`` for each input, or a mapping from table
-    names to any location that :func:`read_table` accepts. ``out`` receives one
-    :class:`StoredTable` per result; pass the same folder again to reuse, extend or resume them.
-    Without it, results go to a fresh scratch folder.
+    names to any location that :func:`read_table` accepts. ``out`` receives one folder per result;
+    pass it again to reuse, extend or resume them. Without it, results go to a fresh scratch folder.
     """
 
     def __init__(self, spark: SparkSession, data: Data, out: str | None = None) -> None:
@@ -46,13 +47,30 @@ class Workspace:
         rows = read_table(self.spark, self.location(name), name, stored_as)
         return rows.select(*fields) if fields else rows
 
-    def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
-        """A result kept as Parquet."""
-        return StoredTable(self.spark, f"{self.out}/{name}", schema)
+    def sources(self, *names: str) -> dict[str, str]:
+        """Where these inputs are, for a recipe. One that the caller has not named is left open."""
+        named = self._data if isinstance(self._data, Mapping) else names
+        return {name: self.location(name) for name in names if name in named}
+
+    def state_of(self, name: str) -> list[int]:
+        """A few numbers that change when the input gets other rows."""
+        location = self.location(name)
+        if location.startswith(CATALOG_PREFIX):
+            return list(self.read(name).selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+        files = Location(self.spark, location)
+        return [files.size(), files.modified()]
+
+    def result(self, name: str) -> PublishedTable:
+        """A result that each run replaces, kept as plain Parquet."""
+        return PublishedTable(self.spark, self.out, name)
 
-    def text(self, name: str) -> StoredTable:
+    def text(self, name: str) -> PublishedTable:
         """A result of one string column, kept as text with a line per row."""
-        return StoredTable(self.spark, f"{self.out}/{name}", file_format="text")
+        return PublishedTable(self.spark, self.out, name, "text")
+
+    def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
+        """A table that runs or batches add to."""
+        return StoredTable(self.spark, f"{self.out}/{name}", schema)
 
     def working_copy(self, name: str) -> StoredTable:
         """A table that starts as a copy of the input ``name``, so that the input stays as it is."""
@@ -63,11 +81,14 @@ class Workspace:
 
     def holds(self, rows: DataFrame) -> bool:
         """Whether the rows are simply one of the tables in the output folder."""
-        tables = (self.table(name) for name in Location(self.spark, self.out).names())
+        folders = next(iter(rows.inputFiles()), "").split("/")
+        names = (name for name in Location(self.spark, self.out).names() if name in folders)
+        tables = (kind(name) for name in names for kind in (self.result, self.table))
         return any(table.exists() and rows.sameSemantics(table.read()) for table in tables)
 
     def side_by_side(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run independent steps as concurrent Spark jobs, and return their results in order."""
         with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            inheriting = map(inheritable_thread_target(self.spark), steps)
+            running = [pool.submit(copy_context().run, step) for step in inheriting]
             return [future.result() for future in running]

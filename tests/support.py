@@ -13,8 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastekin.jobs import JOBS
+from tastekin.sources.published import PublishedTable
+from tastekin.sources.readers import detect_format
 from tastekin.sources.schemas import SCHEMAS
-from tastekin.sources.store import StoredTable
+from tastekin.sources.store import StoredTable, is_stored_table
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 
@@ -42,8 +44,16 @@ def read_input(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def published(out, name):
+    """The rows of a result, as a reader that knows nothing of this library finds them."""
+    return pq.read_table(f"{out}/{name}").to_pylist()
+
+
 def stored(spark, out, name):
-    return StoredTable(spark, f"{out}/{name}")
+    """A table of either kind in an output folder."""
+    if is_stored_table(spark, path := f"{out}/{name}"):
+        return StoredTable(spark, path)
+    return PublishedTable(spark, out, name, detect_format(spark, path))
 
 
 def sql_of(job_name):
