@@ -25,11 +25,12 @@ _OPTION_KINDS = {
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"type": str, "nargs": "*"},
     "Mapping[str, int]": {"type": json.loads, "metavar": "JSON"},
-    "int | DataFrame | None": {"type": int},
+    "Mapping[str, Mapping[str, int]]": {"type": json.loads, "metavar": "JSON"},
+    "Users": {"type": int, "metavar": "USER_ID"},
 }
 
 # A scheduled run must never fall back on a default date range.
-_DATES = ("start", "end")
+_DATES = ("start", "end", "test_start", "test_end")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,7 +60,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     parameters = list(inspect.signature(job).parameters)[2:]
     result = job(spark, data, **{name: getattr(arguments, name) for name in parameters})
     workspace = Workspace(spark, data, arguments.out)
-    return result if workspace.holds(result) else workspace.table(arguments.job).replace(result)
+    return result if workspace.holds(result) else workspace.result(arguments.job).replace(result)
 
 
 def build_parser() -> argparse.ArgumentParser:

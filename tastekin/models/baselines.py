@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators.graphs import solve_linear
+from tastekin.operators.joins import broadcast_if_small
 from tastekin.sources.scratch import stage_measured
 
 # The weight of the squared offsets in the loss: an id's offset counts this many neutral ratings.
@@ -30,6 +31,7 @@ def fit_baselines(ratings: DataFrame, penalty: float = PENALTY, error: float = 4
     )
     nodes, overall = stage_measured(
         totals.withColumn("node", F.monotonically_increasing_id()),
+        size="count(*)",
         mean="coalesce(sum(total) / sum(rated), 0D)",
         contraction=f"coalesce(sum(rated / {damped} * rated) / sum(rated), 0D)",
     )
@@ -41,9 +43,10 @@ def fit_baselines(ratings: DataFrame, penalty: float = PENALTY, error: float = 4
         f"greatest({error * penalty!r}D / {damped}, 1e-13) AS tolerance",
     )
     node = f"struct(node, -1 / {damped} AS weight)"
+    known = broadcast_if_small(nodes, overall["size"])
     links = (
-        ratings.join(nodes.where("is_user").selectExpr("id user_id", f"{node} AS u"), "user_id")
-        .join(nodes.where("NOT is_user").selectExpr("id item_id", f"{node} AS i"), "item_id")
+        ratings.join(known.where("is_user").selectExpr("id user_id", f"{node} AS u"), "user_id")
+        .join(known.where("NOT is_user").selectExpr("id item_id", f"{node} AS i"), "item_id")
         .selectExpr("stack(2, u.node, i.node, u.weight, i.node, u.node, i.weight)")
         .toDF("id", "other_id", "weight")
     )

@@ -6,81 +6,70 @@ The model has a row ``kind, id, offset, factors`` for each ``user`` and ``item``
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import attach
-from tastekin.operators.ranking import running_total
+from tastekin.operators.joins import attach, broadcast_if_small
 from tastekin.operators.ratings import RATING_SCALE
-from tastekin.session import cores, group_limit
-from tastekin.sources.scratch import stage
+from tastekin.sources.scratch import discard, stage, stage_counted
 
 # An offset is damped as if the id had this many more ratings at the mean.
 OFFSET_DAMPING = 3
 
-# ALS holds a block's ratings in memory, and all ratings of one id in one block.
-_RATINGS_PER_BLOCK = 5_000_000
-_RATINGS_WORTH_A_TASK = 50_000
-_GROUPS_PER_SHARD = 64
-
 
 def fit_factors(
     ratings: DataFrame, rank: int = 8, sweeps: int = 5, penalty: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Fit damped offsets, then factorise what they leave over by alternating least squares."""
     spark, mid_scale = ratings.sparkSession, F.lit(sum(RATING_SCALE) / 2)
-    count, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), mid_scale)).first()
+    [mean] = ratings.agg(F.coalesce(F.avg("rating"), mid_scale)).first()
     residuals, offsets = ratings.withColumn("rating", F.col("rating") - mean), []
     for kind in ("item", "user"):
         fitted = residuals.groupBy(f"{kind}_id").agg(
-            F.expr(f"sum(rating) / (count(*) + {OFFSET_DAMPING}) AS offset"),
-            F.expr("count(*) AS rated"),
+            F.expr(f"sum(rating) / (count(*) + {OFFSET_DAMPING}) AS offset")
         )
         residuals = attach(residuals, fitted, f"{kind}_id").selectExpr(
             "user_id", "item_id", "rating - offset AS rating"
         )
-        offsets.append(fitted.toDF("id", "offset", "rated").withColumn("kind", F.lit(kind)))
-    model = offsets[0].union(offsets[1])
-    if count:
-        blocks = max(
-            min(cores(spark), 1 + count // _RATINGS_WORTH_A_TASK),
-            count // _RATINGS_PER_BLOCK,
-        )
-        als = ALS(rank=rank, maxIter=sweeps, regParam=penalty, seed=seed).setNumBlocks(blocks)
-        model = _with_factors(model, residuals, als)
-    else:
-        model = model.withColumn("factors", F.lit(None).cast("array<double>"))
+        offsets.append(fitted.toDF("id", "offset").withColumn("kind", F.lit(kind)))
+    residuals = stage(residuals)
+
+    draws = (f"(pmod(xxhash64(id, {seed}, {n}), 2001) - 1000) / 2000" for n in range(rank))
+    items = residuals.selectExpr("item_id AS id").distinct()
+    factors = {"item": stage_counted(items.selectExpr("id", f"array({', '.join(draws)}) factors"))}
+    for kind, other in [("user", "item"), ("item", "user")] * sweeps:
+        fixed = broadcast_if_small(*factors[other]).withColumnRenamed("id", f"{other}_id")
+        rated = residuals.join(fixed, f"{other}_id").withColumnRenamed(f"{kind}_id", "id")
+        discard(*factors.get(kind, ())[:1])
+        factors[kind] = stage_counted(_least_squares(rated, rank, penalty))
+
+    items, users = (own.join(solved, "id") for own, (solved, _) in zip(offsets, factors.values()))
     overall = spark.sql("SELECT 'mean' AS kind, :mean AS offset", args={"mean": mean})
-    return model.drop("rated").unionByName(overall, allowMissingColumns=True)
+    return items.union(users).unionByName(overall, allowMissingColumns=True)
 
 
-def _with_factors(offsets: DataFrame, residuals: DataFrame, als: ALS) -> DataFrame:
-    """Run ALS on dense 32-bit numbers in place of the ids.
+def _least_squares(rated: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """Each ``id``'s best ``factors``, given those of the other side of each ``rating``.
 
-    An id with very many ratings takes several numbers, each with a share of its ratings, so that
-    no block has to hold them all. Its factors are the average of theirs.
+    The normal equations are sums over an id's ratings. Every task adds up its own part, so the fit
+    is exact for an id with any number of them.
     """
-    shard_size = _GROUPS_PER_SHARD * group_limit(offsets.sparkSession)
-    sharded = stage(offsets.withColumn("shards", F.ceil(F.col("rated") / shard_size)))
-    ids = stage(running_total(sharded, ["kind"], ["id"], "shards", "last"))
-    numbered = residuals
-    for kind in ("user", "item"):
-        numbers = ids.where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id", "shards", "last")
-        numbered = numbered.join(numbers, f"{kind}_id").selectExpr(
-            *numbered.columns, f"int(last - pmod(xxhash64(user_id, item_id), shards)) AS `{kind}`"
-        )
-    fitted = als.fit(stage(numbered.select("user", "item", "rating")))
-    factors = fitted.userFactors.selectExpr("'user' AS kind", "id AS number", "features").union(
-        fitted.itemFactors.selectExpr("'item'", "id", "features")
-    )
-    averages = F.array(*[F.avg(F.col("features")[i]) for i in range(als.getRank())])
-    return (
-        ids.withColumn("number", F.expr("explode(sequence(last - shards + 1, last))"))
-        .join(factors, ["kind", "number"])
-        .groupBy("kind", "id", "offset")
-        .agg(averages.alias("factors"))
-    )
+    rows, columns = np.triu_indices(rank)
+    gram = F.array(*(F.expr(f"sum(factors[{i}] * factors[{j}])") for i, j in zip(rows, columns)))
+    moments = F.array(*(F.expr(f"sum(factors[{i}] * rating)") for i in range(rank)))
+
+    @F.arrow_udf("array<double>")
+    def solve(grams: pa.Array, sides: pa.Array, counts: pa.Array) -> pa.Array:
+        matrices = np.empty((len(counts), rank, rank))
+        halves = grams.flatten().to_numpy().reshape(-1, len(rows))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = halves
+        matrices += penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
+        solved = np.linalg.solve(matrices, sides.flatten().to_numpy().reshape(-1, rank, 1))
+        return pa.FixedSizeListArray.from_arrays(solved.ravel(), rank).cast(pa.list_(pa.float64()))
+
+    return rated.groupBy("id").agg(solve(gram, moments, F.count("*")).alias("factors"))
 
 
 def predict_ratings(model: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -90,7 +79,7 @@ def predict_ratings(model: DataFrame, pairs: DataFrame) -> DataFrame:
         known = model.where(f"kind = '{kind}'").selectExpr(
             f"id AS {kind}_id", f"offset AS {kind}_offset", f"factors AS {kind}_factors"
         )
-        rows = rows.join(known, f"{kind}_id", "left")
+        rows = attach(rows, known, f"{kind}_id", "left")
     mean = model.where("kind = 'mean'").select("offset").scalar()
     taste = "aggregate(zip_with(user_factors, item_factors, (u, i) -> u * i), 0D, (s, x) -> s + x)"
     rating = mean + F.expr(f"nvl(user_offset, 0D) + nvl(item_offset, 0D) + nvl({taste}, 0D)")

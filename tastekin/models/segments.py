@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastekin.operators.joins import broadcast_if_small
+from tastekin.operators.ranking import numbered
+from tastekin.sources.scratch import stage, stage_counted
 
 # What the catalogue says for a movie without genres.
 NO_GENRE = "(none)"
 
-# Genres are the dimensions of the cluster centres, which every task holds.
-MAX_GENRES = 10_000
-
 
 def genre_shares(watched: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user with any genre: the ``top_genre``, and a map of ``shares`` that sum to 1."""
@@ -21,7 +23,7 @@ def genre_shares(watched: DataFrame, movies: DataFrame) -> DataFrame:
         F.array_except(F.split("genres", r"\|"), F.lit(["", NO_GENRE])).alias("genres"),
     )
     counts = (
-        watched.join(genres, "item_id")
+        watched.join(broadcast_if_small(genres, movies.count()), "item_id")
         .select("user_id", F.explode("genres").alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movies"))
@@ -38,17 +40,9 @@ def genre_shares(watched: DataFrame, movies: DataFrame) -> DataFrame:
 
 def assign_segments(users: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Add the k-means ``segment`` of each user's ``shares``."""
-    vocabulary = users.selectExpr("explode(map_keys(shares)) AS genre").distinct()
-    genres = sorted(row.genre for row in vocabulary.take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"the catalogue names more than {MAX_GENRES} genres")
-    point = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.coalesce(F.col("shares")[genre], F.lit(0.0)),
-    )
-    if len(users.select(point).distinct().take(2)) < 2:
+    points = stage(users.join(_sparse_shares(users), "user_id"))
+    if len(points.select("features").distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector(point))
     # Starting from random users gives segments of useful size, but may leave one of them empty.
     # The far-apart start seldom does, at the price of spending segments on outliers.
     for start in ("random", "k-means||"):
@@ -59,6 +53,20 @@ def assign_segments(users: DataFrame, segments: int, seed: int = 0) -> DataFrame
     return model.transform(points).drop("features")
 
 
+def _sparse_shares(users: DataFrame) -> DataFrame:
+    """``user_id, features``: sparse vectors with a dimension per genre, however many there are."""
+    shares = users.select("user_id", F.explode("shares").alias("genre", "share"))
+    genres = numbered(shares.select("genre").distinct(), [], ["genre"], "place")
+    genres, size = stage_counted(genres)
+    placed = shares.join(broadcast_if_small(genres, size), "genre").groupBy("user_id")
+    cells = placed.agg(F.expr("sort_array(collect_list(struct(place - 1 AS at, share))) AS cells"))
+    # No SQL function builds a sparse vector, but its stored form can be read from JSON.
+    stored = f"struct(0 AS type, {size} AS size, cells.at AS indices, cells.share AS values)"
+    schema = StructType().add("v", VectorUDT())
+    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS v))"), schema)
+    return cells.select("user_id", parsed["v"].alias("features"))
+
+
 def describe_segments(users: DataFrame) -> DataFrame:
     """Per segment, its number of ``users`` and their ``mean_shares``."""
     sizes = users.groupBy("segment").agg(F.count("*").alias("users"))

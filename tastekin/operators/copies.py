@@ -1,7 +1,8 @@
 """All positive neighbours, in the presence of users with identical ratings such as cloned accounts.
 
-Every pair within such a group is perfectly correlated, so one member speaks for the others rather
-than all those pairs being formed.
+Every pair within such a group is perfectly correlated, and all members correlate alike with anyone
+else. So only two *speakers* of each group are compared: its leader, and its last member, who
+stands for all but the leader.
 """
 
 from __future__ import annotations
@@ -9,42 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.functions.numbers import SMALLEST_POSITIVE
 from tastekin.operators.joins import attach, expand
 from tastekin.operators.measures import PEARSON
 from tastekin.operators.pairs import fingerprint, only, vector_entries
-from tastekin.operators.popularity import popular_items
-from tastekin.operators.similarity import similar_to
-from tastekin.session import group_limit
+from tastekin.operators.similarity import similar_pairs, similar_to
 from tastekin.sources.scratch import stage
 
 
-def positively_correlated(ratings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """``id, other_id, sim, voices`` for all users whose correlation with a target is above 0.
+def find_copies(ratings: DataFrame) -> DataFrame:
+    """For every user ``id``, its group's smallest id (``leader``), ``last`` id and ``copies``."""
+    prints = vector_entries(ratings, "user").groupBy("id").agg(fingerprint())
+    groups = prints.groupBy("fingerprint").agg(
+        F.expr("min(id) AS leader"), F.expr("max(id) AS last"), F.expr("count(*) AS copies")
+    )
+    return attach(prints, groups, "fingerprint").drop("fingerprint")
 
-    Once an item has more raters than the group limit, a group of copies may be that large too.
-    Then a group's last member speaks for all but its leader: ``voices`` counts them and ``sim`` is
-    their summed correlation. Every member is given its leader's neighbours.
-    """
-    if popular_items(ratings, group_limit(ratings.sparkSession)).isEmpty():
-        found = similar_to(ratings, "user", PEARSON, targets=targets)
-        return found.selectExpr("id", "other_id", "sim", "1L AS voices")
 
-    members = _find_copies(ratings)
-    asking = only(members, targets).select("id", "leader")
-    silent = members.where("id != leader AND id != last").selectExpr("id AS user_id")
-    speaking = stage(ratings.join(silent, "user_id", "left_anti"))
-    found = similar_to(speaking, "user", PEARSON, targets=asking.select("leader").distinct())
+def speaker_correlations(ratings: DataFrame, members: DataFrame) -> DataFrame:
+    """``id < other_id, sim``: the true correlations above 0 between speakers."""
+    found = similar_pairs(_of_speakers(ratings, members), "user", PEARSON, SMALLEST_POSITIVE)
+    return found.select("id", "other_id", "sim")
+
+
+def for_all_members(links: DataFrame, members: DataFrame, asking: DataFrame) -> DataFrame:
+    """``id, other_id, sim, voices``: for the ``asking`` members, their leader's directed ``links``.
+
+    ``voices`` counts the users for whom a neighbour speaks, and ``sim`` sums their correlations.
+    """
     deputies = members.where("id = last AND copies > 2").selectExpr("id other_id", "copies - 1 n")
-    links = found.join(deputies, "other_id", "left").selectExpr(
+    weighted = links.join(deputies, "other_id", "left").selectExpr(
         "id AS leader", "other_id", "sim * coalesce(n, 1L) AS sim", "coalesce(n, 1L) AS voices"
     )
-    return expand(asking, stage(links), row=["id"], via=["leader"]).drop("leader")
+    handed_on = expand(weighted, asking.select("id", "leader"), ["leader", "other_id"], ["leader"])
+    return handed_on.select("id", "other_id", "sim", "voices")
 
 
-def _find_copies(ratings: DataFrame) -> DataFrame:
-    """For every user ``id``, its group's smallest id (``leader``), ``last`` id and ``copies``."""
-    prints = vector_entries(ratings, "user").groupBy("id").agg(fingerprint())
-    groups = prints.groupBy("fingerprint").agg(
-        F.expr("min(id) AS leader"), F.expr("max(id) AS last"), F.expr("count(*) AS copies")
-    )
-    return stage(attach(prints, groups, "fingerprint").drop("fingerprint"))
+def positively_correlated(ratings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`for_all_members` for the ``targets``, who apply before any pairing."""
+    members = stage(find_copies(ratings))
+    asking = only(members, targets)
+    leaders = asking.select("leader").distinct()
+    links = similar_to(_of_speakers(ratings, members), "user", PEARSON, targets=leaders)
+    return for_all_members(links, members, asking)
+
+
+def _of_speakers(ratings: DataFrame, members: DataFrame) -> DataFrame:
+    silent = members.where("id != leader AND id != last").selectExpr("id AS user_id")
+    return ratings.join(silent, "user_id", "left_anti")

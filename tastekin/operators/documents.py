@@ -13,6 +13,8 @@ from tastekin.operators.ranking import first_per, numbered
 FIRST_YEAR = 2012
 # Users count as active with more watched entries than this.
 ACTIVE_ABOVE = 100
+# The lists that say what a film is like.
+TRAIT_LISTS = ("directors", "screenwriters", "casts", "types", "tags")
 
 
 def newest_documents(documents: DataFrame) -> DataFrame:
@@ -62,6 +64,16 @@ def recent_films(films: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     return typed.where(F.col("year") >= first_year)
 
 
+def film_traits(films: DataFrame) -> DataFrame:
+    """The distinct ``id, trait`` of each film's newest document. A trait names its list too."""
+    lists = (
+        f"transform(filter(coalesce({name}, array()), text -> text != ''), t -> '{name}:' || t)"
+        for name in TRAIT_LISTS
+    )
+    traits = f"explode(array_distinct(concat({', '.join(lists)}))) AS trait"
+    return newest_documents(films).selectExpr("id", traits)
+
+
 def watched_count() -> Column:
     """The length of a user's watched list, counting entries of every kind."""
     return F.expr("coalesce(array_size(collect_movie), 0)")

@@ -12,7 +12,7 @@ from tastekin.operators.joins import attach, broadcast_if_small
 from tastekin.operators.pairs import mirrored
 from tastekin.operators.scoring import neighbour_ratings
 from tastekin.session import broadcast_limit, cores
-from tastekin.sources.scratch import stage, stage_counted, stage_measured
+from tastekin.sources.scratch import discard, stage, stage_counted, stage_measured
 
 _STEPS_PER_STAGE = 6
 
@@ -27,11 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(id, other_id) AS id", "least(id, other_id) AS other_id")
     links, previous = stage(links.where("id != other_id")), None
     while True:
+        earlier = links
         links, state = stage_measured(
-            _small_star(_large_star(links)),
+            _small_star(_large_star(earlier)),
             links="count(*)",
             checksum="bit_xor(xxhash64(id, other_id))",
         )
+        discard(earlier)
         if state == previous:
             return links.withColumnRenamed("other_id", "component")
         previous = state
@@ -73,11 +75,13 @@ def solve_linear(
     momentum, last_miss = 2 / (1 + math.sqrt(1 - contraction**2)), math.inf
     try:
         for _ in range(0, max_steps, _STEPS_PER_STAGE):
+            earlier = state
             for _ in range(_STEPS_PER_STAGE):
                 state = _step(links, broadcast_if_small(state, size), momentum)
             state, progress = stage_measured(
                 state, unsettled="count_if(miss > tolerance)", miss="sum(miss)"
             )
+            discard(earlier)
             if not progress["unsettled"]:
                 return state.selectExpr("id", "earlier AS value")
             if progress["miss"] >= last_miss:
@@ -163,18 +167,29 @@ def _shares(neighbours: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, user_above: int, item_above: int) -> DataFrame:
     """The largest subset in which all users and items have more ratings than their bounds.
 
-    Adds ``user_items`` and ``item_raters``, both counted within that subset.
+    Adds ``user_items`` and ``item_raters``, both counted within that subset. Only the table of
+    degrees changes from round to round: the ratings of the ids that have just become too weak are
+    subtracted from their other ends. User and item ids must be of one type.
     """
-    strong = f"user_items > {int(user_above)} AND item_raters > {int(item_above)}"
-    remaining = ratings
+    strong = f"degree > IF(is_user, {int(user_above)}, {int(item_above)})"
+    ends = ratings.selectExpr(
+        "stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, other_id)"
+    )
+    node, earlier = ["is_user", "id"], []
+    degrees = ends.groupBy(node).agg(F.count("*").alias("degree"))
     while True:
-        users = remaining.groupBy("user_id").agg(F.count("*").alias("user_items"))
-        items = remaining.groupBy("item_id").agg(F.count("*").alias("item_raters"))
-        counted = attach(attach(remaining, users, "user_id"), items, "item_id")
-        counted, found = stage_measured(counted, weak=f"count_if(NOT ({strong}))")
+        degrees, found = stage_measured(degrees, weak=f"count_if(NOT ({strong}))", size="count(*)")
+        discard(*earlier)
         if not found["weak"]:
-            return counted
-        remaining = counted.where(strong).select(ratings.columns)
+            break
+        weak = broadcast_if_small(degrees.where(f"NOT ({strong})"), found["weak"])
+        cut = ends.join(weak, node, "left_semi").selectExpr("NOT is_user AS is_user", "other_id id")
+        left = degrees.where(strong).join(cut.groupBy(node).count(), node, "left")
+        earlier, degrees = [degrees], left.selectExpr(*node, "degree - nvl(count, 0) AS degree")
+    users = degrees.where("is_user").selectExpr("id AS user_id", "degree AS user_items")
+    items = degrees.where("NOT is_user").selectExpr("id AS item_id", "degree AS item_raters")
+    core = ratings.join(broadcast_if_small(users, found["size"]), "user_id")
+    return core.join(broadcast_if_small(items, found["size"]), "item_id")
 
 
 def reach(start: DataFrame, leads_to_user: DataFrame, leads_to_item: DataFrame) -> DataFrame:
@@ -187,11 +202,12 @@ def reach(start: DataFrame, leads_to_user: DataFrame, leads_to_item: DataFrame)
         users = leads_to_user.join(items, "item_id", "left_semi")
         users = users.selectExpr("user_id", f"{round_no} AS first_round")
         so_far = users if reached is None else users.union(reached)
-        is_new = f"first_round = {round_no}"
+        is_new, earlier = f"first_round = {round_no}", [] if reached is None else [reached]
         reached, found = stage_measured(
             so_far.groupBy("user_id").agg(F.min("first_round").alias("first_round")),
             new=f"count_if({is_new})",
         )
+        discard(*earlier)
         if not found["new"]:
             return reached
         items = leads_to_item.join(reached.where(is_new), "user_id").select("item_id").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,30 @@ _LARGE_TASK_ROWS = 8_000_000
 _SMALL_TASK_WAVES = 24
 _MAX_TASKS = 200_000
 
+# Long ids make few rows large, so a broadcast is also bounded by the bytes of its texts.
+_MAX_BROADCAST_TEXT = 128 << 20
+
 Step = Callable[[DataFrame], DataFrame]
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast, or else for a skew-aware shuffle join."""
     small = rows <= broadcast_limit(table.sparkSession)
+    if small and "string" in dict(table.dtypes).values():
+        small = _size_of(table)[1] <= _MAX_BROADCAST_TEXT
     return F.broadcast(table) if small else table.hint("rebalance")
 
 
+def _text_bytes(rows: DataFrame) -> str:
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return " + ".join(["0L", *(f"nvl(octet_length(`{name}`), 0)" for name in texts)])
+
+
+def _size_of(table: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes of their texts."""
+    return tuple(table.selectExpr("count(*)", f"nvl(sum({_text_bytes(table)}), 0L)").first())
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -47,35 +62,38 @@ class Load:
 
     via: list[str]
     limit: int
-    #: ``via, left_rows, right_rows``.
-    per_key: DataFrame
+    counts: DataFrame
     right_rows: int
+    right_text: int
     #: Joined rows in all, and those from keys that exceed the limit on both sides.
     output_rows: float
     crowded_rows: float
     #: Keys that exceed the limit on either side.
     wide_keys: int
 
+    @cached_property
+    def per_key(self) -> DataFrame:
+        """The ``via, left_rows, right_rows`` of each key, staged when a plan first needs them."""
+        return stage(self.counts)
+
 
 def measure_load(left: DataFrame, right: DataFrame, via: Sequence[str]) -> Load:
     """Count the keys of both sides of a join in one pre-aggregated pass."""
     limit = group_limit(left.sparkSession)
-    if left is right:
-        sides = left.selectExpr(*via, "1L AS left_rows", "1L AS right_rows")
-    else:
-        sides = left.selectExpr(*via, "1L AS left_rows", "0L AS right_rows")
-        sides = sides.union(right.selectExpr(*via, "0L", "1L"))
-    per_key = sides.groupBy(*via).agg(
-        F.expr("sum(left_rows) AS left_rows"), F.expr("sum(right_rows) AS right_rows")
-    )
+    of_right = "1L AS right_rows", f"{_text_bytes(right)} AS right_text"
+    sides = right.selectExpr(*via, f"{int(left is right)}L AS left_rows", *of_right)
+    if left is not right:
+        sides = sides.union(left.selectExpr(*via, "1L", "0L", "0L"))
+    per_key = sides.groupBy(*via).agg(*(F.sum(name).alias(name) for name in sides.columns[-3:]))
     joined = "double(left_rows) * right_rows"
     totals = per_key.selectExpr(
         "coalesce(sum(right_rows), 0L)",
+        "coalesce(sum(right_text), 0L)",
         f"coalesce(sum({joined}), 0D)",
         f"coalesce(sum(IF(least(left_rows, right_rows) > {limit}, {joined}, 0D)), 0D)",
         f"count_if(greatest(left_rows, right_rows) > {limit})",
     ).first()
-    return Load(list(via), limit, per_key, *totals)
+    return Load(list(via), limit, per_key.drop("right_text"), *totals)
 
 
 def expand(
@@ -94,7 +112,8 @@ def expand(
     into arrays. ``right`` is scanned repeatedly; so is ``left`` if its ``load`` is given.
     """
     spark, then = left.sparkSession, then or (lambda joined: joined)
-    if (load.right_rows if load else right.count()) <= broadcast_limit(spark):
+    rows, text = (load.right_rows, load.right_text) if load else _size_of(right)
+    if rows <= broadcast_limit(spark) and text <= _MAX_BROADCAST_TEXT:
         # Nothing needs splitting here: one row meets at most the whole of the small right side.
         tasks = _task_count(spark, load.output_rows) if load else shuffle_tasks(spark, waves=2)
         return then(left.repartition(tasks, *row).join(F.broadcast(right), list(via)))

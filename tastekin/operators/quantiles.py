@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,8 @@ from pyspark.sql import functions as F
 from tastekin.operators.joins import expand, measure_load
 from tastekin.operators.measures import Measure
 from tastekin.operators.pairs import Goal, sum_given_pairs, vector_entries
-from tastekin.operators.similarity import similar_pairs
-from tastekin.sources.scratch import stage_measured
+from tastekin.sources.scratch import discard, stage_measured
 
-# Scoring a drawn pair on its own costs about as much as this many shared entries of a full run.
-_DRAW_COST = 32
 _WEIGHT_UNITS = 1e12
 
 
@@ -28,27 +24,24 @@ def similarity_quantiles(
 ) -> DataFrame:
     """``percent, sim`` over the pairs that share an entry, each within ``rank_error`` in rank.
 
-    While it is cheaper, all pairs stream through a quantile sketch. Beyond that the estimate comes
-    from a uniform draw of pairs, large enough to put the error four standard deviations out. Its
-    size depends on ``rank_error`` alone.
+    The estimate comes from a uniform draw of pairs, large enough to put the error four standard
+    deviations out. Its size depends on ``rank_error`` alone; with fewer pairs, all are drawn.
     """
     entries = vector_entries(ratings, axis)
     fractions = f"array({', '.join(f'{percent} / 100' for percent in percents)})"
     needed = (2 / rank_error) ** 2
     shared = measure_load(entries, entries, ["key"]).output_rows / 2
-    thinning = shared / (3 * needed)
-    while thinning > _DRAW_COST:
+    thinning = shared / (2 * needed)
+    while True:
         drawn, size = stage_measured(
-            _draw_pairs(entries, measure, math.ceil(thinning)),
+            _draw_pairs(entries, measure, max(int(thinning), 1)),
             effective="coalesce(pow(sum(weight), 2) / sum(weight * weight), 0D)",
         )
-        if size["effective"] >= needed:
+        if size["effective"] >= needed or thinning < 2:
             quantiles = f"percentile(sim, {fractions}, ceil(weight * {_WEIGHT_UNITS}D))"
             return _by_percent(drawn, quantiles, percents)
+        discard(drawn)
         thinning *= max(0.75 * size["effective"] / needed, 0.1)
-    pairs = similar_pairs(ratings, axis, measure)
-    sketch = f"approx_percentile(sim, {fractions}, {math.ceil(10 / rank_error)})"
-    return _by_percent(pairs, sketch, percents)
 
 
 def _draw_pairs(entries: DataFrame, measure: Measure, thinning: int) -> DataFrame:

@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
-from tastekin.operators.joins import attach
+from tastekin.operators.joins import attach, expand
 from tastekin.operators.popularity import POPULAR_ABOVE, popular_items
 from tastekin.operators.ranking import in_rank_order, numbered, top_items, top_k
 from tastekin.operators.ratings import user_means
-from tastekin.operators.scoring import (
-    exclude_seen,
-    neighbour_ratings,
-    supporting_ratings,
-    tally,
-    tally_similar_items,
-)
+from tastekin.operators.scoring import exclude_seen, supporting_ratings, tally, tally_similar_items
 from tastekin.operators.shortlists import Shortlist, best_unseen
+from tastekin.session import group_limit
 from tastekin.sources.scratch import stage
 
 # Predicted ratings are reported to this many places.
@@ -92,9 +87,26 @@ def by_closest_rater(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def favourites(neighbours: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
-    """The ``n`` highest single ratings that neighbours gave to unseen items; items may repeat."""
-    offers = exclude_seen(neighbour_ratings(neighbours.select("id", "other_id"), ratings), ratings)
-    return top_k(offers, ["user_id"], [F.desc("rating"), "item_id", "neighbour_id"], n)
+    """The ``n`` highest single ratings that neighbours gave to unseen items; items may repeat.
+
+    A user who has seen ``s`` items finds ``n`` others among a neighbour's best ``n + s``. So long
+    histories are cut into pages from the best rating down, and a user opens only the pages needed.
+    """
+    page_size, best_first = group_limit(ratings.sparkSession), [F.desc("rating"), "item_id"]
+    links = neighbours.selectExpr("id AS user_id", "other_id AS neighbour_id")
+    histories = ratings.selectExpr("user_id AS neighbour_id", "item_id", "rating")
+    sizes, via = ratings.groupBy("user_id").count(), ["neighbour_id"]
+    if not sizes.where(f"count > {page_size}").isEmpty():
+        places = numbered(histories, ["neighbour_id"], best_first, "page")
+        histories = stage(places.withColumn("page", F.ceil(F.col("page") / page_size)))
+        pages = f"explode(sequence(1L, ceil((nvl(count, 0) + {int(n)}) / {page_size}))) AS page"
+        links = links.join(sizes, "user_id", "left").selectExpr(*links.columns, pages)
+        via = ["neighbour_id", "page"]
+
+    def best_unseen_offers(offers: DataFrame) -> DataFrame:
+        return top_k(exclude_seen(offers, ratings), ["user_id"], [*best_first, "neighbour_id"], n)
+
+    return expand(links, histories, ["user_id"], via, best_unseen_offers).drop("page")
 
 
 def check_rules(rules: Collection[str]) -> None:

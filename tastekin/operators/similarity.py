@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, SMALLEST_POSITIVE, rounded
 from tastekin.operators.crowds import count_links_in_crowds, search_crowds
-from tastekin.operators.joins import Load, measure_load
+from tastekin.operators.joins import Load, attach, measure_load
 from tastekin.operators.measures import COSINE, Measure
 from tastekin.operators.pairs import (
     Goal,
@@ -27,6 +27,7 @@ from tastekin.operators.pairs import (
     with_totals,
 )
 from tastekin.operators.ranking import top_k
+from tastekin.session import lookup_cost
 from tastekin.sources.scratch import stage, stage_measured
 
 # Crowded keys that fill no more than this many tiles are cheaper to pair than to search.
@@ -80,7 +81,7 @@ def nearest_by_each(
     """``id, other_id, measure, sim, rank`` for several measures, pairing only once if possible."""
     entries = vector_entries(ratings, axis)
     load = measure_load(entries, entries, ["key"])
-    if _is_crowded(load):
+    if _search_pays(entries, load, k):
         lists = (
             search_crowds(entries, load, Goal(measure, k=k), None, None).selectExpr(
                 "id", "other_id", f"'{measure.name}' AS measure", "sim", "rank"
@@ -115,7 +116,7 @@ def counted_links(ratings: DataFrame, axis: str, min_sim: float) -> DataFrame:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {min_sim}")
     entries = vector_entries(ratings, axis)
     load = measure_load(entries, entries, ["key"])
-    if _is_crowded(load):
+    if is_crowded(load):
         return count_links_in_crowds(entries, load, Goal(COSINE, min_sim))
     pairs = _pair_up(entries, entries, load, Goal(COSINE, min_sim, once=True))
     return mirrored(pairs, "sim", "1L AS partners")
@@ -130,13 +131,15 @@ def refresh_nearest(
     previous: DataFrame,
     changed: DataFrame,
     min_sim: float | None = None,
+    whole: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Update ``previous`` neighbours after the vectors in ``changed`` have changed.
 
     Returns the ids whose list may differ now, and their whole new lists as ``id, other_id, sim,
     rank``. A list is searched anew only if its owner or one of its members changed. Any other list
     keeps its similarities and merely faces the changed vectors as challengers. Once most lists
-    need a search, all get one, which is cheaper than telling the two kinds apart.
+    need a search, all get one, which is cheaper than telling the two kinds apart. That
+    takes the ``whole`` ratings; otherwise the vectors that share an entry with a searched one do.
     """
     columns = ["id", "other_id", "sim"]
     changed = changed.toDF("id")
@@ -152,7 +155,7 @@ def refresh_nearest(
         found = nearest(ratings, axis, measure, k, min_sim=min_sim, **limits)
         return found.select(*columns, "rank")
 
-    if measured["share"] > _MOSTLY_STALE:
+    if whole and measured["share"] > _MOSTLY_STALE:
         return ids.select("id"), searched()
     stale, settled = ids.where("stale").select("id"), ids.where("NOT stale").select("id")
     challengers = stage(searched(targets=settled, among=changed).select(columns))
@@ -172,7 +175,7 @@ def search(
     entries = vector_entries(ratings, axis)
     left, right = only(entries, targets), only(entries, among)
     load = measure_load(left, right, ["key"])
-    if _is_crowded(load) and _can_prune(goal):
+    if _can_prune(goal) and _search_pays(left, load, goal.k or 0):
         return search_crowds(entries, load, goal, targets, among)
     return _pair_up(left, right, load, goal)
 
@@ -187,12 +190,28 @@ def _pair_up(left: DataFrame, right: DataFrame, load: Load, goal: Goal) -> DataF
     )
 
 
-def _is_crowded(load: Load) -> bool:
+def is_crowded(load: Load) -> bool:
     """Whether crowded keys outweigh all others, whose work is linear in the number of ratings."""
     ordinary_rows = load.output_rows - load.crowded_rows
     return load.crowded_rows > max(ordinary_rows, _CHEAP_TILES * load.limit**2)
 
 
+def _search_pays(askers: DataFrame, load: Load, k: int) -> bool:
+    """Whether searching the crowds promises less work than pairing them up.
+
+    The search looks up a vector's crowded entries for each pair that meets on an ordinary key, and
+    for each seed. Where vectors have many of those, that costs more than it saves until the crowds
+    are very large.
+    """
+    if not is_crowded(load):
+        return False
+    crowded = load.per_key.where(f"least(left_rows, right_rows) > {load.limit}")
+    vectors = attach(askers, crowded, "key", "left_semi").groupBy("id").count()
+    entries, per_vector = vectors.agg(F.sum("count"), F.avg("count")).first()
+    meetings = load.output_rows - load.crowded_rows + entries * (k + 1)
+    return lookup_cost(askers.sparkSession) * meetings * per_vector < load.crowded_rows
+
+
 def _can_prune(goal: Goal) -> bool:
     """False where every pair with one common key belongs in the result anyway."""
     return goal.k is not None or goal.min_sim is not None or "squares" in goal.measure.sums

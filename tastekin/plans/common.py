@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from tastekin.functions.numbers import rounded
 from tastekin.operators.measures import COSINE, Measure
+from tastekin.operators.pairs import vector_entries, vector_totals
 from tastekin.operators.ratings import as_ratings, split_by_time, usable_rows
-from tastekin.operators.similarity import nearest
+from tastekin.operators.serving import requests_for
+from tastekin.operators.similarity import nearest, similar_to
+from tastekin.sources.published import Recipe
 from tastekin.sources.scratch import stage
 from tastekin.sources.workspace import Workspace
 
@@ -27,12 +30,40 @@ HOLDOUT_FROM = 1688169600
 # A movie rated this high or higher is a favourite.
 FAVOURITE_FROM = 4.0
 
+#: One user's id, or a table with ``user_id``.
+Users = int | DataFrame | None
+
 
 def movie_ratings(workspace: Workspace) -> DataFrame:
     """The usable ratings, averaged per user and movie, and staged for repeated scans."""
     return stage(as_ratings(usable_rows(workspace.read("ratings"))))
 
 
+def stored_ratings(workspace: Workspace, name: str, refresh: bool) -> tuple[DataFrame, Recipe]:
+    """The cleaned ratings, kept as ``name``, and a recipe for what is made from just these."""
+    table = workspace.result(name)
+    ratings = table.load_or_build(
+        lambda: as_ratings(usable_rows(workspace.read("ratings"))),
+        workspace.sources("ratings"),
+        refresh,
+    )
+    return ratings, {name: table.recipe()["edition"]}
+
+
+def as_targets(workspace: Workspace, users: Users) -> DataFrame | None:
+    """The chosen users as a table of distinct ids. None stays None, for everyone."""
+    if isinstance(users, DataFrame):
+        return stage(users.select("user_id").distinct())
+    return None if users is None else workspace.spark.range(users, users + 1).toDF("user_id")
+
+
+def asking_users(workspace: Workspace, users: Users) -> DataFrame:
+    """The chosen users, or by default all who have sent a ``recommend`` request."""
+    if users is None:
+        users = requests_for(workspace.read("api_requests"), "recommend", "user_id")
+    return as_targets(workspace, users)
+
+
 def training_and_held_out(workspace: Workspace, cutoff: int) -> tuple[DataFrame, DataFrame]:
     """The ratings from before ``cutoff``, and the others."""
     ratings = stage(split_by_time(usable_rows(workspace.read("ratings")), cutoff))
@@ -47,6 +78,17 @@ def neighbour_table(
     return nearest(ratings, axis, measure, k, **limits).select("id", "other_id", "sim", "rank")
 
 
+def cosine_stages(ratings: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
+    """The steps from ratings to the targets' cosines, by the names under which SQL sees them."""
+    pairs = similar_to(ratings, "user", COSINE, min_sim=None, targets=targets)
+    return {
+        "ratings": for_movies(ratings, "rating"),
+        "norms": vector_totals(vector_entries(ratings, "user"), ["norm"]).toDF("user_id", "norm"),
+        "dot_products": pairs.selectExpr("id AS user_id", "other_id", "dot"),
+        "similarities": pairs.selectExpr("id AS user_id", "other_id", "sim"),
+    }
+
+
 def as_weights(neighbours: DataFrame, places: int = WEIGHT_PLACES) -> DataFrame:
     """Neighbours with ``sim`` rounded to the weight that their ratings get."""
     return neighbours.withColumn("sim", rounded("sim", places))

@@ -50,10 +50,10 @@ def discover_user_urls(
 def dedupe_url_list(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Strip the lines of the to-do list, and remove the repeated URLs.
 
-    Reads the stored text list ``user_urls``, or the input if there is none yet, and replaces it.
+    Writes the text list ``user_urls``. To go on from that list, name it as the next job's input.
     """
     workspace = Workspace(spark, data, out)
-    urls = stage(frontier.count_urls(_to_do_lines(workspace)))
+    urls = stage(frontier.count_urls(workspace.read("user_urls")))
     workspace.text("user_urls").replace(urls.select("url"))
     return urls
 
@@ -63,10 +63,10 @@ def resume_user_crawl(
 ) -> DataFrame:
     """Strike one line per stored user document from the to-do list.
 
-    Reads the stored text list ``user_urls``, or the input if there is none yet, and replaces it.
+    Writes the text list ``user_urls``. To go on from that list, name it as the next job's input.
     """
     workspace = Workspace(spark, data, out)
-    urls = frontier.count_urls(_to_do_lines(workspace))
+    urls = frontier.count_urls(workspace.read("user_urls"))
     pending = stage(frontier.strike_stored_users(urls, workspace.read("user_docs"), Site(site)))
     workspace.text("user_urls").replace(count_up(pending, "remaining", "copy").select("url"))
     return pending
@@ -116,9 +116,3 @@ def crawl_reach(
     reached = graphs.reach(start.selectExpr("id AS item_id"), commented, watched)
     known = documents.distinct_ids(users, "user_id").withColumn("stored", F.lit(True))
     return reached.join(known, "user_id", "left").fillna(False, "stored")
-
-
-def _to_do_lines(workspace: Workspace) -> DataFrame:
-    """The list as an earlier job left it in the output folder, or else the input."""
-    stored = workspace.text("user_urls")
-    return stored.read().toDF("line") if stored.exists() else workspace.read("user_urls")

@@ -23,7 +23,7 @@ def extract_listings(spark: SparkSession, data: Data, out: str | None = None) ->
     """
     workspace = Workspace(spark, data, out)
     listings = parsed_listings(workspace)
-    workspace.table("unusable_listings").replace(pages.unusable_listings(listings))
+    workspace.result("unusable_listings").replace(pages.unusable_listings(listings))
     return pages.listed_films(listings)
 
 
@@ -101,7 +101,7 @@ def new_films(workspace: Workspace, stored: DataFrame, first_year: int) -> DataF
     listings = parsed_listings(workspace)
     details = stage(pages.film_details(pages.newest_pages(workspace.read("movie_pages", *_PAGE))))
     set_aside = pages.unusable_listings(listings).union(pages.undated_films(details))
-    workspace.table("set_aside_films").replace(set_aside)
+    workspace.result("set_aside_films").replace(set_aside)
     listed = documents.unstored_only(pages.last_listed(pages.listed_films(listings)), "id", stored)
     return pages.film_documents(listed, details, first_year)
 
@@ -110,7 +110,7 @@ def new_users(workspace: Workspace, stored: DataFrame, films: DataFrame, site: S
     """Documents of the crawled users that ``stored`` lacks; nameless profiles are set aside."""
     fetches = workspace.read("user_pages", *_PAGE)
     people = stage(pages.profiles(pages.newest_pages(pages.profile_pages(fetches, site))))
-    workspace.table("set_aside_users").replace(pages.nameless_profiles(people))
+    workspace.result("set_aside_users").replace(pages.nameless_profiles(people))
     named = people.where("name IS NOT NULL").drop("fetch_id", "url")
     newcomers = documents.unstored_only(named, "id", stored)
     lists = pages.newest_pages(pages.list_pages(fetches, site), newcomers.selectExpr("id user_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastekin.functions.numbers import rounded
 from tastekin.operators import recommenders
 from tastekin.operators.deliveries import accepted, rating_lines
+from tastekin.operators.joins import attach
 from tastekin.operators.measures import COSINE
 from tastekin.operators.popularity import (
     POPULAR_ABOVE,
@@ -19,14 +20,16 @@ from tastekin.operators.ranking import top_items
 from tastekin.operators.ratings import as_ratings, usable_rows
 from tastekin.operators.recommenders import SCORE_PLACES
 from tastekin.operators.scoring import tally
-from tastekin.operators.serving import requests_for
-from tastekin.operators.similarity import refresh_nearest, similar_to
+from tastekin.operators.similarity import refresh_nearest
 from tastekin.plans.common import (
     LIST_LENGTH,
     NEIGHBOURS,
     SUPPORT,
     THRESHOLD,
+    Users,
     as_weights,
+    asking_users,
+    cosine_stages,
     for_movies,
     movie_ratings,
     neighbour_table,
@@ -58,10 +61,10 @@ def recommend_user_cosine(
         near = _cosine_neighbours(ratings, neighbours, threshold)
         best = _titled_best(workspace, near, ratings, support, length)
         rows = for_movies(best, "rank", "score", "support", "title")
-        return workspace.table("recommendations").replace(rows)
+        return workspace.result("recommendations").replace(rows)
 
     def profile() -> None:
-        workspace.table("input_profile").replace(profile_inputs(spark, data))
+        workspace.result("input_profile").replace(profile_inputs(spark, data))
 
     return workspace.side_by_side(recommend, profile)[0]
 
@@ -70,36 +73,30 @@ def recommend_requested_users(
     spark: SparkSession,
     data: Data,
     *,
-    users: int | DataFrame | None = None,
+    users: Users = None,
     view_prefix: str = "requested_",
 ) -> DataFrame:
     """Recommend titled movies to the users who asked, leaving every stage open to SQL.
 
     ``users`` is one id or a table with ``user_id``; by default it is everyone with a ``recommend``
     request. Neighbours and movies are ranked at two places. The stages stay available as the views
-    ``ratings``, ``movies``, ``similarities``, ``neighbours`` and ``top_movies``, each with the
-    ``view_prefix``.
+    ``ratings``, ``movies``, ``norms``, ``dot_products``, ``similarities``, ``neighbours`` and
+    ``top_movies``, each with the ``view_prefix``.
     """
     workspace = Workspace(spark, data)
-    if users is None:
-        users = requests_for(workspace.read("api_requests"), "recommend", "user_id")
-    elif not isinstance(users, DataFrame):
-        users = spark.range(users, users + 1).toDF("user_id")
     ratings, targets = workspace.side_by_side(
-        lambda: movie_ratings(workspace), lambda: stage(users.select("user_id"))
+        lambda: movie_ratings(workspace), lambda: asking_users(workspace, users)
     )
     limits = {"min_sim": THRESHOLD, "targets": targets}
-    near, similarities = workspace.side_by_side(
+    near, stages = workspace.side_by_side(
         lambda: neighbour_table(ratings, "user", NEIGHBOURS, places=2, **limits),
-        lambda: similar_to(ratings, "user", COSINE, min_sim=None, targets=targets),
+        lambda: cosine_stages(ratings, targets),
     )
     weights = as_weights(near, places=2)
     candidates = tally(weights, ratings).where(f"NOT seen AND support >= {SUPPORT}")
     scores = candidates.withColumn("score", rounded("weighted_mean", SCORE_PLACES))
-    stages = {
-        "ratings": for_movies(ratings, "rating"),
+    stages |= {
         "movies": workspace.read("movies"),
-        "similarities": similarities.selectExpr("id AS user_id", "other_id", "sim"),
         "neighbours": weights.toDF("user_id", "other_id", "weight", "rank"),
         "top_movies": for_movies(top_items(scores, LIST_LENGTH), "rank", "score", "support"),
     }
@@ -136,7 +133,7 @@ def recommend_with_fallback(
         lambda: popular_unseen(ratings.select("user_id").distinct(), ratings, popular, length),
     )
     filled = stage(fill_with_popular(best, fillers, length))
-    workspace.table("filled_lists").replace(recommenders.as_lists(filled, "movie_ids"))
+    workspace.result("filled_lists").replace(recommenders.as_lists(filled, "movie_ids"))
     return for_movies(filled, "rank", "IF(filled, 'popular', 'neighbours') AS source", "score")
 
 
@@ -154,8 +151,10 @@ def refresh_recommendations(spark: SparkSession, data: Data, out: str | None = N
     """Bring the stored lists up to date with delivered rating files, and report those that changed.
 
     Only users whose own or whose neighbours' ratings changed are scored again, yet the lists equal
-    those of a full run. Keeps ``current_lists``, ``current_neighbours`` and ``applied_lines``. The
-    last is written last, so an interrupted run is repeated and a finished one is not.
+    those of a full run. A file that is delivered again replaces its earlier lines. Keeps
+    ``current_lists``, ``current_neighbours``, the report ``list_changes`` and ``applied_lines``.
+    The last is written last and commits the others, so an interrupted run is repeated with the same
+    report and a finished one is not.
     """
     workspace = Workspace(spark, data, out)
     loaded = usable_rows(workspace.read("ratings"))
@@ -169,34 +168,38 @@ def refresh_recommendations(spark: SparkSession, data: Data, out: str | None = N
     def first_lists() -> DataFrame:
         ratings = stage(as_ratings(loaded))
         near = neighbour_table(ratings, "user", NEIGHBOURS, min_sim=THRESHOLD)
-        return listed(neighbours.replace(near), ratings)
+        return listed(neighbours.replace(near, version=0), ratings)
 
     def take_in() -> tuple[DataFrame, int, DataFrame]:
-        unapplied = delivered.join(applied.read(), ["file_name", "line_no"], "left_anti")
-        fresh, count = stage_counted(unapplied)
-        rows = loaded.union(usable_rows(applied.read().unionByName(fresh)))
-        return fresh, count, stage(as_ratings(rows))
+        files = workspace.read("csv_lines", "file_name").distinct()
+        earlier = attach(applied.read(), files, "file_name", "left_semi").select(delivered.columns)
+        differing = delivered.union(earlier).groupBy(delivered.columns).count().where("count = 1")
+        lines = attach(applied.read(), files, "file_name", "left_anti").unionByName(delivered)
+        return *stage_counted(differing), stage(as_ratings(loaded.union(usable_rows(lines))))
 
-    old_lists, (fresh, fresh_count, ratings) = workspace.side_by_side(
+    _, (differing, count, ratings) = workspace.side_by_side(
         lambda: lists.load_or_build(first_lists), take_in
     )
+    committed = applied.version() or 0
     affected, near = refresh_nearest(
         ratings,
         "user",
         COSINE,
         NEIGHBOURS,
-        previous=neighbours.read(),
-        changed=fresh.select("user_id").distinct(),
+        previous=neighbours.read(as_of=committed),
+        changed=differing.select("user_id").distinct(),
         min_sim=THRESHOLD,
     )
     near = stage(near)
-    before = old_lists.join(affected.toDF("user_id"), "user_id", "left_semi")
+    before = lists.read(as_of=committed).join(affected.toDF("user_id"), "user_id", "left_semi")
     changes = stage(recommenders.changed_lists(before, listed(near, ratings)))
-    if fresh_count:
+    if count:
+        workspace.result("list_changes").replace(changes)
+        version, line = lists.version() + 1, ["file_name", "line_no"]
         remaining = changes.where("change != 'removed'").selectExpr("user_id", "new_list movie_ids")
-        lists.upsert(remaining, ["user_id"], clear=changes)
-        neighbours.upsert(near, ["id"], clear=affected)
-        applied.append(fresh)
+        lists.upsert(remaining, ["user_id"], version, clear=changes)
+        neighbours.upsert(near, ["id"], version, clear=affected)
+        applied.upsert(delivered.join(differing, line, "left_semi"), line, version, clear=differing)
     return changes
 
 

@@ -1,17 +1,22 @@
-"""Movie recommenders and predictors that pick or weigh their neighbours in other ways."""
+"""Movie recommenders and predictors that pick or weigh their neighbours in other ways.
+
+Where a job takes ``users``, one id or a table with ``user_id``, only those get neighbours and
+lists. Everyone can still be a neighbour, so their rows are those of a full run.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.functions.numbers import rounded
-from tastekin.operators import recommenders
-from tastekin.operators.copies import positively_correlated
+from tastekin.operators import copies, recommenders
 from tastekin.operators.measures import DIRECTED_COSINE, PEARSON
+from tastekin.operators.pairs import mirrored
 from tastekin.operators.popularity import POPULAR_ABOVE
-from tastekin.operators.ratings import as_ratings, usable_rows
+from tastekin.operators.ranking import numbered
 from tastekin.operators.recommenders import SCORE_PLACES
 from tastekin.operators.scoring import predict, tally
 from tastekin.operators.serving import requests_for
@@ -19,13 +24,26 @@ from tastekin.plans.common import (
     LIST_LENGTH,
     NEIGHBOURS,
     SIMILAR_ITEMS,
+    Users,
+    as_targets,
+    asking_users,
+    cosine_stages,
     for_movies,
     movie_ratings,
     neighbour_table,
+    stored_ratings,
 )
 from tastekin.sources.scratch import stage
 from tastekin.sources.workspace import Data, Workspace
 
+# Movies on a Pearson list, and the neighbours whose whole histories are offered.
+PEARSON_LIST_LENGTH = 20
+CLOSEST = 2
+# Single ratings on a list of the neighbours' favourites.
+FAVOURITES = 5
+
+METHODS = ("pearson", "nearest", "favourites", "weighted_sum")
+
 
 def recommend_directed_cosine(
     spark: SparkSession, data: Data, *, neighbours: int = NEIGHBOURS, length: int = LIST_LENGTH
@@ -37,15 +55,21 @@ def recommend_directed_cosine(
 
 
 def score_weighted_sum(
-    spark: SparkSession, data: Data, out: str | None = None, *, neighbours: int = NEIGHBOURS
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    *,
+    neighbours: int = NEIGHBOURS,
+    users: Users = None,
 ) -> DataFrame:
     """Score every unseen movie of each user's neighbours by summed cosine times rating.
 
     Writes ``user_ratings`` and ``user_neighbours``, and scores from the views of the same names.
     """
     workspace = Workspace(spark, data, out)
-    ratings = _stored_ratings(workspace, "user_ratings", refresh=True)
-    near = workspace.table("user_neighbours").replace(neighbour_table(ratings, "user", neighbours))
+    ratings, _ = stored_ratings(workspace, "user_ratings", refresh=True)
+    near = neighbour_table(ratings, "user", neighbours, targets=as_targets(workspace, users))
+    near = workspace.result("user_neighbours").replace(near)
     ratings.createOrReplaceTempView("user_ratings")
     near.createOrReplaceTempView("user_neighbours")
     return weighted_sums_of_tables(spark, "user_neighbours", "user_ratings")
@@ -62,19 +86,22 @@ def neighbour_favourites(
     data: Data,
     out: str | None = None,
     *,
-    length: int = 5,
+    length: int = FAVOURITES,
+    users: Users = None,
     refresh: bool = False,
 ) -> DataFrame:
     """List the highest ratings that each user's ten neighbours gave to movies new to the user.
 
-    Keeps ``cosine_ratings`` and ``cosine_neighbours``. A restart continues from them unless
-    ``refresh``.
+    Keeps ``cosine_ratings`` and, in a run for everyone, ``cosine_neighbours``. A restart on the
+    same input continues from them unless ``refresh``.
     """
     workspace = Workspace(spark, data, out)
-    ratings = _stored_ratings(workspace, "cosine_ratings", refresh)
-    near = workspace.table("cosine_neighbours").load_or_build(
-        lambda: neighbour_table(ratings, "user", NEIGHBOURS), refresh
-    )
+    ratings, recipe = stored_ratings(workspace, "cosine_ratings", refresh)
+    search = partial(neighbour_table, ratings, "user", NEIGHBOURS)
+    if users is None:
+        near = workspace.result("cosine_neighbours").load_or_build(search, recipe)
+    else:
+        near = search(targets=as_targets(workspace, users))
     return recommenders.favourites(near, ratings, length).selectExpr(
         "user_id", "rank", "item_id AS movie_id", "neighbour_id", "rating"
     )
@@ -91,12 +118,11 @@ def recommend_item_based(
 
 
 def recommend_nearest_neighbours(
-    spark: SparkSession, data: Data, *, neighbours: int = 2
+    spark: SparkSession, data: Data, *, neighbours: int = CLOSEST, users: Users = None
 ) -> DataFrame:
     """Offer all unseen movies of a user's best Pearson neighbours, by the closest one's rating."""
-    ratings = movie_ratings(Workspace(spark, data))
-    near = neighbour_table(ratings, "user", neighbours, PEARSON)
-    offers = recommenders.by_closest_rater(near, ratings)
+    workspace = Workspace(spark, data)
+    offers = _closest_offers(movie_ratings(workspace), as_targets(workspace, users), neighbours)
     return for_movies(offers, "int(rank) AS rank", "rating", "neighbour_id")
 
 
@@ -105,23 +131,78 @@ def recommend_pearson(
     data: Data,
     out: str | None = None,
     *,
-    length: int = 20,
+    length: int = PEARSON_LIST_LENGTH,
     popular_above: int = POPULAR_ABOVE,
+    users: Users = None,
     refresh: bool = False,
 ) -> DataFrame:
     """Recommend popular, unseen movies by the ratings of all positively correlated users.
 
-    Keeps ``pearson_ratings`` and ``positive_correlations``, and reuses them unless ``refresh``.
+    Keeps ``pearson_ratings``. A run for everyone also keeps ``user_copies``, which groups the users
+    with identical ratings, and ``positive_correlations`` between the first and last members of the
+    groups, each pair once. A later run on the same input reuses them unless ``refresh``.
     """
     workspace = Workspace(spark, data, out)
-    ratings = _stored_ratings(workspace, "pearson_ratings", refresh)
-    correlated = workspace.table("positive_correlations").load_or_build(
-        lambda: positively_correlated(ratings), refresh
-    )
+    ratings, recipe = stored_ratings(workspace, "pearson_ratings", refresh)
+    if users is None:
+        members = workspace.result("user_copies").load_or_build(
+            lambda: copies.find_copies(ratings), recipe
+        )
+        pairs = workspace.result("positive_correlations").load_or_build(
+            lambda: copies.speaker_correlations(ratings, members), recipe
+        )
+        correlated = copies.for_all_members(mirrored(pairs, "sim"), members, asking=members)
+    else:
+        correlated = stage(copies.positively_correlated(ratings, as_targets(workspace, users)))
     best = recommenders.by_rounded_prediction(correlated, ratings, length, popular_above)
     return for_movies(best, "rank", "score", "support")
 
 
+def recommend_chosen_users(
+    spark: SparkSession,
+    data: Data,
+    *,
+    users: Users = None,
+    methods: Sequence[str] = METHODS,
+    view_prefix: str = "chosen_",
+) -> DataFrame:
+    """Answer the users who asked by several neighbour methods side by side.
+
+    The methods give the lists of :func:`recommend_pearson`, :func:`recommend_nearest_neighbours`,
+    :func:`neighbour_favourites` and :func:`score_weighted_sum`. By default ``users`` is everyone
+    with a ``recommend`` request. The views ``ratings``, ``norms``, ``dot_products`` and
+    ``similarities``, each with the ``view_prefix``, show SQL how their cosines come about.
+    """
+    if isinstance(methods, str) or not methods or not set(methods) <= set(METHODS):
+        raise ValueError(f"methods must be a list out of {', '.join(METHODS)}, got {methods!r}")
+    workspace = Workspace(spark, data)
+    ratings, targets = workspace.side_by_side(
+        lambda: movie_ratings(workspace), lambda: asking_users(workspace, users)
+    )
+    for name, rows in cosine_stages(ratings, targets).items():
+        rows.createOrReplaceTempView(view_prefix + name)
+    if {"favourites", "weighted_sum"} & set(methods):
+        near = stage(neighbour_table(ratings, "user", NEIGHBOURS, targets=targets))
+
+    def listed(method: str) -> DataFrame:
+        if method == "pearson":
+            correlated = stage(copies.positively_correlated(ratings, targets))
+            rows = recommenders.by_rounded_prediction(correlated, ratings, PEARSON_LIST_LENGTH)
+        elif method == "nearest":
+            rows = _closest_offers(ratings, targets, CLOSEST)
+        elif method == "favourites":
+            rows = recommenders.favourites(near, ratings, FAVOURITES)
+        else:
+            sums = tally(near, ratings).where("NOT seen").withColumnRenamed("weighted_sum", "score")
+            rows = numbered(sums, ["user_id"], [rounded("score").desc(), "item_id"], "rank")
+        return rows.withColumnRenamed("rating", "score").selectExpr(
+            "user_id", f"'{method}' AS method", "int(rank) AS rank", "item_id AS movie_id", "score"
+        )
+
+    lists = workspace.side_by_side(*(partial(listed, method) for method in dict.fromkeys(methods)))
+    return reduce(DataFrame.union, lists)
+
+
 def predict_requested_pearson(spark: SparkSession, data: Data) -> DataFrame:
     """Predict each requested rating from all positively correlated users who rated the movie."""
     workspace = Workspace(spark, data)
@@ -129,7 +210,7 @@ def predict_requested_pearson(spark: SparkSession, data: Data) -> DataFrame:
     ratings, wanted = workspace.side_by_side(
         lambda: movie_ratings(workspace), lambda: stage(asked.toDF("user_id", "item_id"))
     )
-    correlated = stage(positively_correlated(ratings, wanted.select("user_id").distinct()))
+    correlated = stage(copies.positively_correlated(ratings, wanted.select("user_id").distinct()))
     answers = predict(wanted, correlated, ratings)
     answers = answers.withColumn("predicted", rounded("predicted", SCORE_PLACES))
     return for_movies(answers, "support", "predicted")
@@ -146,13 +227,11 @@ def predict_all_movies(spark: SparkSession, data: Data, *, rules: Sequence[str]
     ratings, targets = workspace.side_by_side(
         lambda: movie_ratings(workspace), lambda: stage(asked)
     )
-    correlated = stage(positively_correlated(ratings, targets))
+    correlated = stage(copies.positively_correlated(ratings, targets))
     predictions = recommenders.predict_all(correlated, ratings, rules)
     return for_movies(predictions, "predicted", "popular", "unseen")
 
 
-def _stored_ratings(workspace: Workspace, name: str, refresh: bool) -> DataFrame:
-    """The cleaned ratings. Each job keeps its own, so that they match its stored similarities."""
-    return workspace.table(name).load_or_build(
-        lambda: as_ratings(usable_rows(workspace.read("ratings"))), refresh
-    )
+def _closest_offers(ratings: DataFrame, targets: DataFrame | None, neighbours: int) -> DataFrame:
+    near = neighbour_table(ratings, "user", neighbours, PEARSON, targets=targets)
+    return recommenders.by_closest_rater(near, ratings)
