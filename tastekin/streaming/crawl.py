@@ -10,7 +10,7 @@ from tastekin.operators import frontier, pages
 from tastekin.operators.documents import FIRST_YEAR
 from tastekin.session import cores
 from tastekin.sources.workspace import Data, Workspace
-from tastekin.streaming.runner import BATCHES, Batch, arrivals, touched, work_off
+from tastekin.streaming.runner import BATCHES, Batch, arrivals, work_off
 
 _LIST = ["user_id", "list_type"]
 
@@ -54,8 +54,10 @@ def stream_movie_documents(
             lambda: batch.keep_first(described, new_details, ["url"], newest),
             lambda: batch.append(set_aside, bad),
         )
-        affected = relisted.unionByName(touched(listed.read(), redescribed, ["url"])).distinct()
-        current = pages.film_documents(affected, described.read(), first_year)
+        of_new_pages = batch.touched(listed.read(), redescribed, ["url"])
+        affected = relisted.unionByName(of_new_pages).distinct()
+        their_pages = batch.touched(described.read(), affected, ["url"])
+        current = pages.film_documents(affected, their_pages, first_year)
         batch.upsert(films, current, ["id"], clear=affected)
 
     work_off(workspace, "live_films", parsed, apply)
@@ -90,7 +92,7 @@ def stream_list_progress(
 
     def apply(batch: Batch) -> None:
         batch.upsert(fetched, batch.rows, [*_LIST, "start"])
-        lists = touched(fetched.read(), batch.rows, _LIST)
+        lists = batch.touched(fetched.read(), batch.rows, _LIST)
         batch.upsert(progress, frontier.list_progress(lists), _LIST)
 
     work_off(workspace, "list_progress", updates, apply)

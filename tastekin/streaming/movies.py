@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastekin.operators.measures import COSINE
 from tastekin.operators.popularity import POPULAR_ABOVE
@@ -11,10 +10,10 @@ from tastekin.operators.ratings import as_ratings, usable_rows
 from tastekin.operators.scoring import predict
 from tastekin.operators.serving import requests_for
 from tastekin.operators.similarity import refresh_nearest
-from tastekin.plans.common import NEIGHBOURS, THRESHOLD, as_weights, neighbour_table
+from tastekin.plans.common import NEIGHBOURS, THRESHOLD, as_weights, neighbour_table, stored_ratings
 from tastekin.sources.scratch import stage
 from tastekin.sources.workspace import Data, Workspace
-from tastekin.streaming.runner import BATCHES, Batch, arrivals, touched, work_off
+from tastekin.streaming.runner import BATCHES, Batch, arrivals, work_off
 
 _PAIR = ["user_id", "item_id"]
 
@@ -24,29 +23,37 @@ def stream_movie_rating_stats(
 ) -> DataFrame:
     """Keep each movie's raters, mean, norm and popularity in ``movie_stats`` as ratings arrive.
 
-    A user's newer rating of a movie replaces the older one, and a stale one changes nothing.
+    A user's newer rating of a movie replaces the older one, and a stale one changes nothing. A
+    batch adds its differences to each movie's sums, without reading the movie's other ratings.
     """
     workspace = Workspace(spark, data, out)
     updates = as_ratings(usable_rows(arrivals(workspace, "ratings", batches)), duplicates="last")
-    ratings = workspace.table("newest_ratings")
+    ratings = workspace.table("newest_ratings", updates.schema)
     stats = workspace.table(
         "movie_stats",
-        "movie_id bigint, raters bigint, mean_rating double, norm double, popular boolean",
+        "movie_id bigint, raters bigint, total double, squares double,"
+        " mean_rating double, norm double, popular boolean",
     )
 
     def apply(batch: Batch) -> None:
-        batch.upsert(ratings, batch.rows, _PAIR)
-        movies = touched(ratings.read(), batch.rows, ["item_id"])
-        current = movies.groupBy(F.col("item_id").alias("movie_id")).agg(
-            F.expr("count(*) AS raters"),
-            F.expr("avg(rating) AS mean_rating"),
-            F.expr("sqrt(sum(rating * rating)) AS norm"),
-            F.expr(f"count(*) > {POPULAR_ABOVE} AS popular"),
+        replaced = batch.touched(batch.before(ratings), batch.rows, _PAIR)
+        signed = batch.rows.selectExpr("*", "1L AS n").union(replaced.selectExpr("*", "-1L"))
+        gains = signed.selectExpr(
+            "item_id AS movie_id", "n AS raters", "n * rating AS total", "total * rating AS squares"
+        )
+        current = batch.add_counts(stats, gains, ["movie_id"]).selectExpr(
+            "*",
+            "total / raters AS mean_rating",
+            "sqrt(squares) AS norm",
+            f"raters > {POPULAR_ABOVE} AS popular",
+        )
+        workspace.side_by_side(
+            lambda: batch.upsert(stats, current, ["movie_id"]),
+            lambda: batch.upsert(ratings, batch.rows, _PAIR),
         )
-        batch.upsert(stats, current, ["movie_id"])
 
     work_off(workspace, "movie_stats", updates, apply)
-    return stats.read()
+    return stats.read().drop("total", "squares")
 
 
 def stream_user_neighbours(
@@ -60,23 +67,36 @@ def stream_user_neighbours(
 ) -> DataFrame:
     """Keep every user's cosine neighbours in ``live_neighbours`` as ratings arrive.
 
-    Each batch searches only for the users whom it can affect, and removes lapsed neighbours.
+    Each batch searches only for the users whom it can affect, and removes lapsed neighbours. A
+    small one reads only their surroundings, through ``mean_ratings`` and ``movie_raters``.
     """
     workspace = Workspace(spark, data, out)
     updates = as_ratings(usable_rows(arrivals(workspace, "ratings", batches)))
-    ratings = workspace.table("mean_ratings")
+    ratings, raters = workspace.table("mean_ratings"), workspace.table("movie_raters")
     lists = workspace.table("live_neighbours", "id bigint, other_id bigint, sim double, rank int")
 
+    def surroundings(batch: Batch, changed: DataFrame) -> DataFrame:
+        """The ratings of all who share a movie with a changed user, or with one who lists them."""
+        listing = batch.touched(batch.before(lists), changed.toDF("other_id"), ["other_id"])
+        own = batch.touched(ratings.read(), changed.union(listing.select("id")), ["user_id"])
+        fellows = batch.touched(raters.read(), stage(own), ["item_id"])
+        return batch.touched(ratings.read(), stage(fellows), ["user_id"])
+
     def apply(batch: Batch) -> None:
-        batch.upsert(ratings, batch.rows, _PAIR)
+        workspace.side_by_side(
+            lambda: batch.upsert(ratings, batch.rows, _PAIR),
+            lambda: batch.upsert(raters, batch.rows.select(_PAIR[::-1]), _PAIR[::-1]),
+        )
+        changed = batch.rows.select("user_id").distinct()
         affected, current = refresh_nearest(
-            stage(ratings.read()),
+            stage(surroundings(batch, changed) if batch.is_small else ratings.read()),
             "user",
             COSINE,
             neighbours,
             previous=batch.before(lists),
-            changed=batch.rows.select("user_id").distinct(),
+            changed=changed,
             min_sim=threshold,
+            whole=not batch.is_small,
         )
         batch.upsert(lists, current, ["id"], clear=affected)
 
@@ -98,11 +118,9 @@ def stream_rating_predictions(
     reused by later runs unless ``refresh``.
     """
     workspace = Workspace(spark, data, out)
-    ratings = workspace.table("served_ratings").load_or_build(
-        lambda: as_ratings(usable_rows(workspace.read("ratings"))), refresh
-    )
-    weights = workspace.table("served_neighbours").load_or_build(
-        lambda: as_weights(neighbour_table(ratings, "user", NEIGHBOURS, min_sim=THRESHOLD)), refresh
+    ratings, recipe = stored_ratings(workspace, "served_ratings", refresh)
+    weights = workspace.result("served_neighbours").load_or_build(
+        lambda: as_weights(neighbour_table(ratings, "user", NEIGHBOURS, min_sim=THRESHOLD)), recipe
     )
     request = ["request_id", "user_id", "movie_id"]
     requests = requests_for(arrivals(workspace, "api_requests", batches), "predict", *request)

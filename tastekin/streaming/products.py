@@ -13,14 +13,12 @@ from tastekin.operators.actions import (
     is_calendar_day,
 )
 from tastekin.operators.joins import attach
-from tastekin.operators.measures import COOCCURRENCE, OVERLAP
-from tastekin.operators.pairs import Goal, as_other, only, shared_entries
+from tastekin.operators.measures import COOCCURRENCE
+from tastekin.operators.pairs import as_other, shared_entries
 from tastekin.operators.ranking import top_k
-from tastekin.operators.similarity import search
-from tastekin.session import group_limit
-from tastekin.sources.scratch import stage_counted
+from tastekin.sources.scratch import stage
 from tastekin.sources.workspace import Data, Workspace
-from tastekin.streaming.runner import BATCHES, Batch, arrivals, touched, work_off
+from tastekin.streaming.runner import BATCHES, Batch, arrivals, work_off
 
 # Owners that two products must have in common to count as co-occurring.
 MIN_COMMON_OWNERS = 2
@@ -74,7 +72,7 @@ def stream_daily_top_products(
 
     def rank_days(batch: Batch) -> None:
         batch.upsert(totals, batch.rows, key)
-        days = touched(totals.read(), batch.rows, ["date"])
+        days = batch.touched(totals.read(), batch.rows, ["date"])
         best = top_k(days, ["date"], [F.desc("score"), "product_id"], length)
         batch.upsert(top, best.select(*key, "rank", "score", "devices"), ["date"])
 
@@ -107,12 +105,11 @@ def stream_product_cooccurrence(
     def count_owners(batch: Batch) -> None:
         gained = batch.rows.groupBy("id").agg(F.count("*").alias("size"))
         batch.upsert(owners, batch.add_counts(owners, gained, ["id"]), ["id"])
-        batch.append(ownerships, batch.rows)
+        batch.append(ownerships, batch.rows.sortWithinPartitions("key"))
 
     def count_pairs(batch: Batch) -> None:
-        gained, recounted = _pair_changes(batch.rows, batch.before(ownerships))
-        counts = batch.add_counts(pairs, gained, _PAIR)
-        batch.upsert(pairs, counts if recounted is None else counts.union(recounted), _PAIR)
+        old = batch.touched(batch.before(ownerships), batch.rows, ["key"])
+        batch.upsert(pairs, batch.add_counts(pairs, _pair_gains(batch.rows, old), _PAIR), _PAIR)
 
     def apply(batch: Batch) -> None:
         workspace.side_by_side(lambda: count_owners(batch), lambda: count_pairs(batch))
@@ -124,31 +121,11 @@ def stream_product_cooccurrence(
     )
 
 
-def _pair_changes(new: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The common owners that pairs gain from ``new`` ownerships, and pairs that were recounted.
-
-    A device that owns more products than the group limit is not expanded into pairs. Instead, the
-    pairs among the products of such collectors are recounted by the similarity search, which gets
-    to those with enough common owners without visiting the rest.
-    """
-    owned = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
-    sizes = owned.groupBy("key").count()
-    collectors, count = stage_counted(sizes.where(F.col("count") > group_limit(new.sparkSession)))
-    ordinary = new.join(collectors, "key", "left_anti") if count else new
-    gained = shared_entries(
-        ordinary,
-        touched(owned, ordinary, ["key"]),
+def _pair_gains(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The common owners that pairs gain when devices with ``old`` ownerships add ``new`` ones."""
+    owned = new.selectExpr("*", "true is_new").unionByName(old.selectExpr("*", "false is_new"))
+    return shared_entries(
+        new,
+        stage(owned),
         lambda met: met.where("id < other_id OR NOT other_is_new").groupBy(*_PAIR).count(),
     ).selectExpr(*_IN_ORDER, "count AS shared")
-    if not count:
-        return gained, None
-
-    collected, _ = stage_counted(owned.join(collectors, "key").select("id").distinct())
-    among_collected = only(gained, collected).join(as_other(collected), "other_id", "left_semi")
-    ratings = owned.selectExpr("key AS user_id", "id AS item_id", "1 AS rating")
-    changed = only(new.select("id").distinct(), collected)
-    recounted = search(ratings, "item", Goal(OVERLAP, MIN_COMMON_OWNERS), changed, collected)
-    return (
-        gained.join(among_collected, _PAIR, "left_anti"),
-        recounted.selectExpr(*_IN_ORDER, "shared").distinct(),
-    )

@@ -2,48 +2,53 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tastekin.operators.joins import count_up
 from tastekin.operators.ranking import first_per
-from tastekin.session import SHUFFLE_PARTITIONS, cores
+from tastekin.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, cores, defaults
 from tastekin.sources.files import Location
+from tastekin.sources.published import PublishedTable
 from tastekin.sources.readers import CATALOG_PREFIX, READ_OPTIONS, detect_format
 from tastekin.sources.schemas import SCHEMAS
-from tastekin.sources.scratch import scratch_path
+from tastekin.sources.scratch import passing_scratch, scratch_path, stage_measured
 from tastekin.sources.store import StoredTable, is_stored_table
 from tastekin.sources.workspace import Workspace
 
-# The waiting files are worked off in about this many micro-batches.
+# A backlog is worked off in about this many micro-batches, or more if they would be too large.
 BATCHES = 3
+_MAX_BATCH_BYTES_PER_CORE = 1 << 30
 
-_STARTING = threading.Lock()
+# A batch of at most so many rows hands its keys to the scans of stored tables, up to so many.
+_SMALL_BATCH = 200
+_PUSHED_KEYS = 5000
 
 
 def arrivals(workspace: Workspace, name: str, batches: int = BATCHES) -> DataFrame:
     """The input ``name`` as a stream with its declared schema.
 
-    A folder is watched for new files. Anything else cannot grow, so it is dealt into files once
-    and replayed from those, as for a backfill.
+    A folder is watched for new files. Of a single file or a table, the rows that earlier runs have
+    not seen are copied to such a folder first. That costs a pass over the input, which may only
+    have gained rows.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
     spark, folder = workspace.spark, workspace.location(name)
-    if not _is_landing_folder(workspace, folder):
-        replay = workspace.table(f"replayed_{name}")
-        replay.load_or_build(lambda: _dealt(workspace.read(name), batches))
-        [folder] = replay.folders()
-    file_format = detect_format(spark, folder)
-    files_per_batch = max(1, Location(spark, folder).entry_count() // batches)
+    if _is_landing_folder(workspace, folder):
+        watched, file_format = folder, detect_format(spark, folder)
+    else:
+        folder = _copy_new_rows(workspace, name, batches)
+        watched, file_format = f"{folder}/delivery-*", "parquet"
+    share = 1 + Location(spark, folder).size() // batches
     return spark.readStream.load(
-        folder,
+        watched,
         file_format,
         SCHEMAS[name],
-        maxFilesPerTrigger=files_per_batch,
+        maxBytesPerTrigger=min(share, cores(spark) * _MAX_BATCH_BYTES_PER_CORE),
         **READ_OPTIONS[file_format],
     )
 
@@ -56,8 +61,22 @@ def _is_landing_folder(workspace: Workspace, location: str) -> bool:
     )
 
 
-def _dealt(rows: DataFrame, batches: int) -> DataFrame:
-    return rows.repartition(max(batches, len(rows.inputFiles())))
+def _copy_new_rows(workspace: Workspace, name: str, batches: int) -> str:
+    """Add a delivery to the folder that mirrors the input, and return that folder."""
+    spark, mirror, rows = workspace.spark, f"{workspace.out}/arrived_{name}", workspace.read(name)
+    files = max(batches, rows.rdd.getNumPartitions())
+    if deliveries := sum(1 for _ in Location(spark, mirror).names()):
+        arrived = spark.read.schema(rows.schema).parquet(f"{mirror}/delivery-*")
+        signed = rows.selectExpr("*", "1 AS gained").union(arrived.selectExpr("*", "-1"))
+        gains = signed.groupBy(rows.columns).agg(F.sum("gained").alias("gained"))
+        gains, found = stage_measured(gains.where("gained != 0"), least="min(gained)")
+        if found["least"] is None:
+            return mirror
+        if found["least"] < 0:
+            raise ValueError(f"streamed rows of {name} have changed; use a new output folder")
+        rows = count_up(gains, "gained", "copy").select(rows.columns)
+    PublishedTable(spark, mirror, f"delivery-{deliveries:06d}").replace(rows.repartition(files))
+    return mirror
 
 
 @dataclass(frozen=True)
@@ -70,6 +89,19 @@ class Batch:
 
     rows: DataFrame
     number: int
+    is_small: bool
+
+    def touched(self, rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose key occurs among the changes.
+
+        Stored files are sorted by key. A small batch names its keys to the scan, which then skips
+        the rest by their statistics.
+        """
+        if self.is_small:
+            firsts = changes.select(key[0]).distinct().take(_PUSHED_KEYS + 1)
+            if len(firsts) <= _PUSHED_KEYS:
+                rows = rows.where(F.col(key[0]).isin([row[0] for row in firsts]))
+        return rows.join(changes.select(*key).distinct(), list(key), "left_semi")
 
     def before(self, table: StoredTable) -> DataFrame:
         return table.read(as_of=self.number - 1)
@@ -88,7 +120,8 @@ class Batch:
 
     def add_counts(self, table: StoredTable, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Each key of ``counts`` with the sum of its new and stored counts, ready to upsert."""
-        return self._with_stored(table, counts, key).groupBy(*key).sum().toDF(*counts.columns)
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
+        return self._with_stored(table, counts, key).groupBy(*key).agg(*sums)
 
     def keep_first(
         self, table: StoredTable, rows: DataFrame, key: Sequence[str], order: Sequence[Column]
@@ -99,12 +132,7 @@ class Batch:
     def _with_stored(self, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         if table.version(as_of=self.number - 1) is None:
             return rows
-        return rows.unionByName(touched(self.before(table), rows, key))
-
-
-def touched(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs among the changes."""
-    return rows.join(changes.select(*key).distinct(), list(key), "left_semi")
+        return rows.union(self.touched(self.before(table), rows, key).select(rows.columns))
 
 
 def work_off(
@@ -112,16 +140,20 @@ def work_off(
 ) -> None:
     """Hand the new and updated rows of ``stream`` to ``apply`` until all that has arrived is done.
 
-    Offsets and operator state are kept under ``checkpoints/<name>`` in the output folder.
+    Offsets and operator state are kept under ``checkpoints/<name>`` in the output folder. Unless
+    the session has chosen otherwise, state lives in RocksDB, in one partition per core: a stream
+    keeps that number for good, and Spark's default suits neither a laptop nor a cluster.
     """
     spark = workspace.spark
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # Written out once, which commits the operator state, and read back through the caller's
         # session, because a stateful stream's own session has adaptive execution switched off.
-        path = scratch_path(spark)
-        rows.write.parquet(path)
-        apply(Batch(spark.read.schema(rows.schema).parquet(path), number))
+        with passing_scratch(spark):
+            path = scratch_path(spark)
+            rows.write.parquet(path)
+            rows = spark.read.schema(rows.schema).parquet(path)
+            apply(Batch(rows, number, is_small=rows.count() <= _SMALL_BATCH))
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -129,23 +161,9 @@ def work_off(
         .trigger(availableNow=True)
         .foreachBatch(on_batch)
     )
-    query = _start(spark, writer)
+    with defaults(spark, {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(cores(spark))}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with one state partition per core, unless the session asks for another number.
-
-    A stream keeps the number for good, and Spark's default suits neither a laptop nor a cluster.
-    """
-    with _STARTING:
-        if spark.conf.get(SHUFFLE_PARTITIONS, None):
-            return writer.start()
-        spark.conf.set(SHUFFLE_PARTITIONS, cores(spark))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -1,5 +1,7 @@
 """Streams resume after a stop, take rows in any order, and correct what they wrote earlier."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,10 +9,20 @@ from pyspark.errors import StreamingQueryException
 from tastekin.jobs import JOBS
 from tastekin.plans import extraction
 from tastekin.sources.schemas import SCHEMAS
+from tastekin.sources.scratch import scratch_path, stage
 from tastekin.sources.store import StoredTable
 from tastekin.streaming import crawl, movies, products
 from tests.film_site import film_page, film_url, list_page, listing
-from tests.support import arrow_table, assert_same_rows, run_sql, sql_of, stored
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    run_sql,
+    settings,
+    sql_of,
+    stored,
+)
 
 
 class Landing(dict):
@@ -32,25 +44,87 @@ def landing(tmp_path):
     return Landing(tmp_path)
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [("stream_product_cooccurrence", "pair_counts"), ("stream_rating_predictions", "predictions")],
-)
+# For each stream, a table that a batch writes before it is done.
+EARLY_WRITES = {
+    "stream_movie_rating_stats": "movie_stats",
+    "stream_user_neighbours": "mean_ratings",
+    "stream_rating_predictions": "predictions",
+    "stream_implicit_scores": "live_scores",
+    "stream_daily_top_products": "daily_totals",
+    "stream_product_cooccurrence": "pair_counts",
+    "stream_movie_documents": "listed_films",
+    "stream_list_progress": "fetched_list_pages",
+}
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_batch_that_stops_after_a_write_counts_once(
-    spark, tiny_data, out, monkeypatch, name, table
+    spark, tiny_data, tmp_path, monkeypatch, concurrently, name
 ):
     def save_then_stop(self, rows, kind, version):
         saved = save(self, rows, kind, version)
-        if self.path.endswith(table) and version == 1:
+        if self.path in stops and version == 1:
+            stops.remove(self.path)
             raise InterruptedError
         return saved
 
-    save = StoredTable._save
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "_save", save_then_stop)
-        JOBS[name](spark, tiny_data, out)
-
-    assert_same_rows(JOBS[name](spark, tiny_data, out), run_sql(tiny_data, sql_of(name))[1])
+    def resume(name):
+        out = str(tmp_path / name)
+        stops.add(f"{out}/{EARLY_WRITES[name]}")
+        with pytest.raises(StreamingQueryException):
+            JOBS[name](spark, tiny_data, out)
+        resumed, sql = JOBS[name](spark, tiny_data, out).collect(), sql_of(name)
+        whole = run_sql(tiny_data, sql)[1] if sql else JOBS[name](spark, tiny_data).collect()
+        return resumed, whole
+
+    save, stops = StoredTable._save, set()
+    monkeypatch.setattr(StoredTable, "_save", save_then_stop)
+    resumed, expected = concurrently(resume)
+    assert expected
+    assert_same_rows(resumed, expected)
+
+
+@pytest.mark.parametrize("kind", ["stored", "catalog"])
+def test_rows_appended_to_a_table_are_streamed_and_lost_ones_refused(spark, tmp_path, out, kind):
+    click, like = ("d", "p", "click", 20230101), ("d", "p", "like", None)
+    log = StoredTable(spark, str(tmp_path / "log"))
+    data = {"action_log": log.path if kind == "stored" else "table:growing_log"}
+
+    def stream_after(mode, *rows):
+        rows = frame(spark, rows, SCHEMAS["action_log"])
+        if kind == "catalog":
+            rows.write.saveAsTable("growing_log", mode=mode)
+        else:
+            (log.append if mode == "append" else log.replace)(rows)
+        return products.stream_implicit_scores(spark, data, out, batches=1)
+
+    assert_same_rows(stream_after("append", click), [("d", "p", 1, 1, 20230101)])
+    assert_same_rows(stream_after("append", click, like), [("d", "p", 3, 6, 20230101)])
+    with pytest.raises(ValueError, match="have changed"):
+        stream_after("overwrite", like)
+    assert "RocksDBStateStoreProvider" in Path(out, "checkpoints/live_scores/offsets/0").read_text()
+
+
+def test_a_one_row_delivery_reads_only_its_surroundings(spark, landing, out, monkeypatch):
+    def watched_stage(rows):
+        staged = stage(rows)
+        copies.append((staged.count(), executed_plan(rows)))
+        return staged
+
+    landing.deliver("ratings", *[(user, user // 2, 3.0) for user in range(1000)])
+    movies.stream_user_neighbours(spark, landing, out)
+    landing.deliver("ratings", (1000, 7, 1.0))
+    copies, scratch = [], Path(scratch_path(spark).removeprefix("file:")).parent
+    monkeypatch.setattr(movies, "stage", watched_stage)
+    before = set(scratch.iterdir())
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        lists = movies.stream_user_neighbours(spark, landing, out)
+
+    assert lists.count() == 1004
+    assert_same_rows(lists.where("user_id = 14"), [(14, 15, 1, 1.0), (14, 1000, 2, 1.0)])
+    assert [size for size, _ in copies] == [1, 3, 3]
+    assert "In(user_id, [1000,14,15])" in copies[-1][1]
+    assert set(scratch.iterdir()) == before
 
 
 def test_a_late_row_corrects_its_day_and_impossible_dates_are_set_aside(spark, landing, out):
