@@ -23,7 +23,7 @@ def test_the_main_job_from_csv_files(spark, tmp_path, out):
     result = run(spark, "recommend_user_cosine", *inputs, *options, f"--out={out}")
 
     assert_same_rows(result, [(1, 2, 1, 2.0, 1, 'Two, "Too"'), (2, 4, 1, 0.5, 1, "Four")])
-    assert {path.name for path in Path(out).iterdir()} == {"recommendations", "input_profile"}
+    assert {path.name for path in Path(out).glob("[!_]*")} == {"recommendations", "input_profile"}
     assert stored(spark, out, "input_profile").read().count() == 7
 
 

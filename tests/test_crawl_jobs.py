@@ -113,11 +113,20 @@ def test_reach_follows_commenters_and_their_films(spark, crawl):
     assert_same_rows(crawling.crawl_reach(spark, crawl, count=1), expected)
 
 
-def test_each_job_on_the_to_do_list_starts_from_the_last_one_s_list(spark, crawl, out):
-    pending = [(person_url("vet"), 2), ("other", 1)]
+def test_jobs_on_the_to_do_list_read_the_list_that_they_are_given(spark, crawl, out):
+    pending, left_over = [(person_url("vet"), 2), ("other", 1)], {"user_urls": f"{out}/user_urls"}
     assert_same_rows(crawling.resume_user_crawl(spark, crawl, out), pending)
-    assert_same_rows(crawling.dedupe_url_list(spark, crawl, out), pending)
-    assert_same_rows(crawling.dedupe_url_list(spark, crawl, out), [(url, 1) for url, _ in pending])
+    assert_same_rows(crawling.dedupe_url_list(spark, left_over, out), pending)
+    assert_same_rows(crawling.dedupe_url_list(spark, left_over, out), [(u, 1) for u, _ in pending])
+    assert_same_rows(crawling.resume_user_crawl(spark, crawl, out), pending)
+
+
+def test_the_whole_application_takes_no_other_job_s_tables_for_its_own(spark, crawl, out):
+    films.prune_inactive_users(spark, crawl, out, more_than=0)
+    films.recommend_mean_centred(spark, crawl, out)
+
+    expected = [("kim", ["gem"], True, 0), ("vet", ["new"], False, 1)]
+    assert_same_rows(films.crawl_to_recommendations(spark, crawl, out), expected)
 
 
 def test_answers_are_written_with_the_whole_document(spark, crawl, out):

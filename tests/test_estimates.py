@@ -1,5 +1,7 @@
 """Approximate jobs stay within their error of the exact answers."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from tastekin.operators.measures import COSINE
 from tastekin.plans import estimates, products
 from tastekin.session import GROUP_LIMIT
 from tests import brute_force
-from tests.support import RATINGS, frame, run_sql, settings, sql_of, write_inputs
+from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, sql_of, write_inputs
 
 
 def sims(rows):
@@ -37,7 +39,7 @@ def test_cosine_neighbours(spark, small_data):
     truth = exact(small_data, "user_cosine_similarity")
     truth |= {(b, a): sim for (a, b), sim in truth.items()}
 
-    assert_found(found, truth, exact(small_data, "stream_user_neighbours").keys(), 0.95)
+    assert_found(found, truth, exact(small_data, "stream_user_neighbours").keys(), 1)
     assert min(found.values()) >= 0.6
 
 
@@ -45,12 +47,12 @@ def test_movie_cosines(spark, small_data):
     found = sims(estimates.approx_movie_cosine(spark, small_data).collect())
     truth = exact(small_data, "movie_cosine_similarity")
 
-    assert_found(found, truth, {pair for pair, sim in truth.items() if sim >= 0.7}, 0.98)
+    assert_found(found, truth, {pair for pair, sim in truth.items() if sim >= 0.6}, 1)
     assert 0.6 <= min(found.values()) and max(found.values()) <= 1
 
 
-@pytest.mark.parametrize("limit", [2048, 8], ids=["small_buckets", "crowded_buckets"])
-def test_jaccard_pairs_include_all_equal_sets(spark, tmp_path, limit):
+@pytest.mark.parametrize("limit", [2048, 8], ids=["short_lists", "crowded_prefixes"])
+def test_jaccard_pairs_are_all_found(spark, tmp_path, limit):
     rows = brute_force.crowded_ratings(6, [1.0, 5.0])
     data = write_inputs(tmp_path, ratings=[*rows, *rows[:30], (None, 1, 3.0), (1, 999, 45.0)])
     with settings(spark, {GROUP_LIMIT: limit}):
@@ -58,11 +60,24 @@ def test_jaccard_pairs_include_all_equal_sets(spark, tmp_path, limit):
     truth = sims(pair for pair in brute_force.all_pairs(rows, "jaccard", 0.5) if pair[0] < pair[1])
 
     assert len(pairs) == len(sims(pairs))
-    assert_found(sims(pairs), truth, truth.keys(), 0.95)
-    assert_found(sims(pairs), truth, {pair for pair, sim in truth.items() if sim == 1}, 1)
+    assert_found(sims(pairs), truth, truth.keys(), 1)
+
+
+def test_pairs_with_the_same_keys_and_opposed_values_are_all_found(spark, tmp_path):
+    def opposed(high, low):
+        cells = product(range(800), range(20))
+        return [(v, v // 2 * 20 + k, high if (v + k) % 2 else low) for v, k in cells]
 
+    users = write_inputs(tmp_path / "users", ratings=opposed(5.0, 2.0))
+    movies = write_inputs(tmp_path / "movies", ratings=[(k, v, r) for v, k, r in opposed(3.5, 1.5)])
 
-def test_quantiles_from_the_sketch(spark, small_data):
+    neighbours = [(user, user ^ 1, 1, 20 / 29) for user in range(800)]
+    assert_same_rows(estimates.approx_cosine_neighbours(spark, users), neighbours)
+    cosines = [(movie, movie + 1, 21 / 29) for movie in range(0, 800, 2)]
+    assert_same_rows(estimates.approx_movie_cosine(spark, movies), cosines)
+
+
+def test_quantiles_of_the_sample_ratings(spark, small_data):
     rows = estimates.approx_cosine_quantiles(spark, small_data).collect()
     assert len(rows) == 14
     for axis in ("user", "movie"):
@@ -70,8 +85,13 @@ def test_quantiles_from_the_sketch(spark, small_data):
         assert_ranks([row[1:] for row in rows if row.axis == axis], cosines, 0.005)
 
 
-def test_quantiles_from_drawn_pairs(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "similar_pairs", lambda *_: pytest.fail("formed all pairs"))
+def test_quantiles_from_a_thin_draw_of_the_pairs(spark, monkeypatch):
+    def draw_thinly(entries, measure, thinning):
+        assert thinning > 5
+        return draw_pairs(entries, measure, thinning)
+
+    draw_pairs = quantiles._draw_pairs
+    monkeypatch.setattr(quantiles, "_draw_pairs", draw_thinly)
     rows = brute_force.crowded_ratings(7, [1.0, 3.0, 5.0], users=3000)
     matrix = np.zeros((3000, 70))
     for user, item, rating in rows:
@@ -80,9 +100,9 @@ def test_quantiles_from_drawn_pairs(spark, monkeypatch):
     cosines = np.triu(matrix @ matrix.T, 1)
 
     ratings = frame(spark, rows, RATINGS)
-    found = quantiles.similarity_quantiles(ratings, "user", COSINE, [10, 50, 90], 0.02).collect()
+    found = quantiles.similarity_quantiles(ratings, "user", COSINE, [10, 50, 90]).collect()
     assert len(found) == 3
-    assert_ranks(found, cosines[cosines > 0], 0.02)
+    assert_ranks(found, cosines[cosines > 0], 0.005)
 
 
 def test_product_audience(spark, small_data):

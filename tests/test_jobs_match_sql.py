@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tastekin.jobs import JOBS
 from tastekin.plans.products import export_similar_products
@@ -10,21 +11,32 @@ from tastekin.plans.products_sql import SIMILAR_PRODUCT_ENTRIES
 from tests.support import assert_same_rows, executed_plan, run_sql, settings, sql_of
 
 
+def assert_native_plan(rows):
+    """No step, staged or final, pairs all rows or leaves the JVM."""
+    plan = executed_plan(rows)
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow"):
+        assert unwanted not in plan
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, small_data, concurrently, name):
+def test_job_matches_its_sql(spark, small_data, monkeypatch, concurrently, name):
+    def checked_writer(rows):
+        assert_native_plan(rows)
+        return writer.fget(rows)
+
     def run(name):
         result = JOBS[name](spark, small_data)
         return result, result.collect()
 
+    writer = DataFrame.write
+    monkeypatch.setattr(DataFrame, "write", property(checked_writer))
     result, rows = concurrently(run)
     columns, expected = run_sql(small_data, sql_of(name))
 
     assert expected
     assert result.columns == list(columns)
     assert_same_rows(rows, expected)
-    plan = executed_plan(result)
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow"):
-        assert unwanted not in plan
+    assert_native_plan(result)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_data):

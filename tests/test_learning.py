@@ -9,17 +9,7 @@ from tastekin.models import factors
 from tastekin.plans import learning
 from tastekin.plans.common import HOLDOUT_FROM
 from tastekin.plans.common_sql import ACTION_WEIGHT, RATED
-from tastekin.session import GROUP_LIMIT
-from tests.support import (
-    RATINGS,
-    frame,
-    read_input,
-    run_sql,
-    settings,
-    sql_of,
-    stored,
-    write_inputs,
-)
+from tests.support import RATINGS, frame, read_input, run_sql, sql_of, stored, write_inputs
 
 
 def test_the_rating_model_beats_the_training_mean(spark, small_data, out):
@@ -42,11 +32,10 @@ def test_held_out_ratings_do_not_reach_the_model(spark, tmp_path):
     assert sorted(rows.collect()) == [(2, 2, 5.0, True, 2.0), (3, 9, 0.5, False, 2.0)]
 
 
-def test_ids_that_are_split_for_fitting_keep_their_taste(spark):
+def test_opposite_tastes_are_learned(spark):
     rows = [(u, i, 5.0 if u % 2 == i % 2 else 1.0) for u in range(200) for i in range(6)]
     ratings = frame(spark, rows, RATINGS)
-    with settings(spark, {GROUP_LIMIT: 1}):
-        predicted = factors.predict_ratings(factors.fit_factors(ratings), ratings).collect()
+    predicted = factors.predict_ratings(factors.fit_factors(ratings), ratings).collect()
 
     assert len(predicted) == len(rows)
     assert all(abs(row.predicted - row.rating) < 0.5 for row in predicted)
@@ -89,6 +78,15 @@ def test_users_with_one_and_the_same_taste_form_one_segment(spark, tmp_path):
     assert sorted(segments) == [(1, "Mime", 0), (2, "Mime", 0)]
 
 
+def test_any_number_of_genres_can_be_segmented(spark, tmp_path):
+    movies = [(n, None, "|".join(f"genre {n}.{k}" for k in range(4000))) for n in range(3)]
+    data = write_inputs(tmp_path, ratings=[(u, u % 3, 3.0) for u in range(6)], movies=movies)
+
+    rows = sorted(learning.learned_taste_segments(spark, data, segments=3).collect())
+    segments = [row.segment for row in rows]
+    assert segments[:3] == segments[3:] and len(set(segments)) == 3
+
+
 def test_learned_products_are_new_and_beat_popularity(spark, small_data, out):
     def scores(start, end):
         query = f"""SELECT (imei, product_id), sum({ACTION_WEIGHT}) FROM action_log

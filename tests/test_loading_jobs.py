@@ -128,7 +128,8 @@ def test_product_cosines_are_saved_and_exported(spark, tmp_path, out):
 
     cosines = products.build_product_similarity(spark, data, out, end=20230131)
     assert_same_rows(cosines, [("p1", "p2", 0.6), ("p1", "p3", 0.0), ("p2", "p3", 0.0)])
-    exported = products.export_similar_products(spark, {}, out).where("product_id = 'p2'")
+    exported = products.export_similar_products(spark, {}, out, end=20230131)
+    exported = exported.where("product_id = 'p2'")
     assert_same_rows(exported, [("p2", ["p1", "p3"], 0.6, '{"p1":0.6,"p3":0.0}')])
     views = products.implicit_scores(spark, data, weights={"view": 7}).where("score != 0")
     assert_same_rows(views, [("d2", "p2", 1, 7)])

@@ -16,7 +16,7 @@ from tastekin.operators.similarity import (
     refresh_nearest,
     similar_pairs,
 )
-from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT
+from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tastekin.sources.scratch import stage
 from tests import brute_force
 from tests.critics import critics
@@ -43,7 +43,7 @@ MEASURES = {
 def crowded_path_only(spark, monkeypatch):
     """Make a dozen raters a crowd, and fail any search that pairs them all up regardless."""
     monkeypatch.setattr(similarity, "_pair_up", lambda *_: pytest.fail("paired up a crowd"))
-    with settings(spark, {GROUP_LIMIT: 12}):
+    with settings(spark, {GROUP_LIMIT: 12, LOOKUP_COST: 0}):
         yield
 
 
@@ -174,6 +174,21 @@ def test_an_item_that_everyone_has_is_not_expanded_into_pairs(spark, monkeypatch
     assert 0 < sum(pair_counts) < users**2 / 50
 
 
+def test_crowds_are_paired_up_where_searching_them_would_cost_more(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "search_crowds", lambda *_: pytest.fail("searched the crowds"))
+    chance, long_tail = random.Random(0), [1 / rank for rank in range(1, 201)]
+    rows = [
+        (user, item, chance.choice(STARS))
+        for user in range(150)
+        for item in set(chance.choices(range(200), long_tail, k=30))
+    ]
+    ratings = frame(spark, rows, RATINGS)
+    with settings(spark, {GROUP_LIMIT: 12}):
+        assert similarity.is_crowded(joins.measure_load(ratings, ratings, ["item_id"]))
+        found = ranked(nearest(ratings, "user", COSINE, 3)).collect()
+    assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "cosine"), 3))
+
+
 def test_refreshed_neighbours_equal_a_full_search(spark):
     def lists(rows):
         return brute_force.top(brute_force.all_pairs(rows, "cosine", 0.5), 3)
