@@ -50,3 +50,32 @@ def portions(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy() + 1)
     even = np.linspace(0, starts[-1], starts[-1] // max_bytes + 2)
     return (slice(*ends) for ends in pairwise(np.unique(np.searchsorted(starts, even)).tolist()))
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in ascending order, and where each came from. Equal ones keep their order.
+
+    Positions ride in the low bits through a plain sort, which is several times faster than an
+    indirect one or a hash table. Hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    origins = packed.view(np.int64)
+    ordered = hashes.take(origins)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, origins
+    mended = np.argsort(ordered, kind="stable")
+    return ordered[mended], origins[mended]
+
+
+def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's place among the distinct ones, and those in ascending order."""
+    ordered, origins = sort_hashes(hashes)
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(hashes), np.int32)
+    places[origins] = np.cumsum(is_new, dtype=np.int32) - 1
+    return places, ordered[is_new]

@@ -14,13 +14,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import from_binary, offsets_of, portions, to_binary
+from tastekin.llm.arrays import factorise, from_binary, offsets_of, portions, to_binary
 from tastekin.llm.staging import stage_measured
 from tastekin.llm.words import split_words
 from tastekin.sources.scratch import discard
@@ -108,11 +107,11 @@ class BlockedCorpus:
 
     def map(self, function: Callable[..., pa.Table], schema: str, *totals: Totals) -> DataFrame:
         """The rows that ``function`` makes of each block and a :data:`Lookup` per ``totals``."""
-        buckets, tables = self._buckets, len(totals)
+        tables = len(totals)
 
         def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
             own = (replies.filter(pc.field("table") == table) for table in range(tables))
-            return function(_block(row), *(partial(_look_up, part, buckets) for part in own))
+            return function(_block(row), *(partial(_look_up, part) for part in own))
 
         labelled = (t.replies.withColumn("table", F.lit(number)) for number, t in enumerate(totals))
         sides = self._blocks, reduce(DataFrame.union, labelled)
@@ -152,8 +151,9 @@ def _requests(
 ) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
         keys, *weights = tally(_block(row))
-        places, distinct, bucket_of = _dealt(keys, buckets)
-        sizes = np.bincount(bucket_of)
+        places, distinct = factorise(keys)
+        # A bucket is a range of hashes, so the sorted keys are already in the order of buckets.
+        sizes = np.bincount(((distinct >> 32) * buckets >> 32).view(np.int64))
         used = np.flatnonzero(sizes).astype(np.int32)
         sums = (np.bincount(places, own, len(distinct)).astype(np.int32) for own in weights)
         arrays = (to_binary(values, offsets_of(sizes[used])) for values in (*sums, distinct))
@@ -163,7 +163,7 @@ def _requests(
 
 def _replies(names: Sequence[str], requests: pa.Table) -> pa.Table:
     keys, offsets = from_binary(requests["keys"], np.uint64)
-    codes, once = pd.factorize(keys)[0], np.arange(len(requests)) == 0
+    codes, once = factorise(keys)[0], np.arange(len(requests)) == 0
     replies = {"block_id": requests["block_id"], "bucket": requests["bucket"]}
     for name in names:
         totals = np.bincount(codes, from_binary(requests[name], np.int32)[0]).astype(np.int64)
@@ -173,15 +173,5 @@ def _replies(names: Sequence[str], requests: pa.Table) -> pa.Table:
     return pa.table(replies)
 
 
-def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key's place among the distinct keys, those in the order sent, and their buckets."""
-    codes, distinct = pd.factorize(keys)
-    bucket_of = ((distinct >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return places[codes], distinct[order], bucket_of[order]
-
-
-def _look_up(replies: pa.Table, buckets: int, keys: np.ndarray) -> np.ndarray:
-    return from_binary(replies.sort_by("bucket")["totals"], np.int64)[0][_dealt(keys, buckets)[0]]
+def _look_up(replies: pa.Table, keys: np.ndarray) -> np.ndarray:
+    return from_binary(replies.sort_by("bucket")["totals"], np.int64)[0].take(factorise(keys)[0])

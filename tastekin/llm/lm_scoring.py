@@ -55,7 +55,9 @@ def score_documents(
         )
     )
     orders = range(1, order + 1)
-    training, kept = zip(*(corpus.count(partial(_tally, n), "training", "kept") for n in orders))
+    # The longest n-grams need the most room, so they are counted while no totals are stored yet.
+    counted = [corpus.count(partial(_tally, n), "training", "kept") for n in reversed(orders)]
+    training, kept = zip(*reversed(counted))
 
     columns = ", ".join(f"bucket_{n} int, estimate_{n} double" for n in orders)
     events = corpus.map(partial(_deleted_events, kept[0].overall), columns, *kept)

@@ -7,19 +7,19 @@ shares its hash with another.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import offsets_of, place_in_row, row_of
+from tastekin.llm.arrays import offsets_of, place_in_row, row_of, sort_hashes
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _TEXT_START = np.uint64(1)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_count(text: Column | str) -> Column:
@@ -38,7 +38,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A fixed permutation of the 64-bit integers that looks random."""
-    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed = values * _GOLDEN_RATIO
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed
@@ -65,7 +65,10 @@ def shingles(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray
 
 def first_in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Whether each hash appears in its row for the first time."""
-    return ~pd.Index(hashes + scrambled(rows.astype(np.uint64))).duplicated()
+    ordered, origins = sort_hashes(hashes + rows.astype(np.uint64) * _GOLDEN_RATIO)
+    first = np.ones(len(hashes), bool)
+    first[origins[1:][ordered[1:] == ordered[:-1]]] = False
+    return first
 
 
 def shingle_sets(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

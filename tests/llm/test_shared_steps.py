@@ -2,15 +2,28 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import row_of
+from tastekin.llm.arrays import factorise, row_of
 from tastekin.llm.blocks import BlockedCorpus
 from tastekin.llm.skew import salted_join
+from tastekin.llm.words import first_in_row
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, settings
 
 
+@given(st.lists(st.tuples(st.integers(0, 20) | st.integers(0, 2**64 - 1), st.integers(0, 3))))
+def test_hashes_are_told_apart_even_by_their_lowest_bits(entries):
+    hashes, rows = np.array(entries, np.uint64).reshape(-1, 2).T
+    places, distinct = factorise(hashes)
+    assert distinct.tolist() == sorted(set(hashes.tolist()))
+    assert distinct[places].tolist() == hashes.tolist()
+    firsts = [entry not in entries[:at] for at, entry in enumerate(entries)]
+    assert first_in_row(hashes, rows).tolist() == firsts
+
+
 def test_every_word_gets_its_count_over_all_blocks(spark):
     texts = [*ODD_TEXTS, *(" ".join(prose(40, seed, vocabulary=60)) for seed in range(30))]
     corpus = BlockedCorpus(documents(spark, texts).select("doc_id", "text"), block_bytes=500)
