@@ -10,6 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike, DTypeLike
 
+#: The Spark type of a column that :func:`pack_counts` made.
+PACKED_COUNTS = "struct<small:binary,large:binary>"
+_LARGE = 255
+
 
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -45,6 +49,23 @@ def from_binary(
     return values, (ends - ends[0]) // values.itemsize
 
 
+def pack_counts(counts: np.ndarray, offsets: ArrayLike) -> pa.StructArray:
+    """Rows of counts, in one byte each. The few that do not fit are listed apart."""
+    large = np.flatnonzero(counts >= _LARGE)
+    parts = [
+        to_binary(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
+    ]
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def unpack_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The counts of all rows, one row after the other."""
+    counts = from_binary(pc.struct_field(column, "small"), np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(pc.struct_field(column, "large"), np.int64)[0]
+    return counts
+
+
 def portions(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a string or binary column into even runs that exceed ``max_bytes`` by a row at most."""
     starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy() + 1)

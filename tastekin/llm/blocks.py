@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import factorise, from_binary, offsets_of, portions, to_binary
+from tastekin.llm.arrays import (
+    PACKED_COUNTS,
+    factorise,
+    from_binary,
+    offsets_of,
+    pack_counts,
+    portions,
+    to_binary,
+    unpack_counts,
+)
 from tastekin.llm.staging import stage_measured
 from tastekin.llm.words import split_words
 from tastekin.sources.scratch import discard
@@ -86,7 +95,7 @@ class BlockedCorpus:
 
     def count(self, tally: Tally, *names: str) -> list[Totals]:
         """Sum weights by key. ``tally`` gives a block's keys, then their weights for each name."""
-        shared = ", ".join(["block_id int, bucket int", *(f"{name} binary" for name in names)])
+        shared = ", ".join(["block_id int, bucket int", *(f"{n} {PACKED_COUNTS}" for n in names)])
         sums = [f"{name}_{kind}" for name in names for kind in ("overall", "distinct")]
         requests = self._blocks.mapInArrow(
             partial(_requests, tally, names, self._buckets), f"{shared}, keys binary"
@@ -129,11 +138,13 @@ def _one_per_task(rows: DataFrame, number: str, numbers: int) -> GroupedData:
 
 def _block_row(documents: pa.StructArray, texts: pa.Array) -> pa.RecordBatch:
     vocabulary, word_ids, lengths = split_words(texts)
+    # All first bytes of the ids, then all second ones and so on, compress far better than the ids.
+    planes = word_ids.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
     return pa.record_batch(
         {
             "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
             "vocabulary": [vocabulary.tobytes()],
-            "word_ids": [word_ids.astype(np.int32).tobytes()],
+            "word_ids": [pa.compress(planes, "zstd", asbytes=True)],
             "lengths": [lengths.astype(np.int32).tobytes()],
             "words": [len(word_ids)],
         }
@@ -142,8 +153,10 @@ def _block_row(documents: pa.StructArray, texts: pa.Array) -> pa.RecordBatch:
 
 def _block(row: pa.Table | pa.RecordBatch) -> Block:
     vocabulary = from_binary(row["vocabulary"], np.uint64)[0]
-    word_ids, lengths = (from_binary(row[name], np.int32)[0] for name in ("word_ids", "lengths"))
-    return Block(row["documents"][0].values, vocabulary[word_ids], offsets_of(lengths))
+    offsets = offsets_of(from_binary(row["lengths"], np.int32)[0])
+    planes = pa.decompress(row["word_ids"][0].as_buffer(), 4 * offsets[-1], "zstd")
+    word_ids = np.column_stack(np.frombuffer(planes, np.uint8).reshape(4, -1)).view(np.int32)
+    return Block(row["documents"][0].values, vocabulary.take(word_ids.ravel()), offsets)
 
 
 def _requests(
@@ -155,9 +168,9 @@ def _requests(
         # A bucket is a range of hashes, so the sorted keys are already in the order of buckets.
         sizes = np.bincount(((distinct >> 32) * buckets >> 32).view(np.int64))
         used = np.flatnonzero(sizes).astype(np.int32)
-        sums = (np.bincount(places, own, len(distinct)).astype(np.int32) for own in weights)
-        arrays = (to_binary(values, offsets_of(sizes[used])) for values in (*sums, distinct))
-        columns = [pa.repeat(row["block_id"][0], len(used)), used, *arrays]
+        offsets, block_ids = offsets_of(sizes[used]), pa.repeat(row["block_id"][0], len(used))
+        sums = (pack_counts(np.bincount(places, own, len(distinct)), offsets) for own in weights)
+        columns = [block_ids, used, *sums, to_binary(distinct, offsets)]
         yield pa.record_batch(columns, ["block_id", "bucket", *names, "keys"])
 
 
@@ -166,12 +179,12 @@ def _replies(names: Sequence[str], requests: pa.Table) -> pa.Table:
     codes, once = factorise(keys)[0], np.arange(len(requests)) == 0
     replies = {"block_id": requests["block_id"], "bucket": requests["bucket"]}
     for name in names:
-        totals = np.bincount(codes, from_binary(requests[name], np.int32)[0]).astype(np.int64)
-        replies[name] = to_binary(totals[codes], offsets)
+        totals = np.bincount(codes, unpack_counts(requests[name])).astype(np.int64)
+        replies[name] = pack_counts(totals.take(codes), offsets)
         replies[f"{name}_overall"] = once * totals.sum()
         replies[f"{name}_distinct"] = once * np.count_nonzero(totals)
     return pa.table(replies)
 
 
 def _look_up(replies: pa.Table, keys: np.ndarray) -> np.ndarray:
-    return from_binary(replies.sort_by("bucket")["totals"], np.int64)[0].take(factorise(keys)[0])
+    return unpack_counts(replies.sort_by("bucket")["totals"]).take(factorise(keys)[0])

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import factorise, row_of
+from tastekin.llm.arrays import factorise, offsets_of, pack_counts, row_of, unpack_counts
 from tastekin.llm.blocks import BlockedCorpus
 from tastekin.llm.skew import salted_join
 from tastekin.llm.words import first_in_row
@@ -24,6 +24,13 @@ def test_hashes_are_told_apart_even_by_their_lowest_bits(entries):
     assert first_in_row(hashes, rows).tolist() == firsts
 
 
+@given(st.lists(st.lists(st.integers(250, 260) | st.integers(0, 2**62)), min_size=1))
+def test_counts_of_any_size_survive_packing_and_reordering(rows):
+    counts = np.array([count for row in rows for count in row], np.int64)
+    packed = pack_counts(counts, offsets_of([len(row) for row in rows]))
+    assert unpack_counts(packed[::-1]).tolist() == [count for row in rows[::-1] for count in row]
+
+
 def test_every_word_gets_its_count_over_all_blocks(spark):
     texts = [*ODD_TEXTS, *(" ".join(prose(40, seed, vocabulary=60)) for seed in range(30))]
     corpus = BlockedCorpus(documents(spark, texts).select("doc_id", "text"), block_bytes=500)
