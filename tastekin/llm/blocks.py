@@ -5,6 +5,9 @@ blocks of a few megabytes. A block sends each of its distinct keys once, in one
 keys, and gets the totals back in the same order. However frequent a key is, its bucket receives
 it once per block, and neither keys nor document ids make the return trip. Each bucket and each
 block gets a task of its own, so tasks stay the same size however large the corpus is.
+
+``spark.tastekin.blockBytes`` sets that size and changes no result. A task needs about 30 times as
+much memory. Raise it with the corpus, to keep the tasks few and the arrays between them long.
 """
 
 from __future__ import annotations
@@ -33,8 +36,9 @@ from tastekin.llm.staging import stage_measured
 from tastekin.llm.words import split_words
 from tastekin.sources.scratch import discard
 
+BLOCK_SETTING = "spark.tastekin.blockBytes"
 BLOCK_BYTES = 8 << 20
-_WORDS_PER_BUCKET = 1_000_000
+_KEY_BYTES = 8
 
 #: Gives the totals of the very keys that the block has tallied.
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -64,12 +68,12 @@ class Totals:
 class BlockedCorpus:
     """Tokenised documents, staged so that every attempt of a task sees the same blocks."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(self, docs: DataFrame) -> None:
+        block_bytes = int(docs.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
         rows = docs.select(F.struct(*docs.drop("text").columns), F.col("text").cast("string"))
 
         def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (batch[part] for batch in batches for part in portions(batch[1], block_bytes))
-            for number, part in enumerate(parts):
+            for number, part in enumerate(_in_blocks(batches, block_bytes)):
                 yield _block_row(*part.columns).append_column("number", [number])
 
         schema = (
@@ -85,7 +89,7 @@ class BlockedCorpus:
         )
         self._blocks = blocks.selectExpr("*", f"int(number * {found['tasks']} + task) AS block_id")
         self._block_ids = found["tasks"] * found["per_task"]
-        self._buckets = found["words"] // _WORDS_PER_BUCKET + 1
+        self._buckets = found["words"] * _KEY_BYTES // block_bytes + 1
         self._staged = [blocks]
 
     @classmethod
@@ -136,6 +140,19 @@ def _one_per_task(rows: DataFrame, number: str, numbers: int) -> GroupedData:
     return rows.repartitionById(numbers, number).groupBy(number)
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut large batches and join small ones, so that each has about ``block_bytes`` of text."""
+    held, size = [], 0
+    for part in (batch[rows] for batch in batches for rows in portions(batch[1], block_bytes)):
+        if held and size + part[1].nbytes > block_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(part)
+        size += part[1].nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _block_row(documents: pa.StructArray, texts: pa.Array) -> pa.RecordBatch:
     vocabulary, word_ids, lengths = split_words(texts)
     # All first bytes of the ids, then all second ones and so on, compress far better than the ids.

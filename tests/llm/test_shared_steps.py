@@ -2,12 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tastekin.llm.arrays import factorise, offsets_of, pack_counts, row_of, unpack_counts
-from tastekin.llm.blocks import BlockedCorpus
+from tastekin.llm.blocks import BLOCK_SETTING, BlockedCorpus
 from tastekin.llm.skew import salted_join
 from tastekin.llm.words import first_in_row
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -31,9 +32,12 @@ def test_counts_of_any_size_survive_packing_and_reordering(rows):
     assert unpack_counts(packed[::-1]).tolist() == [count for row in rows[::-1] for count in row]
 
 
-def test_every_word_gets_its_count_over_all_blocks(spark):
+@pytest.mark.parametrize("batch_rows", [2, 1000])
+def test_every_word_gets_its_count_over_all_blocks_and_buckets(spark, batch_rows):
     texts = [*ODD_TEXTS, *(" ".join(prose(40, seed, vocabulary=60)) for seed in range(30))]
-    corpus = BlockedCorpus(documents(spark, texts).select("doc_id", "text"), block_bytes=500)
+    sizes = {BLOCK_SETTING: 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with settings(spark, sizes):
+        corpus = BlockedCorpus(documents(spark, texts).select("doc_id", "text"))
     [totals] = corpus.count(lambda block: (block.words, np.ones(len(block.words))), "uses")
 
     def per_word(block, uses_of):
