@@ -16,6 +16,7 @@ from tastekin.llm.arrays import offsets_of, portions
 
 UNDETERMINED = "und"
 
+_PREDICTION = ["lang_pred", "score", "evidence"]
 # Bounds what is collected and broadcast: 128 MB of single-precision numbers.
 _MAX_MODEL_CELLS = 1 << 25
 _PORTION_BYTES = 2 << 20
@@ -107,17 +108,22 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, from each whole text alone.
+    """Add ``lang_pred``, its posterior probability ``score``, and its ``evidence``.
 
-    A text that is null or has no letter gets ``und`` and 0, as do all under a model that has
+    The posterior only weighs the learned languages against each other. ``evidence`` is the log
+    ratio of the text's probability in that language to its probability as random n-grams, so it is
+    negative for a script that the model has not seen. Each whole text is judged on its own.
+
+    A text that is null or has no letter gets ``und`` and zeros, as do all under a model that has
     learned no language. Ties go to the first language in the alphabet.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns(dict(zip(_PREDICTION, map(F.lit, (UNDETERMINED, 0.0, 0.0)))))
     features, languages, log_priors = model.features, np.array(model.languages), model.log_priors
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    by_chance = np.float32(-features.bits * np.log(2))
+    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities - by_chance)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, evidence double")
     def predict(texts: pa.Array) -> pa.Array:
         joint = np.tile(log_priors, (len(texts), 1))
         for rows, starts, buckets in features.sparse_rows(texts, _CELLS_AT_ONCE // len(languages)):
@@ -125,18 +131,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             joint[rows] += np.add.reduceat(terms, starts, dtype=np.float64)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = [any(map(str.isalpha, text.as_py() or "")) for text in texts]
-        predicted = np.where(has_letter, languages[joint.argmax(axis=1)], UNDETERMINED)
-        columns = [predicted, np.where(has_letter, posterior, 0.0)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        best = joint.argmax(axis=1)
+        measures = np.where(has_letter, [posterior, joint.max(axis=1) - log_priors[best]], 0.0)
+        predicted = np.where(has_letter, languages[best], UNDETERMINED)
+        return pa.StructArray.from_arrays([predicted, *measures], _PREDICTION)
 
     # Otherwise a filter on the prediction would make Spark compute it a second time.
     once = predict.asNondeterministic()
     predicted = docs.withColumn("lang_pred", once(F.col("text").cast("string")))
-    return predicted.withColumns({c: F.col("lang_pred")[c] for c in ("lang_pred", "score")})
+    return predicted.withColumns({c: F.col("lang_pred")[c] for c in _PREDICTION})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose language the model can name with at least ``min_score``."""
+    """The rows, unchanged, whose language the model can name with at least ``min_score``.
+
+    Texts without a letter go, and so do those that fit no learned language better than chance.
+    """
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted = (F.col("evidence") > 0) & (F.col("score") >= min_score)
     return judged.where(accepted).select("row.*")

@@ -70,6 +70,13 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
     assert_same_rows(keep_identified(docs, model), docs.where("doc_id = 0"))
 
 
+def test_an_unlearned_script_is_rejected_although_one_language_wins(spark, model):
+    docs = documents(spark, ["the weather", "漢字仮名" * 5000])
+    known, foreign = (row for _, row in sorted(by_id(identify_languages(docs, model)).items()))
+    assert foreign.score > 0.99 and foreign.evidence < 0 < known.evidence
+    assert_same_rows(keep_identified(docs, model), docs.where("doc_id = 0"))
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untrained = train_language_model(documents(spark, []))
