@@ -1,6 +1,7 @@
 """Slow, obvious versions that the operators are held against."""
 
 import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -59,3 +60,27 @@ def identifier_spans(text):
         for match in re.finditer(pattern, text or "")
         if valid(match[0])
     ]
+
+
+class EarlierPassages:
+    """Tells whether 46 shingles are 0.8 alike, as bags, to any 46 in a row of the added texts."""
+
+    SPAN, LEAST_OVERLAP = 46, 41
+
+    def __init__(self):
+        self._texts, self._places = [], defaultdict(list)
+
+    def add(self, shingles):
+        for at, shingle in enumerate(shingles):
+            self._places[shingle].append((len(self._texts), at))
+        self._texts.append(shingles)
+
+    def resemble(self, passage):
+        known = [shingle for shingle in passage if shingle in self._places]
+        if len(passage) < self.SPAN or len(known) < self.LEAST_OVERLAP:
+            return False
+        some = known[: self.SPAN - self.LEAST_OVERLAP + 1]
+        places = (place for shingle in some for place in self._places[shingle])
+        starts = {(n, max(at - back, 0)) for n, at in places for back in range(self.SPAN)}
+        bag, others = Counter(passage), (self._texts[n][at : at + self.SPAN] for n, at in starts)
+        return any((bag & Counter(other)).total() >= self.LEAST_OVERLAP for other in others)

@@ -12,6 +12,7 @@ import corpus_pipeline
 from tastekin.llm import queries
 from tests.llm.corpus import ngrams, words_of
 from tests.llm.plain_versions import (
+    EarlierPassages,
     all_links,
     best_matches,
     identifier_spans,
@@ -123,7 +124,20 @@ def test_repeated_passages(result, docs):
         repeated.update((doc["doc_id"], at) for at in {s + n for s in starts for n in range(50)})
         seen.update(passages)
     assert repeated and repeated <= found
-    assert len(found) < 1.25 * len(repeated)
+
+
+def test_every_reported_word_lies_in_a_near_copy_of_an_earlier_passage(result, docs):
+    earlier = EarlierPassages()
+    for doc in docs:
+        shingles, proven = list(map(hash, ngrams(words_of(doc["text"]), 5))), 0
+        ranges = [row for row in result("repeated_passages") if row.doc_id == doc["doc_id"]]
+        for at in (at for row in ranges for at in range(row.start, row.end)):
+            if at >= proven:
+                starts = range(at, max(at - 50, -1), -1)
+                ends = (s + 50 for s in starts if earlier.resemble(shingles[s : s + earlier.SPAN]))
+                proven = next(ends, 0)
+            assert at < proven, (doc["doc_id"], at)
+        earlier.add(shingles)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tiny_data, monkeypatch):
