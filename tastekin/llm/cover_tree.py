@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 
@@ -20,6 +22,8 @@ class Node:
     centre: np.ndarray
     norm: float
     radius: float
+    #: The greatest squared norm among the covered points.
+    longest: float
     children: list[Node] = field(default_factory=list)
 
 
@@ -47,7 +51,8 @@ class CoverTree:
         return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
     def _node(self, rows: slice, centre: np.ndarray) -> Node:
-        return Node(rows, centre, np.linalg.norm(centre), self._distances(rows, centre).max())
+        radius, longest = (self._distances(rows, point).max() for point in (centre, 0 * centre))
+        return Node(rows, centre, np.linalg.norm(centre), radius, longest**2)
 
     def _split(self, node: Node) -> None:
         rows, centres = node.rows, [node.centre]
@@ -78,11 +83,16 @@ class DualTreeSearch:
         self.products = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query ids, data ids and scores of all that was found."""
-        pending = [(np.inf, self._queries.root, self._data.root)]
+        """Query ids, data ids and scores of all that was found.
+
+        The pair of nodes with the highest ceiling is always next, so the k-th scores have risen as
+        far as they can before a doubtful pair is judged.
+        """
+        arrivals = count()
+        pending = [(-np.inf, next(arrivals), self._queries.root, self._data.root)]
         while pending:
-            ceiling, group, ball = pending.pop()
-            if ceiling < self._scores[group.rows, -1].min():
+            negated_ceiling, _, group, ball = heapq.heappop(pending)
+            if -negated_ceiling < self._scores[group.rows, -1].min():
                 continue
             if ball.children and (ball.radius >= group.radius or not group.children):
                 pairs = [(group, child) for child in ball.children]
@@ -90,8 +100,8 @@ class DualTreeSearch:
                 pairs = [(child, ball) for child in group.children]
             if not pairs:
                 self._compare(group, ball)
-            # The most promising pair is taken first, which raises the k-th scores early.
-            pending += sorted(((_ceiling(*pair), *pair) for pair in pairs), key=lambda p: p[0])
+            for pair in pairs:
+                heapq.heappush(pending, (-_ceiling(*pair), next(arrivals), *pair))
         query, place = np.nonzero(self._scores > self._nothing)
         return self._queries.ids[query], self._ids[query, place], self._scores[query, place]
 
@@ -126,6 +136,13 @@ def _reach(group: Node, ball: Node) -> float:
 
 
 def _ceiling(group: Node, ball: Node) -> float:
-    """No query of the group scores higher with any vector of the ball."""
-    slack = _reach(group, ball) * (1 + _ROUNDING_MARGIN) - group.norm * ball.norm
-    return group.centre @ ball.centre + slack
+    """No query of the group scores higher with any vector of the ball.
+
+    The radii bound how far a score exceeds that of the centres. They also bound how close two
+    vectors can come, and twice a score is their squared norms less their squared distance.
+    """
+    around_centres = group.centre @ ball.centre + _reach(group, ball) - group.norm * ball.norm
+    between = group.centre - ball.centre
+    gap = max(np.sqrt(between @ between) - group.radius - ball.radius, 0)
+    margin = _ROUNDING_MARGIN * (group.longest + ball.longest)
+    return min(around_centres, (group.longest + ball.longest - gap**2) / 2) + margin
