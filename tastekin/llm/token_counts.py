@@ -12,10 +12,12 @@ import math
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ _COUNTS = pa.schema(
 )
 _PORTION_BYTES = 4 << 20
 # A trie that has grown beyond this is dropped between two portions, which only repeats work.
-_TRIE_NODES = 750_000
+_TRIE_NODES = 1_000_000
+_CACHED_ANSWERS = 400_000
 # SentencePiece scores a character outside the vocabulary this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
 _SPACE_MARK = "▁"
@@ -54,11 +57,14 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     ``TOKENIZER_DIR`` names. Every row is counted on its own; null and empty texts get zeros.
     """
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    model = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    shared = SimpleNamespace(model=path.read_bytes(), vocabulary=None)
+    shared = docs.sparkSession.sparkContext.broadcast(shared)
 
     @F.arrow_udf("n_tokens long, unigram_tokens long, unigram_score double")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PrefixTrie(Vocabulary(model.value))
+        # A worker keeps a broadcast value between tasks, and with it the automaton built so far.
+        shared.value.vocabulary = shared.value.vocabulary or Vocabulary(shared.value.model)
+        trie = PrefixTrie(shared.value.vocabulary)
         for texts in batches:
             for rows in portions(texts, _PORTION_BYTES):
                 if len(trie) > _TRIE_NODES:
@@ -105,6 +111,8 @@ class Vocabulary:
         self._joined_bytes[:, 0x80:0xC0] = True
         for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
             self._joined_bytes[pair] = True
+        self.advance = lru_cache(_CACHED_ANSWERS)(self._advance)
+        self.merges_into = lru_cache(_CACHED_ANSWERS)(self._merges_into)
 
     def pre_tokenise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut normalised texts between characters whose bytes are neighbours in no piece."""
@@ -121,7 +129,7 @@ class Vocabulary:
         text = self._model.normalize(text).replace(_SPACE_MARK, " ")
         return text if self._byte_fallback else self._unknown_run.sub(r"\1", text)
 
-    def advance(self, state: str, character: str) -> tuple[str, list[Match]]:
+    def _advance(self, state: str, character: str) -> tuple[str, list[Match]]:
         """The longest end of the text that may begin a piece, and its pieces, longest first."""
         state += character
         while state not in self._beginnings:
@@ -133,7 +141,7 @@ class Vocabulary:
             matches.append((character, -1, self._unknown_score, tokens))
         return state, matches
 
-    def merges_into(self, left: str, right: str) -> bool:
+    def _merges_into(self, left: str, right: str) -> bool:
         """Whether the merges turn the characters of both pieces into just these pieces."""
         parts = list(left + right)
         while len(parts) > 1:
@@ -153,9 +161,10 @@ class PrefixTrie:
         self.scores = array("d", [0])
         self.unigram_counts = array("q", [0])
         self.model_counts = array("q", [0]) if vocabulary.has_merges else self.unigram_counts
-        self._children: list[dict[str, int]] = [{}]
+        #: By character and parent, which takes far less memory than a mapping in every node.
+        self._children: dict[str, dict[int, int]] = defaultdict(dict)
         self._states, self._last_pieces = [""], [""]
-        self._advance, self._merges_into = cache(vocabulary.advance), cache(vocabulary.merges_into)
+        self._advance, self._merges_into = vocabulary.advance, vocabulary.merges_into
 
     def __len__(self) -> int:
         return len(self.scores)
@@ -165,7 +174,7 @@ class PrefixTrie:
         node, path, children = 0, [], self._children
         for character in pre_token:
             path.append(node)
-            node = children[node].get(character) or self._add_node(path, character)
+            node = children[character].get(node) or self._add_node(path, character)
         return node
 
     def _add_node(self, path: list[int], character: str) -> int:
@@ -175,8 +184,7 @@ class PrefixTrie:
         for _, back, score, tokens in matches:
             if (score := score + self.scores[path[back]]) > best:
                 best, count = score, self.unigram_counts[path[back]] + tokens
-        node = self._children[path[-1]][character] = len(self.scores)
-        self._children.append({})
+        node = self._children[character][path[-1]] = len(self.scores)
         self._states.append(state)
         self.scores.append(best)
         self.unigram_counts.append(count)
