@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators.graphs import solve_linear
-from tastekin.operators.joins import broadcast_if_small
+from tastekin.operators.joins import sized_join
 from tastekin.sources.scratch import stage_measured
 
 # The weight of the squared offsets in the loss: an id's offset counts this many neutral ratings.
@@ -43,10 +43,12 @@ def fit_baselines(ratings: DataFrame, penalty: float = PENALTY, error: float = 4
         f"greatest({error * penalty!r}D / {damped}, 1e-13) AS tolerance",
     )
     node = f"struct(node, -1 / {damped} AS weight)"
-    known = broadcast_if_small(nodes, overall["size"])
+    users = nodes.where("is_user").selectExpr("id AS user_id", f"{node} AS u")
+    items = nodes.where("NOT is_user").selectExpr("id AS item_id", f"{node} AS i")
+    size, rated = overall["size"], ratings.select("item_id")
+    with_users = sized_join(ratings, users, size, ["user_id"], ["item_id"])
     links = (
-        ratings.join(known.where("is_user").selectExpr("id user_id", f"{node} AS u"), "user_id")
-        .join(known.where("NOT is_user").selectExpr("id item_id", f"{node} AS i"), "item_id")
+        sized_join(with_users, items, size, ["item_id"], ["user_id"], keys=rated)
         .selectExpr("stack(2, u.node, i.node, u.weight, i.node, u.node, i.weight)")
         .toDF("id", "other_id", "weight")
     )

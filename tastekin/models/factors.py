@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import attach, broadcast_if_small
+from tastekin.operators.joins import sized_join
 from tastekin.operators.ratings import RATING_SCALE
 from tastekin.sources.scratch import discard, stage, stage_counted
 
@@ -26,13 +26,11 @@ def fit_factors(
     spark, mid_scale = ratings.sparkSession, F.lit(sum(RATING_SCALE) / 2)
     [mean] = ratings.agg(F.coalesce(F.avg("rating"), mid_scale)).first()
     residuals, offsets = ratings.withColumn("rating", F.col("rating") - mean), []
-    for kind in ("item", "user"):
-        fitted = residuals.groupBy(f"{kind}_id").agg(
-            F.expr(f"sum(rating) / (count(*) + {OFFSET_DAMPING}) AS offset")
-        )
-        residuals = attach(residuals, fitted, f"{kind}_id").selectExpr(
-            "user_id", "item_id", "rating - offset AS rating"
-        )
+    for kind, other in [("item", "user"), ("user", "item")]:
+        key, offset = [f"{kind}_id"], f"sum(rating) / (count(*) + {OFFSET_DAMPING}) AS offset"
+        fitted, size = stage_counted(residuals.groupBy(key).agg(F.expr(offset)))
+        joined = sized_join(residuals, fitted, size, key, [f"{other}_id"], keys=ratings.select(key))
+        residuals = joined.selectExpr("user_id", "item_id", "rating - offset AS rating")
         offsets.append(fitted.toDF("id", "offset").withColumn("kind", F.lit(kind)))
     residuals = stage(residuals)
 
@@ -40,8 +38,9 @@ def fit_factors(
     items = residuals.selectExpr("item_id AS id").distinct()
     factors = {"item": stage_counted(items.selectExpr("id", f"array({', '.join(draws)}) factors"))}
     for kind, other in [("user", "item"), ("item", "user")] * sweeps:
-        fixed = broadcast_if_small(*factors[other]).withColumnRenamed("id", f"{other}_id")
-        rated = residuals.join(fixed, f"{other}_id").withColumnRenamed(f"{kind}_id", "id")
+        fixed, size = factors[other]
+        own = residuals.withColumnsRenamed({f"{kind}_id": "id", f"{other}_id": "other_id"})
+        rated = sized_join(own, fixed.toDF("other_id", "factors"), size, ["other_id"], ["id"])
         discard(*factors.get(kind, ())[:1])
         factors[kind] = stage_counted(_least_squares(rated, rank, penalty))
 
@@ -74,12 +73,13 @@ def _least_squares(rated: DataFrame, rank: int, penalty: float) -> DataFrame:
 
 def predict_ratings(model: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``predicted``, on the rating scale, and ``warm``: whether the model knows both ids."""
-    rows = pairs
-    for kind in ("user", "item"):
+    rows, size = pairs, model.count()
+    for kind, other in [("user", "item"), ("item", "user")]:
         known = model.where(f"kind = '{kind}'").selectExpr(
             f"id AS {kind}_id", f"offset AS {kind}_offset", f"factors AS {kind}_factors"
         )
-        rows = attach(rows, known, f"{kind}_id", "left")
+        keys = pairs.select(f"{kind}_id")
+        rows = sized_join(rows, known, size, keys.columns, [f"{other}_id"], "left", keys)
     mean = model.where("kind = 'mean'").select("offset").scalar()
     taste = "aggregate(zip_with(user_factors, item_factors, (u, i) -> u * i), 0D, (s, x) -> s + x)"
     rating = mean + F.expr(f"nvl(user_offset, 0D) + nvl(item_offset, 0D) + nvl({taste}, 0D)")

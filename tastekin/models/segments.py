@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastekin.operators.joins import broadcast_if_small
+from tastekin.operators.joins import sized_join
 from tastekin.operators.ranking import numbered
 from tastekin.sources.scratch import stage, stage_counted
 
@@ -23,7 +23,7 @@ def genre_shares(watched: DataFrame, movies: DataFrame) -> DataFrame:
         F.array_except(F.split("genres", r"\|"), F.lit(["", NO_GENRE])).alias("genres"),
     )
     counts = (
-        watched.join(broadcast_if_small(genres, movies.count()), "item_id")
+        sized_join(watched, genres, movies.count(), ["item_id"], ["user_id"])
         .select("user_id", F.explode("genres").alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movies"))
@@ -58,7 +58,7 @@ def _sparse_shares(users: DataFrame) -> DataFrame:
     shares = users.select("user_id", F.explode("shares").alias("genre", "share"))
     genres = numbered(shares.select("genre").distinct(), [], ["genre"], "place")
     genres, size = stage_counted(genres)
-    placed = shares.join(broadcast_if_small(genres, size), "genre").groupBy("user_id")
+    placed = sized_join(shares, genres, size, ["genre"], ["user_id"]).groupBy("user_id")
     cells = placed.agg(F.expr("sort_array(collect_list(struct(place - 1 AS at, share))) AS cells"))
     # No SQL function builds a sparse vector, but its stored form can be read from JSON.
     stored = f"struct(0 AS type, {size} AS size, cells.at AS indices, cells.share AS values)"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
 from tastekin.operators import bounds
-from tastekin.operators.joins import Load, attach, broadcast_if_small
+from tastekin.operators.joins import Load, attach, fits_broadcast, sized_join
 from tastekin.operators.measures import PAIR_SUMS, TOTALS
 from tastekin.operators.pairs import (
     Goal,
@@ -198,19 +198,26 @@ def _sum_met(met: DataFrame, split: _Split) -> DataFrame:
 def _add_crowded_sums(pairs: DataFrame, split: _Split) -> DataFrame:
     """Sum the crowded entries that pairs share, as ``crowd_<sum>``, and add them to their sums.
 
-    This walks the entries of whichever vector has fewer, and looks them up in the other.
+    This walks the entries of whichever vector has fewer, and looks them up in the other. A seed is
+    in a pair with every holder of its key, so either id may be hot.
     """
-    sums = split.goal.measure.sums
-    entries = broadcast_if_small(split.crowded.select("id", "key", "value"), split.crowded_rows)
+    sums, size = split.goal.measure.sums, split.crowded_rows
+    shorter, longer = (
+        split.crowded.selectExpr(f"id AS {side}_id", "key", f"value AS {side}_value")
+        for side in ("short", "long")
+    )
+    sided = pairs.selectExpr("*", *by_length("crowd_size", "id", "other_id", "short_id", "long_id"))
+    if not fits_broadcast(shorter, size):
+        sided = stage(sided)
+    walked = sized_join(sided, shorter, size, ["short_id"], ["long_id"])
+    long_ids = sided.select("long_id")
     matched = "nvl2(long_value, short_value, NULL)"
     aggregates = []
     for name in sums:
         old, new = f"first({name})" if name in pairs.columns else "NULL", PAIR_SUMS[name]
         aggregates += [f"{new} AS crowd_{name}", f"coalesce({old} + {new}, {old}, {new}) AS {name}"]
     return (
-        pairs.selectExpr("*", *by_length("crowd_size", "id", "other_id", "short_id", "long_id"))
-        .join(entries.toDF("short_id", "key", "short_value"), "short_id")
-        .join(entries.toDF("long_id", "key", "long_value"), ["long_id", "key"], "left")
+        sized_join(walked, longer, size, ["long_id", "key"], ["short_id"], "left", keys=long_ids)
         .selectExpr("*", *by_length("crowd_size", matched, "long_value", "value", "other_value"))
         .groupBy(pairs.drop(*sums, *both_sides("crowd_size", "crowd_norm")).columns)
         .agg(*map(F.expr, aggregates))

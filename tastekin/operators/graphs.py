@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import attach, broadcast_if_small
+from tastekin.operators.joins import sized_join
 from tastekin.operators.pairs import mirrored
 from tastekin.operators.scoring import neighbour_ratings
 from tastekin.session import broadcast_limit, cores
@@ -25,30 +25,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the longest chain.
     """
     links = edges.selectExpr("greatest(id, other_id) AS id", "least(id, other_id) AS other_id")
-    links, previous = stage(links.where("id != other_id")), None
+    summary = {"links": "count(*)", "checksum": "bit_xor(xxhash64(id, other_id))"}
+    links, state = stage_measured(links.where("id != other_id"), links=summary["links"])
     while True:
-        earlier = links
-        links, state = stage_measured(
-            _small_star(_large_star(earlier)),
-            links="count(*)",
-            checksum="bit_xor(xxhash64(id, other_id))",
-        )
+        earlier, previous, nodes = links, state, 2 * state["links"]
+        links, state = stage_measured(_small_star(_large_star(earlier, nodes), nodes), **summary)
         discard(earlier)
         if state == previous:
             return links.withColumnRenamed("other_id", "component")
-        previous = state
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: int) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
     smallest = mirrored(links).groupBy("other_id").agg(F.expr("least(other_id, min(id)) AS low"))
-    return attach(links, smallest, "other_id").selectExpr("id", "low AS other_id").distinct()
+    moved = sized_join(links, smallest, nodes, ["other_id"], ["id"])
+    return moved.selectExpr("id", "low AS other_id").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("id").agg(F.min("other_id").alias("low"))
-    moved = attach(links, smallest, "id")
+    moved = sized_join(links, smallest, nodes, ["id"], ["other_id"])
     return moved.selectExpr("IF(other_id = low, id, other_id) AS id", "low AS other_id").distinct()
 
 
@@ -77,7 +74,7 @@ def solve_linear(
         for _ in range(0, max_steps, _STEPS_PER_STAGE):
             earlier = state
             for _ in range(_STEPS_PER_STAGE):
-                state = _step(links, broadcast_if_small(state, size), momentum)
+                state = _step(links, state, size, momentum)
             state, progress = stage_measured(
                 state, unsettled="count_if(miss > tolerance)", miss="sum(miss)"
             )
@@ -92,12 +89,13 @@ def solve_linear(
     raise RuntimeError(f"the iteration has not settled after {max_steps} steps")
 
 
-def _step(links: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+def _step(links: DataFrame, state: DataFrame, size: int, momentum: float) -> DataFrame:
     """The next state, with the ``miss`` of the values that it leaves behind as ``earlier``."""
     plain = "sum(coalesce(weight * value, constant))"
     own_value, own_earlier = (f"sum(nvl2(weight, 0D, {name}))" for name in ("value", "earlier"))
+    others = state.selectExpr("id AS other_id", "value", "earlier")
     return (
-        links.join(state.selectExpr("id AS other_id", "value", "earlier"), "other_id")
+        sized_join(links, others, size, ["other_id"], ["id"])
         .groupBy("id")
         .agg(
             F.expr(f"{momentum!r}D * {plain} - {momentum - 1!r}D * {own_earlier} AS value"),
@@ -182,14 +180,16 @@ def dense_core(ratings: DataFrame, user_above: int, item_above: int) -> DataFram
         discard(*earlier)
         if not found["weak"]:
             break
-        weak = broadcast_if_small(degrees.where(f"NOT ({strong})"), found["weak"])
-        cut = ends.join(weak, node, "left_semi").selectExpr("NOT is_user AS is_user", "other_id id")
+        weak = degrees.where(f"NOT ({strong})")
+        cut = sized_join(ends, weak, found["weak"], node, ["other_id"], "left_semi")
+        cut = cut.selectExpr("NOT is_user AS is_user", "other_id AS id")
         left = degrees.where(strong).join(cut.groupBy(node).count(), node, "left")
         earlier, degrees = [degrees], left.selectExpr(*node, "degree - nvl(count, 0) AS degree")
     users = degrees.where("is_user").selectExpr("id AS user_id", "degree AS user_items")
     items = degrees.where("NOT is_user").selectExpr("id AS item_id", "degree AS item_raters")
-    core = ratings.join(broadcast_if_small(users, found["size"]), "user_id")
-    return core.join(broadcast_if_small(items, found["size"]), "item_id")
+    size, rated = found["size"], ratings.select("item_id")
+    core = sized_join(ratings, users, size, ["user_id"], ["item_id"])
+    return sized_join(core, items, size, ["item_id"], ["user_id"], keys=rated)
 
 
 def reach(start: DataFrame, leads_to_user: DataFrame, leads_to_item: DataFrame) -> DataFrame:

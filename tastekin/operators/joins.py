@@ -23,15 +23,69 @@ _MAX_TASKS = 200_000
 # Long ids make few rows large, so a broadcast is also bounded by the bytes of its texts.
 _MAX_BROADCAST_TEXT = 128 << 20
 
+_ROWS_PER_SALT = 256
+# Bounds the broadcast. A key that is not among so many holds less than that part of the rows.
+_HOT_KEYS = 20_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
+def fits_broadcast(table: DataFrame, rows: int) -> bool:
+    """Whether a narrow table of at most so many rows may be sent to every executor."""
+    if rows > broadcast_limit(table.sparkSession):
+        return False
+    return "string" not in dict(table.dtypes).values() or _size_of(table)[1] <= _MAX_BROADCAST_TEXT
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast, or else for a skew-aware shuffle join."""
-    small = rows <= broadcast_limit(table.sparkSession)
-    if small and "string" in dict(table.dtypes).values():
-        small = _size_of(table)[1] <= _MAX_BROADCAST_TEXT
-    return F.broadcast(table) if small else table.hint("rebalance")
+    return F.broadcast(table) if fits_broadcast(table, rows) else table.hint("rebalance")
+
+
+def sized_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    size: int,
+    on: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast a ``lookup`` of at most ``size`` rows if it fits, or else :func:`salted_join`."""
+    if fits_broadcast(lookup, size):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread, how, keys)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``lookup``, which has few rows per key, onto ``rows``, which may have very many.
+
+    The rows of the most frequent keys are dealt out by the ``spread`` columns, and their lookup
+    rows are repeated for each part. Counting the keys takes a second scan of ``rows``, or one of
+    ``keys``: a cheaper table of just some ``on`` columns, in which the same values are frequent.
+    """
+    keys = rows.select(*on) if keys is None else keys
+    key, most = keys.columns, 4 * shuffle_tasks(rows.sparkSession)
+    counts = keys.groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(
+        counts.where(f"_rows > {_ROWS_PER_SALT}")
+        .orderBy(F.desc("_rows"), *key)
+        .limit(_HOT_KEYS)
+        .selectExpr(*key, f"least(ceil(_rows / {_ROWS_PER_SALT}), {most}) AS _salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts))
+    repeated = lookup.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
 def _text_bytes(rows: DataFrame) -> str:

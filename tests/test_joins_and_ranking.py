@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekin.operators import joins
-from tastekin.operators.joins import attach, count_up, expand
+from tastekin.operators.joins import attach, count_up, expand, sized_join
 from tastekin.operators.ranking import running_total, top_k
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT
 from tests.support import assert_same_rows, executed_plan, frame, settings
@@ -62,6 +62,21 @@ def test_attach_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in executed_plan(sized)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("counted", [None, "key"])
+def test_a_hot_key_is_joined_in_several_tasks(spark, how, counted):
+    rows = spark.range(9000).selectExpr("id", "IF(id < 6000, 0, id % 50) AS key", "key % 2 AS odd")
+    lookup = spark.range(40).selectExpr("id AS key", "id % 2 AS odd", "id + 100 AS value")
+    on, keys = ["key", "odd"], counted and rows.select(counted)
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {BROADCAST_LIMIT: 39, **unaided}):
+        joined = sized_join(rows, lookup, 40, on, ["id"], how, keys)
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+        assert "SortMergeJoin" in executed_plan(joined)
+    assert_same_rows([row[:-1] for row in placed], rows.join(lookup, on, how))
+    assert len({row.task for row in placed if row.key == 0}) > 1
+
+
 def test_top_k_cuts_groups_before_shuffling_them(spark):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("id", "id % 2 AS k")
     best = top_k(rows, ["k"], [F.desc("id")], 2)
