@@ -1,8 +1,9 @@
 """Finds benchmark items in documents, even with other numbers, names and units put in.
 
 Both sides become templates in which those are typed placeholders. Windows of the templates are
-joined by hash. A match must cover enough of its item and fill the slots consistently: where the
-item repeats a value, the document must repeat its own. Everything is a Spark SQL expression.
+joined by hash. A match must cover enough of its item, or quote a passage of it, and fill the slots
+consistently: where the item repeats a value, the document must repeat its own. Everything is a
+Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.llm.skew import salted_join
 from tastekin.llm.staging import stage, stage_counted, stage_measured
-from tastekin.operators.joins import broadcast_if_small
+from tastekin.operators.joins import broadcast_if_small, salted_join
 from tastekin.operators.ranking import first_per
 
 # Numbers that are written as words.
@@ -49,6 +49,8 @@ class Matching:
     min_literals: int = 3
     #: The share of the item's matchable tokens that one place in the document must cover.
     min_coverage: float = 0.5
+    #: So many unchanged tokens in one place, boilerplate aside, suffice however long the item.
+    min_quoted: int = 13
     #: The share of the item's slot values that must each be replaced by a single value.
     min_consistency: float = 0.8
 
@@ -59,9 +61,10 @@ def find_contamination(
     """One row for each document and each item of the ``benchmark`` (``item_id, text``) in it.
 
     Returns ``doc_id, item_id`` and, for the best match, its tokens from ``start`` to before
-    ``end``, its ``coverage`` and ``consistency``, and the ``changed_slots`` that hold another value
-    than in the item. Punctuation and spacing are ignored, and an item is also found all in lower
-    or upper case. Names are capitalised words.
+    ``end``, its ``coverage`` and ``consistency``, the ``changed_slots`` that hold another value
+    than in the item, and the ``quoted`` tokens that are neither changed nor boilerplate.
+    Punctuation and spacing are ignored, and an item is also found all in lower or upper case.
+    Names are capitalised words.
 
     Null and empty texts, and items with too few literal tokens, match nothing. Null ids are
     reported as they are, and repeated rows of either table once.
@@ -94,7 +97,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         wanted = salted_join(suspects, items.where("NOT leads"), ["variant"], ["row_key"])
         hits = hits.unionByName(windows.join(wanted, ["row_key", "window"]))
     matches = _matches(hits, matching.window).where(
-        (F.col("coverage") >= matching.min_coverage)
+        ((F.col("coverage") >= matching.min_coverage) | (F.col("quoted") >= matching.min_quoted))
         & (F.col("consistency") >= matching.min_consistency)
     )
     best_first = [F.desc("coverage"), F.desc("consistency"), "changed_slots", "start", "end"]
@@ -159,7 +162,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("item_words", F.sum("gain").over(whole))
         .withColumn("covered", F.expr("sum(IF(common, common_gain, 0))").over(whole))
         .selectExpr("*", f"NOT common OR covered / item_words >= {matching.min_coverage}D AS leads")
-        .select(*windows.columns, "item_words", "leads")
+        .select(*windows.columns, "item_words", "common", "leads")
     )
 
 
@@ -195,7 +198,10 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
     tokens = (
         placed.selectExpr("*", "posexplode(slots) AS (i, slot)")
         .groupBy(*_PAIR, "place", F.expr("item_at + i AS token"), "slot")
-        .agg(F.expr("max(struct(support, at + i AS at, xxhash64(values[i]) AS value)) AS best"))
+        .agg(
+            F.expr("max(struct(support, at + i AS at, xxhash64(values[i]) AS value)) AS best"),
+            F.bool_or("common").alias("common"),
+        )
     )
     slots = tokens.groupBy(*_PAIR, "place", "slot").agg(
         F.count("*").alias("tokens"),
@@ -203,6 +209,7 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
         F.max("best.at").alias("last"),
         F.expr("IF(slot IS NULL, NULL, min(best.value) = max(best.value)) AS consistent"),
         F.expr("bool_or(best.value != slot) AS changed"),
+        F.expr("count_if(NOT common AND (slot IS NULL OR best.value = slot)) AS quoted"),
     )
     measured = slots.groupBy(*_PAIR, "place").agg(
         F.expr("min(first) AS start"),
@@ -210,5 +217,6 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
         F.expr("sum(tokens) / item_words AS coverage"),
         F.expr("coalesce(avg(int(consistent)), 1D) AS consistency"),
         F.expr("count_if(changed) AS changed_slots"),
+        F.expr("sum(quoted) AS quoted"),
     )
     return measured.drop("variant", "item_words", "place")

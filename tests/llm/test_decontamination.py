@@ -46,7 +46,8 @@ def test_items_are_found_in_every_disguise_and_only_those(spark, jvm_only, limit
     assert sorted(outcomes) == sorted((name, hit) for name, (_, hit) in CASES.items() if hit)
 
 
-def test_coverage_equals_a_plain_comparison_of_windows(spark):
+@pytest.mark.parametrize("min_quoted", [1000, 13], ids=["by share alone", "with quotes"])
+def test_coverage_equals_a_plain_comparison_of_windows(spark, min_quoted):
     items = [prose(20 + 3 * number, number) for number in range(12)]
     texts = [
         prose(30, 100 + n) + edited(items[n % 12], n % 4, n)[n % 5 :] + prose(30, 200 + n)
@@ -58,11 +59,12 @@ def test_coverage_equals_a_plain_comparison_of_windows(spark):
         windows = set(ngrams(words, 8))
         for item_id, item in enumerate(items):
             starts = [at for at, window in enumerate(ngrams(item, 8)) if window in windows]
-            coverage = len({at + i for at in starts for i in range(8)}) / len(item)
-            expected += [(doc_id, item_id, coverage)] * (coverage >= 0.6)
+            covered = len({at + i for at in starts for i in range(8)})
+            coverage = covered / len(item)
+            expected += [(doc_id, item_id, coverage)] * (coverage >= 0.6 or covered >= min_quoted)
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), BENCHMARK)
     docs = documents(spark, map(" ".join, texts))
-    found = find_contamination(docs, benchmark, Matching(min_coverage=0.6))
+    found = find_contamination(docs, benchmark, Matching(min_coverage=0.6, min_quoted=min_quoted))
     assert 30 < len(expected) < 61
     assert_same_rows(found.select("doc_id", "item_id", "coverage"), expected)
 
@@ -83,6 +85,15 @@ def test_an_instruction_of_all_items_counts_for_coverage_but_makes_no_suspects(s
     assert suspects == {row[:2] for row in expected}
 
 
+def test_a_passage_of_a_long_item_is_a_leak_but_a_long_instruction_is_not(spark):
+    instruction = prose(30, "instruction")
+    items = [instruction + prose(300, number) for number in range(20)]
+    texts = [items[3][100:113], items[3][100:112], items[3][:32], prose(9, "x") + items[5][200:260]]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), BENCHMARK)
+    found = find_contamination(documents(spark, map(" ".join, texts)), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id", "quoted"), [(0, 3, 13), (3, 5, 60)])
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(None, ORIGINAL), (None, "clean"), (1, CATS), (1, "clean"), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows), "row_key", "item_id", "window")
