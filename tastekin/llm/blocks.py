@@ -1,13 +1,12 @@
 """Corpus-wide counts of hashed n-grams, brought back to the texts that hold them.
 
 A row per n-gram occurrence would be many times larger than the corpus. So texts are kept in
-blocks of a few megabytes. A block sends each of its distinct keys once, in one array per bucket of
-keys, and gets the totals back in the same order. However frequent a key is, its bucket receives
-it once per block, and neither keys nor document ids make the return trip. Each bucket and each
-block gets a task of its own, so tasks stay the same size however large the corpus is.
+blocks of a few megabytes, and each block is one sender of ``key_sums``: it hands in its distinct
+keys and gets their totals back. No document id travels, and a task holds one block or bucket at a
+time, so its memory stays the same however large the corpus is.
 
-``spark.tastekin.blockBytes`` sets that size and changes no result. A task needs about 30 times as
-much memory. Raise it with the corpus, to keep the tasks few and the arrays between them long.
+``spark.tastekin.blockBytes`` sets the size of both and changes no result. A task needs about 30
+times as much memory.
 """
 
 from __future__ import annotations
@@ -19,19 +18,11 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import (
-    PACKED_COUNTS,
-    factorise,
-    from_binary,
-    offsets_of,
-    pack_counts,
-    portions,
-    to_binary,
-    unpack_counts,
-)
+from tastekin.llm.arrays import from_binary, offsets_of, portions
+from tastekin.llm.key_sums import KeySums, Totals, in_turn, look_up
 from tastekin.llm.staging import stage_measured
 from tastekin.llm.words import split_words
 from tastekin.sources.scratch import discard
@@ -56,15 +47,6 @@ class Block:
 Tally = Callable[[Block], Sequence[np.ndarray]]
 
 
-@dataclass(frozen=True)
-class Totals:
-    #: ``block_id, bucket, totals``.
-    replies: DataFrame
-    #: The sum over all keys, and how many keys have a total above 0.
-    overall: int
-    distinct: int
-
-
 class BlockedCorpus:
     """Tokenised documents, staged so that every attempt of a task sees the same blocks."""
 
@@ -99,24 +81,16 @@ class BlockedCorpus:
 
     def count(self, tally: Tally, *names: str) -> list[Totals]:
         """Sum weights by key. ``tally`` gives a block's keys, then their weights for each name."""
-        shared = ", ".join(["block_id int, bucket int", *(f"{n} {PACKED_COUNTS}" for n in names)])
-        sums = [f"{name}_{kind}" for name in names for kind in ("overall", "distinct")]
-        requests = self._blocks.mapInArrow(
-            partial(_requests, tally, names, self._buckets), f"{shared}, keys binary"
-        )
-        schema = ", ".join([shared, *(f"{column} long" for column in sums)])
-        by_bucket = _one_per_task(requests, "bucket", self._buckets)
-        replies = by_bucket.applyInArrow(lambda own: _replies(names, own), schema)
-        replies, measured = stage_measured(replies, **{c: f"coalesce(sum({c}), 0L)" for c in sums})
+        sums = KeySums(names, self._block_ids, self._buckets)
+        request = sums.requester()
+
+        def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+                yield request(row["block_id"][0].as_py(), *tally(_block(row)))
+
+        replies, totals = sums.answer(self._blocks.mapInArrow(requests, sums.request_schema))
         self._staged.append(replies)
-        return [
-            Totals(
-                replies.selectExpr("block_id", "bucket", f"{name} AS totals"),
-                measured[f"{name}_overall"],
-                measured[f"{name}_distinct"],
-            )
-            for name in names
-        ]
+        return totals
 
     def map(self, function: Callable[..., pa.Table], schema: str, *totals: Totals) -> DataFrame:
         """The rows that ``function`` makes of each block and a :data:`Lookup` per ``totals``."""
@@ -124,11 +98,11 @@ class BlockedCorpus:
 
         def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
             own = (replies.filter(pc.field("table") == table) for table in range(tables))
-            return function(_block(row), *(partial(_look_up, part) for part in own))
+            return function(_block(row), *(partial(look_up, part) for part in own))
 
         labelled = (t.replies.withColumn("table", F.lit(number)) for number, t in enumerate(totals))
-        sides = self._blocks, reduce(DataFrame.union, labelled)
-        blocks, replies = (_one_per_task(side, "block_id", self._block_ids) for side in sides)
+        blocks = in_turn(self._blocks, "block_id", self._block_ids)
+        replies = in_turn(reduce(DataFrame.union, labelled), "sender", self._block_ids)
         return blocks.cogroup(replies).applyInArrow(apply, schema)
 
     def discard(self) -> None:
@@ -136,10 +110,6 @@ class BlockedCorpus:
         discard(*self._staged)
 
 
-def _one_per_task(rows: DataFrame, number: str, numbers: int) -> GroupedData:
-    return rows.repartitionById(numbers, number).groupBy(number)
-
-
 def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut large batches and join small ones, so that each has about ``block_bytes`` of text."""
     held, size = [], 0
@@ -174,34 +144,3 @@ def _block(row: pa.Table | pa.RecordBatch) -> Block:
     planes = pa.decompress(row["word_ids"][0].as_buffer(), 4 * offsets[-1], "zstd")
     word_ids = np.column_stack(np.frombuffer(planes, np.uint8).reshape(4, -1)).view(np.int32)
     return Block(row["documents"][0].values, vocabulary.take(word_ids.ravel()), offsets)
-
-
-def _requests(
-    tally: Tally, names: Sequence[str], buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-        keys, *weights = tally(_block(row))
-        places, distinct = factorise(keys)
-        # A bucket is a range of hashes, so the sorted keys are already in the order of buckets.
-        sizes = np.bincount(((distinct >> 32) * buckets >> 32).view(np.int64))
-        used = np.flatnonzero(sizes).astype(np.int32)
-        offsets, block_ids = offsets_of(sizes[used]), pa.repeat(row["block_id"][0], len(used))
-        sums = (pack_counts(np.bincount(places, own, len(distinct)), offsets) for own in weights)
-        columns = [block_ids, used, *sums, to_binary(distinct, offsets)]
-        yield pa.record_batch(columns, ["block_id", "bucket", *names, "keys"])
-
-
-def _replies(names: Sequence[str], requests: pa.Table) -> pa.Table:
-    keys, offsets = from_binary(requests["keys"], np.uint64)
-    codes, once = factorise(keys)[0], np.arange(len(requests)) == 0
-    replies = {"block_id": requests["block_id"], "bucket": requests["bucket"]}
-    for name in names:
-        totals = np.bincount(codes, unpack_counts(requests[name])).astype(np.int64)
-        replies[name] = pack_counts(totals.take(codes), offsets)
-        replies[f"{name}_overall"] = once * totals.sum()
-        replies[f"{name}_distinct"] = once * np.count_nonzero(totals)
-    return pa.table(replies)
-
-
-def _look_up(replies: pa.Table, keys: np.ndarray) -> np.ndarray:
-    return unpack_counts(replies.sort_by("bucket")["totals"]).take(factorise(keys)[0])

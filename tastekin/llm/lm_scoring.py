@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.llm.arrays import row_of
-from tastekin.llm.blocks import Block, BlockedCorpus, Lookup, Totals
+from tastekin.llm.blocks import Block, BlockedCorpus, Lookup
+from tastekin.llm.key_sums import Totals
 from tastekin.llm.staging import stage
 from tastekin.llm.words import trailing_ngrams
 from tastekin.sources.scratch import discard

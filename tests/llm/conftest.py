@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql.udf import UserDefinedFunction
 
 
@@ -6,3 +9,17 @@ from pyspark.sql.udf import UserDefinedFunction
 def jvm_only(monkeypatch):
     """Fail the test if any step, staged or final, sends Python code to the executors."""
     monkeypatch.setattr(UserDefinedFunction, "__call__", lambda *_: pytest.fail("left the JVM"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def self_contained_tasks():
+    """Fail any test whose task code would need the library installed on the executors."""
+    call = UserDefinedFunction.__call__
+
+    def checked(udf, *columns, **named):
+        assert not re.findall(rb"tastekin\.(?!llm)\w+", cloudpickle.dumps(udf.func))
+        return call(udf, *columns, **named)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(UserDefinedFunction, "__call__", checked)
+        yield

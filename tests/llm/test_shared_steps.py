@@ -5,11 +5,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
+from tastekin.llm import key_sums
 from tastekin.llm.arrays import factorise, offsets_of, pack_counts, row_of, unpack_counts
 from tastekin.llm.blocks import BLOCK_SETTING, BlockedCorpus
-from tastekin.llm.skew import salted_join
 from tastekin.llm.words import first_in_row
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, settings
@@ -32,30 +31,39 @@ def test_counts_of_any_size_survive_packing_and_reordering(rows):
     assert unpack_counts(packed[::-1]).tolist() == [count for row in rows[::-1] for count in row]
 
 
-@pytest.mark.parametrize("batch_rows", [2, 1000])
-def test_every_word_gets_its_count_over_all_blocks_and_buckets(spark, batch_rows):
+@pytest.mark.parametrize(
+    "batch_rows, fan_out, own_tasks",
+    [(2, 8192, 8192), (1000, 8192, 8192), (1000, 4, 8192), (1000, 3, 1)],
+    ids=["joined batches", "cut batches", "one level of relays", "two levels in shared tasks"],
+)
+def test_every_word_gets_its_count_over_all_blocks_and_buckets(
+    spark, monkeypatch, batch_rows, fan_out, own_tasks
+):
+    monkeypatch.setattr(key_sums, "_MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(key_sums, "_OWN_TASKS", own_tasks)
     texts = [*ODD_TEXTS, *(" ".join(prose(40, seed, vocabulary=60)) for seed in range(30))]
     sizes = {BLOCK_SETTING: 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
     with settings(spark, sizes):
         corpus = BlockedCorpus(documents(spark, texts).select("doc_id", "text"))
-    [totals] = corpus.count(lambda block: (block.words, np.ones(len(block.words))), "uses")
 
-    def per_word(block, uses_of):
+    def tally(block):
+        return block.words, np.ones(len(block.words)), np.full(len(block.words), 100)
+
+    def per_word(block, *lookups):
         doc_ids = block.documents.field("doc_id").take(row_of(block.offsets))
-        return pa.table({"doc_id": doc_ids, "uses": uses_of(block.words)})
-
-    counts = Counter(word for text in texts for word in words_of(text))
-    expected = [(n, counts[word]) for n, text in enumerate(texts) for word in words_of(text)]
-    assert_same_rows(corpus.map(per_word, "doc_id long, uses long", totals), expected)
-    assert (totals.overall, totals.distinct) == (counts.total(), len(counts))
-
-
-def test_a_hot_key_is_joined_in_several_tasks(spark):
-    rows = spark.range(9000).selectExpr("id", "IF(id < 6000, 0, id % 50) AS key")
-    lookup = spark.range(40).selectExpr("id AS key", "id + 100 AS value")
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        joined = salted_join(rows, lookup.hint("merge"), ["key"], ["id"], "left")
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            placed = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows([row[:3] for row in placed], rows.join(lookup, "key", "left"))
-    assert len({row.task for row in placed if row.key == 0}) > 1
+        totals = (lookup(block.words) for lookup in lookups)
+        return pa.table([doc_ids, *totals], ["doc_id", "uses", "cents"])
+
+    uses, cents = corpus.count(tally, "uses", "cents")
+    found = corpus.map(per_word, "doc_id long, uses long, cents long", uses, cents)
+    words = [(n, word) for n, text in enumerate(texts) for word in words_of(text)]
+    counts = Counter(word for _, word in words)
+    assert_same_rows(found, [(n, counts[word], 100 * counts[word]) for n, word in words])
+    assert (uses.overall, uses.distinct) == (counts.total(), len(counts))
+
+
+@pytest.mark.parametrize("blocks", [1, 8192, 8193, 12_500_000])
+def test_the_arrays_of_a_block_stay_long_in_a_corpus_of_any_size(blocks):
+    keys = np.random.default_rng(0).integers(0, 2**64, 1_000_000, np.uint64)
+    sums = key_sums.KeySums(["uses"], senders=blocks, buckets=blocks)
+    assert len(keys) / len(sums.requester()(0, keys, np.ones(len(keys)))) > 100
