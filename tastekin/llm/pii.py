@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.llm.skew import salted_join
 from tastekin.llm.staging import stage
+from tastekin.operators.joins import salted_join
 
 
 @dataclass(frozen=True)

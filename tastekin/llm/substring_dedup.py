@@ -31,9 +31,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastekin.llm.arrays import from_binary, portions
 from tastekin.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Lookup
 from tastekin.llm.compact_windows import compact_windows, depth, near_copies, passage_hashes, runs
-from tastekin.llm.skew import salted_join
 from tastekin.llm.staging import stage
 from tastekin.llm.words import SPACE, WORD, first_in_row, shingles
+from tastekin.operators.joins import salted_join
 from tastekin.sources.scratch import discard
 
 _FINDINGS = pa.schema(
