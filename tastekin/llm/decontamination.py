@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.llm.staging import stage, stage_counted, stage_measured
-from tastekin.operators.joins import broadcast_if_small, salted_join
+from tastekin.operators.joins import broadcast_if_small, salted_join, sized_join
 from tastekin.operators.ranking import first_per
 
 # Numbers that are written as words.
@@ -136,7 +136,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """
     # In a copy without capitals no name can be told from a word, so neither can it in this variant.
     variants = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text")
-    windows = (
+    windows = stage(
         _templated(variants.distinct().withColumn("variant", F.xxhash64("text")))
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
         .selectExpr("*", "posexplode_outer(template) AS (item_at, token)")
@@ -149,15 +149,18 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         )
         .where(f"width - size(array_compact(slots)) >= {matching.min_literals}")
     )
+    uses = windows.groupBy("window").count()
+    common, count = stage_counted(uses.where(f"count > {_COMMON_ABOVE}"))
     variant = ["item_id", "variant"]
 
     def new_tokens(*among: str) -> Column:
         previous = F.lag("item_at").over(Window.partitionBy(*variant, *among).orderBy("item_at"))
         return F.least("width", F.col("item_at") - previous)
 
-    whole, uses = Window.partitionBy(*variant), F.count("*").over(Window.partitionBy("window"))
+    whole = Window.partitionBy(*variant)
     return (
-        windows.withColumn("common", uses > _COMMON_ABOVE)
+        sized_join(windows, common, count, ["window"], [*variant, "item_at"], "left")
+        .withColumn("common", F.col("count").isNotNull())
         .withColumns({"gain": new_tokens(), "common_gain": new_tokens("common")})
         .withColumn("item_words", F.sum("gain").over(whole))
         .withColumn("covered", F.expr("sum(IF(common, common_gain, 0))").over(whole))
