@@ -33,26 +33,36 @@ def speaker_correlations(ratings: DataFrame, members: DataFrame) -> DataFrame:
     return found.select("id", "other_id", "sim")
 
 
-def for_all_members(links: DataFrame, members: DataFrame, asking: DataFrame) -> DataFrame:
-    """``id, other_id, sim, voices``: for the ``asking`` members, their leader's directed ``links``.
+def with_voices(links: DataFrame, members: DataFrame) -> DataFrame:
+    """``id, other_id, sim, voices``: directed ``links`` between speakers, as a leader sees them.
 
     ``voices`` counts the users for whom a neighbour speaks, and ``sim`` sums their correlations.
     """
     deputies = members.where("id = last AND copies > 2").selectExpr("id other_id", "copies - 1 n")
-    weighted = links.join(deputies, "other_id", "left").selectExpr(
-        "id AS leader", "other_id", "sim * coalesce(n, 1L) AS sim", "coalesce(n, 1L) AS voices"
+    return links.join(deputies, "other_id", "left").selectExpr(
+        "id", "other_id", "sim * coalesce(n, 1L) AS sim", "coalesce(n, 1L) AS voices"
     )
-    handed_on = expand(weighted, asking.select("id", "leader"), ["leader", "other_id"], ["leader"])
-    return handed_on.select("id", "other_id", "sim", "voices")
+
+
+def leader_links(ratings: DataFrame, members: DataFrame, asking: DataFrame) -> DataFrame:
+    """The rows of :func:`with_voices` for the leaders of the ``asking`` members alone."""
+    leaders = asking.select("leader").distinct()
+    links = similar_to(_of_speakers(ratings, members), "user", PEARSON, targets=leaders)
+    return with_voices(links, members)
+
+
+def hand_on(rows: DataFrame, asking: DataFrame, owner: str, entry: str) -> DataFrame:
+    """Give each ``asking`` member the rows, one per ``entry``, whose ``owner`` is their leader."""
+    heirs = asking.selectExpr(f"id AS {owner}", "leader")
+    handed = expand(rows.withColumnRenamed(owner, "leader"), heirs, ["leader", entry], ["leader"])
+    return handed.select(rows.columns)
 
 
 def positively_correlated(ratings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """The rows of :func:`for_all_members` for the ``targets``, who apply before any pairing."""
+    """The rows of :func:`with_voices` for each of the ``targets``, who apply before any pairing."""
     members = stage(find_copies(ratings))
     asking = only(members, targets)
-    leaders = asking.select("leader").distinct()
-    links = similar_to(_of_speakers(ratings, members), "user", PEARSON, targets=leaders)
-    return for_all_members(links, members, asking)
+    return hand_on(leader_links(ratings, members, asking), asking, "id", "other_id")
 
 
 def _of_speakers(ratings: DataFrame, members: DataFrame) -> DataFrame:

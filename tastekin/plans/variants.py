@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastekin.functions.numbers import rounded
 from tastekin.operators import copies, recommenders
 from tastekin.operators.measures import DIRECTED_COSINE, PEARSON
-from tastekin.operators.pairs import mirrored
+from tastekin.operators.pairs import mirrored, only
 from tastekin.operators.popularity import POPULAR_ABOVE
 from tastekin.operators.ranking import numbered
 from tastekin.operators.recommenders import SCORE_PLACES
@@ -151,11 +151,15 @@ def recommend_pearson(
         pairs = workspace.result("positive_correlations").load_or_build(
             lambda: copies.speaker_correlations(ratings, members), recipe
         )
-        correlated = copies.for_all_members(mirrored(pairs, "sim"), members, asking=members)
+        asking, correlated = members, copies.with_voices(mirrored(pairs, "sim"), members)
     else:
-        correlated = stage(copies.positively_correlated(ratings, as_targets(workspace, users)))
+        members = stage(copies.find_copies(ratings))
+        asking = only(members, as_targets(workspace, users))
+        correlated = stage(copies.leader_links(ratings, members, asking))
+    # Identical users get identical lists, so a group's list is scored once.
     best = recommenders.by_rounded_prediction(correlated, ratings, length, popular_above)
-    return for_movies(best, "rank", "score", "support")
+    lists = copies.hand_on(best, asking, "user_id", "item_id")
+    return for_movies(lists, "rank", "score", "support")
 
 
 def recommend_chosen_users(
