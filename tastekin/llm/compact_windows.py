@@ -16,6 +16,8 @@ from tastekin.llm.words import scrambled
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 _PASSAGES_AT_ONCE = 1 << 14
+# Places that are worth looking up to save one comparison. It only chooses between exact plans.
+_COMPARISON_COST = 16
 
 
 def compact_windows(tokens: np.ndarray, offsets: np.ndarray, span: int, hashes: int) -> np.ndarray:
@@ -88,6 +90,58 @@ def near_copies(
             yield begin, end, min(inner[inner >= least_overlap].tolist(), default=least_overlap)
 
 
+def passage_sums(values: np.ndarray, span: int) -> np.ndarray:
+    """The sum of the tokens' values in each passage, along the first axis."""
+    sums = np.cumsum(values, axis=0)
+    return np.concatenate([sums[span - 1 : span], sums[span:] - sums[:-span]])
+
+
+def may_match(shared: np.ndarray, span: int, least_overlap: int) -> np.ndarray:
+    """Whether each passage begins and ends with a ``shared`` token, and has enough of them."""
+    enough = passage_sums(shared, span) >= least_overlap
+    return enough & shared[: len(enough)] & shared[span - 1 :]
+
+
+def probe_masks(tokens: np.ndarray, uses: np.ndarray, span: int, least_overlap: int) -> np.ndarray:
+    """Rows ``probes, heads, tails``: tokens, and as bits the passages whose head or tail they are.
+
+    Any source of a passage holds a head and a tail of it, for it holds its first token, its last,
+    and one of any more than it may lack. The ends are head and tail, unless one of these three
+    choices has far fewer ``uses`` and serves as both.
+    """
+    passages = sliding_window_view(uses, span)
+    starts = np.arange(len(passages))[:, None]
+    lasts = starts + span - 1
+    rarest = starts + np.argsort(passages, kind="stable")[:, : span - least_overlap + 1]
+    rarer_end = np.where(uses[starts] <= uses[lasts], starts, lasts)
+    cost = np.minimum(uses[rarer_end], uses[rarest].sum(axis=1, keepdims=True))
+    cheapest = np.where(uses[rarer_end] == cost, rarer_end, rarest)
+    by_ends = uses[starts] + uses[lasts] <= _COMPARISON_COST * cost
+    probes, probe_at = np.unique(tokens, return_inverse=True)
+    masks = np.zeros((2, len(probes)), np.int64)
+    for mask, end in zip(masks, (starts, lasts)):
+        places = np.where(by_ends, end, cheapest)
+        np.bitwise_or.at(mask, probe_at[places], (uses[places] > 0) << starts % 63)
+    return np.vstack([probes, masks])[:, masks.any(axis=0)]
+
+
+def bag_overlaps(
+    tokens: np.ndarray, source: np.ndarray, wanted: np.ndarray, span: int, least_overlap: int
+) -> np.ndarray:
+    """For each ``wanted`` passage that may match, the most tokens that one in the source shares.
+
+    Every passage meets every other, which is exact for repeated tokens but needs short texts.
+    """
+    equal, overlaps = source[:, None] == tokens, np.zeros(len(wanted), int)
+    starts = np.flatnonzero(wanted & may_match(equal.any(axis=0), span, least_overlap))
+    if len(starts):
+        places = starts[:, None] + np.arange(span)
+        bags = tokens[places]
+        repeats = np.tril(bags[:, :, None] == bags[:, None], -1).sum(axis=2)
+        overlaps[starts] = (passage_sums(equal, span)[:, places] > repeats).sum(axis=2).max(axis=0)
+    return overlaps
+
+
 def _best_overlaps(partners: np.ndarray, least_overlap: int) -> np.ndarray:
     """Per row of sorted source positions, the most that one source passage holds, if enough."""
     span = partners.shape[1]

@@ -6,17 +6,19 @@
 3. Each window is joined to the first stretch that has its min-hash. So a passage in a million
    documents makes a million candidates, not their pairs.
 4. Passages on which enough of the joined windows agree are verified on the shingles themselves.
-5. A passage whose min-hashes were all seen before may still match none of their first holders.
-   Those few are compared with each other by a hash of the whole passage.
+5. A passage may match none of those first holders, but a later one. Its shingles are counted over
+   the stretches, which tells rare ones that no source can do without: its probes.
+6. It is compared with the first holder of each probe and, if still open, with every earlier one.
 
-So no passage is left twice word for word. An edited copy is found if min-hashes lead to its source,
-which at the threshold happens 99 times in 100 for a single passage, and more often for longer ones.
+So no passage is left twice word for word. An edited copy is found if enough of its min-hashes agree
+with any source, whoever held them first. At the threshold that happens 99 times in 100 for a single
+passage, and more often for longer ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -24,21 +26,34 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastekin.llm.arrays import from_binary, portions
+from tastekin.llm.arrays import from_binary, place_in_row, portions, row_of
 from tastekin.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Lookup
-from tastekin.llm.compact_windows import compact_windows, depth, near_copies, passage_hashes, runs
-from tastekin.llm.staging import stage
+from tastekin.llm.compact_windows import (
+    bag_overlaps,
+    compact_windows,
+    depth,
+    may_match,
+    near_copies,
+    passage_sums,
+    probe_masks,
+    runs,
+)
+from tastekin.llm.staging import stage, stage_counted
 from tastekin.llm.words import SPACE, WORD, first_in_row, shingles
-from tastekin.operators.joins import salted_join
+from tastekin.operators.joins import broadcast_if_small, expand, salted_join
 from tastekin.sources.scratch import discard
 
+_RANGE = ["doc_id", "start", "end", "source_id", "similarity"]
+_PROBES = ["probes", "heads", "tails"]
+# A finding is a matched range or, if it has tokens, a run of passages that are still open.
 _FINDINGS = pa.schema(
     dict.fromkeys(("doc_id", "start", "end", "source_id"), pa.int64())
-    | {"similarity": pa.float64(), "passage": pa.int64()}
+    | {"similarity": pa.float64(), "tokens": pa.binary()}
+    | dict.fromkeys(("uses", *_PROBES), pa.list_(pa.int64()))
 )
 
 
@@ -64,6 +79,11 @@ class Passages:
     def span(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """How far from one shingle of a passage the others may stand in its source."""
+        return 2 * self.span - self.least_overlap
+
     @property
     def least_overlap(self) -> int:
         return math.ceil(round(2 * self.span * self.similarity / (1 + self.similarity), 9))
@@ -82,15 +102,10 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     dated = stage(salted_join(stretches, firsts, ["content"], ["doc_id"]).drop("content"))
     discard(stretches)
     copied = dated.where("doc_id > source_id").withColumn("similarity", F.lit(1.0))
-    findings = _verified(dated.where("doc_id = source_id"), passages)
-
-    unexplained = findings.where("passage IS NOT NULL").drop("source_id")
-    firsts = unexplained.groupBy("passage").agg(F.min("doc_id").alias("source_id"))
-    equal = salted_join(unexplained, firsts, ["passage"], ["doc_id"]).where("doc_id > source_id")
-
-    columns = _FINDINGS.names[:-1]
-    found = findings.where("passage IS NULL").select(columns)
-    return _merged(found.union(copied.select(columns)).union(equal.select(columns)))
+    distinct = dated.where("doc_id = source_id")
+    findings = _verified(distinct, passages)
+    findings = findings.union(_searched(_still_open(findings), distinct, passages))
+    return _merged(findings.where("tokens IS NULL").select(_RANGE).union(copied.select(_RANGE)))
 
 
 def remove_passages(docs: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -156,7 +171,7 @@ def _block_stretches(passages: Passages, block: Block, holders_of: Lookup) -> pa
 
 
 def _verified(stretches: DataFrame, passages: Passages) -> DataFrame:
-    """Ranges that match an earlier stretch, and with a ``passage`` hash those still unexplained."""
+    """The findings from comparing each stretch with the first holders of its min-hashes."""
     schema = "min_hash long, doc_id long, id long, first long, last long"
     windows = stage(stretches.mapInArrow(partial(_windows, passages), schema))
     holders = windows.groupBy("min_hash").agg(
@@ -175,20 +190,127 @@ def _verified(stretches: DataFrame, passages: Passages) -> DataFrame:
         )
     )
     discard(windows)
-    sources = salted_join(pairs, stretches, ["id"], ["asking"]).selectExpr(
-        "asking", "doc_id", "substring(tokens, 8 * low + 1, 8 * (high - low)) AS tokens", "windows"
-    )
     asking = stretches.selectExpr("id AS asking", "doc_id", "tokens", "start")
-    findings = stage(
-        asking.unionByName(sources, allowMissingColumns=True)
-        .repartition("asking")
-        .sortWithinPartitions("asking", F.isnull("start"), "doc_id")
-        .mapInArrow(partial(_verify_all, passages), from_arrow_schema(_FINDINGS))
+    findings = _findings(asking, _sources(pairs, stretches), partial(_verify, passages))
+    discard(pairs)
+    return findings
+
+
+def _searched(open_runs: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
+    """The findings from comparing open passages with all earlier places that could match them.
+
+    First holders go ahead, as they settle most passages whose probes are frequent.
+    """
+    held = _places(stretches).withColumnRenamed("doc_id", "holder")
+    probed = _with_probes(open_runs, held, passages)
+    probes, count = stage_counted(probed.selectExpr("explode(probes) AS shingle").distinct())
+    places = stage(held.join(broadcast_if_small(probes, count), "shingle", "left_semi"))
+    firsts = places.groupBy("shingle").agg(F.expr("min(struct(holder, id, at)) AS place"))
+    firsts = firsts.select("shingle", "place.*")
+    early = _compared(probed, _first_places(probed, firsts, passages), stretches, passages)
+    rest = _still_open(early)
+    late = _compared(rest, _all_places(rest, places, passages), stretches, passages)
+    discard(probed, probes, places)
+    return early.union(late)
+
+
+def _still_open(findings: DataFrame) -> DataFrame:
+    return findings.where("tokens IS NOT NULL")
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` among the ``tokens``, and where it is ``at``."""
+    schema = "shingle long, doc_id long, id long, at long"
+    return texts.select("doc_id", "id", "tokens").mapInArrow(_unpacked, schema)
+
+
+def _with_probes(open_runs: DataFrame, held: DataFrame, passages: Passages) -> DataFrame:
+    """The open passages of which earlier documents hold enough shingles, with their probes."""
+    counts = held.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("holder").alias("first"))
+    known = (
+        salted_join(_places(open_runs), counts.where("uses > 1"), ["shingle"], ["id"])
+        .where("first < doc_id")
+        .groupBy(F.col("id").alias("asking"))
+        .agg(F.expr("flatten(collect_list(array(at, uses))) AS known"))
+        .where(f"size(known) >= {2 * passages.least_overlap}")
     )
+    asking = open_runs.selectExpr("id AS asking", "doc_id", "tokens", "start")
+    return _findings(asking, known, partial(_narrow, passages))
+
+
+def _probes(open_runs: DataFrame) -> DataFrame:
+    probes = "inline(arrays_zip(probes, heads, tails)) AS (shingle, heads, tails)"
+    return open_runs.selectExpr("id AS asking", "doc_id", probes)
+
+
+def _surroundings(passages: Passages) -> list[Column]:
+    low, high = F.min("at") - passages.reach, F.max("at") + passages.reach + 1
+    return [F.greatest(low, F.lit(0)).alias("low"), high.alias("high")]
+
+
+def _first_places(open_runs: DataFrame, firsts: DataFrame, passages: Passages) -> DataFrame:
+    """``asking, id, low, high``: the text around the first place of each of a run's probes."""
+    return (
+        salted_join(_probes(open_runs), firsts, ["shingle"], ["asking"])
+        .groupBy("asking", "id", F.expr(f"at div {4 * passages.reach} AS part"))
+        .agg(*_surroundings(passages))
+        .drop("part")
+    )
+
+
+def _all_places(open_runs: DataFrame, places: DataFrame, passages: Passages) -> DataFrame:
+    """``asking, id, low, high``: all earlier text with a head and a tail of a run's passage."""
+
+    def with_both(met: DataFrame) -> DataFrame:
+        both = F.expr("bit_or(heads) & bit_or(tails) AS passages")
+        parts = met.where("holder < doc_id").groupBy("asking", "id", "part")
+        return parts.agg(both, *_surroundings(passages)).where("passages != 0")
+
+    # Long stretches are cut into parts, which overlap so that no head is parted from its tail.
+    margin, size = 2 * passages.reach, 8 * passages.reach
+    part = f"explode(sequence(greatest(at - {margin}, 0) div {size}, at div {size})) AS part"
+    pairs = expand(places.selectExpr("*", part), _probes(open_runs), ["id"], ["shingle"], with_both)
+    return pairs.drop("part", "passages")
+
+
+def _compared(
+    open_runs: DataFrame, pairs: DataFrame, stretches: DataFrame, passages: Passages
+) -> DataFrame:
+    """The findings from comparing runs with the parts of stretches that they are paired with."""
+    pairs = stage(pairs)
+    asking = open_runs.selectExpr("id AS asking", "doc_id", "tokens", "start", "uses")
+    findings = _findings(asking, _sources(pairs, stretches), partial(_compare, passages))
     discard(pairs)
     return findings
 
 
+def _sources(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Replace ``id, low, high`` by that stretch's ``doc_id`` and that part of its ``tokens``."""
+    return salted_join(pairs, stretches, ["id"], ["asking"]).selectExpr(
+        *pairs.drop("id", "low", "high").columns,
+        "doc_id",
+        "substring(tokens, 8 * low + 1, 8 * (high - low)) AS tokens",
+    )
+
+
+def _findings(asking: DataFrame, answers: DataFrame, judge: Callable) -> DataFrame:
+    """What ``judge`` makes of each asking row and its answers, the oldest first."""
+    return stage(
+        asking.unionByName(answers, allowMissingColumns=True)
+        .repartition("asking")
+        .sortWithinPartitions("asking", F.isnull("start"), "doc_id")
+        .mapInArrow(partial(_judge_all, judge), from_arrow_schema(_FINDINGS))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (b[part] for b in batches for part in portions(b["tokens"], BLOCK_BYTES // 4)):
+        tokens, offsets = from_binary(rows["tokens"], np.int64)
+        owners = {name: rows[name].take(row_of(offsets)) for name in ("doc_id", "id")}
+        yield pa.record_batch({"shingle": tokens, **owners, "at": place_in_row(offsets)})
+
+
 def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (b[part] for b in batches for part in portions(b["tokens"], BLOCK_BYTES)):
         tokens, offsets = from_binary(rows["tokens"], np.uint64)
@@ -205,40 +327,98 @@ def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _verify_all(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each stretch arrives before its sources, of which one at a time is in memory."""
+def _judge_all(judge: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each asking row arrives before its answers, of which one at a time is in memory."""
     rows = (row for batch in batches for row in batch.to_pylist())
     findings = (
-        dict(zip(_FINDINGS.names, finding))
+        finding
         for _, group in groupby(rows, itemgetter("asking"))
-        for finding in _verify(passages, next(group), group)
+        for finding in judge(next(group), group)
     )
     for part in batched(findings, 10_000):
         yield pa.RecordBatch.from_pylist(list(part), _FINDINGS)
 
 
-def _verify(passages: Passages, stretch: dict, sources: Iterator[dict]) -> Iterator[tuple]:
+def _verify(passages: Passages, stretch: dict, sources: Iterator[dict]) -> Iterator[dict]:
     """Join the sources' windows, oldest source first, and verify where enough of them agree."""
     tokens, span = np.frombuffer(stretch["tokens"], np.uint64), passages.span
-    doc_id, offset = stretch["doc_id"], stretch["start"]
     votes = np.zeros(len(tokens) - span + 1, int)
-    is_open = np.ones(len(votes), bool)
+    is_open, unmatched = np.ones(len(votes), bool), np.ones(len(tokens), bool)
     for source in sources:
         own_votes = depth(*np.reshape(source["windows"], (-1, 2)).T, len(votes))
         votes += own_votes
         starts = np.flatnonzero(is_open & (own_votes > 0) & (votes >= passages.agreeing))
-        if source["doc_id"] == doc_id or not len(starts):
+        if source["doc_id"] == stretch["doc_id"] or not len(starts):
             continue
         earlier = np.frombuffer(source["tokens"], np.uint64)
         matches = near_copies(tokens, earlier, starts, span, passages.least_overlap)
         for begin, end, overlap in matches:
             is_open[begin : end - span + 1] = False
-            words = offset + begin, offset + end + passages.shingle_words - 1
-            yield doc_id, *words, source["doc_id"], overlap / (2 * span - overlap), None
-    unexplained = np.flatnonzero(is_open & (votes == passages.hashes))
-    hashes = passage_hashes(tokens, span)[unexplained].view(np.int64)
-    for start, passage in zip((offset + unexplained).tolist(), hashes.tolist()):
-        yield doc_id, start, start + passages.min_words, None, 1.0, passage
+            unmatched[begin:end] = False
+            yield _match(passages, stretch, source["doc_id"], begin, end, overlap)
+    is_open = (passage_sums(unmatched, span) > 0) & (votes >= passages.agreeing)
+    starts = np.flatnonzero(is_open)
+    for run in runs(starts, np.diff(starts) > 1):
+        content = tokens[run[0] : run[-1] + span].tobytes()
+        yield {"doc_id": stretch["doc_id"], "start": stretch["start"] + run[0], "tokens": content}
+
+
+def _narrow(passages: Passages, run: dict, answers: Iterator[dict]) -> Iterator[dict]:
+    """Keep the passages that could match, given the uses of the shingles that are not new."""
+    for answer in answers:
+        at, counts = np.reshape(answer["known"], (-1, 2)).T
+        uses = np.zeros(len(run["tokens"]) // 8, np.int64)
+        uses[at] = counts
+        is_open = may_match(uses > 0, passages.span, passages.least_overlap)
+        yield from _probed_runs(passages, run, uses, is_open)
+
+
+def _compare(passages: Passages, run: dict, sources: Iterator[dict]) -> Iterator[dict]:
+    """Match each passage of a run with the oldest of the sources that holds a near copy of it."""
+    tokens, span = np.frombuffer(run["tokens"], np.uint64), passages.span
+    is_open, least = np.ones(len(tokens) - span + 1, bool), passages.least_overlap
+    unmatched = np.ones(len(tokens), bool)
+    for source_id, parts in groupby(sources, itemgetter("doc_id")):
+        overlaps = np.zeros(len(is_open), int)
+        for part in parts:
+            earlier = np.frombuffer(part["tokens"], np.uint64)
+            overlaps = np.maximum(overlaps, bag_overlaps(tokens, earlier, is_open, span, least))
+        starts = np.flatnonzero(overlaps >= least)
+        for matched in runs(starts, np.diff(starts) > span):
+            begin, end = matched[0], matched[-1] + span
+            unmatched[begin:end] = False
+            yield _match(passages, run, source_id, begin, end, overlaps[matched].min())
+        is_open = passage_sums(unmatched, span) > 0
+        if not is_open.any():
+            return
+    yield from _probed_runs(passages, run, np.array(run["uses"]), is_open)
+
+
+def _probed_runs(
+    passages: Passages, run: dict, uses: np.ndarray, is_open: np.ndarray
+) -> Iterator[dict]:
+    """The open passages with their probes, in runs so short that a comparison stays small."""
+    tokens, span = np.frombuffer(run["tokens"], np.int64), passages.span
+    starts = np.flatnonzero(is_open)
+    for piece in runs(starts, (np.diff(starts) > 1) | (np.diff(starts // span) > 0)):
+        part = slice(piece[0], piece[-1] + span)
+        probes = probe_masks(tokens[part], uses[part], span, passages.least_overlap)
+        yield {
+            "doc_id": run["doc_id"],
+            "start": run["start"] + piece[0],
+            "tokens": tokens[part].tobytes(),
+            "uses": uses[part].tolist(),
+            **dict(zip(_PROBES, probes.tolist())),
+        }
+
+
+def _match(
+    passages: Passages, text: dict, source_id: int, begin: int, end: int, overlap: int
+) -> dict:
+    """The finding that the tokens from ``begin`` to before ``end`` repeat a source."""
+    words = text["start"] + begin, text["start"] + end + passages.shingle_words - 1
+    similarity = overlap / (2 * passages.span - overlap)
+    return dict(zip(_RANGE, (text["doc_id"], *words, source_id, similarity)))
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -8,8 +9,9 @@ from tastekin.llm.arrays import offsets_of
 from tastekin.llm.compact_windows import compact_windows
 from tastekin.llm.substring_dedup import Passages, find_repeated_passages, remove_passages
 from tastekin.llm.words import scrambled
+from tastekin.session import BROADCAST_LIMIT
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ngrams, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 @given(st.lists(st.lists(st.integers(0, 9), max_size=30), max_size=4), st.integers(1, 6))
@@ -70,6 +72,43 @@ def test_no_passage_stays_twice_and_only_near_copies_go(spark):
     assert max(map(len, kept_by.values())) == 1
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_every_link_of_a_chain_of_edited_copies_is_found(spark, limit):
+    # Made-up passages, in which each copy changes one more word than the copy before.
+    texts, expected = [], []
+    for chain in range(20):
+        texts.append(prose(50, f"chain {chain}"))
+        for place in (8, 16, 24, 32, 40):
+            expected.append((len(texts), 0, 50, len(texts) - 1, 41 / 51))
+            texts.append([*texts[-1][:place], "changed", *texts[-1][place + 1 :]])
+        expected.append((len(texts), 0, 50, len(texts) - 1, 1.0))
+        texts.append(texts[-1])
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        found = find_repeated_passages(documents(spark, map(" ".join, texts))).collect()
+    assert set(map(tuple, found)) <= set(expected)
+    assert len(found) >= 0.98 * len(expected)
+
+
+def test_families_of_edited_copies_lose_all_that_brute_force_finds(spark):
+    passages = Passages(min_words=20, shingle_words=2, similarity=0.8, agreeing=1)
+    # Made-up families. The small vocabulary of one makes its shingles repeat within a passage.
+    texts = [prose(50, "family"), prose(50, "repetitive", 6)]
+    for number in range(40):
+        texts.append(edited(texts[number], 3, number))
+    found = find_repeated_passages(documents(spark, map(" ".join, texts)), passages).collect()
+
+    expected, earlier = set(), []
+    for doc_id, words in enumerate(texts):
+        windows = ngrams(ngrams(words, 2), passages.span)
+        for start, window in enumerate(windows):
+            sources = (bag for bag in earlier if window[0] in bag and window[-1] in bag)
+            if any((Counter(window) & bag).total() >= passages.least_overlap for bag in sources):
+                expected.update((doc_id, at) for at in range(start, start + 20))
+        earlier += map(Counter, windows)
+    assert len(expected) > 1000
+    assert expected <= {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(prose(55, 1))
     copy = f"  Intro,\n{passage}\tmiddle {passage} end "
