@@ -34,7 +34,7 @@ UNIT_SYMBOLS = "mm cm m km ft mg g kg oz lb ml l mph $ € £ ¥ % °".split()
 
 _TOKEN = r"\p{IsIdeographic}|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[$€£¥%°]"
 _NAME = r"^\p{Lu}\p{Ll}"
-# A window that the benchmark holds more often than this is boilerplate, such as an instruction.
+# A window that more different items hold is common: part of an instruction or a shared passage.
 _COMMON_ABOVE = 16
 _PAIR = ["row_key", "doc_id", "item_id", "variant", "item_words"]
 
@@ -49,10 +49,12 @@ class Matching:
     min_literals: int = 3
     #: The share of the item's matchable tokens that one place in the document must cover.
     min_coverage: float = 0.5
-    #: So many unchanged tokens in one place, boilerplate aside, suffice however long the item.
+    #: So many unchanged tokens in one place, instructions aside, suffice however long the item.
     min_quoted: int = 13
     #: The share of the item's slot values that must each be replaced by a single value.
     min_consistency: float = 0.8
+    #: Common text is an instruction if it has fewer tokens in a row, and cannot cover its item.
+    min_passage: int = 50
 
 
 def find_contamination(
@@ -62,7 +64,7 @@ def find_contamination(
 
     Returns ``doc_id, item_id`` and, for the best match, its tokens from ``start`` to before
     ``end``, its ``coverage`` and ``consistency``, the ``changed_slots`` that hold another value
-    than in the item, and the ``quoted`` tokens that are neither changed nor boilerplate.
+    than in the item, and the ``quoted`` tokens that are unchanged and no instruction.
     Punctuation and spacing are ignored, and an item is also found all in lower or upper case.
     Names are capitalised words.
 
@@ -86,14 +88,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         _item_windows(benchmark, matching),
         windows="count(*)",
         widths="collect_set(width)",
-        boilerplate="count_if(NOT leads)",
+        following="count_if(NOT leads)",
+        shared="count(passage)",
     )
     known = broadcast_if_small(items.select("window"), measured["windows"])
     windows = _doc_windows(docs, sorted(measured["widths"]) or [matching.window])
     windows = stage(windows.join(known, "window", "left_semi"))
     hits = salted_join(windows, items.where("leads"), ["window"], ["row_key"])
-    if measured["boilerplate"]:
-        suspects = hits.select("row_key", "variant").distinct()
+    if measured["following"]:
+        suspects = hits.select("row_key", "variant")
+        if measured["shared"]:
+            suspects = suspects.union(_quoting(windows, items, matching.min_quoted))
+        suspects = stage(suspects.distinct())
         wanted = salted_join(suspects, items.where("NOT leads"), ["variant"], ["row_key"])
         hits = hits.unionByName(windows.join(wanted, ["row_key", "window"]))
     matches = _matches(hits, matching.window).where(
@@ -104,6 +110,27 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return first_per(matches, ["row_key", "item_id"], best_first)
 
 
+def _quoting(windows: DataFrame, items: DataFrame, min_quoted: int) -> DataFrame:
+    """``row_key, variant``: the items of whose shared passages a document may quote enough.
+
+    A document meets a passage once, however many items share it, and its items only after that.
+    """
+    shared = items.where("passage IS NOT NULL")
+    passages = shared.select("window", "width", "passage").distinct()
+    whole = Window.partitionBy("row_key")
+    gain = F.least("width", F.col("at") - F.lag("at").over(whole.orderBy("at")))
+    quoted = stage(
+        salted_join(windows, passages, ["window"], ["row_key"])
+        .withColumn("gain", gain)
+        .withColumn("tokens", F.sum("gain").over(whole))
+        .where(F.col("tokens") >= min_quoted)
+        .select("row_key", "passage")
+        .distinct()
+    )
+    members = shared.select("passage", "variant").distinct()
+    return salted_join(quoted, members, ["passage"], ["row_key"]).select("row_key", "variant")
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
@@ -131,25 +158,30 @@ def _templated(texts: DataFrame) -> DataFrame:
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The hashed windows of each item, with a hash of the value in each of their ``slots``.
 
-    A hit on a window that ``leads`` makes its item a suspect. Boilerplate leads only in the items
+    A hit on a window that ``leads`` makes its item a suspect. Common text leads only in the items
     that it could cover by itself, so a common phrase does not pair each document with all items.
+    Elsewhere it is an ``instruction`` if it is short, and otherwise belongs to a ``passage``, which
+    is named after the items that share it.
     """
     # In a copy without capitals no name can be told from a word, so neither can it in this variant.
-    variants = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text")
+    variants = benchmark.selectExpr(
+        "item_id", "xxhash64(lower(text)) AS wording", "explode(array(text, lower(text))) AS text"
+    )
     windows = stage(
         _templated(variants.distinct().withColumn("variant", F.xxhash64("text")))
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
         .selectExpr("*", "posexplode_outer(template) AS (item_at, token)")
         .where("item_at + width <= size(words)")
         .selectExpr(
-            *("item_id", "variant", "item_at", "width"),
+            *("item_id", "wording", "variant", "item_at", "width"),
             "xxhash64(slice(template, item_at + 1, width)) AS window",
             "transform(sequence(item_at, item_at + width - 1),"
             " i -> IF(startswith(template[i], '<'), xxhash64(words[i]), NULL)) AS slots",
         )
         .where(f"width - size(array_compact(slots)) >= {matching.min_literals}")
     )
-    uses = windows.groupBy("window").count()
+    holders = windows.select("window", "wording").distinct().groupBy("window")
+    uses = holders.agg(F.count("*").alias("count"), F.bit_xor("wording").alias("passage"))
     common, count = stage_counted(uses.where(f"count > {_COMMON_ABOVE}"))
     variant = ["item_id", "variant"]
 
@@ -157,7 +189,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         previous = F.lag("item_at").over(Window.partitionBy(*variant, *among).orderBy("item_at"))
         return F.least("width", F.col("item_at") - previous)
 
-    whole = Window.partitionBy(*variant)
+    whole, alike = Window.partitionBy(*variant), Window.partitionBy(*variant, "common")
+    step = F.col("item_at") - F.lag("item_at").over(alike.orderBy("item_at"))
+    run_tokens = F.sum("common_gain").over(Window.partitionBy(*variant, "common", "run"))
     return (
         sized_join(windows, common, count, ["window"], [*variant, "item_at"], "left")
         .withColumn("common", F.col("count").isNotNull())
@@ -165,7 +199,11 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("item_words", F.sum("gain").over(whole))
         .withColumn("covered", F.expr("sum(IF(common, common_gain, 0))").over(whole))
         .selectExpr("*", f"NOT common OR covered / item_words >= {matching.min_coverage}D AS leads")
-        .select(*windows.columns, "item_words", "common", "leads")
+        .withColumn("apart", step > F.col("width"))
+        .withColumn("run", F.count_if("apart").over(alike.orderBy("item_at")))
+        .withColumn("instruction", ~F.col("leads") & (run_tokens < matching.min_passage))
+        .withColumn("passage", F.expr("IF(leads OR instruction, NULL, passage)"))
+        .select(*windows.drop("wording").columns, "item_words", "leads", "instruction", "passage")
     )
 
 
@@ -203,7 +241,7 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
         .groupBy(*_PAIR, "place", F.expr("item_at + i AS token"), "slot")
         .agg(
             F.expr("max(struct(support, at + i AS at, xxhash64(values[i]) AS value)) AS best"),
-            F.bool_or("common").alias("common"),
+            F.bool_or("instruction").alias("instruction"),
         )
     )
     slots = tokens.groupBy(*_PAIR, "place", "slot").agg(
@@ -212,7 +250,7 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
         F.max("best.at").alias("last"),
         F.expr("IF(slot IS NULL, NULL, min(best.value) = max(best.value)) AS consistent"),
         F.expr("bool_or(best.value != slot) AS changed"),
-        F.expr("count_if(NOT common AND (slot IS NULL OR best.value = slot)) AS quoted"),
+        F.expr("count_if(NOT instruction AND (slot IS NULL OR best.value = slot)) AS quoted"),
     )
     measured = slots.groupBy(*_PAIR, "place").agg(
         F.expr("min(first) AS start"),

@@ -94,6 +94,26 @@ def test_a_passage_of_a_long_item_is_a_leak_but_a_long_instruction_is_not(spark)
     assert_same_rows(found.select("doc_id", "item_id", "quoted"), [(0, 3, 13), (3, 5, 60)])
 
 
+def test_a_quote_is_a_leak_of_every_item_that_shares_its_passage(spark, jvm_only):
+    reading, preface, phrase, task = (prose(size, f"shared {size}") for size in (300, 60, 20, 40))
+    groups = [
+        [reading + prose(10, number) for number in range(17)],
+        [preface + prose(100, 20 + number) for number in range(17)],
+        [["Ann", *phrase, *prose(100, 40 + number)] for number in range(9)],
+        [[*task, str(number)] for number in range(17)],
+    ]
+    quotes = [reading[100:200], preface[20:33], phrase[:15], task[5:18], preface[20:32]]
+    items = [
+        (100 * doc_id + number, " ".join(words))
+        for doc_id, group in enumerate(groups)
+        for number, words in enumerate(group)
+    ]
+    docs = documents(spark, map(" ".join, quotes))
+    found = find_contamination(docs, frame(spark, items, BENCHMARK))
+    expected = [(item_id // 100, item_id, len(quotes[item_id // 100])) for item_id, _ in items]
+    assert_same_rows(found.select("doc_id", "item_id", "quoted"), expected)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(None, ORIGINAL), (None, "clean"), (1, CATS), (1, "clean"), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows), "row_key", "item_id", "window")
