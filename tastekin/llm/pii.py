@@ -4,8 +4,11 @@ Patterns find the protected entities: e-mail and IP addresses, card and phone nu
 is of little use if a word next to it occurs almost only with it. A term's disclosure of an entity
 is their pointwise mutual information over all documents, as a share of the entity's information
 content: 0 if the term says nothing about it, and 1 if it identifies it. A term that discloses too
-much is generalised to its first letters, or removed if even those do. Everything is a Spark SQL
-expression.
+much is generalised to its first letters, or removed if even those do.
+
+Most entities occur in one text, where every rare word would seem to identify them. So the terms
+near an entity are scored in two more ways: by a smoothed estimate from that text alone, and against
+all entities of its kind together. Everything is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -69,10 +72,12 @@ class Policy:
     """Which terms give an entity away."""
 
     max_disclosure: float = 0.9
-    #: Different texts that must hold both. In one text alone every rare word would seem revealing.
+    #: Different texts that must hold both for their counts to be taken without smoothing.
     min_support: int = 2
     #: The letters that a generalised term keeps.
     kept_letters: int = 3
+    #: A term is near an entity if at most so many code points lie between them.
+    nearby: int = 40
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -193,20 +198,61 @@ def _revealing(
     supported = f"texts >= {policy.min_support}"
     subjects = salted_join(mentions, entities.where(supported), ["entity"], ["text_key"])
     subjects = subjects.select("text_key", "subject", "with_subject").distinct()
-    together = stage(_clues(holders.join(subjects, "text_key"), policy))
+    total, near = texts.count(), _nearby_clues(holders, identifiers, policy)
+    kinds = identifiers.select("kind", "text_key", "copies").distinct().groupBy("kind")
+    kinds = kinds.agg(F.xxhash64("kind").alias("subject"), F.sum("copies").alias("with_subject"))
+    of_entities = _clues(holders.join(subjects, "text_key"), policy)
+    of_kinds = near.join(F.broadcast(kinds), "kind").select(of_entities.columns).distinct()
+    together = stage(of_entities.union(of_kinds))
 
     pairs = together.groupBy("subject", "with_subject", "clue").agg(
         F.sum("copies").alias("with_both"), F.count("*").alias("texts")
     )
+    plain = pairs.where(supported).selectExpr(
+        "subject", "clue", "with_both", f"ln({total} / with_subject) AS content", "0L AS added"
+    )
+    # The copies of a text count once, and one more text is assumed to hold just the term.
+    smoothed = stage(
+        salted_join(near, entities.drop("subject"), ["entity"], ["text_key"]).selectExpr(
+            *("text_key", "xxhash64(text_key) AS subject", "clue", "1L AS with_both"),
+            f"ln(({total} - with_subject + texts) / texts) AS content",
+            "2 - copies AS added",
+        )
+    )
     frequencies = _clues(texts.select("text"), policy).groupBy("clue").count()
-    content = f"ln({texts.count()} / with_subject)"
-    disclosure = F.expr(f"try_divide({content} + ln(with_both / count), {content})")
-    counted = salted_join(pairs.where(supported), frequencies, ["clue"], ["subject"])
-    risky = counted.where(disclosure > policy.max_disclosure).select("subject", "clue")
-    found = salted_join(together, risky, ["subject", "clue"], ["text_key"])
+    estimates = plain.unionByName(smoothed.drop("text_key"))
+    counted = salted_join(estimates, frequencies, ["clue"], ["subject"])
+    disclosure = F.expr("try_divide(content + ln(with_both / (count + added)), content)")
+    risky = counted.where(disclosure > policy.max_disclosure).select("subject", "clue").distinct()
+    uses = (rows.select("text_key", "subject", "clue") for rows in (together, smoothed))
+    found = salted_join(DataFrame.union(*uses), risky, ["subject", "clue"], ["text_key"])
     return stage(found.select("text_key", "clue").distinct())
 
 
+def _nearby_clues(holders: DataFrame, identifiers: DataFrame, policy: Policy) -> DataFrame:
+    """``text_key, copies, kind, entity, clue`` for the terms near an identifier, but in none."""
+
+    def cells(margin: int) -> str:
+        size = 2 * policy.nearby + 1
+        ends = f"greatest(start - {margin}, 0) div {size}, (end + {margin}) div {size}"
+        return f"explode(sequence({ends})) AS cell"
+
+    terms = _located(holders, {"term": _TERM}).drop("kind").selectExpr("*", cells(0))
+    around = identifiers.selectExpr(
+        "text_key", "kind", "entity", "start AS low", "end AS high", cells(policy.nearby)
+    )
+    inside = F.expr("bool_or(start >= low AND end <= high) OVER (PARTITION BY text_key, start)")
+    forms = F.array(F.xxhash64(F.lower("value")), F.xxhash64(_general(F.lower("value"), policy)))
+    return stage(
+        terms.join(around, ["text_key", "cell"])
+        .where(f"greatest(start - high, low - end) <= {policy.nearby}")
+        .withColumn("inside", inside)
+        .where("NOT inside")
+        .select("text_key", "copies", "kind", "entity", F.explode(forms).alias("clue"))
+        .distinct()
+    )
+
+
 def _term_spans(holders: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     terms = _located(holders.join(revealing, "text_key", "left_semi"), {"term": _TERM})
     for name, form in ("own", F.lower("value")), ("general", _general(F.lower("value"), policy)):
