@@ -36,7 +36,10 @@ _TOKEN = r"\p{IsIdeographic}|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[$
 _NAME = r"^\p{Lu}\p{Ll}"
 # A window that more different items hold is common: part of an instruction or a shared passage.
 _COMMON_ABOVE = 16
-_PAIR = ["row_key", "doc_id", "item_id", "variant", "item_words"]
+_SIZES = ["item_words", "refillable_words"]
+_PAIR = ["row_key", "doc_id", "item_id", "variant", *_SIZES]
+# A copy with other values cannot hit the verbatim windows, so it is also measured without them.
+_COVERAGE = "greatest(covered / item_words, try_divide(refillable, refillable_words))"
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,10 @@ class Matching:
 
     #: Tokens per window. A shorter item is one window.
     window: int = 8
-    #: A window with fewer tokens that are no placeholders would match any table of numbers.
+    #: With fewer tokens that are no placeholders a window would match any table of numbers, so
+    #: it must match verbatim.
     min_literals: int = 3
-    #: The share of the item's matchable tokens that one place in the document must cover.
+    #: The share that one place must cover, of the item or of its windows that may be refilled.
     min_coverage: float = 0.5
     #: So many unchanged tokens in one place, instructions aside, suffice however long the item.
     min_quoted: int = 13
@@ -68,8 +72,8 @@ def find_contamination(
     Punctuation and spacing are ignored, and an item is also found all in lower or upper case.
     Names are capitalised words.
 
-    Null and empty texts, and items with too few literal tokens, match nothing. Null ids are
-    reported as they are, and repeated rows of either table once.
+    Null and empty texts, and items of fewer than ``min_literals`` tokens, match nothing. Null ids
+    are reported as they are, and repeated rows of either table once.
     """
     return _leaks(docs, benchmark, matching).drop("row_key")
 
@@ -92,7 +96,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         shared="count(passage)",
     )
     known = broadcast_if_small(items.select("window"), measured["windows"])
-    windows = _doc_windows(docs, sorted(measured["widths"]) or [matching.window])
+    windows = _doc_windows(docs, sorted(measured["widths"]) or [matching.window], matching)
     windows = stage(windows.join(known, "window", "left_semi"))
     hits = salted_join(windows, items.where("leads"), ["window"], ["row_key"])
     if measured["following"]:
@@ -136,7 +140,7 @@ def _row_key() -> Column:
 
 
 def _templated(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-cased ``words`` and their ``template``."""
+    """Replace ``text`` by its lower-cased ``words``, their ``template`` and ``is_slot``."""
     units = [*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS), *UNIT_SYMBOLS]
 
     def placeholder(token: Column, word: Column) -> Column:
@@ -151,10 +155,21 @@ def _templated(texts: DataFrame) -> DataFrame:
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", placeholder))
+        .withColumn("is_slot", F.transform("template", lambda token: token.startswith("<")))
         .drop("text", "tokens")
     )
 
 
+def _is_verbatim(at: str, width: str, matching: Matching) -> str:
+    return f"size(array_remove(slice(is_slot, {at} + 1, {width}), true)) < {matching.min_literals}"
+
+
+def _window_hash(at: str, width: str, matching: Matching) -> str:
+    """SQL for the hash of a window's template, or of its words if it must match verbatim."""
+    hashes = (f"xxhash64(slice({tokens}, {at} + 1, {width}))" for tokens in ("words", "template"))
+    return f"IF({_is_verbatim(at, width, matching)}, {', '.join(hashes)}) AS window"
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The hashed windows of each item, with a hash of the value in each of their ``slots``.
 
@@ -171,14 +186,14 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         _templated(variants.distinct().withColumn("variant", F.xxhash64("text")))
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
         .selectExpr("*", "posexplode_outer(template) AS (item_at, token)")
-        .where("item_at + width <= size(words)")
+        .where(f"item_at + width <= size(words) AND width >= {matching.min_literals}")
         .selectExpr(
             *("item_id", "wording", "variant", "item_at", "width"),
-            "xxhash64(slice(template, item_at + 1, width)) AS window",
+            _window_hash("item_at", "width", matching),
+            f"{_is_verbatim('item_at', 'width', matching)} AS verbatim",
             "transform(sequence(item_at, item_at + width - 1),"
             " i -> IF(startswith(template[i], '<'), xxhash64(words[i]), NULL)) AS slots",
         )
-        .where(f"width - size(array_compact(slots)) >= {matching.min_literals}")
     )
     holders = windows.select("window", "wording").distinct().groupBy("window")
     uses = holders.agg(F.count("*").alias("count"), F.bit_xor("wording").alias("passage"))
@@ -192,22 +207,29 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     whole, alike = Window.partitionBy(*variant), Window.partitionBy(*variant, "common")
     step = F.col("item_at") - F.lag("item_at").over(alike.orderBy("item_at"))
     run_tokens = F.sum("common_gain").over(Window.partitionBy(*variant, "common", "run"))
+    totals = {
+        "item_words": "sum(gain)",
+        "covered": "sum(IF(common, common_gain, 0))",
+        "refillable_words": "sum(IF(verbatim, 0, refill_gain))",
+        "refillable": "sum(IF(common AND NOT verbatim, common_refill_gain, 0))",
+    }
     return (
         sized_join(windows, common, count, ["window"], [*variant, "item_at"], "left")
         .withColumn("common", F.col("count").isNotNull())
         .withColumns({"gain": new_tokens(), "common_gain": new_tokens("common")})
-        .withColumn("item_words", F.sum("gain").over(whole))
-        .withColumn("covered", F.expr("sum(IF(common, common_gain, 0))").over(whole))
-        .selectExpr("*", f"NOT common OR covered / item_words >= {matching.min_coverage}D AS leads")
+        .withColumn("refill_gain", new_tokens("verbatim"))
+        .withColumn("common_refill_gain", new_tokens("common", "verbatim"))
+        .withColumns({name: F.expr(total).over(whole) for name, total in totals.items()})
+        .selectExpr("*", f"NOT common OR {_COVERAGE} >= {matching.min_coverage}D AS leads")
         .withColumn("apart", step > F.col("width"))
         .withColumn("run", F.count_if("apart").over(alike.orderBy("item_at")))
         .withColumn("instruction", ~F.col("leads") & (run_tokens < matching.min_passage))
         .withColumn("passage", F.expr("IF(leads OR instruction, NULL, passage)"))
-        .select(*windows.drop("wording").columns, "item_words", "leads", "instruction", "passage")
+        .select(*windows.drop("wording").columns, *_SIZES, "leads", "instruction", "passage")
     )
 
 
-def _doc_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+def _doc_windows(docs: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
     """Every window of every text. Behind a broadcast join, ``values`` is only made for hits."""
     return (
         _templated(docs.select(_row_key(), "doc_id", "text"))
@@ -216,7 +238,7 @@ def _doc_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
         .where("at + length <= size(template)")
         .selectExpr(
             *("row_key", "doc_id", "at"),
-            "xxhash64(slice(template, at + 1, length)) AS window",
+            _window_hash("at", "length", matching),
             "slice(words, at + 1, length) AS values",
         )
     )
@@ -242,10 +264,12 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
         .agg(
             F.expr("max(struct(support, at + i AS at, xxhash64(values[i]) AS value)) AS best"),
             F.bool_or("instruction").alias("instruction"),
+            F.expr("bool_or(NOT verbatim) AS refillable"),
         )
     )
     slots = tokens.groupBy(*_PAIR, "place", "slot").agg(
         F.count("*").alias("tokens"),
+        F.count_if("refillable").alias("refillable"),
         F.min("best.at").alias("first"),
         F.max("best.at").alias("last"),
         F.expr("IF(slot IS NULL, NULL, min(best.value) = max(best.value)) AS consistent"),
@@ -255,9 +279,13 @@ def _matches(hits: DataFrame, max_drift: int) -> DataFrame:
     measured = slots.groupBy(*_PAIR, "place").agg(
         F.expr("min(first) AS start"),
         F.expr("max(last) + 1 AS end"),
-        F.expr("sum(tokens) / item_words AS coverage"),
+        F.expr("sum(tokens) AS covered"),
+        F.expr("sum(refillable) AS refillable"),
         F.expr("coalesce(avg(int(consistent)), 1D) AS consistency"),
         F.expr("count_if(changed) AS changed_slots"),
         F.expr("sum(quoted) AS quoted"),
     )
-    return measured.drop("variant", "item_words", "place")
+    return measured.selectExpr(
+        *("row_key", "doc_id", "item_id", "start", "end", f"{_COVERAGE} AS coverage"),
+        *("consistency", "changed_slots", "quoted"),
+    )

@@ -114,6 +114,18 @@ def test_a_quote_is_a_leak_of_every_item_that_shares_its_passage(spark, jvm_only
     assert_same_rows(found.select("doc_id", "item_id", "quoted"), expected)
 
 
+def test_items_full_of_numbers_are_found_by_their_values(spark, jvm_only):
+    # Made-up questions.
+    sums, sort = "What is 1234 + 5678?", "Sort 83, 12, 907, 44, 5, 61, 230, 18, 77 ascending"
+    mean, other_mean = (f"find the mean of these values {list(range(n, n + 40))}" for n in (0, 50))
+    texts = [f"so {sums} then", sort, sort.upper(), mean, other_mean]
+    texts += ["What is 1 + 2?", "Sort 9, 8, 7, 6, 5, 4, 3, 2, 1 ascending"]
+    benchmark = frame(spark, list(enumerate([sums, sort, mean])), BENCHMARK)
+    found = find_contamination(documents(spark, texts), benchmark)
+    expected = [(0, 0, 1.0), (1, 1, 1.0), (2, 1, 1.0), (3, 2, 1.0), (4, 2, 1.0)]
+    assert_same_rows(found.select("doc_id", "item_id", "coverage"), expected)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(None, ORIGINAL), (None, "clean"), (1, CATS), (1, "clean"), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows), "row_key", "item_id", "window")
