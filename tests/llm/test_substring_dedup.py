@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastekin.llm import substring_dedup
 from tastekin.llm.arrays import offsets_of
 from tastekin.llm.compact_windows import compact_windows
 from tastekin.llm.substring_dedup import Passages, find_repeated_passages, remove_passages
@@ -109,6 +110,26 @@ def test_families_of_edited_copies_lose_all_that_brute_force_finds(spark):
     assert expected <= {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
 
 
+def test_holders_are_searched_up_to_the_oldest_source_and_not_all_paired(spark, monkeypatch):
+    compared, pair_counts = substring_dedup._compared, []
+
+    def counting(open_runs, pairs, *more):
+        pair_counts.append(pairs.count())
+        return compared(open_runs, pairs, *more)
+
+    monkeypatch.setattr(substring_dedup, "_compared", counting)
+    # Made-up spam. The first 20 holders of its one shingle repeat it too briefly to be a source.
+    brief = [prose(60, n) + ["buy"] * 6 + prose(60, n + 100) for n in range(20)]
+    spam = [["buy"] * (50 + n) for n in range(10)]
+    tails = [prose(60, n + 200) for n in range(900)]
+    texts = brief * 2 + spam + [["buy"] * 50 + tail for tail in tails] + tails
+    found = find_repeated_passages(documents(spark, map(" ".join, texts)))
+
+    sources = found.where("doc_id BETWEEN 40 AND 949").select("doc_id", "start", "source_id")
+    assert_same_rows(sources, [(doc_id, 0, 40) for doc_id in range(41, 950)])
+    assert sum(pair_counts) < 900**2 / 4
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(prose(55, 1))
     copy = f"  Intro,\n{passage}\tmiddle {passage} end "
