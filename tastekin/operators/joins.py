@@ -124,6 +124,15 @@ class Load:
     crowded_rows: float
     #: Keys that exceed the limit on either side.
     wide_keys: int
+    left_rows: int
+    #: The most left rows of one key, and the right rows of all keys that are crowded.
+    widest_left: int
+    crowded_entries: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        most = broadcast_limit(self.counts.sparkSession)
+        return self.right_rows <= most and self.right_text <= _MAX_BROADCAST_TEXT
 
     @cached_property
     def per_key(self) -> DataFrame:
@@ -146,6 +155,9 @@ def measure_load(left: DataFrame, right: DataFrame, via: Sequence[str]) -> Load:
         f"coalesce(sum({joined}), 0D)",
         f"coalesce(sum(IF(least(left_rows, right_rows) > {limit}, {joined}, 0D)), 0D)",
         f"count_if(greatest(left_rows, right_rows) > {limit})",
+        "coalesce(sum(left_rows), 0L)",
+        "coalesce(max(left_rows), 0L)",
+        f"coalesce(sum(IF(least(left_rows, right_rows) > {limit}, right_rows, 0L)), 0L)",
     ).first()
     return Load(list(via), limit, per_key.drop("right_text"), *totals)
 

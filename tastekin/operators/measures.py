@@ -7,7 +7,12 @@ entries that both vectors have. Names that start with ``other_`` belong to the s
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+
+from tastekin.operators.parcels import Columns, Formula
 
 TOTALS = {"size": "count(*)", "norm": "sqrt(sum(value * value))"}
 
@@ -21,12 +26,24 @@ PAIR_SUMS = {
     "other_squares": "sum(other_value * other_value)",
 }
 
+#: The terms of the same sums over arrays. ``uphill`` is undefined where nothing ``rises``.
+PAIR_TERMS: dict[str, Formula] = {
+    "shared": lambda e: 1.0,
+    "dot": lambda e: e["value"] * e["other_value"],
+    "uphill": lambda e: np.where(e["other_value"] > e["value"], e["value"] * e["other_value"], 0),
+    "rises": lambda e: e["other_value"] > e["value"],
+    "total": lambda e: e["value"],
+    "other_total": lambda e: e["other_value"],
+    "squares": lambda e: e["value"] * e["value"],
+    "other_squares": lambda e: e["other_value"] * e["other_value"],
+}
+
 
 @dataclass(frozen=True)
 class Measure:
     """A similarity as SQL over the named sums and totals; null where it is undefined.
 
-    The last two fields guide the search through crowded keys (see ``crowds``).
+    ``appeals`` and ``ceiling`` guide the search through crowded keys (see ``crowds``).
     """
 
     name: str
@@ -38,6 +55,8 @@ class Measure:
     #: The most that the formula can give for a number of shared entries. Needed only where
     #: sharing one more positive entry may lower the similarity.
     ceiling: str | None = None
+    #: The formula over arrays, NaN where undefined. With it, large tables are paired in ``tiles``.
+    over_arrays: Formula | None = field(default=None, compare=False)
 
     def counting_shared(self) -> Measure:
         """The same measure, also reporting the number of ``shared`` entries."""
@@ -45,6 +64,7 @@ class Measure:
 
 
 _COSINE = "coalesce(try_divide(dot, norm * other_norm), 0D)"
+_PEARSON_SUMS = ("shared", "dot", "total", "other_total", "squares", "other_squares")
 
 
 def _clamped(value: str) -> str:
@@ -62,8 +82,36 @@ def _pearson() -> str:
     return f"IF({varies}, {_clamped(correlation)}, NULL)"
 
 
+def _pearson_over_arrays() -> Formula:
+    def correlation(p: Columns) -> np.ndarray:
+        several, found = np.flatnonzero(p["shared"] > 1), np.full(len(p["shared"]), np.nan)
+        n, dot, x, y, xx, yy = (p[name][several] for name in _PEARSON_SUMS)
+        spread, other_spread = n * xx - x * x, n * yy - y * y
+        varies = (spread > 1e-13 * n * xx) & (other_spread > 1e-13 * n * yy)
+        value = (n * dot - x * y) / np.sqrt(spread * other_spread)
+        found[several] = np.where(varies, value.clip(-1, 1), np.nan)
+        return found
+
+    return correlation
+
+
+def _over_norms(name: str, then: Callable[[np.ndarray, Columns], np.ndarray]) -> Formula:
+    def formula(p: Columns) -> np.ndarray:
+        norms = p["norm"] * p["other_norm"]
+        return then(np.where(norms > 0, p[name] / norms, 0), p)
+
+    return formula
+
+
 #: The dot product over both full norms; 0 if a norm is 0.
-COSINE = Measure("cosine", _clamped(_COSINE), ("dot",), ("norm",), appeals=("unit",))
+COSINE = Measure(
+    "cosine",
+    _clamped(_COSINE),
+    ("dot",),
+    ("norm",),
+    appeals=("unit",),
+    over_arrays=_over_norms("dot", lambda cosine, _: cosine.clip(-1, 1)),
+)
 
 #: The cosine over only the entries where the other vector is strictly higher.
 DIRECTED_COSINE = Measure(
@@ -72,6 +120,7 @@ DIRECTED_COSINE = Measure(
     ("uphill",),
     ("norm",),
     appeals=("unit", "ceil(2 * value) + unit"),
+    over_arrays=_over_norms("uphill", lambda cosine, p: np.where(p["rises"] > 0, cosine, np.nan)),
 )
 
 #: The cosine, scaled by the share of the vector that overlaps and damped for large partners.
@@ -82,6 +131,9 @@ IMPROVED_COSINE = Measure(
     ("size", "norm"),
     appeals=("unit / log10(10 + size)",),
     ceiling=f"greatest({_COSINE}, 0D) * shared / (size * log10(10 + other_size))",
+    over_arrays=_over_norms(
+        "dot", lambda cosine, p: cosine * p["shared"] / (p["size"] * np.log10(10 + p["other_size"]))
+    ),
 )
 
 #: Shared entries over the geometric mean of both sizes.
@@ -91,24 +143,33 @@ COOCCURRENCE = Measure(
     ("shared",),
     ("size",),
     appeals=("-size",),
+    over_arrays=lambda p: p["shared"] / np.sqrt(p["size"] * p["other_size"]),
 )
 
 #: The intersection over the union.
 JACCARD = Measure(
-    "jaccard", "shared / (size + other_size - shared)", ("shared",), ("size",), appeals=("-size",)
+    "jaccard",
+    "shared / (size + other_size - shared)",
+    ("shared",),
+    ("size",),
+    appeals=("-size",),
+    over_arrays=lambda p: p["shared"] / (p["size"] + p["other_size"] - p["shared"]),
 )
 
 #: The plain number of shared entries.
-OVERLAP = Measure("overlap", "double(shared)", ("shared",), (), appeals=("tail",))
+OVERLAP = Measure(
+    "overlap", "double(shared)", ("shared",), (), ("tail",), over_arrays=lambda p: p["shared"]
+)
 
 #: The correlation over shared entries; undefined with fewer than two, or with a constant side.
 PEARSON = Measure(
     "pearson",
     _pearson(),
-    ("shared", "dot", "total", "other_total", "squares", "other_squares"),
+    _PEARSON_SUMS,
     (),
     appeals=("tail",),
     ceiling="IF(shared >= 2, 1D, NULL)",
+    over_arrays=_pearson_over_arrays(),
 )
 
 
@@ -116,9 +177,9 @@ def regularized_pearson(virtual_count: float = 10.0, prior: float = 0.0) -> Meas
     """Pearson, shrunk as if ``virtual_count`` more shared entries had correlated at ``prior``."""
     if virtual_count < 0 or not -1 <= prior <= 1:
         raise ValueError("the virtual count must not be negative, and the prior from -1 to 1")
+    virtual, pull, plain = float(virtual_count), float(virtual_count * prior), PEARSON.over_arrays
 
     def shrunk(correlation: str) -> str:
-        virtual, pull = float(virtual_count), float(virtual_count * prior)
         return f"({correlation} * shared + {pull!r}D) / (shared + {virtual!r}D)"
 
     return replace(
@@ -126,4 +187,5 @@ def regularized_pearson(virtual_count: float = 10.0, prior: float = 0.0) -> Meas
         name="regularized_pearson",
         formula=shrunk(PEARSON.formula),
         ceiling=shrunk(PEARSON.ceiling),
+        over_arrays=lambda p: (plain(p) * p["shared"] + pull) / (p["shared"] + virtual),
     )

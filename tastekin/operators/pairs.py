@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, rounded
 from tastekin.operators.joins import Load, Step, attach, expand, measure_load
-from tastekin.operators.measures import PAIR_SUMS, TOTALS, Measure
+from tastekin.operators.measures import PAIR_SUMS, PAIR_TERMS, TOTALS, Measure
+from tastekin.operators.parcels import Product
 from tastekin.operators.ranking import top_k
+from tastekin.operators.tiles import can_tile, multiply
 from tastekin.session import shuffle_tasks
 from tastekin.sources.scratch import stage
 
@@ -122,6 +125,46 @@ def sum_pairs(shared: DataFrame, sums: Sequence[str], carried: Sequence[str]) ->
     )
 
 
+def needs_tiles(entries: DataFrame, load: Load, *measures: Measure) -> bool:
+    """Whether the entries are too many to broadcast, and :func:`tiled_pairs` can pair them."""
+    suitable = can_tile(entries, "id", "key") and all(each.over_arrays for each in measures)
+    return suitable and not load.fits_broadcast
+
+
+def tiled_pairs(
+    left: DataFrame, right: DataFrame, load: Load, goal: Goal, *more: Measure
+) -> DataFrame:
+    """The rows of :meth:`Goal.select`, in one pass also by ``more`` measures.
+
+    ``ranking`` is 0 for the goal's own measure, and counts the others from 1.
+    """
+    measures = [goal.measure, *more]
+    sums = list(dict.fromkeys(name for measure in measures for name in measure.sums))
+    totals = list(dict.fromkeys(name for measure in measures for name in measure.totals))
+    product = Product(
+        {name: PAIR_TERMS[name] for name in sums + ["rises"] * ("uphill" in sums)},
+        [measure.over_arrays for measure in measures],
+        totals,
+        min_score=goal.min_sim,
+        k=goal.k,
+        places=goal.places,
+        pairing=np.less if goal.once else np.not_equal,
+    )
+
+    def vectors(entries: DataFrame) -> DataFrame:
+        known = with_totals(entries, totals).where("id IS NOT NULL AND value IS NOT NULL")
+        return known.drop("value") if sums == ["shared"] else known
+
+    own = vectors(left)
+    pairs = multiply(own, own if right is left else vectors(right), load, product)
+    columns = [*both_sides("id", *totals), *sums]
+    counts = (name for name in ("shared", *both_sides("size")) if name in columns)
+    cases = " ".join(f"WHEN {n} THEN {measure.formula}" for n, measure in enumerate(measures))
+    return pairs.withColumns({name: F.col(name).cast("long") for name in counts}).selectExpr(
+        *columns, f"CASE ranking {cases} END AS sim", *["rank"] * (goal.k is not None), "ranking"
+    )
+
+
 def sum_given_pairs(pairs: DataFrame, entries: DataFrame, measure: Measure) -> DataFrame:
     """The exact sums and totals of distinct ``id, other_id`` pairs that share an entry.
 

@@ -20,9 +20,11 @@ from tastekin.operators.pairs import (
     Goal,
     best_partners,
     mirrored,
+    needs_tiles,
     only,
     shared_entries,
     sum_pairs,
+    tiled_pairs,
     vector_entries,
     with_totals,
 )
@@ -116,7 +118,8 @@ def counted_links(ratings: DataFrame, axis: str, min_sim: float) -> DataFrame:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {min_sim}")
     entries = vector_entries(ratings, axis)
     load = measure_load(entries, entries, ["key"])
-    if is_crowded(load):
+    tiled = needs_tiles(entries, load, COSINE)
+    if is_crowded(load) and (not tiled or _crowds_may_link(entries, load, min_sim)):
         return count_links_in_crowds(entries, load, Goal(COSINE, min_sim))
     pairs = _pair_up(entries, entries, load, Goal(COSINE, min_sim, once=True))
     return mirrored(pairs, "sim", "1L AS partners")
@@ -181,6 +184,8 @@ def search(
 
 
 def _pair_up(left: DataFrame, right: DataFrame, load: Load, goal: Goal) -> DataFrame:
+    if needs_tiles(left, load, goal.measure):
+        return tiled_pairs(left, right, load, goal).drop("ranking")
     sums, totals = goal.measure.sums, goal.measure.totals
     return shared_entries(
         with_totals(left, totals),
@@ -212,6 +217,20 @@ def _search_pays(askers: DataFrame, load: Load, k: int) -> bool:
     return lookup_cost(askers.sparkSession) * meetings * per_vector < load.crowded_rows
 
 
+def _crowds_may_link(entries: DataFrame, load: Load, min_sim: float) -> bool:
+    """Whether crowded keys alone could give many more cosines of ``min_sim`` than there are entries.
+
+    Such a cosine is at most the product of the shares that these keys have in the two norms.
+    """
+    crowded = load.per_key.where(f"right_rows > {load.limit}").selectExpr("key", "true AS crowded")
+    share = "sqrt(try_divide(sum(IF(crowded, value * value, 0D)), sum(value * value)))"
+    vectors = attach(entries, crowded, "key", "left").groupBy("id")
+    percents = vectors.agg(F.expr(f"ceil(100 * {share}) AS percent")).where("percent > 0")
+    counts = percents.groupBy("percent").count().collect()
+    pairs = sum(n * m for a, n in counts for b, m in counts if a * b >= 100**2 * min_sim)
+    return pairs > _CHEAP_TILES * load.right_rows
+
+
 def _can_prune(goal: Goal) -> bool:
     """False where every pair with one common key belongs in the result anyway."""
     return goal.k is not None or goal.min_sim is not None or "squares" in goal.measure.sums

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastekin.session import SPLIT_HOT_KEYS, defaults
+from tastekin.session import WHILE_WRITING, defaults
 from tastekin.sources.files import Location
 
 _RECIPE = "_recipe.json"
@@ -47,7 +47,7 @@ class PublishedTable:
         """Make ``rows`` the whole table, and return the stored copy."""
         edition = uuid.uuid4().hex
         draft = f"{self._parent}/_drafts/{self._name}-{edition}"
-        with defaults(self.spark, SPLIT_HOT_KEYS):
+        with defaults(self.spark, WHILE_WRITING):
             rows.write.save(draft, self._file_format)
         described = json.dumps({**(recipe or {}), "edition": edition})
         Location(self.spark, f"{draft}/{_RECIPE}").write_text(described)

@@ -17,7 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastekin.session import SPLIT_HOT_KEYS, defaults
+from tastekin.session import WHILE_WRITING, defaults
 from tastekin.sources.files import Location
 
 _RUN_FOLDER = f"tastekin-{uuid.uuid4().hex}"
@@ -46,7 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of the written copy."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with defaults(spark, SPLIT_HOT_KEYS):
+    with defaults(spark, WHILE_WRITING):
         rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
     _STAGED_AT[staged] = path
