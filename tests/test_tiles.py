@@ -2,11 +2,12 @@
 
 import pytest
 
+from tastekin.jobs import JOBS
 from tastekin.operators import joins
 from tastekin.operators.similarity import counted_links, nearest
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, frame, settings
+from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, sql_of, write_inputs
 from tests.test_similarity import MEASURES, SIGNED, STARS, ranked
 
 
@@ -18,6 +19,26 @@ def tiles_only(spark, monkeypatch):
         yield
 
 
+@pytest.fixture(scope="module")
+def data(spark, tmp_path_factory):
+    rated = brute_force.crowded_ratings(5, [0.5, 2.0, 3.5, 4.0, 5.0])
+    actions = {0.5: "dis_like", 2.0: "view", 3.5: "click", 4.0: "apply", 5.0: "download"}
+    return write_inputs(
+        tmp_path_factory.mktemp("tiles"),
+        ratings=[(*row, 1_600_000_000) for row in rated],
+        action_log=[
+            (f"é{user}", f"p{item}", actions[rating], 20230320 if n % 5 == 0 else 20230110)
+            for n, (user, item, rating) in enumerate(rated)
+        ],
+    )
+
+
+def assert_matches_sql(spark, data, name):
+    _, expected = run_sql(data, sql_of(name))
+    assert expected
+    assert_same_rows(JOBS[name](spark, data), expected)
+
+
 def test_strong_links(spark):
     rows = brute_force.crowded_ratings(4, STARS)
     links = counted_links(frame(spark, rows, RATINGS), "user", 0.6)
@@ -43,3 +64,7 @@ def test_all_limits_together(spark):
 
     truth = [p for p in brute_force.all_pairs(rows, "cosine", 0.33) if p[0] < 90 and p[1] >= 50]
     assert_same_rows(ranked(found), brute_force.top(truth, 4, places=1))
+
+
+def test_the_table_of_all_cosines(spark, data):
+    assert_matches_sql(spark, data, "user_cosine_similarity")
