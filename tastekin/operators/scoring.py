@@ -56,6 +56,13 @@ def tally_similar_items(lists: DataFrame, ratings: DataFrame, *more: Column) ->
     )
 
 
+def vote_entries(neighbours: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a :func:`tally` as tables of ``id, key``, for a product in tiles."""
+    voices = ["voices"] if "voices" in neighbours.columns else []
+    links = with_themselves(neighbours).selectExpr("id", "other_id AS key", "sim", *voices)
+    return stage(links), ratings.selectExpr("item_id AS id", "user_id AS key", "rating")
+
+
 def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
     """For distinct ``user_id, item_id`` pairs, each rating of the item by a user's neighbour.
 

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES
-from tastekin.operators.joins import attach, expand
+from tastekin.operators.joins import Load, attach, expand, fits_broadcast, measure_load
+from tastekin.operators.parcels import Columns, Product
 from tastekin.operators.ranking import first_per, top_items, top_k
-from tastekin.operators.scoring import tally, with_themselves
+from tastekin.operators.scoring import tally, vote_entries, with_themselves
+from tastekin.operators.tiles import can_tile, multiply
 from tastekin.session import group_limit
 from tastekin.sources.scratch import stage, stage_measured
 
@@ -40,14 +43,57 @@ class Shortlist:
         columns = ["user_id", "item_id", f"{self.score} AS score", "support", *more]
         return top_items(eligible.selectExpr(*columns), self.n, places=self.places)
 
+    def select_in_tiles(self, users: DataFrame, items: DataFrame, load: Load) -> DataFrame:
+        """The rows of :meth:`select` from the two sides of a tally, which is never stored.
+
+        One side has the ``sim`` and the other the ``rating``. A null ``sim`` marks what is seen.
+        """
+        sim, rating = ("sim", "other_rating") if "sim" in users.columns else ("other_sim", "rating")
+        weighted, least = "voices" in users.columns, max(self.min_support, 1)
+        is_mean = self.score == "weighted_mean"
+        sums = {
+            "seen": lambda e: np.isnan(e[sim]),
+            "support": lambda e: np.where(np.isnan(e[sim]), 0.0, e["voices"] if weighted else 1.0),
+            "total": lambda e: np.where(np.isnan(vote := e[sim] * e[rating]), 0.0, vote),
+        } | ({"weight": lambda e: np.fmax(np.abs(e[sim]), 0.0)} if is_mean else {})
+
+        def score(p: Columns) -> np.ndarray:
+            value = p["total"]
+            if is_mean:
+                value = np.where(p["weight"] > 0, value / p["weight"], -np.inf)
+            return np.where((p["seen"] == 0) & (p["support"] >= least), value, np.nan)
+
+        best = multiply(users, items, load, Product(sums, [score], k=self.n, places=self.places))
+        return best.selectExpr(
+            "id AS user_id",
+            "other_id AS item_id",
+            "try_divide(total, weight) AS score" if is_mean else "total AS score",
+            "bigint(support) AS support",
+            "rank",
+        )
+
+
+def too_many_to_broadcast(ratings: DataFrame, rows: int) -> bool:
+    """Whether a tally over so many ratings belongs in tiles."""
+    return can_tile(ratings, "user_id", "item_id") and not fits_broadcast(ratings, rows)
+
 
 def best_unseen(neighbours: DataFrame, ratings: DataFrame, shortlist: Shortlist) -> DataFrame:
     """``user_id, item_id, score, support, rank`` of each user's exact shortlist."""
     sizes = ratings.groupBy(F.col("user_id").alias("other_id")).agg(F.count("*").alias("size"))
-    giants = sizes.where(F.col("size") > group_limit(ratings.sparkSession))
-    if giants.isEmpty():
+    rows, longest = sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first()
+    limit = group_limit(ratings.sparkSession)
+    if too_many_to_broadcast(ratings, rows):
+        links, histories = vote_entries(neighbours, ratings)
+        load = measure_load(links, histories, ["key"])
+        # Heads pay only where giants make the average neighbour's history long.
+        if longest <= limit or load.output_rows <= load.left_rows * limit / 2:
+            return shortlist.select_in_tiles(links, histories, load)
+        neighbours = links.where("sim IS NOT NULL").withColumnRenamed("key", "other_id")
+    elif longest <= limit:
         return shortlist.select(tally(neighbours, ratings))
 
+    giants = sizes.where(F.col("size") > limit)
     voices = "voices" if "voices" in neighbours.columns else "1L AS voices"
     neighbours = stage(neighbours.selectExpr("id", "other_id", "sim", voices))
     to_giants = attach(neighbours.where("sim > 0"), giants, "other_id")

@@ -3,7 +3,7 @@
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import joins
+from tastekin.operators import copies, joins
 from tastekin.operators.similarity import counted_links, nearest
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tests import brute_force
@@ -68,3 +68,8 @@ def test_all_limits_together(spark):
 
 def test_the_table_of_all_cosines(spark, data):
     assert_matches_sql(spark, data, "user_cosine_similarity")
+
+
+def test_lists_from_all_correlated_users(spark, data, monkeypatch):
+    monkeypatch.setattr(copies, "expand", lambda left, right, row, via: left.join(right, via))
+    assert_matches_sql(spark, data, "recommend_pearson")
