@@ -91,6 +91,10 @@ def nearest_by_each(
             for measure in measures
         )
         return reduce(DataFrame.union, lists)
+    if needs_tiles(entries, load, *measures):
+        pairs = tiled_pairs(entries, entries, load, Goal(measures[0], k=k), *measures[1:])
+        name = F.get(F.lit([measure.name for measure in measures]), "ranking")
+        return pairs.select("id", "other_id", name.alias("measure"), "sim", "rank")
     sums = sorted({name for measure in measures for name in measure.sums})
     totals = sorted({name for measure in measures for name in measure.totals})
     formulas = ", ".join(f"'{measure.name}', {measure.formula}" for measure in measures)

@@ -4,7 +4,7 @@ import pytest
 
 from tastekin.jobs import JOBS
 from tastekin.operators import copies, joins
-from tastekin.operators.similarity import counted_links, nearest
+from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tests import brute_force
 from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, sql_of, write_inputs
@@ -73,3 +73,14 @@ def test_the_table_of_all_cosines(spark, data):
 def test_lists_from_all_correlated_users(spark, data, monkeypatch):
     monkeypatch.setattr(copies, "expand", lambda left, right, row, via: left.join(right, via))
     assert_matches_sql(spark, data, "recommend_pearson")
+
+
+def test_several_measures_in_one_pass(spark):
+    rows = brute_force.crowded_ratings(6, STARS)
+    found = nearest_by_each(frame(spark, rows, RATINGS), "user", list(MEASURES.values()), 3)
+    expected = [
+        (user, other, name, sim, rank)
+        for name in MEASURES
+        for user, other, sim, rank in brute_force.top(brute_force.all_pairs(rows, name), 3)
+    ]
+    assert_same_rows(found, expected)
