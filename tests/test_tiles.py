@@ -84,3 +84,8 @@ def test_several_measures_in_one_pass(spark):
         for user, other, sim, rank in brute_force.top(brute_force.all_pairs(rows, name), 3)
     ]
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("name", ["recommend_item_based", "recommend_products"])
+def test_lists_from_similar_items(spark, data, name):
+    assert_matches_sql(spark, data, name)
