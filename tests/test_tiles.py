@@ -1,9 +1,11 @@
 """Tables too large to broadcast give exact results, and their joined rows are not shuffled."""
 
+import random
+
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import copies, joins
+from tastekin.operators import copies, joins, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tests import brute_force
@@ -89,3 +91,13 @@ def test_several_measures_in_one_pass(spark):
 @pytest.mark.parametrize("name", ["recommend_item_based", "recommend_products"])
 def test_lists_from_similar_items(spark, data, name):
     assert_matches_sql(spark, data, name)
+
+
+def test_sets_of_several_frequent_traits_are_not_searched_by_bounds(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "search_crowds", lambda *_: pytest.fail("searched the crowds"))
+    chance = random.Random(0)
+    rows = [(f"é{n}", f"t{trait}", 1.0) for n in range(400) for trait in chance.sample(range(8), 4)]
+    traits = frame(spark, rows, "item_id string, user_id string, rating double")
+    with settings(spark, {GROUP_LIMIT: 64, LOOKUP_COST: 8}):
+        found = ranked(nearest(traits, "item", MEASURES["jaccard"], 3)).collect()
+    assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "jaccard"), 3))
