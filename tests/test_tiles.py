@@ -1,12 +1,15 @@
 """Tables too large to broadcast give exact results, and their joined rows are not shuffled."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tastekin.jobs import JOBS
 from tastekin.operators import copies, joins, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
+from tastekin.plans import products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tests import brute_force
 from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, sql_of, write_inputs
@@ -101,3 +104,19 @@ def test_sets_of_several_frequent_traits_are_not_searched_by_bounds(spark, monke
     with settings(spark, {GROUP_LIMIT: 64, LOOKUP_COST: 8}):
         found = ranked(nearest(traits, "item", MEASURES["jaccard"], 3)).collect()
     assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "jaccard"), 3))
+
+
+def test_each_weighting_frees_its_files_before_the_next_is_tried(spark, data, monkeypatch):
+    device_ratings, files = products.device_ratings, []
+
+    def watched(*arguments):
+        assert not any(file.exists() for file in files)
+        ratings = device_ratings(*arguments)
+        files.extend(Path(urlparse(file).path) for file in ratings.inputFiles())
+        return ratings
+
+    with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
+        expected = products.tune_action_weights(spark, data).collect()
+    monkeypatch.setattr(products, "device_ratings", watched)
+    assert_same_rows(products.tune_action_weights(spark, data), expected)
+    assert files
