@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
-from tastekin.operators.joins import attach, expand, fits_broadcast, measure_load
+from tastekin.operators.joins import Load, attach, expand, fits_broadcast, measure_load
+from tastekin.operators.parcels import Product
 from tastekin.operators.popularity import POPULAR_ABOVE, popular_items
 from tastekin.operators.ranking import in_rank_order, numbered, top_items, top_k
 from tastekin.operators.ratings import user_means
@@ -18,9 +20,10 @@ from tastekin.operators.scoring import (
     supporting_ratings,
     tally,
     tally_similar_items,
+    vote_entries,
 )
-from tastekin.operators.shortlists import Shortlist, best_unseen
-from tastekin.operators.tiles import can_tile
+from tastekin.operators.shortlists import Shortlist, best_unseen, too_many_to_broadcast
+from tastekin.operators.tiles import can_tile, multiply
 from tastekin.session import group_limit
 from tastekin.sources.scratch import stage
 
@@ -110,7 +113,17 @@ def favourites(neighbours: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
     links = neighbours.selectExpr("id AS user_id", "other_id AS neighbour_id")
     histories = ratings.selectExpr("user_id AS neighbour_id", "item_id", "rating")
     sizes, via = ratings.groupBy("user_id").count(), ["neighbour_id"]
-    if not sizes.where(f"count > {page_size}").isEmpty():
+    rows, longest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    if too_many_to_broadcast(ratings, rows):
+        voters, votes = vote_entries(neighbours.withColumn("sim", F.lit(1.0)), ratings)
+        links = voters.where("sim IS NOT NULL").selectExpr("id AS user_id", "key AS neighbour_id")
+        load = measure_load(voters, votes, ["key"])
+        if longest <= page_size or load.output_rows <= load.left_rows * page_size / 2:
+            items = _best_rated_unseen(voters, votes, load, n)
+            offers = items.join(links, "user_id").join(histories, ["neighbour_id", "item_id"])
+            offers = offers.select("neighbour_id", "user_id", "item_id", "rating")
+            return top_k(offers, ["user_id"], [*best_first, "neighbour_id"], n)
+    if longest > page_size:
         places = numbered(histories, ["neighbour_id"], best_first, "page")
         histories = stage(places.withColumn("page", F.ceil(F.col("page") / page_size)))
         pages = f"explode(sequence(1L, ceil((nvl(count, 0) + {int(n)}) / {page_size}))) AS page"
@@ -123,6 +136,18 @@ def favourites(neighbours: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
     return expand(links, histories, ["user_id"], via, best_unseen_offers).drop("page")
 
 
+def _best_rated_unseen(voters: DataFrame, votes: DataFrame, load: Load, n: int) -> DataFrame:
+    """Each user's ``n`` unseen items of highest single rating, which hold the ``n`` best offers."""
+    product = Product(
+        {"seen": lambda e: np.isnan(e["sim"]), "best": lambda e: e["other_rating"]},
+        [lambda p: np.where(p["seen"] == 0, np.fmax(p["best"], -np.inf), np.nan)],
+        highest=["best"],
+        k=n,
+        places=None,
+    )
+    return multiply(voters, votes, load, product).selectExpr("id AS user_id", "other_id AS item_id")
+
+
 def check_rules(rules: Collection[str]) -> None:
     if isinstance(rules, str) or not set(rules) <= FILTER_RULES.keys():
         raise ValueError(f"rules must be a list out of {', '.join(FILTER_RULES)}, got {rules!r}")

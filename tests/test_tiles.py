@@ -120,3 +120,7 @@ def test_each_weighting_frees_its_files_before_the_next_is_tried(spark, data, mo
     monkeypatch.setattr(products, "device_ratings", watched)
     assert_same_rows(products.tune_action_weights(spark, data), expected)
     assert files
+
+
+def test_the_favourites_of_neighbours(spark, data):
+    assert_matches_sql(spark, data, "neighbour_favourites")
