@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import sized_join
+from tastekin.operators.grids import broadcast_each_step, pinned
+from tastekin.operators.joins import Step, sized_join
 from tastekin.operators.pairs import mirrored
 from tastekin.operators.scoring import neighbour_ratings
-from tastekin.session import broadcast_limit, cores
+from tastekin.session import cores
 from tastekin.sources.scratch import discard, stage, stage_counted, stage_measured
 
 _STEPS_PER_STAGE = 6
@@ -60,21 +63,17 @@ def solve_linear(
     second-order Richardson iteration, which at 0.85 needs less than half the plain steps. Momentum
     can fail on graphs with long directed cycles, and is given up as soon as it does.
     """
-    spark = nodes.sparkSession
     nodes, size = stage_counted(nodes)
     state = nodes.selectExpr("id", "guess AS value", "guess AS earlier")
     # A link without a weight brings each node its own state, so a step reads the state only once.
     carriers = nodes.selectExpr("id", "id AS other_id", "constant", "tolerance")
     links = stage(links.select("id", "other_id", "weight").unionByName(carriers, True))
-    if size <= broadcast_limit(spark):
-        # With the state broadcast and each node's few links together, a step needs no shuffle.
-        links = links.repartition(cores(spark), "id").persist()
     momentum, last_miss = 2 / (1 + math.sqrt(1 - contraction**2)), math.inf
-    try:
+    with _joining_states(links, size) as joined:
         for _ in range(0, max_steps, _STEPS_PER_STAGE):
             earlier = state
             for _ in range(_STEPS_PER_STAGE):
-                state = _step(links, state, size, momentum)
+                state = _step(joined, state, momentum)
             state, progress = stage_measured(
                 state, unsettled="count_if(miss > tolerance)", miss="sum(miss)"
             )
@@ -84,18 +83,31 @@ def solve_linear(
             if progress["miss"] >= last_miss:
                 momentum = 1.0
             last_miss = progress["miss"]
+    raise RuntimeError(f"the iteration has not settled after {max_steps} steps")
+
+
+@contextmanager
+def _joining_states(links: DataFrame, size: int) -> Iterator[Step]:
+    """A function that joins a state to the links, which are shuffled once for all steps."""
+    if not broadcast_each_step(links, size):
+        with pinned(links) as joined:
+            yield joined
+        return
+    # With the state broadcast and each node's few links together, a step needs no shuffle.
+    links = links.repartition(cores(links.sparkSession), "id").persist()
+    try:
+        yield lambda state: sized_join(links, state, size, ["other_id"], ["id"])
     finally:
         links.unpersist()
-    raise RuntimeError(f"the iteration has not settled after {max_steps} steps")
 
 
-def _step(links: DataFrame, state: DataFrame, size: int, momentum: float) -> DataFrame:
+def _step(joined: Step, state: DataFrame, momentum: float) -> DataFrame:
     """The next state, with the ``miss`` of the values that it leaves behind as ``earlier``."""
     plain = "sum(coalesce(weight * value, constant))"
     own_value, own_earlier = (f"sum(nvl2(weight, 0D, {name}))" for name in ("value", "earlier"))
     others = state.selectExpr("id AS other_id", "value", "earlier")
     return (
-        sized_join(links, others, size, ["other_id"], ["id"])
+        joined(others)
         .groupBy("id")
         .agg(
             F.expr(f"{momentum!r}D * {plain} - {momentum - 1!r}D * {own_earlier} AS value"),

@@ -8,8 +8,9 @@ import pytest
 from tastekin.operators import graphs
 from tastekin.plans import learning, networks
 from tastekin.plans.common_sql import RATED
+from tastekin.session import BROADCAST_LIMIT
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, frame, run_sql, write_inputs
+from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,14 @@ def test_baselines_solve_the_penalised_least_squares_problem(spark, data, rated)
 
     expected = [(*end, counts[end], float(baselines[index[end]])) for end in counts]
     assert_same_rows(learning.rating_baselines(spark, data), expected, tolerance=4e-4)
+
+
+@pytest.mark.parametrize("limit", [0, 100], ids=["too_large_once", "too_large_for_all_steps"])
+def test_steps_neither_shuffle_the_links_nor_broadcast_a_large_state(spark, monkeypatch, limit):
+    monkeypatch.setattr(graphs, "sized_join", lambda *_: pytest.fail("joined anew in each step"))
+    nodes = spark.range(20).selectExpr("id", "double(id) constant", "0D guess", "1e-4 tolerance")
+    links = spark.range(1, 20).selectExpr("id", "id - 1 AS other_id", "0.1D AS weight")
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        found = graphs.solve_linear(nodes, links, 0.1)
+    expected = np.linalg.solve(np.eye(20) - 0.1 * np.eye(20, k=-1), np.arange(20))
+    assert_same_rows(found, list(enumerate(expected.tolist())), tolerance=2e-4)
