@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import copies, joins, similarity
+from tastekin.operators import copies, joins, recommenders, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.plans import products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
@@ -99,7 +99,7 @@ def test_lists_from_similar_items(spark, data, name):
 def test_sets_of_several_frequent_traits_are_not_searched_by_bounds(spark, monkeypatch):
     monkeypatch.setattr(similarity, "search_crowds", lambda *_: pytest.fail("searched the crowds"))
     chance = random.Random(0)
-    rows = [(f"é{n}", f"t{trait}", 1.0) for n in range(400) for trait in chance.sample(range(8), 4)]
+    rows = [(f"é{n}", f"t{tag}", 1.0) for n in range(400) for tag in chance.sample(range(8), 4)]
     traits = frame(spark, rows, "item_id string, user_id string, rating double")
     with settings(spark, {GROUP_LIMIT: 64, LOOKUP_COST: 8}):
         found = ranked(nearest(traits, "item", MEASURES["jaccard"], 3)).collect()
@@ -124,3 +124,12 @@ def test_each_weighting_frees_its_files_before_the_next_is_tried(spark, data, mo
 
 def test_the_favourites_of_neighbours(spark, data):
     assert_matches_sql(spark, data, "neighbour_favourites")
+
+
+def test_the_closest_items_leave_out_the_votes_of_disliked_ones(spark):
+    rows = brute_force.crowded_ratings(7, SIGNED)
+    similar = brute_force.all_pairs([(item, user, r) for user, item, r in rows], "cooccurrence")
+    lists = frame(spark, similar, "id long, other_id long, sim double")
+    with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
+        expected = recommenders.by_closest_items(lists, frame(spark, rows, RATINGS), 4).collect()
+    assert_same_rows(recommenders.by_closest_items(lists, frame(spark, rows, RATINGS), 4), expected)
