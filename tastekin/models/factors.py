@@ -6,11 +6,15 @@ The model has a row ``kind, id, offset, factors`` for each ``user`` and ``item``
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.operators.grids import broadcast_each_step, pinned
 from tastekin.operators.joins import sized_join
 from tastekin.operators.ratings import RATING_SCALE
 from tastekin.sources.scratch import discard, stage, stage_counted
@@ -26,23 +30,32 @@ def fit_factors(
     spark, mid_scale = ratings.sparkSession, F.lit(sum(RATING_SCALE) / 2)
     [mean] = ratings.agg(F.coalesce(F.avg("rating"), mid_scale)).first()
     residuals, offsets = ratings.withColumn("rating", F.col("rating") - mean), []
+    nodes = 0
     for kind, other in [("item", "user"), ("user", "item")]:
         key, offset = [f"{kind}_id"], f"sum(rating) / (count(*) + {OFFSET_DAMPING}) AS offset"
         fitted, size = stage_counted(residuals.groupBy(key).agg(F.expr(offset)))
         joined = sized_join(residuals, fitted, size, key, [f"{other}_id"], keys=ratings.select(key))
         residuals = joined.selectExpr("user_id", "item_id", "rating - offset AS rating")
         offsets.append(fitted.toDF("id", "offset").withColumn("kind", F.lit(kind)))
+        nodes += size
     residuals = stage(residuals)
 
     draws = (f"(pmod(xxhash64(id, {seed}, {n}), 2001) - 1000) / 2000" for n in range(rank))
     items = residuals.selectExpr("item_id AS id").distinct()
     factors = {"item": stage_counted(items.selectExpr("id", f"array({', '.join(draws)}) factors"))}
-    for kind, other in [("user", "item"), ("item", "user")] * sweeps:
-        fixed, size = factors[other]
-        own = residuals.withColumnsRenamed({f"{kind}_id": "id", f"{other}_id": "other_id"})
-        rated = sized_join(own, fixed.toDF("other_id", "factors"), size, ["other_id"], ["id"])
-        discard(*factors.get(kind, ())[:1])
-        factors[kind] = stage_counted(_least_squares(rated, rank, penalty))
+    sides = [("user", "item"), ("item", "user")]
+    with ExitStack() as grids:
+        joins = {}
+        for kind, other in sides:
+            own = residuals.withColumnsRenamed({f"{kind}_id": "id", f"{other}_id": "other_id"})
+            if broadcast_each_step(own, nodes):
+                joins[kind] = partial(sized_join, own, size=nodes, on=["other_id"], spread=["id"])
+            else:
+                joins[kind] = grids.enter_context(pinned(own, sum_size=(rank + 3) / 2))
+        for kind, other in sides * sweeps:
+            rated = joins[kind](factors[other][0].toDF("other_id", "factors"))
+            discard(*factors.get(kind, ())[:1])
+            factors[kind] = stage_counted(_least_squares(rated, rank, penalty))
 
     items, users = (own.join(solved, "id") for own, (solved, _) in zip(offsets, factors.values()))
     overall = spark.sql("SELECT 'mean' AS kind, :mean AS offset", args={"mean": mean})
