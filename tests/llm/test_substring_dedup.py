@@ -119,15 +119,15 @@ def test_holders_are_searched_up_to_the_oldest_source_and_not_all_paired(spark,
 
     monkeypatch.setattr(substring_dedup, "_compared", counting)
     # Made-up spam. The first 20 holders of its one shingle repeat it too briefly to be a source.
-    brief = [prose(60, n) + ["buy"] * 6 + prose(60, n + 100) for n in range(20)]
+    brief = [["buy"] * 30 + [f"now{n}"] * 30 for n in range(20)]
     spam = [["buy"] * (50 + n) for n in range(10)]
-    tails = [prose(60, n + 200) for n in range(900)]
+    tails = [[f"item{n}", *prose(60, n + 200)] for n in range(1500)]
     texts = brief * 2 + spam + [["buy"] * 50 + tail for tail in tails] + tails
     found = find_repeated_passages(documents(spark, map(" ".join, texts)))
 
-    sources = found.where("doc_id BETWEEN 40 AND 949").select("doc_id", "start", "source_id")
-    assert_same_rows(sources, [(doc_id, 0, 40) for doc_id in range(41, 950)])
-    assert sum(pair_counts) < 900**2 / 4
+    sources = found.where("doc_id BETWEEN 40 AND 1549").select("doc_id", "start", "source_id")
+    assert_same_rows(sources, [(doc_id, 0, 40) for doc_id in range(41, 1550)])
+    assert sum(pair_counts) < 1500**2 / 4
 
 
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
