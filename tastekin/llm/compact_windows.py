@@ -102,27 +102,48 @@ def may_match(shared: np.ndarray, span: int, least_overlap: int) -> np.ndarray:
     return enough & shared[: len(enough)] & shared[span - 1 :]
 
 
-def probe_masks(tokens: np.ndarray, uses: np.ndarray, span: int, least_overlap: int) -> np.ndarray:
-    """Rows ``probes, heads, tails``: tokens, and as bits the passages whose head or tail they are.
+def probe_tokens(tokens: np.ndarray, uses: np.ndarray, span: int, least_overlap: int) -> np.ndarray:
+    """Distinct tokens of which any source of a passage holds one.
 
-    Any source of a passage holds a head and a tail of it, for it holds its first token, its last,
-    and one of any more than it may lack. The ends are head and tail, unless one of these three
-    choices has far fewer ``uses`` and serves as both.
+    A source holds the passage's first token, its last, and one of any more than it may lack. Both
+    ends are taken, unless one of these three choices has far fewer ``uses``.
     """
-    passages = sliding_window_view(uses, span)
-    starts = np.arange(len(passages))[:, None]
-    lasts = starts + span - 1
-    rarest = starts + np.argsort(passages, kind="stable")[:, : span - least_overlap + 1]
+    starts, lasts, rarest = _needed_places(uses, span, least_overlap)
     rarer_end = np.where(uses[starts] <= uses[lasts], starts, lasts)
     cost = np.minimum(uses[rarer_end], uses[rarest].sum(axis=1, keepdims=True))
     cheapest = np.where(uses[rarer_end] == cost, rarer_end, rarest)
     by_ends = uses[starts] + uses[lasts] <= _COMPARISON_COST * cost
-    probes, probe_at = np.unique(tokens, return_inverse=True)
-    masks = np.zeros((2, len(probes)), np.int64)
-    for mask, end in zip(masks, (starts, lasts)):
-        places = np.where(by_ends, end, cheapest)
-        np.bitwise_or.at(mask, probe_at[places], (uses[places] > 0) << starts % 63)
-    return np.vstack([probes, masks])[:, masks.any(axis=0)]
+    places = np.where(by_ends, [starts, lasts], cheapest)
+    return np.unique(tokens[places[uses[places] > 0]])
+
+
+def probe_couples(
+    tokens: np.ndarray, uses: np.ndarray, span: int, least_overlap: int
+) -> np.ndarray:
+    """Two rows of tokens. Any source of a passage holds a whole column within one ``span``.
+
+    These are the passage's ends or, where they have fewer ``uses`` than either end, its rarest
+    tokens, each with the farther end. Distant tokens are the least likely to belong to one phrase.
+    """
+    starts, lasts, rarest = _needed_places(uses, span, least_overlap)
+    by_ends = np.minimum(uses[starts], uses[lasts]) <= uses[rarest].sum(axis=1, keepdims=True)
+    near = np.where(by_ends, starts, rarest)
+    places = np.reshape([near, np.where(near - starts > lasts - near, starts, lasts)], (2, -1))
+    return tokens[places[:, (uses[places] > 0).all(axis=0)]]
+
+
+def couple_hashes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A signed hash of two tokens, in whichever order they stand."""
+    mixed = scrambled(one.view(np.uint64)) + scrambled(other.view(np.uint64))
+    return mixed.view(np.int64)
+
+
+def _needed_places(uses: np.ndarray, span: int, least_overlap: int) -> tuple[np.ndarray, ...]:
+    """Each passage's first place, its last, and its rarest: one more than a source may lack."""
+    passages = sliding_window_view(uses, span)
+    starts = np.arange(len(passages))[:, None]
+    rarest = starts + np.argsort(passages, kind="stable")[:, : span - least_overlap + 1]
+    return starts, starts + span - 1, rarest
 
 
 def bag_overlaps(

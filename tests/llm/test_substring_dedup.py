@@ -130,6 +130,24 @@ def test_holders_are_searched_up_to_the_oldest_source_and_not_all_paired(spark,
     assert sum(pair_counts) < 1500**2 / 4
 
 
+def test_a_passage_of_two_frequent_phrases_does_not_meet_the_holders_of_one(spark, monkeypatch):
+    expand, joined = substring_dedup.expand, []
+
+    def counting(holders, asking, row, via, then):
+        joined.append(holders.join(asking, via).where("holder < horizon").count())
+        return expand(holders, asking, row, via, then)
+
+    monkeypatch.setattr(substring_dedup, "expand", counting)
+    # Made-up boilerplate: each opening stands once before each closing, and one text comes again.
+    openings, closings = ([prose(25, f"{kind} {n}") for n in range(30)] for kind in "ab")
+    texts = [opening + closing for opening in openings for closing in closings]
+    texts.append([*texts[-1][:24], "changed", *texts[-1][25:]])
+    found = find_repeated_passages(documents(spark, map(" ".join, texts)))
+
+    assert_same_rows(found, [(900, 0, 50, 899, 41 / 51)])
+    assert 0 < sum(joined) < len(texts)
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(prose(55, 1))
     copy = f"  Intro,\n{passage}\tmiddle {passage} end "
