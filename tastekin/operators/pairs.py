@@ -156,7 +156,9 @@ def tiled_pairs(
     )
 
     def vectors(entries: DataFrame) -> DataFrame:
-        known = with_totals(entries, totals).where("id IS NOT NULL AND value IS NOT NULL")
+        # Spark leaves an outer join out of the passes that need no totals.
+        whole = attach(entries, vector_totals(entries, totals), "id", "left") if totals else entries
+        known = whole.where("id IS NOT NULL AND value IS NOT NULL")
         return known.drop("value") if sums == ["shared"] else known
 
     own = vectors(left)

@@ -4,6 +4,9 @@ The result is cut into tiles: a *block* of left ids by a *slab* of right ids. En
 twice, first by key and then, compressed, to the tiles that need them. A key's right entries go to
 a tile once, however many of its ids hold the key, so the shuffle does not grow with the square of a
 frequent key. The joined rows are summed and cut where they are made, and never reach a disk.
+
+Ids with the same min-hash of their keys, their *home*, go into one block. The more alike a key's
+holders are, the fewer tiles need it, however many tiles there are. Results never depend on this.
 """
 
 from __future__ import annotations
@@ -15,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators import parcels
-from tastekin.operators.joins import Load
+from tastekin.operators.joins import Load, attach, broadcast_if_small
 from tastekin.operators.parcels import Product
 from tastekin.operators.ranking import top_k
 from tastekin.session import cores
+from tastekin.sources.scratch import stage_measured
 
 # What one task takes on, in squares of the group limit: the entries of a bucket of keys, and the
 # left entries, right entries and joined rows of a tile.
@@ -30,6 +34,11 @@ _TILE_ROWS = 256
 # A plain row in a shuffle takes about as many bytes as this many compressed entries.
 _PLAIN_ROW_COST = 5
 
+# A home is split if it would fill more than one in so many of a block's entries.
+_HOMES_PER_BLOCK = 32
+# The choice of a grid looks at one in so many keys.
+_PLANNING_STEP = 64
+
 _PLAIN_TYPES = {"tinyint", "smallint", "int", "bigint", "string"}
 
 
@@ -46,9 +55,16 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     """
     if product.k is not None and product.k < 1:
         raise ValueError(f"the number of rows to keep must be at least 1, got {product.k}")
-    blocks, slabs = _grid(left, load, (product.k or 0) * len(product.scores))
+    homes, measured = stage_measured(
+        left.groupBy("id").agg(F.expr("min(xxhash64(key, 2)) AS home"), F.expr("count(*) AS size")),
+        ids="count(*)",
+        longest="nvl(max(size), 0)",
+    )
+    kept = measured["ids"] * (product.k or 0) * len(product.scores)
+    blocks, slabs = _grid(left, homes, load, measured["longest"], kept)
+    placed = broadcast_if_small(_in_blocks(homes, load, blocks), measured["ids"])
     asked, offered = (["id", *side.drop("id", "key").columns] for side in (left, right))
-    entries = _by_bucket(left, right, load, blocks, slabs)
+    entries = _by_bucket(left, right, placed, load, blocks, slabs)
     if "other_id" in entries.columns:
         offered[0] = "other_id"
     numbers = [*product.sums, *product.totals, *(f"other_{name}" for name in product.totals)]
@@ -69,14 +85,17 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     return top_k(pairs, ["id", "ranking"], [F.desc("score"), "other_id"], product.k)
 
 
-def _grid(left: DataFrame, load: Load, kept_per_id: int) -> tuple[int, int]:
+def _grid(
+    left: DataFrame, homes: DataFrame, load: Load, longest: int, kept: int
+) -> tuple[int, int]:
     """The blocks and slabs that shuffle least, among those whose tiles fit into a task."""
     slots, unit = cores(left.sparkSession), load.limit**2
-    ids, longest = left.groupBy("id").count().selectExpr("count(*)", "nvl(max(count), 0)").first()
     room, ordinary = _TILE_OFFERS * unit, load.output_rows - load.crowded_rows
     # Every block needs the crowded keys, and one needs all that the longest vector asks for.
     unavoidable = load.crowded_entries + longest * ordinary / max(load.left_rows, 1)
     fewest = max(1, math.ceil(min(2 * unavoidable, load.right_rows) / room))
+    most = max(fewest, math.ceil(load.right_rows / room))
+    sent = ordinary * (_scatter(left, homes, load) if most > fewest else 1)
 
     def planned(slabs: int) -> tuple[float, int, int]:
         tiles = max(slots, load.output_rows / _TILE_ROWS / unit)
@@ -84,15 +103,32 @@ def _grid(left: DataFrame, load: Load, kept_per_id: int) -> tuple[int, int]:
         if load.right_rows > slabs * room:
             tiles = max(tiles, ordinary / room)
         blocks = math.ceil(math.ceil(tiles / slots) * slots / slabs)
-        offers = min(ordinary + blocks * load.crowded_entries, blocks * load.right_rows)
-        merged = slabs * ids * kept_per_id if slabs > 1 else 0
+        offers = min(sent + blocks * load.crowded_entries, blocks * load.right_rows)
+        merged = slabs * kept if slabs > 1 else 0
         return offers + _PLAIN_ROW_COST * (slabs * load.left_rows + merged), blocks, slabs
 
-    most = max(fewest, math.ceil(load.right_rows / room))
     return min(map(planned, range(fewest, most + 1)))[1:]
 
 
-def _by_bucket(left: DataFrame, right: DataFrame, load: Load, blocks: int, slabs: int) -> DataFrame:
+def _scatter(left: DataFrame, homes: DataFrame, load: Load) -> float:
+    """An estimate of the homes per holder of an ordinary key, 1 if no two holders share one."""
+    some = attach(left.where(f"pmod(xxhash64(key, 3), {_PLANNING_STEP}) = 0"), homes, "id")
+    keys = some.groupBy("key").agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT home) AS homes"))
+    share = "nvl(sum(n * homes) / sum(n * n), 1D)"
+    return keys.where(f"n <= {load.limit}").selectExpr(share).first()[0]
+
+
+def _in_blocks(homes: DataFrame, load: Load, blocks: int) -> DataFrame:
+    """Each ``id`` with its ``block``. Large homes are split, and there are few such per block."""
+    most = max(1, load.left_rows // (blocks * _HOMES_PER_BLOCK))
+    parts = homes.groupBy("home").agg(F.expr(f"ceil(sum(size) / {most}) AS parts"))
+    block = f"int(pmod(xxhash64(home, pmod(xxhash64(id), nvl(parts, 1))), {blocks})) AS block"
+    return homes.join(F.broadcast(parts.where("parts > 1")), "home", "left").selectExpr("id", block)
+
+
+def _by_bucket(
+    left: DataFrame, right: DataFrame, placed: DataFrame, load: Load, blocks: int, slabs: int
+) -> DataFrame:
     """The entries of both sides, partitioned by key.
 
     A partition serves one slab. If a key has more left entries than fit, it also serves only one
@@ -100,22 +136,23 @@ def _by_bucket(left: DataFrame, right: DataFrame, load: Load, blocks: int, slabs
     """
 
     def entries(side: DataFrame, *more: str) -> DataFrame:
-        numbers = (f"double({name}) AS {name}" for name in side.drop("id", "key").columns)
+        names = side.drop("id", "key", "block").columns
+        numbers = (f"double({name}) AS {name}" for name in names)
         return side.where("key IS NOT NULL").selectExpr("key", *numbers, *more)
 
     size, slots = _BUCKET_ENTRIES * load.limit**2, cores(left.sparkSession)
     bands = max(1, min(blocks, math.ceil(load.widest_left / size)))
-    block, rows = f"pmod(xxhash64(id), {blocks})", load.right_rows
+    asking, rows = left.join(placed, "id", "left"), load.right_rows
     if left is right and slabs * bands == 1:
-        both = entries(left, "id", f"int({block}) AS tile", "true AS offers", "0 AS part")
+        both = entries(asking, "id", "block AS tile", "true AS offers", "0 AS part")
     else:
-        every_slab = left.selectExpr("*", f"explode(sequence(0, {slabs - 1})) AS slab")
+        every_slab = asking.selectExpr("*", f"explode(sequence(0, {slabs - 1})) AS slab")
         asks = entries(
             every_slab,
             "id",
-            f"int({block} * {slabs} + slab) AS tile",
+            f"int(block * {slabs} + slab) AS tile",
             "false AS offers",
-            f"slab * {bands} + {block} % {bands} AS part",
+            f"slab * {bands} + block % {bands} AS part",
         )
         first = f"pmod(xxhash64(id, 1), {slabs}) * {bands}"
         parts = f"explode(sequence({first}, {first} + {bands - 1})) AS part"

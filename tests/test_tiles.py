@@ -4,10 +4,12 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import copies, joins, recommenders, similarity
+from tastekin.operators import copies, joins, parcels, recommenders, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.plans import products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
@@ -133,3 +135,21 @@ def test_the_closest_items_leave_out_the_votes_of_disliked_ones(spark):
     with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
         expected = recommenders.by_closest_items(lists, frame(spark, rows, RATINGS), 4).collect()
     assert_same_rows(recommenders.by_closest_items(lists, frame(spark, rows, RATINGS), 4), expected)
+
+
+def test_more_tiles_do_not_mean_more_copies_of_what_similar_users_share(spark, monkeypatch):
+    pack, sent = parcels.pack, spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        for parcel in pack(*arguments):
+            sent.add(pq.read_metadata(pa.BufferReader(parcel["offers"][0].as_py())).num_rows)
+            yield parcel
+
+    monkeypatch.setattr(parcels, "pack", counting)
+    rows = [(u, u % 600 * 4 + n, 1.0 + (u + n) % 7 / 2) for u in range(4800) for n in range(4)]
+    with settings(spark, {GROUP_LIMIT: 64}):
+        found = nearest(frame(spark, rows, RATINGS), "user", MEASURES["cosine"], 10).collect()
+
+    expected = [(u, v) for u in range(4800) for v in range(u % 600, 4800, 600) if u != v]
+    assert sorted((row.id, row.other_id) for row in found) == expected
+    assert len(rows) <= sent.value < 2 * len(rows)
