@@ -57,6 +57,10 @@ class Measure:
     ceiling: str | None = None
     #: The formula over arrays, NaN where undefined. With it, large tables are paired in ``tiles``.
     over_arrays: Formula | None = field(default=None, compare=False)
+    #: Whether, on positive values, sharing more never lowers it and a higher total never raises it.
+    monotone: bool = False
+    #: Whether it is undefined for vectors that share a single entry.
+    needs_two: bool = False
 
     def counting_shared(self) -> Measure:
         """The same measure, also reporting the number of ``shared`` entries."""
@@ -111,6 +115,7 @@ COSINE = Measure(
     ("norm",),
     appeals=("unit",),
     over_arrays=_over_norms("dot", lambda cosine, _: cosine.clip(-1, 1)),
+    monotone=True,
 )
 
 #: The cosine over only the entries where the other vector is strictly higher.
@@ -121,6 +126,7 @@ DIRECTED_COSINE = Measure(
     ("norm",),
     appeals=("unit", "ceil(2 * value) + unit"),
     over_arrays=_over_norms("uphill", lambda cosine, p: np.where(p["rises"] > 0, cosine, np.nan)),
+    monotone=True,
 )
 
 #: The cosine, scaled by the share of the vector that overlaps and damped for large partners.
@@ -134,6 +140,7 @@ IMPROVED_COSINE = Measure(
     over_arrays=_over_norms(
         "dot", lambda cosine, p: cosine * p["shared"] / (p["size"] * np.log10(10 + p["other_size"]))
     ),
+    monotone=True,
 )
 
 #: Shared entries over the geometric mean of both sizes.
@@ -144,6 +151,7 @@ COOCCURRENCE = Measure(
     ("size",),
     appeals=("-size",),
     over_arrays=lambda p: p["shared"] / np.sqrt(p["size"] * p["other_size"]),
+    monotone=True,
 )
 
 #: The intersection over the union.
@@ -154,11 +162,18 @@ JACCARD = Measure(
     ("size",),
     appeals=("-size",),
     over_arrays=lambda p: p["shared"] / (p["size"] + p["other_size"] - p["shared"]),
+    monotone=True,
 )
 
 #: The plain number of shared entries.
 OVERLAP = Measure(
-    "overlap", "double(shared)", ("shared",), (), ("tail",), over_arrays=lambda p: p["shared"]
+    "overlap",
+    "double(shared)",
+    ("shared",),
+    (),
+    appeals=("tail",),
+    over_arrays=lambda p: p["shared"],
+    monotone=True,
 )
 
 #: The correlation over shared entries; undefined with fewer than two, or with a constant side.
@@ -170,6 +185,7 @@ PEARSON = Measure(
     appeals=("tail",),
     ceiling="IF(shared >= 2, 1D, NULL)",
     over_arrays=_pearson_over_arrays(),
+    needs_two=True,
 )
 
 

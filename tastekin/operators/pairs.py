@@ -153,6 +153,7 @@ def tiled_pairs(
         k=goal.k,
         places=goal.places,
         pairing=np.less if goal.once else np.not_equal,
+        rivals=_rivals(goal, measures),
     )
 
     def vectors(entries: DataFrame) -> DataFrame:
@@ -171,6 +172,14 @@ def tiled_pairs(
     )
 
 
+def _rivals(goal: Goal, measures: Sequence[Measure]) -> int | None:
+    """How many better holders of a key rule out a partner by that key alone; one may be oneself."""
+    if all(measure.needs_two for measure in measures):
+        return 0
+    ranked = goal.k is not None and not goal.once
+    return goal.k + 1 if ranked and all(m.monotone or m.needs_two for m in measures) else None
+
+
 def sum_given_pairs(pairs: DataFrame, entries: DataFrame, measure: Measure) -> DataFrame:
     """The exact sums and totals of distinct ``id, other_id`` pairs that share an entry.
 

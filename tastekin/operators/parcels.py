@@ -7,6 +7,8 @@ tile's ids, and its ``offers``, the right entries of just the keys that those as
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right, insort
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -57,6 +59,9 @@ class Product:
     places: int | None = PLACES
     #: A comparison that the two ids must pass, where they are of one kind.
     pairing: np.ufunc | None = None
+    #: A promise: a partner by one key alone is not kept if so many holders of that key have its
+    #: value, a smaller id and no higher totals. Above 0, it need hold for positive numbers only.
+    rivals: int | None = None
 
 
 def pack(
@@ -87,12 +92,16 @@ def pack(
         )
 
 
-def multiply(product: Product, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def multiply(
+    product: Product, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The pairs that the ``product`` keeps of one tile, made for a few ids at a time."""
     if not (parcels := [parcel for batch in batches for parcel in batch.to_pylist()]):
         return
     tile = _Tile(product, parcels)
     del parcels
+    if product.rivals is not None:
+        tile.hide_beaten(limit)
     work = np.bincount(tile.row, tile.asks["fan_out"])
     portion = (np.cumsum(work) - work) // _ROWS_AT_ONCE
     for low, high in _runs(portion[tile.row]):
@@ -119,25 +128,82 @@ class _Tile:
         own["start"] = np.cumsum(own["fan_out"] * own.pop("new_key")) - own["fan_out"]
         order = np.argsort(row, kind="stable")
         self.row, self.asks = row[order], {name: values[order] for name, values in own.items()}
+        self.hidden = self.hidden_codes = np.zeros(0, np.int64)
+        self.widest_ask = np.full(len(self.ids), -1)
 
     def _varying(self, files: list[pq.ParquetFile]) -> dict[str, np.ndarray]:
         names = (name for name in files[0].schema_arrow.names[1:] if name not in self.totals)
         return {name: pa.chunked_array(_chunks(files, name)).to_numpy() for name in names}
 
+    def hide_beaten(self, limit: int) -> None:
+        """Cut each id's widest ask, if it exceeds the limit, to the holders without enough rivals.
+
+        The other holders are ``hidden``, and are looked up for the pairs that meet on another key.
+        """
+        start, fan_out = self.asks["start"], self.asks["fan_out"]
+        wide = np.flatnonzero(fan_out > limit)
+        if not len(wide) or (self.product.rivals and not self._is_positive()):
+            return
+        wide = wide[np.lexsort((-fan_out[wide], self.row[wide]))]
+        widest = wide[np.diff(self.row[wide], prepend=-1) != 0]
+        self.widest_ask[self.row[widest]] = widest
+        starts, first, key = np.unique(start[widest], return_index=True, return_inverse=True)
+        sizes = fan_out[widest[first]]
+        self.offers = {name: np.require(each, None, "W") for name, each in self.offers.items()}
+        shown = np.array([self._unbeaten_first(*offers) for offers in zip(starts, starts + sizes)])
+        fan_out[widest] = shown[key]
+        self.hidden = _ranges(starts + shown, sizes - shown)
+        key_codes = np.repeat(starts * len(self.other_ids), sizes - shown)
+        self.hidden_codes = key_codes + self.column[self.hidden]
+
+    def _is_positive(self) -> bool:
+        numbers = {**self.asks, **self.offers, **self.totals}
+        del numbers["start"]
+        return all(0 < each.min() and each.max() < np.inf for each in numbers.values())
+
+    def _unbeaten_first(self, low: int, high: int) -> int:
+        """Order a key's offers by id, those without enough rivals first, and count the latter."""
+        held = low + np.argsort(self.column[low:high])
+        column = self.column[held]
+        if not np.diff(column).all():
+            return high - low
+        totals = [self.totals[f"other_{name}"][column] for name in self.product.totals]
+        cost = totals.pop() if totals else np.zeros(len(held))
+        alike = [*totals, *(values[held] for values in self.offers.values())]
+        unbeaten = _unbeaten(cost, alike, self.product.rivals)
+        for values in (self.column, *self.offers.values()):
+            values[low:high] = values[np.append(held[unbeaten], held[~unbeaten])]
+        return np.count_nonzero(unbeaten)
+
+    def _hidden_rows(self, row: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pair, the ask and the offer of each joined row that is hidden from these pairs."""
+        pair = np.flatnonzero(self.widest_ask[row] >= 0)
+        ask = self.widest_ask[row[pair]]
+        codes = self.asks["start"][ask] * len(self.other_ids) + column[pair]
+        at = np.searchsorted(self.hidden_codes[:-1], codes)
+        found = self.hidden_codes[at] == codes
+        return pair[found], ask[found], self.hidden[at[found]]
+
     def kept_pairs(self, low: int, high: int) -> Iterator[pa.RecordBatch]:
         """Join a run of asks, which holds all those of its ids, to their offers."""
         product, asks, width = self.product, self.asks, len(self.other_ids)
         fan_out, first = asks["fan_out"][low:high], self.row[low]
-        offer = _ranges(asks["start"][low:high], fan_out)
+        if not len(offer := _ranges(asks["start"][low:high], fan_out)):
+            return
         row_starts = (self.row[low:high] - first).astype(np.int64) * width
         cells, pair = _distinct(np.repeat(row_starts, fan_out) + self.column[offer])
         row = cells // width
         row, column = row + first, cells - row * width
+        more_asks = []
+        if len(self.hidden):
+            more_pairs, more_asks, more_offers = self._hidden_rows(row, column)
+            pair, offer = np.append(pair, more_pairs), np.append(offer, more_offers)
 
         def of_entries(name: str) -> np.ndarray:
             if name in self.offers:
                 return self.offers[name][offer]
-            return np.repeat(asks[name][low:high], fan_out)
+            values = np.repeat(asks[name][low:high], fan_out)
+            return np.append(values, asks[name][more_asks]) if len(more_asks) else values
 
         def of_pairs(name: str) -> np.ndarray:
             if name in self.totals:
@@ -178,6 +244,18 @@ class _Tile:
                 )
 
 
+def _unbeaten(cost: np.ndarray, alike: list[np.ndarray], rivals: int) -> np.ndarray:
+    """Where fewer than ``rivals`` earlier places agree in all of ``alike`` and cost no more."""
+    lowest, unbeaten = defaultdict(list), np.zeros(len(cost), bool)
+    if rivals:
+        for place, traits in enumerate(zip(*(each.tolist() for each in (cost, *alike)))):
+            if bisect_right(costs := lowest[traits[1:]], traits[0]) < rivals:
+                unbeaten[place] = True
+                insort(costs, traits[0])
+                del costs[rivals:]
+    return unbeaten
+
+
 def _best(row: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """The places of each row's ``k`` highest scores in rank order; of equal ones, the first."""
     keep = np.ones(len(row), bool)

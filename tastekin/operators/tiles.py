@@ -76,7 +76,7 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
             partial(parcels.pack, asked, offered), "tile int, asks binary, offers binary"
         )
         .repartitionById(blocks * slabs, "tile")
-        .mapInArrow(partial(parcels.multiply, product), schema)
+        .mapInArrow(partial(parcels.multiply, product, load.limit), schema)
     )
     if product.k is None:
         return pairs.drop("rank")

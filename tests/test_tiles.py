@@ -153,3 +153,37 @@ def test_more_tiles_do_not_mean_more_copies_of_what_similar_users_share(spark, m
     expected = [(u, v) for u in range(4800) for v in range(u % 600, 4800, 600) if u != v]
     assert sorted((row.id, row.other_id) for row in found) == expected
     assert len(rows) <= sent.value < 2 * len(rows)
+
+
+def with_one_hit(users, values):
+    """Made-up ratings in which everyone rated item 0, and up to three little-known ones."""
+    chance = random.Random(users)
+    return [
+        (user, item, chance.choice(values))
+        for user in range(users)
+        for item in (0, *chance.sample(range(1, users // 2), user % 4))
+    ]
+
+
+@pytest.mark.parametrize("name", MEASURES)
+def test_the_holders_of_a_hit_are_not_all_paired(spark, monkeypatch, name):
+    distinct, joined = parcels._distinct, spark.sparkContext.accumulator(0)
+
+    def counting(cells):
+        joined.add(len(cells))
+        return distinct(cells)
+
+    monkeypatch.setattr(parcels, "_distinct", counting)
+    rows = with_one_hit(400, [1.0, 4.0, 5.0])
+    with settings(spark, {GROUP_LIMIT: 64}):
+        found = ranked(nearest(frame(spark, rows, RATINGS), "user", MEASURES[name], 3)).collect()
+
+    assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, name), 3))
+    assert 0 < joined.value < 400**2 / 2
+
+
+def test_a_hit_loses_no_neighbour_where_sharing_can_lower_the_cosine(spark):
+    rows = with_one_hit(200, [-4.0, 0.0, 1.0, 5.0])
+    with settings(spark, {GROUP_LIMIT: 64}):
+        found = ranked(nearest(frame(spark, rows, RATINGS), "user", MEASURES["cosine"], 3))
+    assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "cosine"), 3))
