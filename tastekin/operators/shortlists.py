@@ -33,7 +33,8 @@ class Shortlist:
 
     #: ``weighted_sum``, ``weighted_mean``, or ``closeness``: the sum of the similarities alone.
     score: str
-    n: int
+    #: In tiles, None keeps all items and gives no rank.
+    n: int | None
     min_support: int = 1
     #: Scores are ranked at this many places; ties go to the smaller item id.
     places: int = PLACES
@@ -74,8 +75,9 @@ class Shortlist:
             return np.where((p["seen"] == 0) & (p["support"] >= least), p[by], np.nan)
 
         best = multiply(users, items, load, Product(sums, [score], k=self.n, places=self.places))
+        rank = ["rank"] * (self.n is not None)
         return best.withColumns(derived).selectExpr(
-            "id AS user_id", "other_id AS item_id", f"{by} AS score", "support", *more, "rank"
+            "id AS user_id", "other_id AS item_id", f"{by} AS score", "support", *more, *rank
         )
 
 
@@ -84,6 +86,16 @@ def too_many_to_broadcast(ratings: DataFrame, rows: int) -> bool:
     return can_tile(ratings, "user_id", "item_id") and not fits_broadcast(ratings, rows)
 
 
+def all_unseen(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, score, support``: the weighted sum of every unseen item on offer."""
+    if not too_many_to_broadcast(ratings, ratings.count()):
+        unseen = tally(neighbours, ratings).where("NOT seen")
+        return unseen.selectExpr("user_id", "item_id", "weighted_sum AS score", "support")
+    links, histories = vote_entries(neighbours, ratings)
+    load = measure_load(links, histories, ["key"])
+    return Shortlist("weighted_sum", None).select_in_tiles(links, histories, load)
+
+
 def best_unseen(neighbours: DataFrame, ratings: DataFrame, shortlist: Shortlist) -> DataFrame:
     """``user_id, item_id, score, support, rank`` of each user's exact shortlist."""
     sizes = ratings.groupBy(F.col("user_id").alias("other_id")).agg(F.count("*").alias("size"))

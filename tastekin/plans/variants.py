@@ -20,6 +20,7 @@ from tastekin.operators.ranking import numbered
 from tastekin.operators.recommenders import SCORE_PLACES
 from tastekin.operators.scoring import predict, tally
 from tastekin.operators.serving import requests_for
+from tastekin.operators.shortlists import all_unseen
 from tastekin.plans.common import (
     LIST_LENGTH,
     NEIGHBOURS,
@@ -77,8 +78,8 @@ def score_weighted_sum(
 
 def weighted_sums_of_tables(spark: SparkSession, neighbours: str, ratings: str) -> DataFrame:
     """The scores of :func:`score_weighted_sum` from any two catalog tables of these shapes."""
-    scores = tally(spark.table(neighbours), spark.table(ratings)).where("NOT seen")
-    return for_movies(scores, "support", "weighted_sum AS score")
+    scores = all_unseen(spark.table(neighbours), spark.table(ratings))
+    return for_movies(scores, "support", "score")
 
 
 def neighbour_favourites(

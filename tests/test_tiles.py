@@ -187,3 +187,7 @@ def test_a_hit_loses_no_neighbour_where_sharing_can_lower_the_cosine(spark):
     with settings(spark, {GROUP_LIMIT: 64}):
         found = ranked(nearest(frame(spark, rows, RATINGS), "user", MEASURES["cosine"], 3))
     assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "cosine"), 3))
+
+
+def test_the_uncut_scores_of_all_unseen_items(spark, data):
+    assert_matches_sql(spark, data, "score_weighted_sum")
