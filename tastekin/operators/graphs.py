@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.operators.grids import broadcast_each_step, pinned
-from tastekin.operators.joins import Step, sized_join
+from tastekin.operators.joins import Step, measure_load, sized_join
 from tastekin.operators.pairs import mirrored
+from tastekin.operators.parcels import Product
 from tastekin.operators.scoring import neighbour_ratings
+from tastekin.operators.shortlists import Shortlist, all_unseen, best_unseen, too_many_to_broadcast
+from tastekin.operators.tiles import multiply
 from tastekin.session import cores
 from tastekin.sources.scratch import discard, stage, stage_counted, stage_measured
 
@@ -141,14 +144,23 @@ def centrality(
     return visits.select("id", (F.col("value") / mean).alias("centrality"))
 
 
-def propagate(neighbours: DataFrame, ratings: DataFrame, rounds: int, keep: float) -> DataFrame:
+def propagate(
+    neighbours: DataFrame, ratings: DataFrame, rounds: int, keep: float, best: int | None = None
+) -> DataFrame:
     """Spread ratings over top-k ``neighbours``: ``user_id, item_id, score`` of unrated items.
 
     In each round a user's value for an item becomes ``keep`` times their own rating plus the rest
-    times the weighted mean of their neighbours' values. Missing values count as 0.
+    times the weighted mean of their neighbours' values. Missing values count as 0. With ``best``,
+    items that are not among so many of a user's highest scores may be left out.
     """
     if rounds < 1:
         raise ValueError(f"rounds must be at least 1, got {rounds}")
+    if too_many_to_broadcast(ratings, ratings.count()):
+        weights = _spread_weights(neighbours, ratings, rounds, keep)
+        if best is None:
+            return all_unseen(weights, ratings).drop("support")
+        shortlist = Shortlist("weighted_sum", best)
+        return best_unseen(weights, ratings, shortlist).drop("support", "rank")
     # As in a tally, users are their own neighbour without a share; here it brings their ratings.
     themselves = ratings.selectExpr("user_id AS id", "user_id AS other_id").distinct()
     links = stage(_shares(neighbours).unionByName(themselves, allowMissingColumns=True))
@@ -169,6 +181,26 @@ def propagate(neighbours: DataFrame, ratings: DataFrame, rounds: int, keep: floa
     return values.where("own IS NULL").drop("own")
 
 
+def _spread_weights(
+    neighbours: DataFrame, ratings: DataFrame, rounds: int, keep: float
+) -> DataFrame:
+    """``id, other_id, sim``: how much of another user's ratings has arrived after all rounds.
+
+    A round is linear in the values, so it can pass on one weight in place of a whole history.
+    """
+    own = ratings.selectExpr("user_id AS id", "user_id AS key", f"{float(keep)!r}D AS weight")
+    passed_on = f"{1.0 - keep!r}D * share AS weight"
+    links = stage(_shares(neighbours).selectExpr("id", "other_id AS key", passed_on))
+    product = Product({"sim": lambda e: e["weight"] * e["other_weight"]}, [lambda p: p["sim"]])
+    own, weights = stage(own.distinct()), links.toDF("id", "other_id", "sim")
+    for _ in range(rounds - 1):
+        earlier, held = weights, weights.toDF("key", "id", "weight").unionByName(own)
+        arrived = multiply(links, held, measure_load(links, held, ["key"]), product)
+        weights = stage(arrived.select("id", "other_id", "sim"))
+        discard(earlier)
+    return weights.where("id != other_id")
+
+
 def _shares(neighbours: DataFrame) -> DataFrame:
     share = F.col("sim") / F.sum("sim").over(Window.partitionBy("id"))
     return neighbours.select("id", "other_id", share.alias("share"))

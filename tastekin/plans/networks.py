@@ -54,8 +54,8 @@ def propagate_neighbour_scores(
     """Recommend from ratings spread over the neighbour graph, so neighbours of neighbours count."""
     ratings = movie_ratings(Workspace(spark, data))
     near = neighbour_table(ratings, "user", NEIGHBOURS, min_sim=THRESHOLD)
-    scores = graphs.propagate(near, ratings, rounds, keep=0.5).where(rounded("score") > 0)
-    return for_movies(top_items(scores, length), "rank", "score")
+    scores = graphs.propagate(near, ratings, rounds, keep=0.5, best=length)
+    return for_movies(top_items(scores.where(rounded("score") > 0), length), "rank", "score")
 
 
 def movie_graph_centrality(

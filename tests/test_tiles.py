@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import copies, joins, parcels, recommenders, similarity
+from tastekin.operators import copies, graphs, joins, parcels, recommenders, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.plans import products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
@@ -191,3 +191,18 @@ def test_a_hit_loses_no_neighbour_where_sharing_can_lower_the_cosine(spark):
 
 def test_the_uncut_scores_of_all_unseen_items(spark, data):
     assert_matches_sql(spark, data, "score_weighted_sum")
+
+
+def test_lists_from_ratings_spread_over_the_neighbours(spark, data):
+    assert_matches_sql(spark, data, "propagate_neighbour_scores")
+
+
+@pytest.mark.parametrize("rounds", [1, 2])
+def test_spreading_weights_gives_all_the_scores_of_spreading_ratings(spark, rounds):
+    rows = with_one_hit(40, STARS)
+    links = [link for link in brute_force.top(brute_force.all_pairs(rows, "cosine"), 3) if link[0]]
+    near = frame(spark, links, "id long, other_id long, sim double, rank int")
+    ratings = frame(spark, rows, RATINGS)
+    with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
+        expected = graphs.propagate(near, ratings, rounds, 0.3).collect()
+    assert_same_rows(graphs.propagate(near, ratings, rounds, 0.3), expected)
