@@ -75,7 +75,8 @@ def ranking_quality(lists: Mapping[str, DataFrame], relevant: DataFrame) -> Data
 
 def threshold_sweep(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per cosine threshold, the pairs of users that reach it and the users who keep partners."""
-    links = counted_links(ratings, "user", min(percents) / 100).withColumn("sim", rounded("sim"))
+    levels = [percent / 100 for percent in percents]
+    links = counted_links(ratings, "user", min(levels), levels).withColumn("sim", rounded("sim"))
     reached = [F.expr(f"sum(partners) FILTER (WHERE sim >= {p} / 100) AS at_{p}") for p in percents]
     everyone = ratings.select("user_id").distinct()
     rows = links.groupBy("id").agg(*reached).unionByName(everyone, allowMissingColumns=True)

@@ -136,11 +136,17 @@ def needs_tiles(entries: DataFrame, load: Load, *measures: Measure) -> bool:
 
 
 def tiled_pairs(
-    left: DataFrame, right: DataFrame, load: Load, goal: Goal, *more: Measure
+    left: DataFrame,
+    right: DataFrame,
+    load: Load,
+    goal: Goal,
+    *more: Measure,
+    levels: Sequence[float] = (),
 ) -> DataFrame:
     """The rows of :meth:`Goal.select`, in one pass also by ``more`` measures.
 
-    ``ranking`` is 0 for the goal's own measure, and counts the others from 1.
+    ``ranking`` is 0 for the goal's own measure, and counts the others from 1. With ``levels``,
+    one pair stands for all the ``partners`` of its id that reach the same ones.
     """
     measures = [goal.measure, *more]
     sums = list(dict.fromkeys(name for measure in measures for name in measure.sums))
@@ -154,6 +160,7 @@ def tiled_pairs(
         places=goal.places,
         pairing=np.less if goal.once else np.not_equal,
         rivals=_rivals(goal, measures),
+        levels=sorted(levels),
     )
 
     def vectors(entries: DataFrame) -> DataFrame:
@@ -167,8 +174,9 @@ def tiled_pairs(
     columns = [*both_sides("id", *totals), *sums]
     counts = (name for name in ("shared", *both_sides("size")) if name in columns)
     cases = " ".join(f"WHEN {n} THEN {measure.formula}" for n, measure in enumerate(measures))
+    places = ["rank"] * (goal.k is not None) + ["partners"] * bool(levels)
     return pairs.withColumns({name: F.col(name).cast("long") for name in counts}).selectExpr(
-        *columns, f"CASE ranking {cases} END AS sim", *["rank"] * (goal.k is not None), "ranking"
+        *columns, f"CASE ranking {cases} END AS sim", *places, "ranking"
     )
 
 

@@ -62,6 +62,8 @@ class Product:
     #: A promise: a partner by one key alone is not kept if so many holders of that key have its
     #: value, a smaller id and no higher totals. Above 0, it need hold for positive numbers only.
     rivals: int | None = None
+    #: Ascending scores. Of an id's pairs that reach the same ones, one stands for all ``partners``.
+    levels: Sequence[float] = ()
 
 
 def pack(
@@ -230,6 +232,14 @@ class _Tile:
             if product.k is not None:
                 best = _best(row[kept], score, product.k)
                 kept, score = kept[best], score[best]
+            counts = {}
+            if product.levels and len(kept):
+                level = np.searchsorted(product.levels, score, "right")
+                _, group = _distinct((row[kept] - first) * (len(product.levels) + 1) + level)
+                counts["partners"] = np.bincount(group)
+                chosen = np.empty(len(counts["partners"]), np.int64)
+                chosen[group] = np.arange(len(group))
+                kept, score = kept[chosen], score[chosen]
             if len(kept):
                 rank = np.arange(len(kept)) - np.searchsorted(row[kept], row[kept]) + 1
                 yield pa.record_batch(
@@ -240,6 +250,7 @@ class _Tile:
                         "rank": rank.astype(np.int32),
                         "score": score,
                         **{name: pairs[name][kept] for name in (*product.sums, *self.totals)},
+                        **counts,
                     }
                 )
 

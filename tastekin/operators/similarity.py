@@ -110,19 +110,25 @@ def nearest_by_each(
     return shared_entries(vectors, vectors, rank_by_each, load)
 
 
-def counted_links(ratings: DataFrame, axis: str, min_sim: float) -> DataFrame:
+def counted_links(
+    ratings: DataFrame, axis: str, min_sim: float, levels: Sequence[float] = ()
+) -> DataFrame:
     """The cosines of positive ratings from ``min_sim`` up, for counting or connecting partners.
 
     Rows are ``id, other_id, sim, partners``. Summed over an id's rows from any cosine up,
     ``partners`` gives its exact number of such partners, and the rows with positive ``partners``
     connect the same ids as the pairs themselves would. One row may stand for a whole group, which
     keeps the table linear where a crowd of near-identical vectors has quadratically many pairs.
+    With ``levels`` the rows serve only to count from those cosines up, and may be as few per id.
     """
     if not 0 < min_sim <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {min_sim}")
     entries = vector_entries(ratings, axis)
     load = measure_load(entries, entries, ["key"])
     tiled = needs_tiles(entries, load, COSINE)
+    if levels and tiled and not _search_pays(entries, load, 0):
+        counted = tiled_pairs(entries, entries, load, Goal(COSINE, min_sim), levels=levels)
+        return counted.select("id", "other_id", "sim", "partners")
     if is_crowded(load) and (not tiled or _crowds_may_link(entries, load, min_sim)):
         return count_links_in_crowds(entries, load, Goal(COSINE, min_sim))
     pairs = _pair_up(entries, entries, load, Goal(COSINE, min_sim, once=True))

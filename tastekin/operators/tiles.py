@@ -51,7 +51,7 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     """The pairs that ``product`` keeps of two tables of ``id, key`` and numbers, joined on ``key``.
 
     Returns ``id, other_id, ranking, score``, the sums and totals as doubles, and for a top-k
-    product the ``rank``. Null numbers reach the formulas as NaN.
+    product the ``rank``, or with levels the ``partners``. Null numbers reach the formulas as NaN.
     """
     if product.k is not None and product.k < 1:
         raise ValueError(f"the number of rows to keep must be at least 1, got {product.k}")
@@ -70,7 +70,7 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     numbers = [*product.sums, *product.totals, *(f"other_{name}" for name in product.totals)]
     ids = f"id {dict(left.dtypes)['id']}, other_id {dict(right.dtypes)['id']}"
     doubles = ", ".join(f"{name} double" for name in ("score", *numbers))
-    schema = f"{ids}, ranking int, rank int, {doubles}"
+    schema = f"{ids}, ranking int, rank int, {doubles}" + ", partners long" * bool(product.levels)
     pairs = (
         entries.mapInArrow(
             partial(parcels.pack, asked, offered), "tile int, asks binary, offers binary"

@@ -206,3 +206,10 @@ def test_spreading_weights_gives_all_the_scores_of_spreading_ratings(spark, roun
     with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
         expected = graphs.propagate(near, ratings, rounds, 0.3).collect()
     assert_same_rows(graphs.propagate(near, ratings, rounds, 0.3), expected)
+
+
+def test_a_hit_that_links_everyone_is_counted_where_its_pairs_are_made(spark, tmp_path):
+    rated = with_one_hit(300, [0.5, 3.0, 4.0, 5.0])
+    data = write_inputs(tmp_path, ratings=[(*row, 1_600_000_000) for row in rated])
+    with settings(spark, {GROUP_LIMIT: 12}):
+        assert_matches_sql(spark, data, "neighbour_threshold_sweep")
