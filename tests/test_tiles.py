@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import copies, graphs, joins, parcels, recommenders, similarity
+from tastekin.operators import copies, graphs, joins, pairs, parcels, recommenders, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.plans import products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
@@ -213,3 +213,12 @@ def test_a_hit_that_links_everyone_is_counted_where_its_pairs_are_made(spark, tm
     data = write_inputs(tmp_path, ratings=[(*row, 1_600_000_000) for row in rated])
     with settings(spark, {GROUP_LIMIT: 12}):
         assert_matches_sql(spark, data, "neighbour_threshold_sweep")
+
+
+def test_a_large_saved_table_is_ranked_without_sorting_all_its_pairs(spark, data, out, monkeypatch):
+    with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
+        expected = products.export_similar_products(spark, data, out, similar=4).collect()
+    monkeypatch.setattr(pairs, "top_k", lambda *_: pytest.fail("sorted the plain pairs"))
+    with settings(spark, {GROUP_LIMIT: 10, "spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        assert_same_rows(products.export_similar_products(spark, data, out, similar=4), expected)
+    assert expected
