@@ -120,7 +120,7 @@ def probe_tokens(tokens: np.ndarray, uses: np.ndarray, span: int, least_overlap:
 def probe_couples(
     tokens: np.ndarray, uses: np.ndarray, span: int, least_overlap: int
 ) -> np.ndarray:
-    """Two rows of tokens. Any source of a passage holds a whole column within one ``span``.
+    """Two rows of tokens. Any source of a passage holds both of some column close together.
 
     These are the passage's ends or, where they have fewer ``uses`` than either end, its rarest
     tokens, each with the farther end. Distant tokens are the least likely to belong to one phrase.

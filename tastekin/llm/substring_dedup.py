@@ -279,7 +279,7 @@ def _first_places(open_runs: DataFrame, firsts: DataFrame, passages: Passages) -
 
 
 def _holders_by_age(open_runs: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
-    """Per ``couple`` and ``part`` of a stretch, the ``first`` and ``last`` place where it begins.
+    """Per ``couple`` and ``part`` of a stretch, its ``first`` and ``last`` place there.
 
     ``age`` numbers the parts that hold a couple, from 1 for that of the oldest document.
     """
@@ -361,24 +361,24 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _held_couples(
     passages: Passages, sieve: Broadcast[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The couples within one span that pass the sieve, as does each of their tokens with itself."""
+    """The nearby couples that pass the sieve, as does each of their tokens with itself."""
+    apart = 2 * passages.reach
     for rows in (b[part] for b in batches for part in portions(b["tokens"], BLOCK_BYTES // 32)):
         tokens, offsets = from_binary(rows["tokens"], np.int64)
         kept = passing(sieve.value, couple_hashes(tokens, tokens))
         tokens, row, at = tokens[kept], row_of(offsets)[kept], place_in_row(offsets)[kept]
-        spaced, found = kept + row * passages.span, []
-        for lag in range(min(passages.span, len(kept))):
-            near = np.flatnonzero(spaced[lag:] - spaced[: len(kept) - lag] < passages.span)
+        spaced, near, found = kept + row * apart, np.arange(len(kept)), []
+        spaced = np.append(spaced, np.iinfo(np.int64).max)
+        for lag in range(apart + 1):
+            near = near[spaced[near + lag] - spaced[near] <= apart]
             couples = couple_hashes(tokens[near], tokens[near + lag])
             held = passing(sieve.value, couples)
-            found.append([couples[held], near[held]])
-        if not found:
-            continue
-        couples, near = np.hstack(found)
+            found.append([couples[held], near[held], near[held] + lag])
+        couples, near, far = np.hstack(found)
         keys = {name: rows[name].take(row[near]) for name in ("holder", "id")}
         keys = {"couple": couples, **keys, "part": at[near] // (8 * passages.reach)}
-        parts = pa.table({**keys, "at": at[near]}).group_by(list(keys), use_threads=False)
-        ends = parts.aggregate([("at", "min"), ("at", "max")]).select([*keys, "at_min", "at_max"])
+        parts = pa.table({**keys, "at": at[near], "to": at[far]}).group_by(list(keys), False)
+        ends = parts.aggregate([("at", "min"), ("to", "max")]).select([*keys, "at_min", "to_max"])
         yield from ends.rename_columns([*keys, "first", "last"]).to_batches()
 
 

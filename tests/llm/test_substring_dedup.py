@@ -148,6 +148,19 @@ def test_a_passage_of_two_frequent_phrases_does_not_meet_the_holders_of_one(spar
     assert 0 < sum(joined) < len(texts)
 
 
+def test_a_later_source_is_found_although_it_has_one_more_word(spark):
+    # Made-up chains: the second text changes a word of the first, and the third drops another.
+    texts = []
+    for chain in range(20):
+        first = prose(51, f"chain {chain}")
+        second = [*first[:12], "changed", *first[13:]]
+        texts += [first, second, second[:30] + second[31:]]
+    found = find_repeated_passages(documents(spark, map(" ".join, texts)), Passages(agreeing=1))
+
+    expected = [(doc_id, 0, 50, doc_id - 1, 41 / 51) for doc_id in range(2, 60, 3)]
+    assert_same_rows(found.where("doc_id % 3 = 2"), expected)
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(prose(55, 1))
     copy = f"  Intro,\n{passage}\tmiddle {passage} end "
