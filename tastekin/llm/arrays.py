@@ -51,9 +51,11 @@ def from_binary(
 
 def pack_counts(counts: np.ndarray, offsets: ArrayLike) -> pa.StructArray:
     """Rows of counts, in one byte each. The few that do not fit are listed apart."""
-    large = np.flatnonzero(counts >= _LARGE)
+    small = np.minimum(counts, _LARGE).astype(np.uint8)
+    small[counts < 0] = _LARGE
+    large = np.flatnonzero(small == _LARGE)
     parts = [
-        to_binary(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        to_binary(small, offsets),
         to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
     ]
     return pa.StructArray.from_arrays(parts, ["small", "large"])

@@ -6,6 +6,7 @@ A passage is ``span`` consecutive tokens and is named by its start. Tokens are h
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,6 +17,8 @@ from tastekin.llm.words import scrambled
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 _PASSAGES_AT_ONCE = 1 << 14
+# So many hashed tokens stay in the CPU cache while all levels of their trees are built.
+_KEYS_AT_ONCE = 1 << 16
 # Places that are worth looking up to save one comparison. It only chooses between exact plans.
 _COMPARISON_COST = 16
 
@@ -28,19 +31,29 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, span: int, hashes:
     fits. Every passage lies in one window per function, and a text of n tokens has about
     ``2 * n / (span + 1)`` of those.
     """
-    ties = np.arange(len(tokens), dtype=np.uint32) * np.uint32(_SHUFFLE)
-    windows = [np.zeros((3, 0), np.int64)]
-    for seed in scrambled(np.arange(1, hashes + 1, dtype=np.uint64)):
-        keys = np.append(scrambled(tokens ^ seed) >> 32 << 32 | ties, np.uint64(0))
-        ranges = np.column_stack([offsets[:-1], offsets[1:]])
-        while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= span]):
-            least = np.minimum.reduceat(keys, ranges.ravel())[::2]
-            centre = (least.astype(np.uint32) * np.uint32(_UNSHUFFLE)).astype(np.int64)
-            left, right = ranges.T
-            first, last = np.maximum(left, centre - span + 1), np.minimum(centre, right - span)
-            windows.append(np.array([centre, first, last]))
-            ranges = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
-    return np.hstack(windows)
+    seeds = scrambled(np.arange(1, hashes + 1, dtype=np.uint64))[:, None]
+    cuts = np.flatnonzero(np.diff(offsets[:-1] * hashes // _KEYS_AT_ONCE, prepend=-1, append=-1))
+    trees = (_trees(tokens, offsets[low : high + 1], span, seeds) for low, high in pairwise(cuts))
+    return np.hstack([np.zeros((3, 0), np.int64), *trees])
+
+
+def _trees(tokens: np.ndarray, offsets: np.ndarray, span: int, seeds: np.ndarray) -> np.ndarray:
+    """The windows of a few texts, with the keys of all hash functions laid end to end."""
+    begin, size = offsets[0], offsets[-1] - offsets[0]
+    keys = scrambled(np.append(tokens[begin : begin + size], np.uint64(0)) ^ seeds).ravel()
+    keys &= np.uint64(0xFFFFFFFF << 32)
+    keys |= np.arange(len(keys), dtype=np.uint32) * np.uint32(_SHUFFLE)
+    ends = offsets - begin + (size + 1) * np.arange(len(seeds))[:, None]
+    ranges = np.column_stack([ends[:, :-1].ravel(), ends[:, 1:].ravel()])
+    nodes = [np.zeros((0, 4), np.int64)]
+    while len(ranges := ranges.compress(ranges[:, 1] - ranges[:, 0] >= span, axis=0)):
+        least = np.minimum.reduceat(keys[: ranges[-1, 1] + 1], ranges.ravel())[::2]
+        centre = least.astype(np.uint32) * np.uint32(_UNSHUFFLE)
+        nodes.append(np.column_stack([ranges[:, 0], centre, centre + 1, ranges[:, 1]]))
+        ranges = nodes[-1].reshape(-1, 2)
+    left, centre, _, right = np.concatenate(nodes).T
+    first, last = np.maximum(left, centre - span + 1), np.minimum(centre, right - span)
+    return np.array([centre, first, last]) + (begin - centre // (size + 1) * (size + 1))
 
 
 def depth(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarray:
@@ -51,7 +64,8 @@ def depth(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarray:
 
 def runs(starts: np.ndarray, breaks: np.ndarray) -> list[np.ndarray]:
     """Split ascending ``starts`` after each one for which ``breaks`` holds."""
-    return np.split(starts, np.flatnonzero(breaks) + 1) if len(starts) else []
+    cuts = [0, *(breaks.nonzero()[0] + 1).tolist(), len(starts)] if len(starts) else []
+    return [starts[low:high] for low, high in pairwise(cuts)]
 
 
 def passage_hashes(tokens: np.ndarray, span: int) -> np.ndarray:
@@ -77,9 +91,11 @@ def near_copies(
     if len(edited := starts[overlap[starts] == 0]):
         partners = _positions(_numbered(tokens), _numbered(source))
         shared |= partners >= 0
-        passages = sliding_window_view(partners, span)
-        for part in np.array_split(edited, len(edited) // _PASSAGES_AT_ONCE + 1):
-            overlap[part] = _best_overlaps(np.sort(passages[part]), least_overlap)
+        edited = edited[passage_sums(partners >= 0, span)[edited] >= least_overlap]
+        for low in range(0, len(edited), _PASSAGES_AT_ONCE):
+            part = edited[low : low + _PASSAGES_AT_ONCE]
+            passages = np.sort(partners[part[:, None] + np.arange(span)])
+            overlap[part] = _best_overlaps(passages, least_overlap)
     accepted, held = np.flatnonzero(overlap >= least_overlap), np.flatnonzero(shared)
     begins = held[np.searchsorted(held, accepted)]
     ends = held[np.searchsorted(held, accepted + span) - 1] + 1
@@ -166,9 +182,13 @@ def bag_overlaps(
 def _best_overlaps(partners: np.ndarray, least_overlap: int) -> np.ndarray:
     """Per row of sorted source positions, the most that one source passage holds, if enough."""
     span = partners.shape[1]
-    begins = partners[:, : span - least_overlap + 1, None]
-    held = (partners[:, None] >= begins) & (partners[:, None] < begins + span)
-    return (held.sum(axis=2) * (begins[:, :, 0] >= 0)).max(axis=1)
+    overlaps = np.count_nonzero(partners >= 0, axis=1)
+    spread = partners[:, -1] - partners[np.arange(len(partners)), -overlaps] >= span
+    if len(partners := partners[spread]):
+        begins = partners[:, : span - least_overlap + 1, None]
+        held = (partners[:, None] >= begins) & (partners[:, None] < begins + span)
+        overlaps[spread] = (held.sum(axis=2) * (begins[:, :, 0] >= 0)).max(axis=1)
+    return overlaps
 
 
 def _positions(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -180,8 +200,10 @@ def _positions(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def _numbered(tokens: np.ndarray) -> np.ndarray:
     """Make repeats of a token differ by their number, so that each is matched once at most."""
-    order = np.argsort(tokens, kind="stable")
-    ordered, numbered = tokens[order], np.empty_like(tokens)
+    ordered = np.sort(tokens)
+    if (ordered[1:] != ordered[:-1]).all():
+        return tokens
+    order, numbered = np.argsort(tokens, kind="stable"), np.empty_like(tokens)
     repeats = np.arange(len(tokens)) - np.searchsorted(ordered, ordered)
     numbered[order] = ordered + repeats.astype(np.uint64)
     return numbered

@@ -39,6 +39,10 @@ _MAX_FAN_OUT = 8192
 # Up to this many groups get a task each, even if the session asks for fewer shuffle partitions.
 _OWN_TASKS = 8192
 
+#: Given each key's place among the distinct ones, their number and the weights, gives the totals.
+#: It is applied to its own results again, in any order.
+Combine = Callable[..., Sequence[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -49,11 +53,26 @@ class Totals:
     distinct: int
 
 
+def summed(places: np.ndarray, keys: int, *weights: np.ndarray) -> list[np.ndarray]:
+    """The sum of each weight by key."""
+    return [np.bincount(places, own, keys).astype(np.int64) for own in weights]
+
+
+def lowest(places: np.ndarray, keys: int, *weights: np.ndarray) -> list[np.ndarray]:
+    """The minimum of each weight by key."""
+    totals = [np.full(keys, np.iinfo(np.int64).max) for _ in weights]
+    for least, own in zip(totals, weights):
+        np.minimum.at(least, places, own)
+    return totals
+
+
 class KeySums:
-    """Sums a weight for each of the ``names``, over ``senders`` that are numbered from 0."""
+    """Combines a weight for each of the ``names``, over ``senders`` that are numbered from 0."""
 
-    def __init__(self, names: Sequence[str], senders: int, buckets: int) -> None:
-        self._names, self._senders = names, senders
+    def __init__(
+        self, names: Sequence[str], senders: int, buckets: int, combine: Combine = summed
+    ) -> None:
+        self._names, self._senders, self._combine = names, senders, combine
         self._levels = next(levels for levels in count(1) if _MAX_FAN_OUT**levels >= buckets)
         self._fan_out = math.ceil(buckets ** (1 / self._levels))
         weights = ", ".join(f"{name} {PACKED_COUNTS}" for name in names)
@@ -62,11 +81,11 @@ class KeySums:
 
     def requester(self) -> Callable[..., pa.RecordBatch]:
         """Task code that makes the request rows of a sender's number, keys and weights."""
-        return partial(_requests, self._names, self._fan_out)
+        return partial(_requests, self._names, self._combine, self._fan_out)
 
     def answer(self, requests: DataFrame) -> tuple[DataFrame, list[Totals]]:
         """The staged replies to the requests of all senders, and each name's part of them."""
-        names, relayed = self._names, {}
+        names, combine, relayed = self._names, self._combine, {}
         for level in range(1, self._levels):
             relayed[level] = stage(requests)
             requests = self._pass_on(relayed[level], level)
@@ -74,7 +93,7 @@ class KeySums:
         sums = [f"{name}_{kind}" for name in names for kind in ("overall", "distinct")]
         schema = ", ".join([self._reply_schema, *(f"{column} long" for column in sums)])
         by_bucket = in_turn(requests, "bucket", self._fan_out**self._levels)
-        replies = by_bucket.applyInArrow(lambda own: _replies(names, own), schema)
+        replies = by_bucket.applyInArrow(lambda own: _replies(names, combine, own), schema)
         replies, found = stage_measured(replies, **{c: f"coalesce(sum({c}), 0L)" for c in sums})
 
         for level, asked in reversed(relayed.items()):
@@ -91,12 +110,13 @@ class KeySums:
 
     def _pass_on(self, requests: DataFrame, level: int) -> DataFrame:
         names, fan_out = self._names, self._fan_out
+        request = partial(_requests, names, self._combine, fan_out ** (level + 1))
 
         def merge(own: pa.Table) -> pa.Table:
             group = own["sender"][0].as_py() // fan_out
             keys = from_binary(own["keys"], np.uint64)[0]
             weights = (unpack_counts(own[name]) for name in names)
-            return pa.table(_requests(names, fan_out ** (level + 1), group, keys, *weights))
+            return pa.table(request(group, keys, *weights))
 
         by_relay = self._by_relay(requests, level, f"sender DIV {fan_out}", "bucket")
         return by_relay.applyInArrow(merge, self.request_schema)
@@ -121,7 +141,13 @@ class KeySums:
 
 def look_up(replies: pa.Table, keys: np.ndarray, column: str = "totals") -> np.ndarray:
     """The totals of the very ``keys`` that a sender has handed in, from all its ``replies``."""
-    return unpack_counts(replies.sort_by("bucket")[column]).take(factorise(keys)[0])
+    return look_up_all(replies, keys, column)[0]
+
+
+def look_up_all(replies: pa.Table, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
+    """Like :func:`look_up`, for several columns at once."""
+    in_order, places = replies.sort_by("bucket"), factorise(keys)[0]
+    return [unpack_counts(in_order[column]).take(places) for column in columns]
 
 
 def in_turn(rows: DataFrame, number: str, numbers: int) -> GroupedData:
@@ -131,7 +157,12 @@ def in_turn(rows: DataFrame, number: str, numbers: int) -> GroupedData:
 
 
 def _requests(
-    names: Sequence[str], buckets: int, sender: int, keys: np.ndarray, *weights: np.ndarray
+    names: Sequence[str],
+    combine: Combine,
+    buckets: int,
+    sender: int,
+    keys: np.ndarray,
+    *weights: np.ndarray,
 ) -> pa.RecordBatch:
     places, distinct = factorise(keys)
     # A bucket is a range of hashes, so the sorted keys are already in the order of buckets.
@@ -139,17 +170,17 @@ def _requests(
     used = np.flatnonzero(sizes).astype(np.int32)
     offsets = offsets_of(sizes[used])
     columns = {"sender": np.full_like(used, sender), "bucket": used}
-    for name, own in zip(names, weights, strict=True):
-        columns[name] = pack_counts(np.bincount(places, own, len(distinct)), offsets)
+    for name, totals in zip(names, combine(places, len(distinct), *weights), strict=True):
+        columns[name] = pack_counts(totals, offsets)
     return pa.record_batch(columns | {"keys": to_binary(distinct, offsets)})
 
 
-def _replies(names: Sequence[str], requests: pa.Table) -> pa.Table:
+def _replies(names: Sequence[str], combine: Combine, requests: pa.Table) -> pa.Table:
     keys, offsets = from_binary(requests["keys"], np.uint64)
-    codes, once = factorise(keys)[0], np.arange(len(requests)) == 0
+    (codes, distinct), once = factorise(keys), np.arange(len(requests)) == 0
     replies = {"sender": requests["sender"], "bucket": requests["bucket"]}
-    for name in names:
-        totals = np.bincount(codes, unpack_counts(requests[name])).astype(np.int64)
+    weights = (unpack_counts(requests[name]) for name in names)
+    for name, totals in zip(names, combine(codes, len(distinct), *weights)):
         replies[name] = pack_counts(totals.take(codes), offsets)
         replies[f"{name}_overall"] = once * totals.sum()
         replies[f"{name}_distinct"] = once * np.count_nonzero(totals)
