@@ -62,7 +62,7 @@ def movie_graph_centrality(
     spark: SparkSession, data: Data, *, similar: int = SIMILAR_ITEMS, damping: float = 0.85
 ) -> DataFrame:
     """Find where viewers end up who keep following similar-movie lists; the average is 1."""
-    ratings = movie_ratings(Workspace(spark, data))
+    ratings = movie_ratings(Workspace(spark, data), "item")
     movies = ratings.selectExpr("item_id AS id").distinct()
     ranks = graphs.centrality(movies, neighbour_table(ratings, "item", similar), damping)
     return ranks.withColumnRenamed("id", "movie_id")

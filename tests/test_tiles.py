@@ -11,8 +11,9 @@ import pytest
 from tastekin.jobs import JOBS
 from tastekin.operators import copies, graphs, joins, pairs, parcels, recommenders, similarity
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
-from tastekin.plans import products
+from tastekin.plans import common, products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
+from tastekin.sources.workspace import Workspace
 from tests import brute_force
 from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, sql_of, write_inputs
 from tests.test_similarity import MEASURES, SIGNED, STARS, ranked
@@ -155,6 +156,38 @@ def test_more_tiles_do_not_mean_more_copies_of_what_similar_users_share(spark, m
     assert len(rows) <= sent.value < 2 * len(rows)
 
 
+def test_a_circle_of_users_shares_a_tile_although_their_min_hashes_differ(spark, monkeypatch):
+    pack, sent = parcels.pack, spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        for parcel in pack(*arguments):
+            sent.add(pq.read_metadata(pa.BufferReader(parcel["offers"][0].as_py())).num_rows)
+            yield parcel
+
+    monkeypatch.setattr(parcels, "pack", counting)
+    # Made-up circles, 32 to a block, of 40 users who each rated 10 of their circle's 30 items.
+    chance, rows, expected = random.Random(0), [], []
+    for circle in range(128):
+        users = range(circle * 40, circle * 40 + 40)
+        own = [(u, circle * 30 + n, 1.0) for u in users for n in chance.sample(range(30), 10)]
+        rows += own
+        expected += brute_force.top(brute_force.all_pairs(own, "jaccard"), 3)
+    with settings(spark, {GROUP_LIMIT: 160}):
+        found = ranked(nearest(frame(spark, rows, RATINGS), "user", MEASURES["jaccard"], 3))
+        assert_same_rows(found, expected)
+    assert len(rows) <= sent.value < 2 * len(rows)
+
+
+@pytest.mark.parametrize("axis", ["user", "item"])
+def test_the_ratings_of_a_vector_are_staged_together(spark, data, axis):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ratings = common.movie_ratings(Workspace(spark, data), axis)
+    files = [pq.read_table(urlparse(file).path) for file in ratings.inputFiles()]
+    ids = [set(file[f"{axis}_id"].to_pylist()) for file in files]
+    assert len(files) > 1
+    assert sum(map(len, ids)) < len(set.union(*ids)) + len(files)
+
+
 def with_one_hit(users, values):
     """Made-up ratings in which everyone rated item 0, and up to three little-known ones."""
     chance = random.Random(users)
