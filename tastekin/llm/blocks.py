@@ -21,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.llm.arrays import from_binary, offsets_of, portions
+from tastekin.llm.arrays import (
+    PACKED_COUNTS,
+    from_binary,
+    offsets_of,
+    pack_counts,
+    portions,
+    unpack_counts,
+)
 from tastekin.llm.key_sums import KeySums, Totals, in_turn, look_up
 from tastekin.llm.staging import stage_measured
 from tastekin.llm.words import split_words
@@ -42,25 +49,34 @@ class Block:
     #: The hashed words of all texts, and where each text begins.
     words: np.ndarray
     offsets: np.ndarray
+    #: What the corpus's ``annotate`` has made of this block.
+    notes: np.ndarray | None = None
 
 
 Tally = Callable[[Block], Sequence[np.ndarray]]
 
 
 class BlockedCorpus:
-    """Tokenised documents, staged so that every attempt of a task sees the same blocks."""
+    """Tokenised documents, staged so that every attempt of a task sees the same blocks.
 
-    def __init__(self, docs: DataFrame) -> None:
+    ``annotate`` runs once per block, and the integers that it gives, most of them small, are kept
+    for all later passes. A task takes up to ``turns`` blocks or buckets, one after the other.
+    """
+
+    def __init__(
+        self, docs: DataFrame, annotate: Callable[[Block], np.ndarray] | None = None, turns: int = 1
+    ) -> None:
         block_bytes = int(docs.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
         rows = docs.select(F.struct(*docs.drop("text").columns), F.col("text").cast("string"))
 
         def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, part in enumerate(_in_blocks(batches, block_bytes)):
-                yield _block_row(*part.columns).append_column("number", [number])
+                yield _block_row(*part.columns, annotate).append_column("number", [number])
 
+        notes = f"notes {PACKED_COUNTS}, " if annotate else ""
         schema = (
             f"documents array<{rows.dtypes[0][1]}>, "
-            "vocabulary binary, word_ids binary, lengths binary, words long, number long"
+            f"vocabulary binary, word_ids binary, lengths binary, words long, {notes}number long"
         )
         numbered = rows.mapInArrow(tokenise, schema).withColumn("task", F.spark_partition_id())
         blocks, found = stage_measured(
@@ -72,16 +88,17 @@ class BlockedCorpus:
         self._blocks = blocks.selectExpr("*", f"int(number * {found['tasks']} + task) AS block_id")
         self._block_ids = found["tasks"] * found["per_task"]
         self._buckets = found["words"] * _KEY_BYTES // block_bytes + 1
-        self._staged = [blocks]
+        self._staged, self._turns = [blocks], turns
 
     @classmethod
-    def of_identified(cls, docs: DataFrame) -> BlockedCorpus:
+    def of_identified(cls, docs: DataFrame, **options) -> BlockedCorpus:
         """The texts of the rows that have a ``doc_id``, with just that id."""
-        return cls(docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text"))
+        texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
+        return cls(texts, **options)
 
     def count(self, tally: Tally, *names: str) -> list[Totals]:
         """Sum weights by key. ``tally`` gives a block's keys, then their weights for each name."""
-        sums = KeySums(names, self._block_ids, self._buckets)
+        sums = KeySums(names, self._block_ids, self._buckets, turns=self._turns)
         request = sums.requester()
 
         def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +118,8 @@ class BlockedCorpus:
             return function(_block(row), *(partial(look_up, part) for part in own))
 
         labelled = (t.replies.withColumn("table", F.lit(number)) for number, t in enumerate(totals))
-        blocks = in_turn(self._blocks, "block_id", self._block_ids)
-        replies = in_turn(reduce(DataFrame.union, labelled), "sender", self._block_ids)
+        blocks = in_turn(self._blocks, "block_id", self._block_ids, self._turns)
+        replies = in_turn(reduce(DataFrame.union, labelled), "sender", self._block_ids, self._turns)
         return blocks.cogroup(replies).applyInArrow(apply, schema)
 
     def discard(self) -> None:
@@ -123,11 +140,13 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
         yield pa.concat_batches(held)
 
 
-def _block_row(documents: pa.StructArray, texts: pa.Array) -> pa.RecordBatch:
+def _block_row(
+    documents: pa.StructArray, texts: pa.Array, annotate: Callable | None = None
+) -> pa.RecordBatch:
     vocabulary, word_ids, lengths = split_words(texts)
     # All first bytes of the ids, then all second ones and so on, compress far better than the ids.
     planes = word_ids.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.record_batch(
+    row = pa.record_batch(
         {
             "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
             "vocabulary": [vocabulary.tobytes()],
@@ -136,6 +155,10 @@ def _block_row(documents: pa.StructArray, texts: pa.Array) -> pa.RecordBatch:
             "words": [len(word_ids)],
         }
     )
+    if annotate is None:
+        return row
+    notes = annotate(Block(documents, vocabulary.take(word_ids), offsets_of(lengths)))
+    return row.append_column("notes", pack_counts(notes, [0, len(notes)]))
 
 
 def _block(row: pa.Table | pa.RecordBatch) -> Block:
@@ -143,4 +166,5 @@ def _block(row: pa.Table | pa.RecordBatch) -> Block:
     offsets = offsets_of(from_binary(row["lengths"], np.int32)[0])
     planes = pa.decompress(row["word_ids"][0].as_buffer(), 4 * offsets[-1], "zstd")
     word_ids = np.column_stack(np.frombuffer(planes, np.uint8).reshape(4, -1)).view(np.int32)
-    return Block(row["documents"][0].values, vocabulary.take(word_ids.ravel()), offsets)
+    notes = unpack_counts(row["notes"]) if "notes" in row.column_names else None
+    return Block(row["documents"][0].values, vocabulary.take(word_ids.ravel()), offsets, notes)

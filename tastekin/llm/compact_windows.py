@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import DTypeLike
 
 from tastekin.llm.words import scrambled
 
@@ -18,7 +18,7 @@ _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 _PASSAGES_AT_ONCE = 1 << 14
 # So many hashed tokens stay in the CPU cache while all levels of their trees are built.
-_KEYS_AT_ONCE = 1 << 16
+_KEYS_AT_ONCE = 1 << 17
 # Places that are worth looking up to save one comparison. It only chooses between exact plans.
 _COMPARISON_COST = 16
 
@@ -33,24 +33,29 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, span: int, hashes:
     """
     seeds = scrambled(np.arange(1, hashes + 1, dtype=np.uint64))[:, None]
     cuts = np.flatnonzero(np.diff(offsets[:-1] * hashes // _KEYS_AT_ONCE, prepend=-1, append=-1))
-    trees = (_trees(tokens, offsets[low : high + 1], span, seeds) for low, high in pairwise(cuts))
+    most_keys = hashes * (np.diff(offsets[cuts]).max(initial=0) + 1)
+    ties = np.arange(most_keys, dtype=np.uint32) * np.uint32(_SHUFFLE)
+    trees = (_trees(tokens, offsets[a : b + 1], span, seeds, ties) for a, b in pairwise(cuts))
     return np.hstack([np.zeros((3, 0), np.int64), *trees])
 
 
-def _trees(tokens: np.ndarray, offsets: np.ndarray, span: int, seeds: np.ndarray) -> np.ndarray:
+def _trees(
+    tokens: np.ndarray, offsets: np.ndarray, span: int, seeds: np.ndarray, ties: np.ndarray
+) -> np.ndarray:
     """The windows of a few texts, with the keys of all hash functions laid end to end."""
     begin, size = offsets[0], offsets[-1] - offsets[0]
     keys = scrambled(np.append(tokens[begin : begin + size], np.uint64(0)) ^ seeds).ravel()
-    keys &= np.uint64(0xFFFFFFFF << 32)
-    keys |= np.arange(len(keys), dtype=np.uint32) * np.uint32(_SHUFFLE)
+    keys = keys.astype("<u8", copy=False)
+    keys.view("<u4")[::2] = ties[: len(keys)]
     ends = offsets - begin + (size + 1) * np.arange(len(seeds))[:, None]
     ranges = np.column_stack([ends[:, :-1].ravel(), ends[:, 1:].ravel()])
     nodes = [np.zeros((0, 4), np.int64)]
     while len(ranges := ranges.compress(ranges[:, 1] - ranges[:, 0] >= span, axis=0)):
         least = np.minimum.reduceat(keys[: ranges[-1, 1] + 1], ranges.ravel())[::2]
         centre = least.astype(np.uint32) * np.uint32(_UNSHUFFLE)
-        nodes.append(np.column_stack([ranges[:, 0], centre, centre + 1, ranges[:, 1]]))
-        ranges = nodes[-1].reshape(-1, 2)
+        nodes.append(level := ranges.repeat(2, axis=1))
+        level[:, 1], level[:, 2] = centre, centre + 1
+        ranges = level.reshape(-1, 2)
     left, centre, _, right = np.concatenate(nodes).T
     first, last = np.maximum(left, centre - span + 1), np.minimum(centre, right - span)
     return np.array([centre, first, last]) + (begin - centre // (size + 1) * (size + 1))
@@ -58,8 +63,9 @@ def _trees(tokens: np.ndarray, offsets: np.ndarray, span: int, seeds: np.ndarray
 
 def depth(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarray:
     """How many of the closed intervals cover each position: their join, in one sweep."""
-    opened, closed = (np.bincount(ends, minlength=size + 1) for ends in (firsts, lasts + 1))
-    return np.cumsum(opened - closed)[:size]
+    steps = np.bincount(firsts, minlength=size + 1)
+    steps -= np.bincount(lasts + 1, minlength=size + 1)
+    return np.add.accumulate(steps, out=steps)[:size]
 
 
 def runs(starts: np.ndarray, breaks: np.ndarray) -> list[np.ndarray]:
@@ -70,8 +76,7 @@ def runs(starts: np.ndarray, breaks: np.ndarray) -> list[np.ndarray]:
 
 def passage_hashes(tokens: np.ndarray, span: int) -> np.ndarray:
     """A hash of each passage's bag of tokens."""
-    sums = np.append(np.uint64(0), np.cumsum(scrambled(tokens)))
-    return sums[span:] - sums[:-span]
+    return passage_sums(scrambled(tokens), span, np.uint64)
 
 
 def near_copies(
@@ -84,11 +89,13 @@ def near_copies(
     lowest overlap of the accepted passages within it.
     """
     overlap = np.zeros(len(tokens), int)
-    hashes = passage_hashes(tokens, span)[starts]
-    whole = starts[_positions(hashes, passage_hashes(source, span)) >= 0]
+    hashes, known = passage_hashes(tokens, span)[starts], passage_hashes(source, span)
+    known.sort()
+    is_whole = known[known[:-1].searchsorted(hashes)] == hashes
+    whole = starts[is_whole]
     overlap[whole] = span
     shared = depth(whole, whole + span - 1, len(tokens)) > 0
-    if len(edited := starts[overlap[starts] == 0]):
+    if len(edited := starts[~is_whole]):
         partners = _positions(_numbered(tokens), _numbered(source))
         shared |= partners >= 0
         edited = edited[passage_sums(partners >= 0, span)[edited] >= least_overlap]
@@ -96,9 +103,10 @@ def near_copies(
             part = edited[low : low + _PASSAGES_AT_ONCE]
             passages = np.sort(partners[part[:, None] + np.arange(span)])
             overlap[part] = _best_overlaps(passages, least_overlap)
-    accepted, held = np.flatnonzero(overlap >= least_overlap), np.flatnonzero(shared)
-    begins = held[np.searchsorted(held, accepted)]
-    ends = held[np.searchsorted(held, accepted + span) - 1] + 1
+    accepted, held = (overlap >= least_overlap).nonzero()[0], shared.nonzero()[0]
+    so_far = np.add.accumulate(shared, dtype=int)
+    begins = held[so_far[accepted] - shared[accepted]]
+    ends = held[so_far[span - 1 :][accepted] - 1] + 1
     for run in runs(np.arange(len(accepted)), begins[1:] > ends[:-1]):
         begin, end = int(begins[run[0]]), int(ends[run[-1]])
         if end - begin >= span:
@@ -106,10 +114,11 @@ def near_copies(
             yield begin, end, min(inner[inner >= least_overlap].tolist(), default=least_overlap)
 
 
-def passage_sums(values: np.ndarray, span: int) -> np.ndarray:
+def passage_sums(values: np.ndarray, span: int, dtype: DTypeLike = np.int32) -> np.ndarray:
     """The sum of the tokens' values in each passage, along the first axis."""
-    sums = np.cumsum(values, axis=0)
-    return np.concatenate([sums[span - 1 : span], sums[span:] - sums[:-span]])
+    sums = np.zeros((len(values) + 1, *values.shape[1:]), dtype)
+    np.add.accumulate(values, dtype=dtype, out=sums[1:])
+    return sums[span:] - sums[:-span]
 
 
 def may_match(shared: np.ndarray, span: int, least_overlap: int) -> np.ndarray:
@@ -148,17 +157,16 @@ def probe_couples(
     return tokens[places[:, (uses[places] > 0).all(axis=0)]]
 
 
-def couple_hashes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """A signed hash of two tokens, in whichever order they stand."""
-    mixed = scrambled(one.view(np.uint64)) + scrambled(other.view(np.uint64))
-    return mixed.view(np.int64)
+def couple_halves(tokens: np.ndarray) -> np.ndarray:
+    """Signed hashes whose sum is the hash of two tokens, in whichever order they stand."""
+    return scrambled(tokens.view(np.uint64)).view(np.int64)
 
 
 def _needed_places(uses: np.ndarray, span: int, least_overlap: int) -> tuple[np.ndarray, ...]:
     """Each passage's first place, its last, and its rarest: one more than a source may lack."""
-    passages = sliding_window_view(uses, span)
-    starts = np.arange(len(passages))[:, None]
-    rarest = starts + np.argsort(passages, kind="stable")[:, : span - least_overlap + 1]
+    starts = np.arange(len(uses) - span + 1)[:, None]
+    passages = uses[starts + np.arange(span)]
+    rarest = starts + passages.argsort(kind="stable")[:, : span - least_overlap + 1]
     return starts, starts + span - 1, rarest
 
 
@@ -170,12 +178,16 @@ def bag_overlaps(
     Every passage meets every other, which is exact for repeated tokens but needs short texts.
     """
     equal, overlaps = source[:, None] == tokens, np.zeros(len(wanted), int)
-    starts = np.flatnonzero(wanted & may_match(equal.any(axis=0), span, least_overlap))
+    starts = (wanted & may_match(equal.any(axis=0), span, least_overlap)).nonzero()[0]
     if len(starts):
-        places = starts[:, None] + np.arange(span)
-        bags = tokens[places]
-        repeats = np.tril(bags[:, :, None] == bags[:, None], -1).sum(axis=2)
-        overlaps[starts] = (passage_sums(equal, span)[:, places] > repeats).sum(axis=2).max(axis=0)
+        # As a passage slides, the token that enters or leaves counts if the source's passage has
+        # it more often than the rest of this one.
+        earlier, later = (tokens[:, None] == tokens).nonzero()
+        near = (earlier < later) & (later < earlier + span)
+        counts, size = passage_sums(equal, span), len(tokens)
+        steps = (counts > np.bincount(later[near], minlength=size)).astype(np.int32)
+        steps[:, span:] -= (counts > np.bincount(earlier[near], minlength=size))[:, :-span]
+        overlaps[starts] = steps.cumsum(axis=1, out=steps).max(axis=0)[starts + span - 1]
     return overlaps
 
 
@@ -193,8 +205,8 @@ def _best_overlaps(partners: np.ndarray, least_overlap: int) -> np.ndarray:
 
 def _positions(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Where each wanted value stands among the others, or -1."""
-    order = np.argsort(among)
-    found = order[np.searchsorted(among[order], wanted).clip(max=len(among) - 1)]
+    order = among.argsort()
+    found = order[among[order[:-1]].searchsorted(wanted)]
     return np.where(among[found] == wanted, found, -1)
 
 

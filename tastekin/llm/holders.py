@@ -21,6 +21,9 @@ from tastekin.llm.key_sums import KeySums, in_turn, look_up_all, lowest, summed
 from tastekin.llm.staging import stage
 from tastekin.sources.scratch import discard
 
+#: Blocks or buckets per task. Starting a task costs more than the work on one of them.
+TURNS = 6
+
 _HOLDER = ("doc_id", "id", "first", "last")
 _USES = ("uses", "first")
 
@@ -32,7 +35,7 @@ def first_holders(texts: DataFrame, span: int, hashes: int) -> DataFrame:
     the tokens from ``low`` to before ``high`` are those of the holder's windows.
     """
     blocks = _block_count(texts)
-    sums = KeySums(_HOLDER, blocks, blocks, _oldest)
+    sums = KeySums(_HOLDER, blocks, blocks, _oldest, TURNS)
     request = sums.requester()
 
     def ask(block: pa.Table) -> pa.Table:
@@ -57,9 +60,9 @@ def first_holders(texts: DataFrame, span: int, hashes: int) -> DataFrame:
         )
 
     replies, _ = sums.answer(_dealt(texts, blocks).applyInArrow(ask, sums.request_schema))
-    answered = _dealt(texts, blocks).cogroup(in_turn(replies.drop("doc_id"), "sender", blocks))
+    own = in_turn(replies.drop("doc_id"), "sender", blocks, TURNS)
     schema = "asking long, id long, windows binary, low long, high long"
-    pairs = stage(answered.applyInArrow(pair, schema))
+    pairs = stage(_dealt(texts, blocks).cogroup(own).applyInArrow(pair, schema))
     discard(replies)
     return pairs
 
@@ -75,7 +78,7 @@ def map_with_uses(
     It also gets the uses of each token in all ``texts``: 0 if no earlier document holds it.
     """
     asking, holding = _block_count(parts), _block_count(texts)
-    sums = KeySums(_USES, asking + holding, asking + holding, _uses_and_first)
+    sums = KeySums(_USES, asking + holding, asking + holding, _uses_and_first, TURNS)
     request = sums.requester()
 
     def ask(block: pa.Table) -> pa.Table:
@@ -92,7 +95,7 @@ def map_with_uses(
     asks = _dealt(parts, asking).applyInArrow(ask, sums.request_schema)
     counts = _dealt(texts, holding, asking).applyInArrow(ask, sums.request_schema)
     replies, _ = sums.answer(asks.union(counts))
-    own = in_turn(replies.where(f"sender < {asking}"), "sender", asking)
+    own = in_turn(replies.where(f"sender < {asking}"), "sender", asking, TURNS)
     rows = _dealt(parts, asking).cogroup(own).applyInArrow(apply, schema)
     rows = stage(rows.withColumn("id", F.monotonically_increasing_id()))
     discard(replies)
@@ -107,7 +110,7 @@ def _block_count(texts: DataFrame) -> int:
 
 def _dealt(texts: DataFrame, blocks: int, first: int = 0) -> GroupedData:
     sender = f"int({first} + pmod(xxhash64(id), {blocks})) AS sender"
-    return in_turn(texts.selectExpr("*", sender), "sender", blocks)
+    return in_turn(texts.selectExpr("*", sender), "sender", blocks, TURNS)
 
 
 def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:

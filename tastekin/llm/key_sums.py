@@ -31,7 +31,7 @@ from tastekin.llm.arrays import (
     unpack_counts,
 )
 from tastekin.llm.staging import stage, stage_measured
-from tastekin.session import shuffle_tasks
+from tastekin.session import cores, shuffle_tasks
 from tastekin.sources.scratch import discard
 
 # The most arrays that one sender makes. Of a million keys, each array still has over a hundred.
@@ -67,12 +67,20 @@ def lowest(places: np.ndarray, keys: int, *weights: np.ndarray) -> list[np.ndarr
 
 
 class KeySums:
-    """Combines a weight for each of the ``names``, over ``senders`` that are numbered from 0."""
+    """Combines a weight for each of the ``names``, over ``senders`` that are numbered from 0.
+
+    A task sums up to ``turns`` buckets, one after the other.
+    """
 
     def __init__(
-        self, names: Sequence[str], senders: int, buckets: int, combine: Combine = summed
+        self,
+        names: Sequence[str],
+        senders: int,
+        buckets: int,
+        combine: Combine = summed,
+        turns: int = 1,
     ) -> None:
-        self._names, self._senders, self._combine = names, senders, combine
+        self._names, self._senders, self._combine, self._turns = names, senders, combine, turns
         self._levels = next(levels for levels in count(1) if _MAX_FAN_OUT**levels >= buckets)
         self._fan_out = math.ceil(buckets ** (1 / self._levels))
         weights = ", ".join(f"{name} {PACKED_COUNTS}" for name in names)
@@ -92,7 +100,7 @@ class KeySums:
 
         sums = [f"{name}_{kind}" for name in names for kind in ("overall", "distinct")]
         schema = ", ".join([self._reply_schema, *(f"{column} long" for column in sums)])
-        by_bucket = in_turn(requests, "bucket", self._fan_out**self._levels)
+        by_bucket = in_turn(requests, "bucket", self._fan_out**self._levels, self._turns)
         replies = by_bucket.applyInArrow(lambda own: _replies(names, combine, own), schema)
         replies, found = stage_measured(replies, **{c: f"coalesce(sum({c}), 0L)" for c in sums})
 
@@ -150,9 +158,14 @@ def look_up_all(replies: pa.Table, keys: np.ndarray, *columns: str) -> list[np.n
     return [unpack_counts(in_order[column]).take(places) for column in columns]
 
 
-def in_turn(rows: DataFrame, number: str, numbers: int) -> GroupedData:
-    """Deal numbered groups of equal size to the tasks in turn, which is more even than a hash."""
-    tasks = min(numbers, max(shuffle_tasks(rows.sparkSession), _OWN_TASKS))
+def in_turn(rows: DataFrame, number: str, numbers: int, turns: int = 1) -> GroupedData:
+    """Deal numbered groups of equal size to the tasks in turn, which is more even than a hash.
+
+    Up to ``turns`` groups share the cost of starting a task, as long as that leaves no core idle.
+    """
+    slots = cores(rows.sparkSession)
+    waves = math.ceil(numbers / (turns * slots))
+    tasks = min(numbers, waves * slots, max(shuffle_tasks(rows.sparkSession), _OWN_TASKS))
     return rows.repartitionById(tasks, number).groupBy(number)
 
 

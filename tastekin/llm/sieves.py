@@ -24,8 +24,12 @@ def sieve_of(hashes: DataFrame, count: int) -> Broadcast[np.ndarray]:
 
 def passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The places of the signed ``hashes`` that may be in the sieve."""
-    words, places = sieve[hashes & len(sieve) - 1], np.arange(len(hashes))
-    for shift in _SHIFTS:
-        kept = np.flatnonzero(words >> (hashes >> shift & 63) & 1)
-        words, hashes, places = words[kept], hashes[kept], places[kept]
+    words = sieve.take(hashes & len(sieve) - 1)
+    places = _with_bit(words, hashes, _SHIFTS[0])
+    for shift in _SHIFTS[1:]:
+        places = places[_with_bit(words[places], hashes[places], shift)]
     return places
+
+
+def _with_bit(words: np.ndarray, hashes: np.ndarray, shift: int) -> np.ndarray:
+    return (words >> (hashes >> shift & 63) & 1).astype(bool).nonzero()[0]

@@ -7,10 +7,11 @@ from hypothesis import strategies as st
 
 from tastekin.llm import substring_dedup
 from tastekin.llm.arrays import offsets_of
-from tastekin.llm.compact_windows import compact_windows
+from tastekin.llm.compact_windows import bag_overlaps, compact_windows
+from tastekin.llm.key_sums import in_turn
 from tastekin.llm.substring_dedup import Passages, find_repeated_passages, remove_passages
 from tastekin.llm.words import scrambled
-from tastekin.session import BROADCAST_LIMIT
+from tastekin.session import BROADCAST_LIMIT, cores
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ngrams, prose, with_clashing_columns
 from tests.support import assert_same_rows, settings
 
@@ -161,6 +162,40 @@ def test_a_later_source_is_found_although_it_has_one_more_word(spark):
     assert_same_rows(found.where("doc_id % 3 = 2"), expected)
 
 
+def test_the_windows_of_the_corpus_are_built_once(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    def counting(tokens, *more):
+        hashed.add(len(tokens))
+        return compact_windows(tokens, *more)
+
+    monkeypatch.setattr(substring_dedup, "compact_windows", counting)
+    texts = [" ".join(prose(1004, seed)) for seed in range(5)]
+    assert find_repeated_passages(documents(spark, texts)).collect() == []
+    assert hashed.value == 5 * 1000
+
+
+def test_groups_share_a_task_but_leave_no_core_idle(spark):
+    def tasks(groups):
+        dealt = in_turn(spark.range(groups).selectExpr("int(id) AS n"), "n", groups, turns=6)
+        return dealt.count().selectExpr("spark_partition_id()").distinct().count()
+
+    assert tasks(12 * cores(spark)) == 2 * cores(spark)
+    assert tasks(cores(spark)) == cores(spark)
+
+
+@given(st.data(), st.integers(1, 6))
+def test_sliding_overlaps_are_those_of_the_bags(data, span):
+    tokens, source = (data.draw(st.lists(st.integers(0, 4), min_size=span)) for _ in range(2))
+    expected = [
+        max((Counter(bag) & Counter(other)).total() for other in ngrams(source, span))
+        * (bag[0] in source and bag[-1] in source)
+        for bag in ngrams(tokens, span)
+    ]
+    found = bag_overlaps(np.array(tokens), np.array(source), np.ones(len(expected), bool), span, 1)
+    assert found.tolist() == expected
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(prose(55, 1))
     copy = f"  Intro,\n{passage}\tmiddle {passage} end "
