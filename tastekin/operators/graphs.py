@@ -14,6 +14,7 @@ from tastekin.operators.grids import broadcast_each_step, pinned
 from tastekin.operators.joins import Step, measure_load, sized_join
 from tastekin.operators.pairs import mirrored
 from tastekin.operators.parcels import Product
+from tastekin.operators.ranking import top_items
 from tastekin.operators.scoring import neighbour_ratings
 from tastekin.operators.shortlists import Shortlist, all_unseen, best_unseen, too_many_to_broadcast
 from tastekin.operators.tiles import multiply
@@ -151,7 +152,7 @@ def propagate(
 
     In each round a user's value for an item becomes ``keep`` times their own rating plus the rest
     times the weighted mean of their neighbours' values. Missing values count as 0. With ``best``,
-    items that are not among so many of a user's highest scores may be left out.
+    only so many of a user's highest scores are kept, with their ``rank``.
     """
     if rounds < 1:
         raise ValueError(f"rounds must be at least 1, got {rounds}")
@@ -160,7 +161,7 @@ def propagate(
         if best is None:
             return all_unseen(weights, ratings).drop("support")
         shortlist = Shortlist("weighted_sum", best)
-        return best_unseen(weights, ratings, shortlist).drop("support", "rank")
+        return best_unseen(weights, ratings, shortlist).drop("support")
     # As in a tally, users are their own neighbour without a share; here it brings their ratings.
     themselves = ratings.selectExpr("user_id AS id", "user_id AS other_id").distinct()
     links = stage(_shares(neighbours).unionByName(themselves, allowMissingColumns=True))
@@ -178,7 +179,8 @@ def propagate(
     for done in range(rounds):
         offered = (stage(values) if done else values).withColumn("rating", F.struct("own", "score"))
         values = neighbour_ratings(links, offered, blend)
-    return values.where("own IS NULL").drop("own")
+    scores = values.where("own IS NULL").drop("own")
+    return scores if best is None else top_items(scores, best)
 
 
 def _spread_weights(

@@ -9,7 +9,6 @@ from tastekin.functions.numbers import rounded
 from tastekin.operators import graphs
 from tastekin.operators.joins import attach
 from tastekin.operators.popularity import POPULAR_ABOVE
-from tastekin.operators.ranking import top_items
 from tastekin.operators.similarity import counted_links
 from tastekin.plans.common import (
     LIST_LENGTH,
@@ -54,8 +53,8 @@ def propagate_neighbour_scores(
     """Recommend from ratings spread over the neighbour graph, so neighbours of neighbours count."""
     ratings = movie_ratings(Workspace(spark, data))
     near = neighbour_table(ratings, "user", NEIGHBOURS, min_sim=THRESHOLD)
-    scores = graphs.propagate(near, ratings, rounds, keep=0.5, best=length)
-    return for_movies(top_items(scores.where(rounded("score") > 0), length), "rank", "score")
+    best = graphs.propagate(near, ratings, rounds, keep=0.5, best=length)
+    return for_movies(best.where(rounded("score") > 0), "rank", "score")
 
 
 def movie_graph_centrality(

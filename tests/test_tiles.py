@@ -15,7 +15,16 @@ from tastekin.plans import common, products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tastekin.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, frame, run_sql, settings, sql_of, write_inputs
+from tests.support import (
+    RATINGS,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    run_sql,
+    settings,
+    sql_of,
+    write_inputs,
+)
 from tests.test_similarity import MEASURES, SIGNED, STARS, ranked
 
 
@@ -255,3 +264,7 @@ def test_a_large_saved_table_is_ranked_without_sorting_all_its_pairs(spark, data
     with settings(spark, {GROUP_LIMIT: 10, "spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
         assert_same_rows(products.export_similar_products(spark, data, out, similar=4), expected)
     assert expected
+
+
+def test_spread_scores_are_ranked_in_their_tiles_and_not_again(spark, data):
+    assert "Window" not in executed_plan(JOBS["propagate_neighbour_scores"](spark, data))
