@@ -64,6 +64,9 @@ class Product:
     rivals: int | None = None
     #: Ascending scores. Of an id's pairs that reach the same ones, one stands for all ``partners``.
     levels: Sequence[float] = ()
+    #: Repeats a pair for each of its joined rows that pass, with the row's ``details``.
+    itemised: Formula | None = None
+    details: Sequence[str] = ()
 
 
 def pack(
@@ -258,14 +261,20 @@ class _Tile:
             if product.k is not None:
                 best = _best(row[kept], score, product.k)
                 kept, score = kept[best], score[best]
-            counts = {}
+            more = {}
             if product.levels and len(kept):
                 level = np.searchsorted(product.levels, score, "right")
                 _, group = _distinct((row[kept] - first) * (len(product.levels) + 1) + level)
-                counts["partners"] = np.bincount(group)
-                chosen = np.empty(len(counts["partners"]), np.int64)
+                more["partners"] = np.bincount(group)
+                chosen = np.empty(len(more["partners"]), np.int64)
                 chosen[group] = np.arange(len(group))
                 kept, score = kept[chosen], score[chosen]
+            if product.itemised:
+                place = np.full(len(cells), -1)
+                place[kept] = np.arange(len(kept))
+                listed = np.flatnonzero((place[pair] >= 0) & product.itemised(joined))
+                kept, score = pair[listed], score[place[pair[listed]]]
+                more = {name: joined[name][listed] for name in product.details}
             if len(kept):
                 rank = np.arange(len(kept)) - np.searchsorted(row[kept], row[kept]) + 1
                 yield pa.record_batch(
@@ -276,7 +285,7 @@ class _Tile:
                         "rank": rank.astype(np.int32),
                         "score": score,
                         **{name: pairs[name][kept] for name in (*product.sums, *self.totals)},
-                        **counts,
+                        **more,
                     }
                 )
 

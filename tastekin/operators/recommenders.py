@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import rounded
@@ -199,7 +199,7 @@ def explain(recommended: DataFrame, neighbours: DataFrame, ratings: DataFrame) -
         F.col("sim").alias("weight"),
         "rating",
         F.expr("sim * rating AS contribution"),
-        (F.col("sim") / F.sum("sim").over(Window.partitionBy(*pair))).alias("share"),
+        F.expr("sim / total_sim AS share"),
     )
 
 

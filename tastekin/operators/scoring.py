@@ -9,11 +9,14 @@ item, and their ratings summed by weight. Every scoring rule is an expression ov
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import Step, attach, expand
-from tastekin.sources.scratch import stage
+from tastekin.operators.joins import Load, Step, attach, expand, fits_broadcast, measure_load
+from tastekin.operators.parcels import Columns, Product
+from tastekin.operators.tiles import can_tile, multiply
+from tastekin.sources.scratch import stage, stage_counted
 
 _PAIR = ["user_id", "item_id"]
 
@@ -70,10 +73,73 @@ def vote_entries(neighbours: DataFrame, ratings: DataFrame) -> tuple[DataFrame,
 def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
     """For distinct ``user_id, item_id`` pairs, each rating of the item by a user's neighbour.
 
+    ``total_sim`` is the sum of ``sim`` over the rows of a pair.
+    """
+    links, raters = _links(neighbours), _as_neighbours(ratings)
+    if "rank" in links.columns and not fits_broadcast(ratings, ratings.count()):
+        wanted, pairs = stage_counted(wanted)
+        if _can_tile_votes(wanted, pairs, links, raters):
+            asks, offers = _vote_sides(wanted, links, raters)
+            load = measure_load(asks, offers, ["key"])
+            # Single lookups cost less where giants make the average neighbour's history long.
+            if load.output_rows <= load.left_rows * load.limit / 2:
+                return _votes_in_tiles(asks, offers, load, wanted.drop(*_PAIR).columns)
+    total = F.sum("sim").over(Window.partitionBy(*_PAIR))
+    return _looked_up(wanted, links, raters).withColumn("total_sim", total)
+
+
+def _can_tile_votes(wanted: DataFrame, pairs: int, links: DataFrame, raters: DataFrame) -> bool:
+    """Whether ids agree in type, all else is a double or the rank, and no pair is there twice."""
+    types = {**dict(wanted.select(*_PAIR).dtypes), "rank": "int"}
+    types["neighbour_id"] = types["user_id"]
+    columns = wanted.dtypes + links.dtypes + raters.dtypes
+    return (
+        can_tile(wanted, *_PAIR)
+        and set(links.columns) == {"user_id", "neighbour_id", "sim", "rank"}
+        and all(kind == types.get(name, "double") for name, kind in columns)
+        and wanted.select(*_PAIR).distinct().count() == pairs
+    )
+
+
+def _vote_sides(wanted: DataFrame, links: DataFrame, raters: DataFrame) -> tuple[DataFrame, ...]:
+    """Links and ratings as ``id, key``. Users find their wanted items by a link to themselves."""
+    users = stage(wanted.select("user_id").distinct())
+    own = users.selectExpr("user_id", "user_id AS neighbour_id", "0 AS rank", "1 AS _wanted")
+    asks = links.unionByName(own, allowMissingColumns=True).withColumn("key", F.col("neighbour_id"))
+    marks = wanted.withColumnRenamed("user_id", "neighbour_id").withColumn("_wanted", F.lit(1))
+    offers = raters.unionByName(marks, allowMissingColumns=True).where("item_id IS NOT NULL")
+    return (
+        asks.withColumnsRenamed({"user_id": "id", "rank": "link_rank"}),
+        offers.withColumnsRenamed({"item_id": "id", "neighbour_id": "key"}),
+    )
+
+
+def _votes_in_tiles(asks: DataFrame, offers: DataFrame, load: Load, more: list[str]) -> DataFrame:
+    """Match wanted items with whole histories, so that no row per pair and link is shuffled."""
+
+    def is_vote(e: Columns) -> np.ndarray:
+        return np.isnan(e["_wanted"]) & np.isnan(e["other__wanted"])
+
+    of_marks = {n: lambda e, n=n: e["_wanted"] * e[f"other_{n}"] for n in ("_wanted", *more)}
+    product = Product(
+        {**of_marks, "total_sim": lambda e: np.nan_to_num(e["sim"]) * is_vote(e)},
+        [lambda p: p["_wanted"]],
+        highest=list(of_marks),
+        itemised=is_vote,
+        details=["neighbour_id", "sim", "link_rank", "other_rating"],
+    )
+    votes = multiply(asks, offers, load, product).withColumnRenamed("other_rating", "rating")
+    numbers = (f"nanvl({n}, NULL) AS {n}" for n in (*more, "sim", "rating", "total_sim"))
+    ids = "id AS user_id", "other_id AS item_id", "neighbour_id"
+    return votes.selectExpr(*ids, "link_rank AS rank", *numbers)
+
+
+def _looked_up(wanted: DataFrame, links: DataFrame, raters: DataFrame) -> DataFrame:
+    """Join each pair to its user's neighbours, and those to their rating of its item.
+
     Ranked neighbours are few. Others need not be, so there each pair goes through whichever are
     fewer: its user's neighbours or its item's raters.
     """
-    links, raters = _links(neighbours), _as_neighbours(ratings)
 
     def through_neighbours(pairs: DataFrame) -> DataFrame:
         return expand(pairs, links, _PAIR, ["user_id"]).join(raters, ["neighbour_id", "item_id"])
@@ -81,7 +147,7 @@ def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFr
     def through_raters(pairs: DataFrame) -> DataFrame:
         return expand(pairs, raters, _PAIR, ["item_id"]).join(links, ["user_id", "neighbour_id"])
 
-    if "rank" in neighbours.columns:
+    if "rank" in links.columns:
         return through_neighbours(wanted)
     link_counts = links.groupBy("user_id").agg(F.count("*").alias("links"))
     rater_counts = raters.groupBy("item_id").agg(F.count("*").alias("raters"))

@@ -13,6 +13,7 @@ many tiles there are. Results never depend on this.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,6 +59,7 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
 
     Returns ``id, other_id, ranking, score``, the sums and totals as doubles, and for a top-k
     product the ``rank``, or with levels the ``partners``. Null numbers reach the formulas as NaN.
+    Details from the left side keep their type, and may be null only if they are doubles.
     """
     _check_length(product.k)
     homes, measured = stage_measured(
@@ -70,13 +72,14 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     blocks, slabs = _grid(left, homes, load, measured["longest"], kept)
     placed = broadcast_if_small(_in_blocks(homes, load, blocks), measured["ids"])
     asked, offered = (["id", *side.drop("id", "key").columns] for side in (left, right))
-    entries = _by_bucket(left, right, placed, load, blocks, slabs)
+    entries = _by_bucket(left, right, placed, load, blocks, slabs, product.details)
     if "other_id" in entries.columns:
         offered[0] = "other_id"
     numbers = [*product.sums, *product.totals, *(f"other_{name}" for name in product.totals)]
     ids = f"id {dict(left.dtypes)['id']}, other_id {dict(right.dtypes)['id']}"
     doubles = ", ".join(f"{name} double" for name in ("score", *numbers))
     schema = f"{ids}, ranking int, rank int, {doubles}" + ", partners long" * bool(product.levels)
+    schema += "".join(f", {n} {dict(left.dtypes).get(n, 'double')}" for n in product.details)
     pairs = (
         entries.mapInArrow(
             partial(parcels.pack, asked, offered), "tile int, asks binary, offers binary"
@@ -191,7 +194,13 @@ def _in_blocks(homes: DataFrame, load: Load, blocks: int) -> DataFrame:
 
 
 def _by_bucket(
-    left: DataFrame, right: DataFrame, placed: DataFrame, load: Load, blocks: int, slabs: int
+    left: DataFrame,
+    right: DataFrame,
+    placed: DataFrame,
+    load: Load,
+    blocks: int,
+    slabs: int,
+    details: Sequence[str],
 ) -> DataFrame:
     """The entries of both sides, partitioned by key.
 
@@ -201,7 +210,7 @@ def _by_bucket(
 
     def entries(side: DataFrame, *more: str) -> DataFrame:
         names = side.drop("id", "key", "block").columns
-        numbers = (f"double({name}) AS {name}" for name in names)
+        numbers = (name if name in details else f"double({name}) AS {name}" for name in names)
         return side.where("key IS NOT NULL").selectExpr("key", *numbers, *more)
 
     size, slots = _BUCKET_ENTRIES * load.limit**2, cores(left.sparkSession)

@@ -9,7 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastekin.jobs import JOBS
-from tastekin.operators import copies, graphs, joins, pairs, parcels, recommenders, similarity
+from tastekin.operators import (
+    copies,
+    graphs,
+    joins,
+    pairs,
+    parcels,
+    recommenders,
+    scoring,
+    similarity,
+)
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.plans import common, products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
@@ -268,3 +277,34 @@ def test_a_large_saved_table_is_ranked_without_sorting_all_its_pairs(spark, data
 
 def test_spread_scores_are_ranked_in_their_tiles_and_not_again(spark, data):
     assert "Window" not in executed_plan(JOBS["propagate_neighbour_scores"](spark, data))
+
+
+@pytest.fixture(scope="module")
+def circles(tmp_path_factory):
+    """Made-up circles of 12 users who each rated 7 of their 10 movies, a few of them recently."""
+    chance = random.Random(0)
+    rated = [(u, u // 12 * 10 + n) for u in range(96) for n in chance.sample(range(10), 7)]
+    times = [1_600_000_000] * 3 + [1_700_000_000]
+    return write_inputs(
+        tmp_path_factory.mktemp("circles"),
+        ratings=[(2**60 + u, m, chance.choice(STARS), chance.choice(times)) for u, m in rated],
+        movies=[(movie, f"Movie {movie}", "(none)") for movie in range(75)],
+    )
+
+
+def test_explanations_are_found_in_tiles(spark, circles):
+    assert_matches_sql(spark, circles, "explain_recommendations")
+
+
+def test_votes_in_several_slabs_are_those_of_single_lookups(spark):
+    rows = [(f"é{user}", f"p{item}", rating) for user, item, rating in with_one_hit(300, STARS)]
+    ratings = frame(spark, rows, "user_id string, item_id string, rating double")
+    links = [(f"é{u}", f"é{u * n % 310}", 1 / n, n) for u in range(300) for n in (1, 2, 3)]
+    near = frame(spark, links, "id string, other_id string, sim double, rank int")
+    asked = [*rows[5::2], (None, "p0", 1.0), ("é1", None, 1.0), ("é0", "p0", None)]
+    wanted = frame(spark, asked, "user_id string, item_id string, actual double")
+    with settings(spark, {BROADCAST_LIMIT: 1_000_000}):
+        expected = scoring.supporting_ratings(wanted, near, ratings)
+    with settings(spark, {GROUP_LIMIT: 12}):
+        found = scoring.supporting_ratings(wanted, near, ratings)
+        assert_same_rows(found.select(expected.columns), expected)
