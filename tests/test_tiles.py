@@ -15,6 +15,7 @@ from tastekin.operators import (
     joins,
     pairs,
     parcels,
+    popularity,
     recommenders,
     scoring,
     similarity,
@@ -308,3 +309,23 @@ def test_votes_in_several_slabs_are_those_of_single_lookups(spark):
     with settings(spark, {GROUP_LIMIT: 12}):
         found = scoring.supporting_ratings(wanted, near, ratings)
         assert_same_rows(found.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("limit, searched", [(6, [4, 5, 6, 7, 8, 9]), (20, [])])
+def test_only_users_who_saw_the_top_items_get_a_row_per_seen_one(
+    spark, monkeypatch, limit, searched
+):
+    deep = []
+
+    def watched(depths, *more):
+        deep.extend(row.user_id for row in depths.collect())
+        return joins.count_up(depths, *more)
+
+    monkeypatch.setattr(popularity, "count_up", watched)
+    seen = frame(spark, [(user, item, 3.0) for user in range(10) for item in range(user)], RATINGS)
+    users, popular = spark.range(10).toDF("user_id"), popularity.popular_items(seen, 0)
+    with settings(spark, {GROUP_LIMIT: limit}):
+        found = popularity.popular_unseen(users, seen, popular, 3)
+    expected = [(u, i, i - u + 1, 9 - i) for u in range(10) for i in range(u, min(u + 3, 9))]
+    assert_same_rows(found, expected)
+    assert sorted(deep) == searched
