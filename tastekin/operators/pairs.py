@@ -169,6 +169,7 @@ def tiled_pairs(
         pairing=np.less if goal.once else np.not_equal,
         rivals=_rivals(goal, measures),
         levels=sorted(levels),
+        rising="value" if sums == ["uphill"] else None,
     )
 
     def vectors(entries: DataFrame) -> DataFrame:

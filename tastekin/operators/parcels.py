@@ -67,10 +67,15 @@ class Product:
     #: Repeats a pair for each of its joined rows that pass, with the row's ``details``.
     itemised: Formula | None = None
     details: Sequence[str] = ()
+    #: A promise: a joined row matters only if this column is greater on the right than on the left.
+    rising: str | None = None
 
 
 def pack(
-    asked: Sequence[str], offered: Sequence[str], batches: Iterator[pa.RecordBatch]
+    asked: Sequence[str],
+    offered: Sequence[str],
+    rising: str | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The parcels of one bucket. Its left entries have a ``tile``, its right ones ``offers``."""
     if not (batches := list(batches)):
@@ -79,16 +84,22 @@ def pack(
     del batches
     keys, key = _numbered(entries["key"].chunks)
     right = np.flatnonzero(entries["offers"].to_numpy())
-    right = right[np.argsort(key[right])]
+    place = key
+    if rising:
+        sides = entries[rising], entries[offered[0] if rising == "id" else rising]
+        place = (key.astype(np.int64) << 32) - _numbered(pc.coalesce(*sides).chunks)[1]
+    right = right[np.argsort(place[right])]
     sizes = np.bincount(key[right], minlength=len(keys))
     starts, offers = np.cumsum(sizes) - sizes, entries.select(offered).take(right)
     offers = offers.rename_columns(["other_id", *(f"other_{name}" for name in offered[1:])])
     tile = entries["tile"].fill_null(-1).to_numpy()
-    left = np.flatnonzero((tile >= 0) & (sizes[key] > 0))
+    needed = np.searchsorted(place[right], place) - starts[key] if rising else sizes[key]
+    left = np.flatnonzero((tile >= 0) & (needed > 0))
     left = left[np.argsort(tile[left].astype(np.int64) * len(keys) + key[left])]
     for low, high in _runs(tile[left]):
         own = left[low:high]
-        is_new, fan_out = np.diff(key[own], prepend=-1) != 0, sizes[key[own]]
+        is_new = np.diff(key[own], prepend=-1) != 0
+        fan_out = np.maximum.reduceat(needed[own], np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
         asks = entries.select(asked).take(own)
         asks = asks.append_column("new_key", [is_new]).append_column("fan_out", [fan_out])
         wanted = offers.take(_ranges(starts[key[own][is_new]], fan_out[is_new]))

@@ -80,10 +80,9 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     doubles = ", ".join(f"{name} double" for name in ("score", *numbers))
     schema = f"{ids}, ranking int, rank int, {doubles}" + ", partners long" * bool(product.levels)
     schema += "".join(f", {n} {dict(left.dtypes).get(n, 'double')}" for n in product.details)
+    pack = partial(parcels.pack, asked, offered, product.rising)
     pairs = (
-        entries.mapInArrow(
-            partial(parcels.pack, asked, offered), "tile int, asks binary, offers binary"
-        )
+        entries.mapInArrow(pack, "tile int, asks binary, offers binary")
         .repartitionById(blocks * slabs, "tile")
         .mapInArrow(partial(parcels.multiply, product, load.limit), schema)
     )

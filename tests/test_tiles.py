@@ -20,6 +20,7 @@ from tastekin.operators import (
     scoring,
     similarity,
 )
+from tastekin.operators.measures import DIRECTED_COSINE
 from tastekin.operators.similarity import counted_links, nearest, nearest_by_each
 from tastekin.plans import common, products
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
@@ -329,3 +330,25 @@ def test_only_users_who_saw_the_top_items_get_a_row_per_seen_one(
     expected = [(u, i, i - u + 1, 9 - i) for u in range(10) for i in range(u, min(u + 3, 9))]
     assert_same_rows(found, expected)
     assert sorted(deep) == searched
+
+
+@pytest.fixture
+def offers_sent(spark, monkeypatch):
+    """Counters of the right entries that go to tiles, and of their bytes."""
+    pack, (entries, size) = parcels.pack, map(spark.sparkContext.accumulator, (0, 0))
+
+    def counting(*arguments):
+        for parcel in pack(*arguments):
+            size.add(len(offers := parcel["offers"][0].as_py()))
+            entries.add(pq.read_metadata(pa.BufferReader(offers)).num_rows)
+            yield parcel
+
+    monkeypatch.setattr(parcels, "pack", counting)
+    return entries, size
+
+
+def test_a_directed_cosine_sends_only_the_higher_ratings(spark, offers_sent):
+    rows = [(user, user // 2, 2.0 + user % 2) for user in range(200)]
+    found = ranked(nearest(frame(spark, rows, RATINGS), "user", DIRECTED_COSINE, 3))
+    assert_same_rows(found, [(user, user + 1, 1.0, 1) for user in range(0, 200, 2)])
+    assert offers_sent[0].value == 100
