@@ -110,6 +110,21 @@ def attach(
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that match one of the ``keys``, and a few others, without a shuffle of ``rows``.
+
+    The keys are broadcast as a Bloom filter of bounded size. A fuller one lets more rows through.
+    """
+    if rows.select(*on).dtypes != keys.select(*on).dtypes:
+        return rows
+    code = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({code}, {max(broadcast_limit(rows.sparkSession), 1)})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (46, 52, 58))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 @dataclass(frozen=True)
 class Load:
     """How much work a many-to-many join is, and where it piles up."""

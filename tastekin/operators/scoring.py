@@ -13,13 +13,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import Load, Step, attach, expand, fits_broadcast, measure_load
+from tastekin.operators.joins import (
+    Load,
+    Step,
+    attach,
+    expand,
+    fits_broadcast,
+    measure_load,
+    salted_join,
+    sifted,
+)
 from tastekin.operators.parcels import Columns, Product
 from tastekin.operators.tiles import can_tile, multiply
 from tastekin.sources.scratch import stage, stage_counted
 
 _PAIR = ["user_id", "item_id"]
 
+# With fewer lookups per rating than this, it costs less to make them than to shuffle all ratings.
+_FEW_LOOKUPS = 0.25
+
 
 def neighbour_ratings(
     neighbours: DataFrame, ratings: DataFrame, then: Step | None = None
@@ -76,18 +88,27 @@ def supporting_ratings(wanted: DataFrame, neighbours: DataFrame, ratings: DataFr
     ``total_sim`` is the sum of ``sim`` over the rows of a pair.
     """
     links, raters = _links(neighbours), _as_neighbours(ratings)
-    if "rank" in links.columns and not fits_broadcast(ratings, ratings.count()):
+    total = F.sum("sim").over(Window.partitionBy(*_PAIR))
+    if "rank" in links.columns and not fits_broadcast(ratings, rows := ratings.count()):
         wanted, pairs = stage_counted(wanted)
+        if pairs * links.selectExpr("nvl(max(rank), 0)").first()[0] < rows * _FEW_LOOKUPS:
+            return _few_looked_up(wanted, links, raters).withColumn("total_sim", total)
         if _can_tile_votes(wanted, pairs, links, raters):
             asks, offers = _vote_sides(wanted, links, raters)
             load = measure_load(asks, offers, ["key"])
             # Single lookups cost less where giants make the average neighbour's history long.
             if load.output_rows <= load.left_rows * load.limit / 2:
                 return _votes_in_tiles(asks, offers, load, wanted.drop(*_PAIR).columns)
-    total = F.sum("sim").over(Window.partitionBy(*_PAIR))
     return _looked_up(wanted, links, raters).withColumn("total_sim", total)
 
 
+def _few_looked_up(wanted: DataFrame, links: DataFrame, raters: DataFrame) -> DataFrame:
+    """Drop the links and ratings that no pair needs while they are read, before any shuffle."""
+    own, rated = sifted(links, wanted, ["user_id"]), ["neighbour_id", "item_id"]
+    lookups = stage(salted_join(wanted, own, ["user_id"], ["item_id"]))
+    return lookups.join(sifted(raters, lookups, rated), rated)
+
+
 def _can_tile_votes(wanted: DataFrame, pairs: int, links: DataFrame, raters: DataFrame) -> bool:
     """Whether ids agree in type, all else is a double or the rank, and no pair is there twice."""
     types = {**dict(wanted.select(*_PAIR).dtypes), "rank": "int"}

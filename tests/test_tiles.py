@@ -352,3 +352,23 @@ def test_a_directed_cosine_sends_only_the_higher_ratings(spark, offers_sent):
     found = ranked(nearest(frame(spark, rows, RATINGS), "user", DIRECTED_COSINE, 3))
     assert_same_rows(found, [(user, user + 1, 1.0, 1) for user in range(0, 200, 2)])
     assert offers_sent[0].value == 100
+
+
+@pytest.mark.parametrize("words, most", [(1, 20_000), (1000, 60)])
+def test_a_few_predictions_shuffle_only_the_ratings_they_need(spark, monkeypatch, words, most):
+    passed = []
+
+    def counting(*arguments):
+        passed.append((rows := joins.sifted(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(scoring, "sifted", counting)
+    ratings = spark.range(20_000).selectExpr("id div 10 user_id", "id % 10 item_id", "4D rating")
+    near = spark.range(2000).selectExpr("id", "id + 1 AS other_id", "0.5D AS sim", "1 AS rank")
+    asked = [(user, user % 20) for user in (7, *range(100))]
+    wanted = frame(spark, [*asked, (None, 1)], "user_id long, item_id long")
+    with settings(spark, {BROADCAST_LIMIT: words}):
+        found = scoring.predict(wanted, near, ratings)
+    expected = [(u, item, 1, 4.0) if item < 10 else (u, item, 0, None) for u, item in asked]
+    assert_same_rows(found, [*expected, (None, 1, 0, None)])
+    assert 50 <= passed[-1] <= most
