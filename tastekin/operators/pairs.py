@@ -172,14 +172,15 @@ def tiled_pairs(
         rising="value" if sums == ["uphill"] else None,
     )
 
-    def vectors(entries: DataFrame) -> DataFrame:
-        # Spark leaves an outer join out of the passes that need no totals.
-        whole = attach(entries, vector_totals(entries, totals), "id", "left") if totals else entries
-        known = whole.where("id IS NOT NULL AND value IS NOT NULL")
-        return known.drop("value") if sums == ["shared"] else known
-
-    own = vectors(left)
-    pairs = multiply(own, own if right is left else vectors(right), load, product)
+    def known(entries: DataFrame) -> DataFrame:
+        usable = entries.where("id IS NOT NULL AND value IS NOT NULL")
+        return usable.drop("value") if sums == ["shared"] else usable
+
+    own = known(left)
+    others = own if right is left else known(right)
+    if totals and right is not left:
+        others = attach(others, vector_totals(right, totals), "id", "left")
+    pairs = multiply(own, others, load, product, vector_totals(left, totals) if totals else None)
     columns = [*both_sides("id", *totals), *sums]
     counts = (name for name in ("shared", *both_sides("size")) if name in columns)
     cases = " ".join(f"WHEN {n} THEN {measure.formula}" for n, measure in enumerate(measures))

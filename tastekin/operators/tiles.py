@@ -54,12 +54,17 @@ def can_tile(rows: DataFrame, *ids: str) -> bool:
     return all(dict(rows.dtypes)[name] in _PLAIN_TYPES for name in ids)
 
 
-def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) -> DataFrame:
+def multiply(
+    left: DataFrame, right: DataFrame, load: Load, product: Product, totals: DataFrame | None = None
+) -> DataFrame:
     """The pairs that ``product`` keeps of two tables of ``id, key`` and numbers, joined on ``key``.
 
     Returns ``id, other_id, ranking, score``, the sums and totals as doubles, and for a top-k
     product the ``rank``, or with levels the ``partners``. Null numbers reach the formulas as NaN.
     Details from the left side keep their type, and may be null only if they are doubles.
+
+    ``totals`` has further left columns by ``id``. They reach the entries in one join with their
+    block, and serve both sides if those are the same table.
     """
     _check_length(product.k)
     homes, measured = stage_measured(
@@ -70,9 +75,13 @@ def multiply(left: DataFrame, right: DataFrame, load: Load, product: Product) ->
     homes = _with_regions(left, homes, load, measured["ids"])
     kept = measured["ids"] * (product.k or 0) * len(product.scores)
     blocks, slabs = _grid(left, homes, load, measured["longest"], kept)
-    placed = broadcast_if_small(_in_blocks(homes, load, blocks), measured["ids"])
-    asked, offered = (["id", *side.drop("id", "key").columns] for side in (left, right))
-    entries = _by_bucket(left, right, placed, load, blocks, slabs, product.details)
+    placed = _in_blocks(homes, load, blocks)
+    if totals is not None:
+        placed = placed.join(totals, "id", "left")
+    asking = left.join(broadcast_if_small(placed, measured["ids"]), "id", "left")
+    sides = asking, asking if left is right else right
+    asked, offered = (["id", *side.drop("id", "key", "block").columns] for side in sides)
+    entries = _by_bucket(*sides, load, blocks, slabs, product.details)
     if "other_id" in entries.columns:
         offered[0] = "other_id"
     numbers = [*product.sums, *product.totals, *(f"other_{name}" for name in product.totals)]
@@ -193,15 +202,9 @@ def _in_blocks(homes: DataFrame, load: Load, blocks: int) -> DataFrame:
 
 
 def _by_bucket(
-    left: DataFrame,
-    right: DataFrame,
-    placed: DataFrame,
-    load: Load,
-    blocks: int,
-    slabs: int,
-    details: Sequence[str],
+    left: DataFrame, right: DataFrame, load: Load, blocks: int, slabs: int, details: Sequence[str]
 ) -> DataFrame:
-    """The entries of both sides, partitioned by key.
+    """The entries of both sides, partitioned by key. The left ones come with their ``block``.
 
     A partition serves one slab. If a key has more left entries than fit, it also serves only one
     *band* of the blocks, so neither side of a frequent key ends up in a single task.
@@ -214,11 +217,11 @@ def _by_bucket(
 
     size, slots = _BUCKET_ENTRIES * load.limit**2, cores(left.sparkSession)
     bands = max(1, min(blocks, math.ceil(load.widest_left / size)))
-    asking, rows = left.join(placed, "id", "left"), load.right_rows
+    rows = load.right_rows
     if left is right and slabs * bands == 1:
-        both = entries(asking, "id", "block AS tile", "true AS offers", "0 AS part")
+        both = entries(left, "id", "block AS tile", "true AS offers", "0 AS part")
     else:
-        every_slab = asking.selectExpr("*", f"explode(sequence(0, {slabs - 1})) AS slab")
+        every_slab = left.selectExpr("*", f"explode(sequence(0, {slabs - 1})) AS slab")
         asks = entries(
             every_slab,
             "id",

@@ -1,6 +1,7 @@
 """Tables too large to broadcast give exact results, and their joined rows are not shuffled."""
 
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -372,3 +373,12 @@ def test_a_few_predictions_shuffle_only_the_ratings_they_need(spark, monkeypatch
     expected = [(u, item, 1, 4.0) if item < 10 else (u, item, 0, None) for u, item in asked]
     assert_same_rows(found, [*expected, (None, 1, 0, None)])
     assert 50 <= passed[-1] <= most
+
+
+def test_entries_get_their_totals_and_their_block_in_one_join(spark):
+    rows = with_one_hit(100, STARS)
+    with settings(spark, {BROADCAST_LIMIT: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = ranked(nearest(frame(spark, rows, RATINGS), "user", MEASURES["jaccard"], 3))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "jaccard"), 3))
+    assert len(re.findall(r"Project \[.*\bkey#.*\n.*Join LeftOuter", plan)) == 1
