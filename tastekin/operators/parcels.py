@@ -23,6 +23,8 @@ from tastekin.functions.numbers import PLACES
 
 # So many joined rows stay in the CPU cache while they are summed.
 _ROWS_AT_ONCE = 1 << 16
+# A column that begins with no more different values than this gets a dictionary in its parcel.
+_FEW_VALUES = 64
 
 
 class Columns(dict):
@@ -401,18 +403,25 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _encoded(table: pa.Table) -> bytes:
     """The table as Parquet, in which an entry takes a few bytes rather than a few dozen."""
-    whole = [field.name for field in table.schema if pa.types.is_integer(field.type)]
+    split = [name for name in table.column_names if _packs_by_byte(table[name])]
     pq.write_table(
         table,
         sink := pa.BufferOutputStream(),
         compression="zstd",
-        use_dictionary=[name for name in table.column_names if name not in whole],
-        column_encoding=dict.fromkeys(whole, "BYTE_STREAM_SPLIT"),
+        use_dictionary=[name for name in table.column_names if name not in split],
+        column_encoding=dict.fromkeys(split, "BYTE_STREAM_SPLIT"),
         write_statistics=False,
     )
     return sink.getvalue().to_pybytes()
 
 
+def _packs_by_byte(column: pa.ChunkedArray) -> bool:
+    """Whether these are numbers for which a dictionary would cost more than it saves."""
+    if not pa.types.is_floating(column.type):
+        return pa.types.is_integer(column.type)
+    return len(column[: 8 * _FEW_VALUES].unique()) > _FEW_VALUES
+
+
 def _chunks(files: list[pq.ParquetFile], name: str) -> list[pa.Array]:
     return [chunk for file in files for chunk in file.read([name], use_threads=False)[name].chunks]
 

@@ -382,3 +382,11 @@ def test_entries_get_their_totals_and_their_block_in_one_join(spark):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "jaccard"), 3))
     assert len(re.findall(r"Project \[.*\bkey#.*\n.*Join LeftOuter", plan)) == 1
+
+
+def test_similarities_travel_without_a_dictionary_and_lose_no_bit():
+    chance = random.Random(0)
+    table = pa.table({"sim": [chance.random() for _ in range(20_000)]})
+    packed = parcels._encoded(table)
+    assert pq.read_table(pa.BufferReader(packed)) == table
+    assert len(packed) < 7.5 * len(table)
