@@ -169,7 +169,7 @@ def tiled_pairs(
         pairing=np.less if goal.once else np.not_equal,
         rivals=_rivals(goal, measures),
         levels=sorted(levels),
-        rising="value" if sums == ["uphill"] else None,
+        rising="value" if sums == ["uphill"] else "id" if goal.once else None,
     )
 
     def known(entries: DataFrame) -> DataFrame:

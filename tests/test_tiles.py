@@ -390,3 +390,13 @@ def test_similarities_travel_without_a_dictionary_and_lose_no_bit():
     packed = parcels._encoded(table)
     assert pq.read_table(pa.BufferReader(packed)) == table
     assert len(packed) < 7.5 * len(table)
+
+
+@pytest.mark.parametrize("limit", [2048, 6])
+def test_pairs_that_are_listed_once_send_only_the_larger_id(spark, offers_sent, limit):
+    rows = [(user, user // 2 * 2 + n, 2.0 + n) for user in range(100) for n in range(2)]
+    with settings(spark, {GROUP_LIMIT: limit}):
+        found = similarity.similar_pairs(frame(spark, rows, RATINGS), "user", MEASURES["pearson"])
+    expected = [(user, user + 1, 1.0) for user in range(0, 100, 2)]
+    assert_same_rows(found.select("id", "other_id", "sim"), expected)
+    assert offers_sent[0].value == len(rows) / 2
