@@ -102,7 +102,9 @@ class KeySums:
         schema = ", ".join([self._reply_schema, *(f"{column} long" for column in sums)])
         by_bucket = in_turn(requests, "bucket", self._fan_out**self._levels, self._turns)
         replies = by_bucket.applyInArrow(lambda own: _replies(names, combine, own), schema)
-        replies, found = stage_measured(replies, **{c: f"coalesce(sum({c}), 0L)" for c in sums})
+        # Other totals, such as least ids, have no meaningful sum, and it may overflow.
+        add = "sum" if combine is summed else "try_sum"
+        replies, found = stage_measured(replies, **{c: f"coalesce({add}({c}), 0L)" for c in sums})
 
         for level, asked in reversed(relayed.items()):
             to_relays, replies = replies, stage(self._hand_back(asked, replies, level))
