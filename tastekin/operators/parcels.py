@@ -23,8 +23,8 @@ from tastekin.functions.numbers import PLACES
 
 # So many joined rows stay in the CPU cache while they are summed.
 _ROWS_AT_ONCE = 1 << 16
-# A column that begins with no more different values than this gets a dictionary in its parcel.
-_FEW_VALUES = 64
+# Up to this share of different values, a column of doubles is smaller with a dictionary.
+_MOSTLY_DISTINCT = 2 / 3
 
 
 class Columns(dict):
@@ -419,7 +419,7 @@ def _packs_by_byte(column: pa.ChunkedArray) -> bool:
     """Whether these are numbers for which a dictionary would cost more than it saves."""
     if not pa.types.is_floating(column.type):
         return pa.types.is_integer(column.type)
-    return len(column[: 8 * _FEW_VALUES].unique()) > _FEW_VALUES
+    return len(column.unique()) > _MOSTLY_DISTINCT * len(column)
 
 
 def _chunks(files: list[pq.ParquetFile], name: str) -> list[pa.Array]:
