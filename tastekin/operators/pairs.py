@@ -170,17 +170,22 @@ def tiled_pairs(
         rivals=_rivals(goal, measures),
         levels=sorted(levels),
         rising="value" if sums == ["uphill"] else "id" if goal.once else None,
+        squared=["norm"] * ("norm" in totals),
     )
 
     def known(entries: DataFrame) -> DataFrame:
         usable = entries.where("id IS NOT NULL AND value IS NOT NULL")
         return usable.drop("value") if sums == ["shared"] else usable
 
+    def totals_of(entries: DataFrame) -> DataFrame:
+        carried = {**TOTALS, "norm": PAIR_SUMS["squares"]}
+        return entries.groupBy("id").agg(*[F.expr(f"{carried[name]} AS {name}") for name in totals])
+
     own = known(left)
     others = own if right is left else known(right)
     if totals and right is not left:
-        others = attach(others, vector_totals(right, totals), "id", "left")
-    pairs = multiply(own, others, load, product, vector_totals(left, totals) if totals else None)
+        others = attach(others, totals_of(right), "id", "left")
+    pairs = multiply(own, others, load, product, totals_of(left) if totals else None)
     columns = [*both_sides("id", *totals), *sums]
     counts = (name for name in ("shared", *both_sides("size")) if name in columns)
     cases = " ".join(f"WHEN {n} THEN {measure.formula}" for n, measure in enumerate(measures))

@@ -71,6 +71,8 @@ class Product:
     details: Sequence[str] = ()
     #: A promise: a joined row matters only if this column is greater on the right than on the left.
     rising: str | None = None
+    #: Those of the ``totals`` that the entries carry as their square, which compresses better.
+    squared: Sequence[str] = ()
 
 
 def pack(
@@ -168,6 +170,8 @@ class _Tile:
         self.totals = {name: _per_id(asks, name, row) for name in product.totals}
         for name in product.totals:
             self.totals[f"other_{name}"] = _per_id(offers, f"other_{name}", self.column)
+        for name in (side + name for name in product.squared for side in ("", "other_")):
+            self.totals[name] = np.sqrt(self.totals[name])
         own, self.offers = (self._varying(side) for side in (asks, offers))
         own["start"] = np.cumsum(own["fan_out"] * own.pop("new_key")) - own["fan_out"]
         order = np.argsort(row, kind="stable")

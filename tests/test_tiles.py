@@ -400,3 +400,14 @@ def test_pairs_that_are_listed_once_send_only_the_larger_id(spark, offers_sent,
     expected = [(user, user + 1, 1.0) for user in range(0, 100, 2)]
     assert_same_rows(found.select("id", "other_id", "sim"), expected)
     assert offers_sent[0].value == len(rows) / 2
+
+
+def test_a_norm_takes_a_few_bytes_even_in_a_small_parcel(spark, offers_sent):
+    chance = random.Random(0)
+    users = ((u, chance.sample(range(3000), 10 + u % 60)) for u in range(600))
+    rows = [(user, item, chance.choice(STARS)) for user, items in users for item in items]
+    with settings(spark, {GROUP_LIMIT: 110}):
+        found = ranked(nearest(frame(spark, rows, RATINGS), "user", MEASURES["cosine"], 3))
+    assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "cosine"), 3))
+    entries, size = offers_sent
+    assert size.value < 4.5 * entries.value
