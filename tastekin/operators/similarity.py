@@ -195,7 +195,9 @@ def search(
 
 def _pair_up(left: DataFrame, right: DataFrame, load: Load, goal: Goal) -> DataFrame:
     if needs_tiles(left, load, goal.measure):
-        return tiled_pairs(left, right, load, goal).drop("ranking")
+        # Planning the tiles reads the left side several times, and would pick the targets anew.
+        askers = left if left is right else stage(left)
+        return tiled_pairs(askers, right, load, goal).drop("ranking")
     sums, totals = goal.measure.sums, goal.measure.totals
     return shared_entries(
         with_totals(left, totals),

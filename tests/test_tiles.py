@@ -411,3 +411,13 @@ def test_a_norm_takes_a_few_bytes_even_in_a_small_parcel(spark, offers_sent):
     assert_same_rows(found, brute_force.top(brute_force.all_pairs(rows, "cosine"), 3))
     entries, size = offers_sent
     assert size.value < 4.5 * entries.value
+
+
+def test_held_out_ratings_are_predicted_in_tiles(spark, circles):
+    assert_matches_sql(spark, circles, "holdout_prediction_error")
+
+
+def test_the_entries_of_the_targets_are_picked_before_the_tiles_are_planned(spark):
+    ratings = frame(spark, with_one_hit(100, STARS), RATINGS)
+    found = nearest(ratings, "user", MEASURES["cosine"], 3, targets=spark.range(50))
+    assert "LeftSemi" not in executed_plan(found)
