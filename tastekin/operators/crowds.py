@@ -134,7 +134,7 @@ def _split(entries: DataFrame, load: Load, goal: Goal) -> _Split:
     )
     marked = attach(entries, keys, "key")
     vectors = marked.groupBy("id").agg(
-        *[F.expr(f"{total} AS {name}") for name, total in TOTALS.items()],
+        *[F.expr(f"{TOTALS[name]} AS {name}") for name in TOTALS if name not in entries.columns],
         F.expr("count_if(crowded) AS crowd_size"),
         F.expr("sqrt(sum(IF(crowded, value * value, 0D))) AS crowd_norm"),
         F.expr("sum(IF(crowded, 0L, holders)) AS ordinary_partners"),

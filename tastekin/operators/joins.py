@@ -157,12 +157,32 @@ class Load:
 
 def measure_load(left: DataFrame, right: DataFrame, via: Sequence[str]) -> Load:
     """Count the keys of both sides of a join in one pre-aggregated pass."""
-    limit = group_limit(left.sparkSession)
     of_right = "1L AS right_rows", f"{_text_bytes(right)} AS right_text"
     sides = right.selectExpr(*via, f"{int(left is right)}L AS left_rows", *of_right)
     if left is not right:
         sides = sides.union(left.selectExpr(*via, "1L", "0L", "0L"))
     per_key = sides.groupBy(*via).agg(*(F.sum(name).alias(name) for name in sides.columns[-3:]))
+    return _as_load(per_key, via)
+
+
+def measure_loads(rows: DataFrame, via: Sequence[str], *joins: tuple[str, str]) -> list[Load]:
+    """Measure several joins within one table in one pass. Two conditions pick each one's sides."""
+    sums = []
+    for n, (left, right) in enumerate(joins):
+        sums += [
+            f"count_if({left}) AS left_rows_{n}",
+            f"count_if({right}) AS right_rows_{n}",
+            f"sum(IF({right}, {_text_bytes(rows)}, 0L)) AS right_text_{n}",
+        ]
+    counts, loads = stage(rows.groupBy(*via).agg(*map(F.expr, sums))), []
+    for n in range(len(joins)):
+        own = (f"{name}_{n} AS {name}" for name in ("left_rows", "right_rows", "right_text"))
+        loads.append(_as_load(counts.selectExpr(*via, *own), via))
+    return loads
+
+
+def _as_load(per_key: DataFrame, via: Sequence[str]) -> Load:
+    limit = group_limit(per_key.sparkSession)
     joined = "double(left_rows) * right_rows"
     totals = per_key.selectExpr(
         "coalesce(sum(right_rows), 0L)",

@@ -14,7 +14,7 @@ from tastekin.operators.joins import Load, Step, attach, expand, measure_load
 from tastekin.operators.measures import PAIR_SUMS, PAIR_TERMS, TOTALS, Measure
 from tastekin.operators.parcels import Product
 from tastekin.operators.ranking import top_k
-from tastekin.operators.tiles import can_tile, multiply, rank_both_ways
+from tastekin.operators.tiles import can_tile, homes_of, multiply, rank_both_ways
 from tastekin.session import broadcast_limit, shuffle_tasks
 from tastekin.sources.scratch import stage
 
@@ -92,7 +92,8 @@ def vector_totals(entries: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def with_totals(entries: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put totals on the entries, which spares joining them to the far larger table of pairs."""
-    return attach(entries, vector_totals(entries, names), "id") if names else entries
+    missing = [name for name in names if name not in entries.columns]
+    return attach(entries, vector_totals(entries, missing), "id") if missing else entries
 
 
 def fingerprint(where: str = "true") -> Column:
@@ -154,11 +155,13 @@ def tiled_pairs(
     """The rows of :meth:`Goal.select`, in one pass also by ``more`` measures.
 
     ``ranking`` is 0 for the goal's own measure, and counts the others from 1. With ``levels``,
-    one pair stands for all the ``partners`` of its id that reach the same ones.
+    one pair stands for all the ``partners`` of its id that reach the same ones. Totals that both
+    sides carry already are not summed again.
     """
     measures = [goal.measure, *more]
     sums = list(dict.fromkeys(name for measure in measures for name in measure.sums))
     totals = list(dict.fromkeys(name for measure in measures for name in measure.totals))
+    missing = [name for name in totals if name not in left.columns]
     product = Product(
         {name: PAIR_TERMS[name] for name in sums + ["rises"] * ("uphill" in sums)},
         [measure.over_arrays for measure in measures],
@@ -170,22 +173,20 @@ def tiled_pairs(
         rivals=_rivals(goal, measures),
         levels=sorted(levels),
         rising="value" if sums == ["uphill"] else "id" if goal.once else None,
-        squared=["norm"] * ("norm" in totals),
+        squared=["norm"] * ("norm" in missing),
     )
 
     def known(entries: DataFrame) -> DataFrame:
         usable = entries.where("id IS NOT NULL AND value IS NOT NULL")
         return usable.drop("value") if sums == ["shared"] else usable
 
-    def totals_of(entries: DataFrame) -> DataFrame:
-        carried = {**TOTALS, "norm": PAIR_SUMS["squares"]}
-        return entries.groupBy("id").agg(*[F.expr(f"{carried[name]} AS {name}") for name in totals])
-
+    carried = {**TOTALS, "norm": PAIR_SUMS["squares"]}
+    summed = [F.expr(f"{carried[name]} AS {name}") for name in missing]
     own = known(left)
     others = own if right is left else known(right)
-    if totals and right is not left:
-        others = attach(others, totals_of(right), "id", "left")
-    pairs = multiply(own, others, load, product, totals_of(left) if totals else None)
+    if summed and right is not left:
+        others = attach(others, right.groupBy("id").agg(*summed), "id", "left")
+    pairs = multiply(own, others, load, product, homes_of(left.where("id IS NOT NULL"), *summed))
     columns = [*both_sides("id", *totals), *sums]
     counts = (name for name in ("shared", *both_sides("size")) if name in columns)
     cases = " ".join(f"WHEN {n} THEN {measure.formula}" for n, measure in enumerate(measures))

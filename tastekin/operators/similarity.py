@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import PLACES, SMALLEST_POSITIVE, rounded
 from tastekin.operators.crowds import count_links_in_crowds, search_crowds
-from tastekin.operators.joins import Load, attach, measure_load
-from tastekin.operators.measures import COSINE, Measure
+from tastekin.operators.joins import Load, attach, broadcast_if_small, measure_load, measure_loads
+from tastekin.operators.measures import COSINE, TOTALS, Measure
 from tastekin.operators.pairs import (
     Goal,
     best_partners,
@@ -153,28 +153,54 @@ def refresh_nearest(
     keeps its similarities and merely faces the changed vectors as challengers. Once most lists
     need a search, all get one, which is cheaper than telling the two kinds apart. That
     takes the ``whole`` ratings; otherwise the vectors that share an entry with a searched one do.
+
+    The search and the challenge share one copy of the entries, with their vectors' totals on them,
+    and one count of their keys.
     """
-    columns = ["id", "other_id", "sim"]
-    changed = changed.toDF("id")
-    with_changed_member = previous.join(changed.toDF("other_id"), "other_id", "left_semi")
-    stale = changed.union(with_changed_member.select("id")).withColumn("stale", F.lit(True))
-    everyone = vector_entries(ratings, axis).selectExpr("id", "false AS stale")
-    ids, measured = stage_measured(
-        everyone.union(stale).groupBy("id").agg(F.bool_or("stale").alias("stale")),
+    columns, goal = ["id", "other_id", "sim"], Goal(measure, min_sim, k)
+    entries = vector_entries(ratings, axis)
+    vectors, measured = stage_measured(
+        _marked_vectors(entries, previous, changed.toDF("id")),
         share="coalesce(avg(int(stale)), 1D)",
+        stale="count_if(stale)",
+        settled="count_if(NOT stale)",
     )
-
-    def searched(**limits: DataFrame) -> DataFrame:
-        found = nearest(ratings, axis, measure, k, min_sim=min_sim, **limits)
+    if whole and measured["share"] > _MOSTLY_STALE:
+        found = nearest(ratings, axis, measure, k, min_sim=min_sim)
+        return vectors.select("id"), found.select(*columns, "rank")
+
+    stale, settled = vectors.where("stale"), vectors.where("NOT stale")
+    of_stale = stage(entries.join(broadcast_if_small(stale, measured["stale"]), "id"))
+    of_settled = stage(entries.join(broadcast_if_small(settled, measured["settled"]), "id"))
+    of_changed, of_all = of_stale.where("changed"), of_stale.union(of_settled)
+    renewal, challenge = measure_loads(of_all, ["key"], ("stale", "true"), ("NOT stale", "changed"))
+
+    def searched(left: DataFrame, right: DataFrame, load: Load, **ids: DataFrame) -> DataFrame:
+        sides = (side.select(*entries.columns, *measure.totals) for side in (left, right))
+        unmarked = of_all.drop("stale", "changed")
+        found = _search_sides(unmarked, *sides, load, goal, staged=True, **ids)
         return found.select(*columns, "rank")
 
-    if whole and measured["share"] > _MOSTLY_STALE:
-        return ids.select("id"), searched()
-    stale, settled = ids.where("stale").select("id"), ids.where("NOT stale").select("id")
-    challengers = stage(searched(targets=settled, among=changed).select(columns))
+    changed, stale, settled = (ids.select("id") for ids in (stale.where("changed"), stale, settled))
+    challengers = searched(of_settled, of_changed, challenge, targets=settled, among=changed)
+    challengers = stage(challengers.select(columns))
     challenged = challengers.select("id").distinct()
     merged = best_partners(challengers.union(only(previous, challenged).select(columns)), k)
-    return stale.union(challenged), searched(targets=stale).union(merged)
+    return stale.union(challenged), searched(of_stale, of_all, renewal, targets=stale).union(merged)
+
+
+def _marked_vectors(entries: DataFrame, previous: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each id's totals, whether its list is ``stale``, and if so whether it ``changed`` itself."""
+    with_changed_member = previous.join(changed.toDF("other_id"), "other_id", "left_semi")
+    marks = changed.selectExpr("id", "true AS changed")
+    marks = marks.union(with_changed_member.selectExpr("id", "false"))
+    by_id = entries.unionByName(marks, allowMissingColumns=True).groupBy("id")
+    return by_id.agg(
+        F.expr("count_if(changed IS NULL) AS size"),
+        F.expr(f"{TOTALS['norm']} AS norm"),
+        F.expr("bool_or(changed IS NOT NULL) AS stale"),
+        F.expr("bool_or(changed) AS changed"),
+    )
 
 
 def search(
@@ -188,15 +214,31 @@ def search(
     entries = vector_entries(ratings, axis)
     left, right = only(entries, targets), only(entries, among)
     load = measure_load(left, right, ["key"])
+    return _search_sides(entries, left, right, load, goal, targets, among)
+
+
+def _search_sides(
+    entries: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    load: Load,
+    goal: Goal,
+    targets: DataFrame | None = None,
+    among: DataFrame | None = None,
+    staged: bool = False,
+) -> DataFrame:
+    """A :func:`search` given the entries of ``targets`` and ``among``, which may be ``staged``."""
     if _can_prune(goal) and _search_pays(left, load, goal.k or 0):
         return search_crowds(entries, load, goal, targets, among)
-    return _pair_up(left, right, load, goal)
+    return _pair_up(left, right, load, goal, staged)
 
 
-def _pair_up(left: DataFrame, right: DataFrame, load: Load, goal: Goal) -> DataFrame:
+def _pair_up(
+    left: DataFrame, right: DataFrame, load: Load, goal: Goal, staged: bool = False
+) -> DataFrame:
     if needs_tiles(left, load, goal.measure):
         # Planning the tiles reads the left side several times, and would pick the targets anew.
-        askers = left if left is right else stage(left)
+        askers = left if staged or left is right else stage(left)
         return tiled_pairs(askers, right, load, goal).drop("ranking")
     sums, totals = goal.measure.sums, goal.measure.totals
     return shared_entries(

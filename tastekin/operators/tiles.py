@@ -16,7 +16,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators import parcels
@@ -54,8 +54,14 @@ def can_tile(rows: DataFrame, *ids: str) -> bool:
     return all(dict(rows.dtypes)[name] in _PLAIN_TYPES for name in ids)
 
 
+def homes_of(entries: DataFrame, *totals: Column) -> DataFrame:
+    """Each id's ``home``, its number of ``entries`` and any further aggregates, in one pass."""
+    home = F.expr("min(xxhash64(key, 2)) AS home")
+    return entries.groupBy("id").agg(home, F.expr("count(*) AS entries"), *totals)
+
+
 def multiply(
-    left: DataFrame, right: DataFrame, load: Load, product: Product, totals: DataFrame | None = None
+    left: DataFrame, right: DataFrame, load: Load, product: Product, homes: DataFrame | None = None
 ) -> DataFrame:
     """The pairs that ``product`` keeps of two tables of ``id, key`` and numbers, joined on ``key``.
 
@@ -63,21 +69,17 @@ def multiply(
     product the ``rank``, or with levels the ``partners``. Null numbers reach the formulas as NaN.
     Details from the left side keep their type, and may be null only if they are doubles.
 
-    ``totals`` has further left columns by ``id``. They reach the entries in one join with their
-    block, and serve both sides if those are the same table.
+    ``homes``, from :func:`homes_of`, may bring further left columns by ``id``. They reach the
+    entries in one join with their block, and serve both sides if those are the same table.
     """
     _check_length(product.k)
     homes, measured = stage_measured(
-        left.groupBy("id").agg(F.expr("min(xxhash64(key, 2)) AS home"), F.expr("count(*) AS size")),
-        ids="count(*)",
-        longest="nvl(max(size), 0)",
+        homes_of(left) if homes is None else homes, ids="count(*)", longest="nvl(max(entries), 0)"
     )
     homes = _with_regions(left, homes, load, measured["ids"])
     kept = measured["ids"] * (product.k or 0) * len(product.scores)
     blocks, slabs = _grid(left, homes, load, measured["longest"], kept)
     placed = _in_blocks(homes, load, blocks)
-    if totals is not None:
-        placed = placed.join(totals, "id", "left")
     asking = left.join(broadcast_if_small(placed, measured["ids"]), "id", "left")
     sides = asking, asking if left is right else right
     asked, offered = (["id", *side.drop("id", "key", "block").columns] for side in sides)
@@ -188,17 +190,18 @@ def _scatter(left: DataFrame, homes: DataFrame, load: Load) -> float:
 
 
 def _in_blocks(homes: DataFrame, load: Load, blocks: int) -> DataFrame:
-    """Each ``id`` with its ``block``.
+    """Each ``id`` with its ``block``, and with the further columns of its row in ``homes``.
 
     Large homes are split by id, and large regions by home. There are few such per block.
     """
     most, placed = max(1, load.left_rows // (blocks * _HOMES_PER_BLOCK)), homes
     for group, member in (("home", "id"), ("region", "home")):
-        parts = homes.groupBy(group).agg(F.expr(f"ceil(sum(size) / {most}) AS parts"))
+        parts = homes.groupBy(group).agg(F.expr(f"ceil(sum(entries) / {most}) AS parts"))
         part = F.expr(f"xxhash64({group}, pmod(xxhash64({member}), nvl(parts, 1)))")
         placed = placed.join(F.broadcast(parts.where("parts > 1")), group, "left")
         placed = placed.withColumn(group, part).drop("parts")
-    return placed.selectExpr("id", f"int(pmod(region, {blocks})) AS block")
+    block = F.expr(f"int(pmod(region, {blocks}))")
+    return placed.withColumn("block", block).drop("home", "entries", "region")
 
 
 def _by_bucket(
