refresh_recommendations: search once when most ratings are affected

Symptom: A delivery that reached the active users led to two neighbour searches, which together cost more than a full one.
Evidence: The choice went by the share of users: 43,000 of 61,000 needed a search, but they held 1.68 of 2.18 million ratings. The job read 68,510,438 rows in 98 scans and 172 stages, and shuffled 511 MB.
Fix: The unchanged threshold for a full search now also applies to the share of ratings that those users hold, as that is what a search costs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1897 -> 1521 s, shuffle 6.57 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.17 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 9986 -> 8045 s, shuffle 64.43 -> 45.30 GB, spill 0.58 -> 0.00 GB, read 20.74 -> 15.00 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1283 -> 638 MB; with hot keys, at 1 GB of input CPU 2838 -> 2565 s, shuffle 25.99 -> 25.89 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 584 -> 584 MB.

@@ -35,7 +35,7 @@ from tastekin.sources.scratch import stage, stage_measured
 # Crowded keys that fill no more than this many tiles are cheaper to pair than to search.
 _CHEAP_TILES = 8
 
-# The share of outdated lists above which a refresh is a full search.
+# A refresh is a full search above this share of outdated lists, or of entries in their vectors.
 _MOSTLY_STALE = 0.75
 
 
@@ -151,8 +151,9 @@ def refresh_nearest(
     Returns the ids whose list may differ now, and their whole new lists as ``id, other_id, sim,
     rank``. A list is searched anew only if its owner or one of its members changed. Any other list
     keeps its similarities and merely faces the changed vectors as challengers. Once most lists
-    need a search, all get one, which is cheaper than telling the two kinds apart. That
-    takes the ``whole`` ratings; otherwise the vectors that share an entry with a searched one do.
+    need a search, or the owners of most entries do, all get one, which is cheaper than telling the
+    two kinds apart. That takes the ``whole`` ratings; otherwise the vectors that share an entry
+    with a searched one do.
 
     The search and the challenge share one copy of the entries, with their vectors' totals on them,
     and one count of their keys.
@@ -162,10 +163,11 @@ def refresh_nearest(
     vectors, measured = stage_measured(
         _marked_vectors(entries, previous, changed.toDF("id")),
         share="coalesce(avg(int(stale)), 1D)",
+        entry_share="coalesce(try_divide(sum(IF(stale, size, 0L)), sum(size)), 0D)",
         stale="count_if(stale)",
         settled="count_if(NOT stale)",
     )
-    if whole and measured["share"] > _MOSTLY_STALE:
+    if whole and max(measured["share"], measured["entry_share"]) > _MOSTLY_STALE:
         found = nearest(ratings, axis, measure, k, min_sim=min_sim)
         return vectors.select("id"), found.select(*columns, "rank")
 

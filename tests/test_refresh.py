@@ -4,6 +4,7 @@ import pytest
 
 from tastekin.operators import measures, similarity
 from tastekin.operators.measures import COSINE
+from tastekin.plans.recommendations import refresh_recommendations
 from tastekin.session import BROADCAST_LIMIT, GROUP_LIMIT, LOOKUP_COST
 from tastekin.streaming.movies import stream_user_neighbours
 from tests import brute_force
@@ -88,3 +89,31 @@ def test_a_later_batch_may_bring_null_repeated_and_off_scale_rows(spark, tmp_pat
 
     _, expected = run_sql(data, sql_of("stream_user_neighbours"))
     assert_same_rows(stream_user_neighbours(spark, data, out, batches=1), expected)
+
+
+@pytest.mark.parametrize(("line", "searches"), [("1,31,5.0", 1), ("11,60,1.0", 2)])
+def test_one_search_does_when_few_users_with_most_ratings_are_affected(
+    spark, tmp_path, monkeypatch, line, searches
+):
+    def watched(*arguments):
+        paired.append(arguments)
+        return pair_up(*arguments)
+
+    heavy = [(user, movie, 4.0) for user in (1, 2, 3) for movie in range(30)] + [(2, 31, 5.0)]
+    light = [(user, 50, 3.0) for user in range(10, 18)] + [(10, 60, 1.0)]
+    odd = [(None, 1, 3.0), (1, None, 3.0), (3, 31, None), (3, 31, 9.0), *heavy[:2]]
+    lines = ["userId,movieId,rating", line, line, "", ",31,5.0", "3,31,oops"]
+    data = write_inputs(
+        tmp_path,
+        ratings=heavy + light + odd,
+        movies=[(31, "One"), (60, None)],
+        csv_lines=[("ratings_1.csv", n, text) for n, text in enumerate(lines, 1)],
+    )
+    pair_up, paired = similarity._pair_up, []
+    monkeypatch.setattr(similarity, "_pair_up", watched)
+
+    _, expected = run_sql(data, sql_of("refresh_recommendations"))
+    assert expected
+    assert_same_rows(refresh_recommendations(spark, data), expected)
+    # The first search makes the old lists.
+    assert len(paired[1:]) == searches
